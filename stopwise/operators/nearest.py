@@ -88,12 +88,13 @@ def nearest_sites(
     index = _sorted_sites(sites)
     levels = math.ceil(math.log(max(index.count, 2), MAX_CHILDREN))
     children = math.ceil(max(index.count, 2) ** (1 / levels))
-    point = points.columns
+    # Spread by a hash that leads every window's key, so the levels share one shuffle where their runs are broadcast.
+    point = ["point_hash", *points.columns]
     carried = [*point, *(f"point_{axis}" for axis in AXES), "bound"]
 
     top_nodes = max(math.ceil(index.count / children ** (levels - 1)), 1)
     start = {f"point_{axis}": value for axis, value in unit_vector().items()} | {"bound": F.lit(math.inf)}
-    search = fan_out(points, point).withColumns(start)
+    search = fan_out(points.withColumn("point_hash", F.xxhash64(*points.columns)), ["point_hash"]).withColumns(start)
     search, key = search.withColumn("node", F.expr(f"explode(sequence(0L, {top_nodes - 1}))")), "node"
     for level in range(levels - 1, 0, -1):
         candidates = (
@@ -108,7 +109,7 @@ def nearest_sites(
     pairs = search.join(leaves, key).where(f"sqrt({_TO_SITE}) <= bound + {CHORD_TOLERANCE}")
     pairs = pairs.select(*point, "site", distance_km(*POSITION, "site.latitude", "site.longitude").alias("distance_km"))
     place = F.row_number().over(Window.partitionBy(*point).orderBy("distance_km", *ties))
-    return pairs.withColumn("place", place).where(F.col("place") <= k).drop("place")
+    return pairs.withColumn("place", place).where(F.col("place") <= k).drop("place", "point_hash")
 
 
 def nearest_cluster(points: DataFrame, clustered: DataFrame, **slack: float) -> DataFrame:

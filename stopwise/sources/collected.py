@@ -24,9 +24,9 @@ class CollectedStops:
         return PublishedTable(self.spark, f"{self.root}/failures", INPUT_TABLES["lookup_failures"])
 
     def stops(self) -> DataFrame:
-        """The stops found so far. Each was looked up by an id, so an id that CSV gives back as null was empty."""
-        stored = read_catalogue(self.spark, f"{self.root}/catalogue", self.flat)
-        return stored.select(*STOP_COLUMNS).fillna({"naptan_id": ""})
+        """The stops found so far."""
+        stored = read_catalogue(self.spark, f"{self.root}/catalogue", self.flat, keep_empty_texts=True)
+        return stored.select(*STOP_COLUMNS)
 
     def known_ids(self, catalogue: DataFrame) -> DataFrame:
         """The ids that need no lookup: those of ``catalogue`` and those found so far."""

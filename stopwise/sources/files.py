@@ -36,13 +36,16 @@ class FileFormat:
 # RFC 4180 quoting, with outer spaces, backslashes and quoted line breaks kept.
 _CSV_DIALECT = {
     "escape": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
     "multiLine": "true",
 }
 
+# A null is written as nothing and an empty text as "". Readers take both for null unless they add this option,
+# whose marker (two Unicode non-characters) only ever stands for the former.
+KEEP_EMPTY_TEXTS = {"nullValue": "\ufffe\uffff"}
+
 PARQUET = FileFormat("parquet")
 CSV_WITH_HEADER = FileFormat("csv", {**_CSV_DIALECT, "header": "true"})
 CSV_WITHOUT_HEADER = FileFormat("csv", _CSV_DIALECT)

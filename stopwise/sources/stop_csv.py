@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.clock import FOLDER_LEVELS, minute_folders
 from stopwise.functions.ids import HEADER_ID
 from stopwise.functions.parsing import csv_fields, first_csv_field, is_csv_record, number
-from stopwise.sources.files import CSV_WITH_HEADER, CSV_WITHOUT_HEADER, Location
+from stopwise.sources.files import CSV_WITH_HEADER, CSV_WITHOUT_HEADER, KEEP_EMPTY_TEXTS, Location
 from stopwise.sources.schemas import STOP_COLUMNS
 
 # The catalogue's header, with its traditional spelling of longitude.
@@ -97,11 +97,12 @@ def append_flat(stops: DataFrame, folder: str) -> None:
     CSV_WITHOUT_HEADER.writer(_under_header_names(stops)).mode("append").save(folder)
 
 
-def read_catalogue(spark: SparkSession, folder: str, flat: bool = False) -> DataFrame:
+def read_catalogue(spark: SparkSession, folder: str, flat: bool = False, keep_empty_texts: bool = False) -> DataFrame:
     """Everything appended under ``folder`` as one table, with each row's minute ``folder``; no rows if it is new."""
     file_format = CSV_WITHOUT_HEADER if flat else CSV_WITH_HEADER
     paths = [folder] if Location(spark, folder).exists() else []
-    rows = file_format.read(spark, _FILE_SCHEMA, paths, recursiveFileLookup="true")
+    options = KEEP_EMPTY_TEXTS if keep_empty_texts else {}
+    rows = file_format.read(spark, _FILE_SCHEMA, paths, recursiveFileLookup="true", **options)
     path = "_metadata.file_path" if paths else "''"
     minute = F.expr(f"nullif(regexp_extract({path}, r'({_MINUTE_FOLDER})/[^/]+$', 1), '')")
     return rows.withColumn("folder", minute).toDF(*STOP_COLUMNS, "folder")

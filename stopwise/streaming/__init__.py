@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each stream is a class that keeps its checkpoint and tables under one folder: ``start`` runs it live, and
-``catch_up`` works off whatever has landed and returns the result. The function of the same purpose does the latter
-for the standard input tables.
+Each stream is a class that takes any streaming DataFrame and keeps its checkpoint and tables under one ``output``
+folder. A function beside it runs it on the standard input tables: until it has caught up with what has landed or,
+with ``live``, every 30 seconds until it is stopped.
 """

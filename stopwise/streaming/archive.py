@@ -51,6 +51,8 @@ class PredictionArchive(Stream):
         return self.archive.read()
 
 
-def dedupe_predictions_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def dedupe_predictions_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
     """Archive each prediction once, with when it was first and last pulled and how many copies came."""
-    return PredictionArchive(spark, output).catch_up(Tables(spark, tables_dir).stream("arrivals"))
+    return PredictionArchive(spark, output).run(Tables(spark, tables_dir).stream("arrivals"), live)

@@ -41,14 +41,14 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """What readers see now."""
 
-    def start(self, source: DataFrame, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
-        """Process ``source`` every ``interval`` or, without one, until everything that has landed is done."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    def start(self, source: DataFrame, live: bool = True) -> StreamingQuery:
+        """Process ``source`` every 30 seconds or, if not ``live``, until everything that has landed is done."""
+        trigger = {"processingTime": REFRESH_INTERVAL} if live else {"availableNow": True}
         return self.writer(source).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
-        """Process everything that has landed, then return the result."""
-        self.start(source, interval=None).awaitTermination()
+    def run(self, source: DataFrame, live: bool = False) -> DataFrame:
+        """Start, wait until the stream has caught up or, if ``live``, until it is stopped, and return the result."""
+        self.start(source, live).awaitTermination()
         return self.result()
 
 

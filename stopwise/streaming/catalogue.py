@@ -61,17 +61,17 @@ class AreaUpkeep(Stream):
 
 
 def discover_stops_stream(
-    spark: SparkSession, tables_dir: str, output: str | None = None, lookup: Lookup | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False, lookup: Lookup | None = None
 ) -> DataFrame:
     """Keep adding unseen stops to the catalogue as the feed streams in, and return the stops added."""
     tables = Tables(spark, tables_dir)
     discovery = StopDiscovery(tables["stops"], lookup or landed_lookup(tables["stop_responses"]), output)
-    return discovery.catch_up(tables.stream("arrivals"))
+    return discovery.run(tables.stream("arrivals"), live)
 
 
 def incremental_recluster_stream(
-    spark: SparkSession, tables_dir: str, output: str | None = None, threshold: float = THRESHOLD
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Keep the areas and their labels up to date as catalogue rows stream in, without clustering everything again."""
     tables = Tables(spark, tables_dir)
-    return AreaUpkeep(tables["clustered_stops"], output, threshold).catch_up(tables.stream("stops"))
+    return AreaUpkeep(tables["clustered_stops"], output, threshold).run(tables.stream("stops"), live)

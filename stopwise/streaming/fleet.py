@@ -97,11 +97,15 @@ class VehicleSessions(SpellStream):
         )
 
 
-def vehicle_last_seen_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def vehicle_last_seen_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
     """Maintain a fleet table with each vehicle's last sighting and next stop."""
-    return FleetTable(spark, output).catch_up(Tables(spark, tables_dir).stream("arrivals"))
+    return FleetTable(spark, output).run(Tables(spark, tables_dir).stream("arrivals"), live)
 
 
-def vehicle_sessions_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def vehicle_sessions_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
     """Cut each vehicle's presence in the feed into unbroken spells, to expose dropouts and time in service."""
-    return VehicleSessions(spark, output).catch_up(Tables(spark, tables_dir).stream("arrivals"))
+    return VehicleSessions(spark, output).run(Tables(spark, tables_dir).stream("arrivals"), live)

@@ -60,12 +60,16 @@ class MessageRates(RollupStream):
         )
 
 
-def message_log_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def message_log_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
     """Read the message subscription as a stream and log one line for each delivery."""
     messages = Tables(spark, tables_dir).stream("run_messages")
-    return MessageLog(spark, output).catch_up(messages).drop("undecoded_payload")
+    return MessageLog(spark, output).run(messages, live).drop("undecoded_payload")
 
 
-def message_rates_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def message_rates_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
     """Watch the refresh and lookup loops through their messages per minute, counting redeliveries once."""
-    return MessageRates(spark, output).catch_up(Tables(spark, tables_dir).stream("run_messages"))
+    return MessageRates(spark, output).run(Tables(spark, tables_dir).stream("run_messages"), live)

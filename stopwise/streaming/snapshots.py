@@ -87,15 +87,17 @@ class DensityRefresh(Stream):
         return self.density.read()
 
 
-def enrich_feed_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def enrich_feed_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
     """Enrich feed pulls as they land, and return the newest snapshot, which is what readers of the latest see."""
     tables = Tables(spark, tables_dir)
-    return FeedEnrichment(tables, output).catch_up(tables.stream("feed_responses"))
+    return FeedEnrichment(tables, output).run(tables.stream("feed_responses"), live)
 
 
 def density_refresh_stream(
-    spark: SparkSession, tables_dir: str, output: str | None = None, minutes: int = DEFAULT_MINUTES
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False, minutes: int = DEFAULT_MINUTES
 ) -> DataFrame:
     """Keep the map's density table current while snapshots stream in."""
     tables = Tables(spark, tables_dir)
-    return DensityRefresh(tables, output, minutes).catch_up(tables.stream("arrivals"))
+    return DensityRefresh(tables, output, minutes).run(tables.stream("arrivals"), live)

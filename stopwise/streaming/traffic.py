@@ -76,15 +76,17 @@ class CrowdingAlerts(SpellStream):
         return timeline.with_times(alerts).withColumnRenamed("pulled_at", "cleared_at")
 
 
-def cluster_traffic_windows_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def cluster_traffic_windows_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
     """Count approaching buses per cluster in five-minute windows of the feed's own time, late reports included."""
     tables = Tables(spark, tables_dir)
-    return TrafficWindows(tables["clustered_stops"], output).catch_up(tables.stream("arrivals"))
+    return TrafficWindows(tables["clustered_stops"], output).run(tables.stream("arrivals"), live)
 
 
 def crowding_alerts_stream(
-    spark: SparkSession, tables_dir: str, output: str | None = None, threshold: int = CROWDED_BUSES
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False, threshold: int = CROWDED_BUSES
 ) -> DataFrame:
     """Raise an alert when a cluster's approaching buses reach a threshold, and clear it when they fall back."""
     tables = Tables(spark, tables_dir)
-    return CrowdingAlerts(tables["clustered_stops"], output, threshold).catch_up(tables.stream("arrivals"))
+    return CrowdingAlerts(tables["clustered_stops"], output, threshold).run(tables.stream("arrivals"), live)

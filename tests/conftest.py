@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from stopwise.operators import sizing
 from stopwise.session import build_session
 from tests.support import TableFolder
 
@@ -45,3 +46,15 @@ def tables(spark, tmp_path) -> TableFolder:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the paths of large ones: nothing is broadcast and partitions are not merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

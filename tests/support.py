@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +29,21 @@ def arrival(pulled: float, vehicle, stop, due, line="1", name=None) -> tuple:
     return at(pulled), vehicle, stop, line, at(pulled), due, name
 
 
+def feed_page(response_id: int, pulled: float, *calls: tuple) -> tuple:
+    """A good feed_responses row that holds one prediction per (vehicle, stop, seconds)."""
+    stamp = f"{at(pulled).isoformat()}Z"
+    items = [
+        {"vehicleId": vehicle, "naptanId": stop, "lineId": "1", "timestamp": stamp, "timeToStation": due}
+        for vehicle, stop, due in calls
+    ]
+    return response_id, at(pulled), at(pulled + 1), 200, json.dumps(items)
+
+
+def stop_answer(response_id: int, stop: str, latitude: float = 51.5) -> tuple:
+    """A good stop_responses row."""
+    return response_id, stop, at(0), 200, json.dumps({"commonName": f"Stop {stop}", "lat": latitude, "lon": -0.1})
+
+
 @cache
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -89,3 +106,21 @@ def assert_same_rows(actual, expected) -> None:
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert _agree(got, wanted), f"{got} should be {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
+
+
+def scatter(seed: int, count: int, latitude: float = 51.5, longitude: float = -0.1, spread: float = 0.05) -> list[tuple]:
+    """Valid positions strewn around a place."""
+    random = Random(seed)
+    return [
+        (max(min(random.gauss(latitude, spread), 90.0), -90.0), (random.gauss(longitude, spread) + 180) % 360 - 180)
+        for _ in range(count)
+    ]
+
+
+def named(positions) -> list[tuple]:
+    """Positions as stops whose ids sort in the same order."""
+    return [(f"S{number:05d}", *position) for number, position in enumerate(positions)]
+
+
+def plan_of(result: DataFrame) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -46,7 +46,8 @@ def chord(kilometres: str) -> Column:
 
 def bounding_box() -> list[Column]:
     """Aggregates low_x to high_z: the box that holds a group's unit vectors."""
-    return [F.expr(f"{pick}({axis}) AS {end}_{axis}") for axis in AXES for pick, end in (("min", "low"), ("max", "high"))]
+    ends = {"low": "min", "high": "max"}
+    return [F.expr(f"{pick}({axis}) AS {end}_{axis}") for axis in AXES for end, pick in ends.items()]
 
 
 def mean_coordinate(coordinate: str) -> Column:

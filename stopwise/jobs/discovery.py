@@ -33,7 +33,8 @@ def discover_stops_job(
     seen = checkpointed(tables["arrivals"].groupBy("naptan_id").agg(F.max("pulled_at").alias("pulled_at")))
     backlog = discovery.new_stop_ids(seen, collected.known_ids(tables["stops"]))
     backlog = discovery.with_earlier_failures(backlog, tables["lookup_failures"].union(collected.failures.read()))
-    answers = discovery.look_up(discovery.next_in_queue(backlog, cap), lookup or landed_lookup(tables["stop_responses"]))
+    lookup = lookup or landed_lookup(tables["stop_responses"])
+    answers = discovery.look_up(discovery.next_in_queue(backlog, cap), lookup)
     collected.store(answers, at=seen.agg(F.max("pulled_at")).first()[0])
     return answers.withColumnRenamed("is_good", "is_stored")
 

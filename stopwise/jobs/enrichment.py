@@ -14,7 +14,7 @@ from stopwise.sources.feed import predictions_of
 from stopwise.sources.files import CSV_WITH_HEADER
 from stopwise.sources.published import PublishedTable, publish
 from stopwise.sources.schemas import COMPACT_ENRICHED
-from stopwise.sources.snapshots import latest_published, snapshot_keys, snapshot_table
+from stopwise.sources.snapshots import LandedHistory, latest_published, snapshot_keys, snapshot_table
 from stopwise.sources.tables import Tables
 from stopwise.sources.workspace import output_folder, written
 
@@ -69,7 +69,9 @@ def enrich_feed_job(spark: SparkSession, tables_dir: str, output: str | None = N
     except Exception:
         _record_outcomes(inspected, F.lit("failed"), output)
         raise
-    outcome = "CASE WHEN any(verdict = 'ok') THEN 'published' WHEN any(verdict = 'empty') THEN 'empty' ELSE 'failed' END"
+    outcome = """CASE WHEN any(verdict = 'ok') THEN 'published'
+                      WHEN any(verdict = 'empty') THEN 'empty'
+                      ELSE 'failed' END"""
     _record_outcomes(inspected, F.expr(outcome), output)
     return enriched
 
@@ -89,7 +91,7 @@ def enrich_arrival_history(
     spark: SparkSession,
     tables_dir: str,
     output: str | None = None,
-    redo: Iterable[datetime] = (),
+    redo: Iterable[datetime | str] = (),
     snapshots_per_commit: int = SNAPSHOTS_PER_COMMIT,
 ) -> DataFrame:
     """Backfill the arrival history with coordinates and clusters, into the table ``history``.
@@ -98,15 +100,14 @@ def enrich_arrival_history(
     that are not complete yet, and replaces those whose pull instants are in ``redo``.
     """
     tables = Tables(spark, tables_dir)
-    arrivals = tables["arrivals"]
+    landed = LandedHistory(tables["arrivals"])
     history = snapshot_table(spark, f"{output_folder(spark, output)}/history")
-    keys = snapshot_keys(arrivals)
-    wanted = set(keys).difference(history.keys()).union(map(to_micros, redo))
+    again = {to_micros(datetime.fromisoformat(str(pulled_at))) for pulled_at in redo}
+    wanted = set(landed.keys).difference(history.keys()) | again
     directory = _directory_rows(tables) if wanted else None
-    for stretch in _stretches(keys, wanted, snapshots_per_commit):
+    for stretch in _stretches(landed.keys, wanted, snapshots_per_commit):
         first, last = from_micros(stretch[0]), from_micros(stretch[-1])
-        rows = arrivals.where(F.col("pulled_at").between(instant(first), instant(last)))
-        history.replace_partitions(enrich.enrich_with(rows, directory), stretch)
+        history.replace_partitions(enrich.enrich_with(landed.between(first, last), directory), stretch)
         log.info("Completed %d snapshots from %s to %s", len(stretch), first, last)
     return history.read()
 

@@ -30,7 +30,8 @@ def _publish_newest(predictions: DataFrame, clustered: DataFrame, output: str) -
     keys = snapshot_keys(predictions)[-1:]
     newest = predictions.where(F.col("pulled_at").isin([instant(from_micros(key)) for key in keys]))
     snapshots = snapshot_table(predictions.sparkSession, f"{output}/snapshots")
-    snapshots.replace_partitions(enrich.enrich_with(newest, enrich.directory_rows(enrich.stored_stops(clustered))), keys)
+    directory = enrich.directory_rows(enrich.stored_stops(clustered))
+    snapshots.replace_partitions(enrich.enrich_with(newest, directory), keys)
     return snapshots.read(keys)
 
 

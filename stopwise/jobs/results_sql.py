@@ -22,7 +22,9 @@ SELECT r.response_id, r.pulled_at,
        total IS NOT NULL AND EXISTS (
            SELECT 1 FROM pages o WHERE o.pulled_at = r.pulled_at AND o.body = r.body AND o.response_id < r.response_id
        ) AS is_repeat,
-       EXISTS (SELECT 1 FROM feed_responses o WHERE o.pulled_at > r.pulled_at AND o.received_at < r.received_at) AS is_late
+       EXISTS (
+           SELECT 1 FROM feed_responses o WHERE o.pulled_at > r.pulled_at AND o.received_at < r.received_at
+       ) AS is_late
 FROM feed_responses r LEFT JOIN pages USING (response_id) LEFT JOIN counted USING (response_id)"""
 
 DISCOVER_STOPS_JOB = f"""
@@ -65,7 +67,9 @@ WHERE is_current AND is_good AND naptan_id <> 'null' AND naptan_id IN (
 
 READ_STOP_FILES = f"WITH {_RECORDS} SELECT * EXCLUDE (modified_at) FROM records"
 
-_AS_READ_BACK = "nullif(naptan_id, '') AS naptan_id, nullif(common_name, '') AS common_name, latitude, longitud AS longitude"
+_AS_READ_BACK = (
+    "nullif(naptan_id, '') AS naptan_id, nullif(common_name, '') AS common_name, latitude, longitud AS longitude"
+)
 _FOLDER_FORMAT = "'year=%Y/month=%m/day=%d/hour=%H/minute=%M'"
 
 WRITE_STOPS_PARTITIONED = f"""

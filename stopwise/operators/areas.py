@@ -61,7 +61,8 @@ def separation(clustered: DataFrame) -> DataFrame:
     own = sized(centres(points).drop("points"))
     sites = own.rows.toDF("cluster_id", *POSITION).groupBy(*POSITION)
     sites = sites.agg(F.expr("IF(count(*) = 1, min(cluster_id), NULL) AS sole_owner"))
-    spots = points.groupBy("cluster_id", *POSITION).agg(F.count("*").alias("weight")).join(own.join_side(), "cluster_id")
+    spots = points.groupBy("cluster_id", *POSITION).agg(F.count("*").alias("weight"))
+    spots = spots.join(own.join_side(), "cluster_id")
     spots = spots.withColumn("own_km", distance_km(*POSITION, *_CENTRE)).drop(*_CENTRE)
 
     # At most one of the two nearest centre positions belongs to the point's own cluster alone.
@@ -100,7 +101,9 @@ def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     pairs = checkpointed(membership(stored, "cluster_id").join(membership(fresh, "fresh_id"), "naptan_id", "left"))
     ids = pairs.groupBy("cluster_id", "naptan_id").agg(F.expr("count(fresh_id) > 0 AS survives"))
-    sizes = ids.groupBy("cluster_id").agg(F.expr("count(*) AS stop_ids"), F.expr("count_if(survives) AS still_clustered"))
+    sizes = ids.groupBy("cluster_id").agg(
+        F.expr("count(*) AS stop_ids"), F.expr("count_if(survives) AS still_clustered")
+    )
     shares = pairs.groupBy("cluster_id", "fresh_id").agg(F.expr("count(fresh_id) AS shared"))
     splits = shares.groupBy("cluster_id").agg(
         F.expr("count(fresh_id) AS fresh_clusters"), F.expr("max(shared) AS best_overlap")

@@ -106,7 +106,7 @@ def busiest_first(traffic: DataFrame) -> DataFrame:
 
 
 def top_clusters(traffic: DataFrame, places: int) -> DataFrame:
-    """The busiest clusters of each snapshot with their ``rank_no``. Every task keeps its own best before the shuffle."""
+    """The busiest clusters of each snapshot with their ``rank_no``. Tasks shuffle only their own best."""
     rank = F.row_number().over(Window.partitionBy(*SNAPSHOT).orderBy(F.desc("buses_approaching"), "cluster_id"))
     return traffic.withColumn("rank_no", rank).where(F.col("rank_no") <= places)
 
@@ -134,7 +134,9 @@ def all_horizons(arrivals: DataFrame, directory: DataFrame, horizons: Sequence[i
         F.expr("min(due) AS first_due"),
         *(F.expr(f"count_if(vehicle_id IS NOT NULL AND due <= {60 * limit}) AS within_{limit}") for limit in horizons),
     )
-    stacked = ", ".join(f"struct({limit} AS horizon_minutes, within_{limit} AS buses_approaching)" for limit in horizons)
+    stacked = ", ".join(
+        f"struct({limit} AS horizon_minutes, within_{limit} AS buses_approaching)" for limit in horizons
+    )
     counts = areas.selectExpr("pulled_at", "cluster_id", "first_due", f"inline(array({stacked}))")
     reached = counts.where("first_due <= 60 * horizon_minutes")
     by = ["pulled_at", "horizon_minutes"]
@@ -162,11 +164,12 @@ def changes(arrivals: DataFrame, clustered: DataFrame, minutes: int = DEFAULT_MI
         "departed": "count_if(now IS NULL)",
     }
     areas = buses.groupBy("snapshot_no", "cluster_id").agg(*(F.expr(sql).alias(name) for name, sql in counts.items()))
-    return timeline.with_previous_at(timeline.with_times(areas)).select("pulled_at", "cluster_id", "previous_at", *counts)
+    dated = timeline.with_previous_at(timeline.with_times(areas))
+    return dated.select("pulled_at", "cluster_id", "previous_at", *counts)
 
 
 def hourly_profile(arrivals: DataFrame, clustered: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
-    """The mean and peak count of every cluster by local hour. Snapshots without a bus count as 0 but are never listed."""
+    """The mean and peak count of every cluster by local hour. A snapshot without a bus counts as 0."""
     local_hour = F.hour(local_time("pulled_at")).alias("local_hour")
     pulls = arrivals.select("pulled_at").distinct()
     hours = pulls.groupBy(local_hour).agg(F.expr("count(*) AS snapshots"), F.expr("min(pulled_at) AS first_at"))
@@ -195,7 +198,8 @@ def by_tile(
     tile = ["zoom", "tile_x", "tile_y"]
     mappable = points_of(stops).where(f"naptan_id IS NOT NULL AND abs(latitude) <= {_MAX_TILE_LATITUDE}")
     tiles = mappable.withColumn("zoom", F.explode(F.lit(list(zooms)))).withColumns(map_tile("zoom"))
-    placed = approaching(arrivals, minutes).join(sized(tiles.select("naptan_id", *tile).distinct()).join_side(), "naptan_id")
+    tiles_of_stop = sized(tiles.select("naptan_id", *tile).distinct())
+    placed = approaching(arrivals, minutes).join(tiles_of_stop.join_side(), "naptan_id")
     return placed.groupBy("pulled_at", *tile).agg(
         F.count_distinct("vehicle_id").alias("buses"), F.count_distinct("naptan_id").alias("stop_count")
     )

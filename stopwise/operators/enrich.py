@@ -11,6 +11,7 @@ from stopwise.functions.clock import LOCAL_ZONE, local_time
 from stopwise.functions.geo import POSITION
 from stopwise.functions.ids import names_a_stop
 from stopwise.operators.nearest import nearest_cluster
+from stopwise.operators.ordering import repeated
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import sized
 
@@ -82,7 +83,7 @@ def stop_directory(clustered: DataFrame, stops: DataFrame) -> DataFrame:
 
 def directory_rows(directory: DataFrame) -> DataFrame:
     """A directory with its copies spelt out, ready to be joined to any number of feed batches."""
-    return sized(directory.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")).join_side()
+    return sized(repeated(directory, "copies", "copy_no").drop("copies", "copy_no")).join_side()
 
 
 def enrich_with(arrivals: DataFrame, directory: DataFrame) -> DataFrame:

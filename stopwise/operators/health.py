@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.clock import epoch_micros, seconds_between
 from stopwise.functions.ids import names_a_stop, names_a_vehicle
 from stopwise.operators.enrich import with_pull_time
-from stopwise.operators.ordering import with_least_before
+from stopwise.operators.ordering import with_running
 from stopwise.operators.timeline import Timeline
 from stopwise.sources.feed import parse_bodies, with_verdicts
 
@@ -36,7 +36,7 @@ def flag_responses(inspected: DataFrame) -> DataFrame:
     page = ["pulled_at", "digest"]
     originals = inspected.where("digest IS NOT NULL").groupBy(*page).agg(F.min("response_id").alias("original_id"))
     pulls = inspected.groupBy("pulled_at").agg(epoch_micros("min(received_at)").alias("first_received"))
-    pulls = with_least_before(pulls, [F.desc("pulled_at")], "first_received", "overtaken")
+    pulls = with_running(pulls, [F.desc("pulled_at")], "min", "first_received", "overtaken")
     return (
         inspected.join(pulls, "pulled_at")
         .join(originals, page, "left")

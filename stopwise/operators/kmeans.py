@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ _MIN_DRAW_SIZE = 512
 _DRAW_SIZE_PER_CENTRE = 8
 _RESTARTS = 3
 _DISTANCE_BLOCK = 1 << 16
+_CURVE_SCHEMA = pa.schema(
+    {"k": pa.int32(), "points": pa.int64(), "inertia": pa.float64(), "centres": pa.list_(pa.list_(pa.float64()))}
+)
 
 
 @dataclass(frozen=True)
@@ -184,5 +188,9 @@ def elbow_curve(stops: DataFrame, ks: Iterable[int], seed: int = SEED) -> DataFr
     """One row per k up to the number of distinct positions, with the number of points, the inertia and the centres."""
     ks = set(ks)
     fits = fit_kmeans(points_of(stops), ks, seed=seed)
-    rows = [(k, int(fit.weight), fit.inertia, fit.centres.tolist()) for k, fit in fits.items() if k in ks]
-    return stops.sparkSession.createDataFrame(rows, "k INT, points BIGINT, inertia DOUBLE, centres ARRAY<ARRAY<DOUBLE>>")
+    rows = [
+        {"k": k, "points": int(fit.weight), "inertia": fit.inertia, "centres": fit.centres.tolist()}
+        for k, fit in fits.items()
+        if k in ks
+    ]
+    return stops.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CURVE_SCHEMA))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.ordering import numbered, restart_numbers
+from stopwise.operators.ordering import Groups, join_groups, with_running
+from stopwise.operators.sizing import sized
 
 
 def rows_matching(rows: DataFrame, column: str, values: Sequence, exclude: bool = False) -> DataFrame:
@@ -20,8 +21,14 @@ def listed_by(arrivals: DataFrame, owner: str, order: Sequence[str]) -> DataFram
     ``row_no`` counts through the snapshot and ``call_no`` through the rows of one owner, such as a vehicle or a
     stop. Neither a snapshot nor an owner has to fit into one task.
     """
-    columns = ["pulled_at", owner, *order]
-    places = numbered(arrivals.select(columns), [F.asc_nulls_last(name) for name in columns], "place").rows
-    listed = restart_numbers(places, "place", ["pulled_at"], "row_no")
-    listed = restart_numbers(listed, "place", ["pulled_at", owner], "call_no")
-    return listed.selectExpr("pulled_at", "row_no", owner, f"IF({owner} IS NULL, NULL, call_no) AS call_no", *order)
+    keys = ["pulled_at", owner]
+    owners = Groups(arrivals.select(*keys, *order), keys)
+    starts = with_running(owners.sizes, [F.asc_nulls_last(key) for key in keys], "sum", "group_rows", "start")
+    starts = starts.fillna({"start": 0})
+    snapshots = starts.groupBy("pulled_at").agg(F.min("start").alias("snapshot_start"))
+    offsets = sized(starts.join(snapshots, "pulled_at").selectExpr(*keys, "start - snapshot_start AS rows_before"))
+
+    calls = owners.with_row_numbers([F.asc_nulls_last(name) for name in order], "call_no")
+    return join_groups(calls, offsets.join_side(), keys).selectExpr(
+        "pulled_at", "rows_before + call_no AS row_no", owner, f"IF({owner} IS NULL, NULL, call_no) AS call_no", *order
+    )

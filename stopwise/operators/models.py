@@ -95,7 +95,8 @@ def forecast_density(arrivals: DataFrame, clustered: DataFrame, minutes: int = D
         .fillna(0)
     )
     is_past = F.col("pulled_at") < _last_day_start(timeline.pulls())
-    change = fit_linear(cases.where(is_past), ["entering", "leaving", "previous_buses"], "actual_buses - previous_buses")
+    features = ["entering", "leaving", "previous_buses"]
+    change = fit_linear(cases.where(is_past), features, "actual_buses - previous_buses")
     forecast = F.greatest(F.col("previous_buses") + change, F.lit(0.0)).alias("forecast_buses")
     return cases.where(~is_past).select("pulled_at", "cluster_id", "previous_buses", "actual_buses", forecast)
 
@@ -104,7 +105,8 @@ def correct_arrival_times(arrivals: DataFrame) -> DataFrame:
     """Correct the last day's confirmed predictions for the pace of their line and the age of their report."""
     cutoff = _last_day_start(arrivals)
     trip = ["pulled_at", "vehicle_id"]
-    lines = traceable(arrivals).select(*trip, "line_id").distinct().groupBy(*trip).agg(F.min("line_id").alias("line_id"))
+    reported_lines = traceable(arrivals).select(*trip, "line_id").distinct()
+    lines = reported_lines.groupBy(*trip).agg(F.min("line_id").alias("line_id"))
     age = F.least(F.greatest(seconds_between("reported_at", "pulled_at"), F.lit(0)), F.lit(MAX_AGE_SECONDS))
     error = F.expr(f"least(greatest(actual_seconds - feed_seconds, -{MAX_ERROR_SECONDS}), {MAX_ERROR_SECONDS})")
     cases = confirmed_sightings(arrivals, F.max("feed_ts").alias("reported_at")).join(lines, trip)
@@ -117,7 +119,8 @@ def correct_arrival_times(arrivals: DataFrame) -> DataFrame:
     features = ["feed_seconds", "pow(feed_seconds, 2)", "pace * feed_seconds", "pace", "age", "greatest(age - 60, 0)"]
     expected_error = fit_linear(cases.where(is_training), features, "error")
     corrected = F.greatest(F.col("feed_seconds") + expected_error, F.lit(0.0)).alias("corrected_seconds")
-    return cases.where(F.col("pulled_at") >= cutoff).select(*trip, "naptan_id", "feed_seconds", "actual_seconds", corrected)
+    held_out = cases.where(F.col("pulled_at") >= cutoff)
+    return held_out.select(*trip, "naptan_id", "feed_seconds", "actual_seconds", corrected)
 
 
 def score_anomalies(arrivals: DataFrame, clustered: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
@@ -129,7 +132,8 @@ def score_anomalies(arrivals: DataFrame, clustered: DataFrame, minutes: int = DE
     cause, and the snapshot is a 'feed_fault'. Hours with too few snapshots are 'unrated', and the rest 'normal'.
     """
     frame = Timeline(arrivals).throughout(labelled(clustered).select("cluster_id").distinct())
-    series = frame.join(bus_counts(arrivals, clustered, minutes), ["pulled_at", "cluster_id"], "left").fillna({"buses": 0})
+    counts = bus_counts(arrivals, clustered, minutes)
+    series = frame.join(counts, ["pulled_at", "cluster_id"], "left").fillna({"buses": 0})
     series = checkpointed(series.withColumn("local_hour", F.hour(local_time("pulled_at"))))
     baselines = series.groupBy("cluster_id", "local_hour").agg(
         F.expr("count(*) AS snapshots"), F.expr("percentile(buses, array(0.25, 0.5, 0.75)) AS quartiles")

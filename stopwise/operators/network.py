@@ -1,9 +1,9 @@
 """The bus network as the predictions reveal it: gaps between buses, links between stops and rides across them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.ordering import with_previous
+from stopwise.operators.ordering import Groups
 from stopwise.operators.paths import cost_to_targets
 from stopwise.operators.sightings import traceable
 from stopwise.sources.workspace import checkpointed
@@ -12,6 +12,8 @@ ITINERARY_SECONDS = 1800
 BUNCHED_SECONDS = 60
 INTERCHANGE_LINES = 3
 
+_LINK = ["from_stop", "to_stop"]
+
 
 def calls(arrivals: DataFrame) -> DataFrame:
     """The traceable predictions of the next half hour."""
@@ -44,7 +46,7 @@ def headways(arrivals: DataFrame) -> DataFrame:
 
 def hops(arrivals: DataFrame) -> DataFrame:
     """Each step from one stop to the next in the itinerary that a snapshot gives for a vehicle."""
-    steps = with_previous(calls(arrivals), ["pulled_at", "vehicle_id"], ["time_to_station", "naptan_id"])
+    steps = Groups(calls(arrivals), ["pulled_at", "vehicle_id"]).with_previous(["time_to_station", "naptan_id"])
     return steps.where("previous_1.naptan_id != naptan_id").selectExpr(
         "vehicle_id",
         "previous_1.naptan_id AS from_stop",
@@ -53,30 +55,46 @@ def hops(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def segments(arrivals: DataFrame) -> DataFrame:
-    """The one-way links between stops with their running times.
-
-    The exact median keeps one counter per distinct duration, of which a half hour has few.
-    """
+def _running_times(histogram: DataFrame, *extra: Column) -> DataFrame:
+    """Exact statistics per link from its ``hops`` per duration. The seconds of a half hour bound the window."""
+    ascending = Window.partitionBy(*_LINK).orderBy("seconds")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    past_half = 2 * F.sum("hops").over(ascending) - F.sum("hops").over(whole)
+    middle = "min(IF(past_half >= 0, seconds, NULL)) + min(IF(past_half > 0, seconds, NULL))"
     return (
-        hops(arrivals)
-        .groupBy("from_stop", "to_stop")
+        histogram.withColumn("past_half", past_half)
+        .groupBy(*_LINK)
         .agg(
-            F.count("*").alias("hops"),
-            F.count_distinct("vehicle_id").alias("vehicles"),
-            F.median("seconds").alias("median_seconds"),
-            F.min("seconds").alias("min_seconds"),
-            F.max("seconds").alias("max_seconds"),
+            F.expr("sum(hops) AS hops"),
+            *extra,
+            F.expr(f"({middle}) / 2 AS median_seconds"),
+            F.expr("min(seconds) AS min_seconds"),
+            F.expr("max(seconds) AS max_seconds"),
         )
     )
 
 
+def segments(arrivals: DataFrame) -> DataFrame:
+    """The one-way links between stops, with their vehicles and running times."""
+    # One pass tallies each link by duration and by vehicle. The latter collapse into one row without a duration.
+    both_ways = [[*_LINK, "seconds"], [*_LINK, "vehicle_id"]]
+    tallies = hops(arrivals).groupingSets(both_ways, *_LINK, "seconds", "vehicle_id")
+    histogram = (
+        tallies.agg(F.count("*").alias("tally"))
+        .groupBy(*_LINK, "seconds")
+        .agg(F.expr("sum(IF(seconds IS NULL, 0, tally)) AS hops"), F.expr("count(vehicle_id) AS vehicles"))
+    )
+    return _running_times(histogram, F.sum("vehicles").alias("vehicles"))
+
+
 def rides_to_interchange(arrivals: DataFrame, lines: int = INTERCHANGE_LINES) -> DataFrame:
     """The shortest ride from every served stop to one with at least ``lines`` lines; null if there is none."""
     served = calls(arrivals).select("naptan_id", "line_id").distinct().groupBy("naptan_id")
-    served = checkpointed(served.agg(F.expr(f"count(line_id) >= {lines} AS is_interchange"), F.expr("min(line_id) AS line")))
+    is_interchange = F.expr(f"count(line_id) >= {lines} AS is_interchange")
+    served = checkpointed(served.agg(is_interchange, F.min("line_id").alias("line")))
     # A ride ends at the first interchange, and until then mostly keeps to one line, which makes a good region.
     starts = served.where("NOT is_interchange").selectExpr("naptan_id AS source", "line AS region")
-    links = segments(arrivals).selectExpr("from_stop AS source", "to_stop AS target", "median_seconds AS cost")
+    times = _running_times(hops(arrivals).groupBy(*_LINK, "seconds").agg(F.count("*").alias("hops")))
+    links = times.selectExpr("from_stop AS source", "to_stop AS target", "median_seconds AS cost")
     rides = cost_to_targets(links.join(starts, "source"), served.where("is_interchange").select("naptan_id"))
     return served.drop("line").join(rides.toDF("naptan_id", "ride_seconds"), "naptan_id", "left")

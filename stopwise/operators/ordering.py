@@ -1,9 +1,10 @@
-"""Row numbers, lags and running minima that never put a large group into one task.
+"""Row numbers, lags and running totals that never put a large group into one task.
 
 A window sorts each of its groups in a single task. These operators sort by range instead, so a group may span many
 tasks, and pass one number per task across the boundaries.
 """
 
+import operator
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -54,49 +55,67 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def restart_numbers(rows: DataFrame, number: str, group: Sequence[str], name: str) -> DataFrame:
-    """Add the column ``name``, counting from 1 in each group of rows that :func:`numbered` put next to each other."""
-    firsts = rows.groupBy(*group).agg(F.min(number).alias("_first"))
-    return join_groups(rows, firsts, group).withColumn(name, F.expr(f"{number} - _first + 1")).drop("_first")
+def with_running(rows: DataFrame, order: Sequence[Column | str], statistic: str, value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the 'sum' or 'min' of ``value`` over all earlier rows, and null for the first.
 
-
-def with_least_before(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
-    """Add the column ``name``: the least ``value``, a whole number that is never null, among all earlier rows."""
+    ``value`` must be a whole number and never null.
+    """
     ranges = _sorted_ranges(rows, order)
-    minima = sorted(ranges.groupBy("_range").agg(F.min(value)).collect())
-    carried = dict(zip((index for index, _ in minima), [None, *accumulate((least for _, least in minima), min)]))
-    earlier = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
-    return ranges.withColumn(name, F.least(F.min(value).over(earlier), _of_range(carried))).drop("_range", "_position")
+    fold, summary = {"sum": operator.add, "min": min}[statistic], F.expr(f"{statistic}({value})")
+    per_range = dict(sorted(ranges.groupBy("_range").agg(summary).collect()))
+    carried = _of_range(dict(zip(per_range, [None, *accumulate(per_range.values(), fold)])))
+    own = summary.over(Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1))
+    both = F.least(own, carried) if statistic == "min" else F.coalesce(own + carried, own, carried)
+    return ranges.withColumn(name, both).drop("_range", "_position")
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], steps: int = 1, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
-    """The distinct values of ``order`` in each group, with the values before them as ``previous_1`` and so on.
+class Groups:
+    """The rows of a table by group, with the groups of more than ``HOT_GROUP_ROWS`` rows set apart.
+
+    Ordinary groups go through a window. Hot ones, if there are any, are numbered by range.
+    """
 
-    Ordinary groups go through a window. Groups of more than ``hot_rows`` rows are numbered by range and joined to
-    themselves.
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self.sizes = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias("group_rows")))
+        self._ordinary, self._hot = rows, None
+        hot_keys = self.sizes.where(F.col("group_rows") > HOT_GROUP_ROWS).select(*keys)
+        if not hot_keys.isEmpty():
+            side = sized(hot_keys).join_side()
+            self._ordinary, self._hot = (join_groups(rows, side, keys, how) for how in ("left_anti", "left_semi"))
+
+    def with_row_numbers(self, order: Sequence[Column | str], name: str) -> DataFrame:
+        """Add the column ``name``, which counts the rows of each group from 1 in the given order."""
+        in_order = Window.partitionBy(*self._keys).orderBy(*order)
+        result = self._ordinary.withColumn(name, F.row_number().over(in_order).cast("bigint"))
+        if self._hot is None:
+            return result
+        places = numbered(self._hot, [*self._keys, *order], name).rows
+        firsts = sized(places.groupBy(*self._keys).agg(F.min(name).alias("_first"))).join_side()
+        restarted = join_groups(places, firsts, self._keys).withColumn(name, F.expr(f"{name} - _first + 1"))
+        return result.unionByName(restarted.drop("_first"))
+
+    def with_previous(self, order: Sequence[str], steps: int = 1) -> DataFrame:
+        """The distinct values of ``order`` in each group, with the values before them as ``previous_1`` and so on."""
+        columns = [*self._keys, *order]
+        in_order = Window.partitionBy(*self._keys).orderBy(*order)
+        lags = {f"previous_{step}": F.lag(F.struct(*order), step).over(in_order) for step in range(1, steps + 1)}
+        result = self._ordinary.select(columns).repartition(*self._keys).distinct().withColumns(lags)
+        if self._hot is None:
+            return result
+        places = lagged = numbered(self._hot.select(columns).distinct(), columns, "_place").rows
+        for step, name in enumerate(lags, start=1):
+            shifted = places.select(*self._keys, F.expr(f"_place + {step} AS _place"), F.struct(*order).alias(name))
+            lagged = join_groups(lagged, shifted, [*self._keys, "_place"], "left")
+        return result.unionByName(lagged.drop("_place"))
+
+
+def repeated(rows: DataFrame, times: int | str, name: str) -> DataFrame:
+    """Repeat each row as often as a number or a column says, without building one long array.
+
+    The column ``name`` counts the copies from 0.
     """
-    rows = rows.select(*group, *order)
-    hot = sized(rows.groupBy(*group).count().where(F.col("count") > hot_rows).drop("count"))
-    ordinary = join_groups(rows, hot.join_side(), group, "left_anti") if hot.count else rows
-    in_order = Window.partitionBy(*group).orderBy(*order)
-    lags = {f"previous_{step}": F.lag(F.struct(*order), step).over(in_order) for step in range(1, steps + 1)}
-    result = ordinary.repartition(*group).distinct().withColumns(lags)
-    if not hot.count:
-        return result
-
-    places = numbered(join_groups(rows, hot.join_side(), group, "left_semi").distinct(), [*group, *order], "_place")
-    lagged = places.rows
-    for step, name in enumerate(lags, start=1):
-        shifted = places.rows.select(*group, F.expr(f"_place + {step} AS _place"), F.struct(*order).alias(name))
-        lagged = join_groups(lagged, shifted, [*group, "_place"], "left")
-    return result.unionByName(lagged.drop("_place"))
-
-
-def repeated(rows: DataFrame, times: int, name: str) -> DataFrame:
-    """Repeat each row, numbering its copies from 0 in the column ``name``, without building one long array."""
-    if times < 1:
-        return rows.withColumn(name, F.lit(0).cast("bigint")).limit(0)
-    blocks = rows.withColumn(name, F.expr(f"explode(sequence(0L, {times - 1}, {_SEQUENCE_BLOCK}))"))
-    return blocks.withColumn(name, F.expr(f"explode(sequence({name}, least({name} + {_SEQUENCE_BLOCK}, {times}) - 1))"))
+    starts = F.expr(f"explode(sequence(0L, greatest({times} - 1, 0), {_SEQUENCE_BLOCK}))")
+    blocks = rows.where(f"{times} > 0").withColumn(name, starts)
+    last = f"greatest(least({name} + {_SEQUENCE_BLOCK}, {times}) - 1, 0)"
+    return blocks.withColumn(name, F.expr(f"explode(sequence({name}, {last}))"))

@@ -18,20 +18,23 @@ from stopwise.sources.workspace import checkpointed
 BLOCK_LINKS = 200_000
 
 
-def _settle_block(links: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's method backwards from the nodes whose cost is known."""
+def _settle_block(links: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's method backwards from the targets whose ``total`` is new. Returns the totals that this lowers."""
     leading_to = defaultdict(list)
     for source, target, cost in zip(links["source"], links["target"], links["cost"]):
         leading_to[target].append((cost, source))
-    queue = sorted(zip(known["total"], known["node"]))
-    settled = {}
+    reached = links.dropna(subset="total").drop_duplicates("target")
+    best, lowered = dict(zip(reached["target"], reached["total"])), {}
+    queue = sorted((best[node], node) for node, is_new in zip(reached["target"], reached["is_new"]) if is_new)
     while queue:
         total, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = total
-            for cost, source in leading_to[node]:
+        if total > best[node]:
+            continue
+        for cost, source in leading_to[node]:
+            if total + cost < best.get(source, math.inf):
+                best[source] = lowered[source] = total + cost
                 heapq.heappush(queue, (total + cost, source))
-    return pd.DataFrame(list(settled.items()), columns=["node", "total"])
+    return pd.DataFrame(list(lowered.items()), columns=["node", "total"])
 
 
 def cost_to_targets(links: DataFrame, targets: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -47,17 +50,18 @@ def cost_to_targets(links: DataFrame, targets: DataFrame, block_links: int = BLO
         links = checkpointed(ranges.withColumn("block", F.spark_partition_id()))
     else:
         links = links.withColumn("block", F.lit(0))
-    entries = links.selectExpr("target AS node", "block AS entered").distinct()
-
-    best = improved = checkpointed(targets.toDF("node").withColumn("total", F.lit(0.0)))
-    while not improved.isEmpty():
-        known = improved.join(entries, "node")
-        stirred = links.join(known.selectExpr("entered AS block").distinct(), "block", "left_semi")
-        found = stirred.groupBy("block").cogroup(known.groupBy("entered")).applyInPandas(_settle_block, best.schema)
-        offers = found.unionByName(best.withColumn("before", F.col("total")), allowMissingColumns=True)
-        merged = checkpointed(offers.groupBy("node").agg(F.min("total").alias("total"), F.min("before").alias("before")))
-        best = merged.drop("before")
-        if blocks == 1:
-            break
-        improved = merged.where("before IS NULL OR total < before").drop("before")
-    return best
+
+    schema = f"node {targets.dtypes[0][1]}, total DOUBLE"
+    best = targets.toDF("node").selectExpr("node", "0D AS total", "true AS is_new")
+    stirred = links
+    while True:
+        reaching = stirred.join(best.withColumnRenamed("node", "target"), "target", "left")
+        found = reaching.repartitionById(blocks, "block").groupBy("block").applyInPandas(_settle_block, schema)
+        offers = found.selectExpr("*", "NULL AS before").union(best.selectExpr("node", "total", "total"))
+        is_new = F.expr("NOT min(total) <=> min(before) AS is_new")
+        best = checkpointed(offers.groupBy("node").agg(F.min("total").alias("total"), is_new))
+        improved = best.where("is_new").selectExpr("node AS target")
+        if blocks == 1 or improved.isEmpty():
+            return best.drop("is_new")
+        touched = links.join(improved, "target", "left_semi").select("block").distinct()
+        stirred = links.join(touched, "block", "left_semi")

@@ -14,7 +14,9 @@ from stopwise.operators.nearest import nearest_cluster
 from stopwise.operators.ward import THRESHOLD, ward
 from stopwise.sources.workspace import checkpointed
 
-PLACED_STOP = "naptan_id STRING, latitude DOUBLE, longitude DOUBLE, added_at TIMESTAMP_NTZ, cluster_id BIGINT, origin STRING"
+PLACED_STOP = (
+    "naptan_id STRING, latitude DOUBLE, longitude DOUBLE, added_at TIMESTAMP_NTZ, cluster_id BIGINT, origin STRING"
+)
 
 _STOP = ["naptan_id", *POSITION, "added_at"]
 _DATED_POSITION = "struct(added_at, latitude, longitude)"
@@ -54,5 +56,6 @@ def place_stops(placed: DataFrame, stops: DataFrame, threshold: float = THRESHOL
     if founders.isEmpty():
         return settled.unionByName(joined)
     next_label = placed.agg(F.expr("coalesce(max(cluster_id) + 1, 0)")).first()[0]
-    founded = ward(founders, threshold).selectExpr(*_STOP, f"cluster_id + {next_label} AS cluster_id", "'founded' AS origin")
+    new_label = f"cluster_id + {next_label} AS cluster_id"
+    founded = ward(founders, threshold).selectExpr(*_STOP, new_label, "'founded' AS origin")
     return settled.unionByName(joined).unionByName(founded)

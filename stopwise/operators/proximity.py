@@ -16,7 +16,7 @@ from stopwise.sources.workspace import checkpointed
 
 WALKING_KM = 0.35
 CUBE_PIECE_ROWS = 1000
-MAX_CELL_PAIR_TESTS = 4096
+MAX_CELL_PAIR_TESTS = 100_000
 
 _CUBE = ["layer", "cube_x", "cube_y", "cube_z"]
 _LINK = ["cell", "other_cell"]
@@ -48,6 +48,12 @@ def _pair_km() -> Column:
     return distance_km(*POSITION, "other_latitude", "other_longitude")
 
 
+def _are_neighbours() -> Column:
+    """The straight line is cheap and rules most pairs out; the great circle decides the rest."""
+    squared = " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in AXES)
+    return F.expr(f"sqrt({squared}) <= chord + {CHORD_TOLERANCE}") & (_pair_km() <= F.col("radius_km"))
+
+
 def _join_in_pieces(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Join on the cube, with crowded cubes dealt into pieces so that their pairs come from many tasks."""
     counts = targets.groupBy(*_CUBE).agg(F.expr(f"ceil(count(*) / {CUBE_PIECE_ROWS}) AS pieces"))
@@ -79,9 +85,7 @@ def neighbours(rows: DataFrame, located: Sized, among: str = "true") -> DataFram
     The partner's columns get the prefix ``other_``, and ``distance_km`` is added.
     """
     pairs = _candidates(rows, located.rows.where(among), located, "chord")
-    straight = " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in AXES)
-    close = pairs.where(f"sqrt({straight}) <= chord + {CHORD_TOLERANCE}")
-    return close.withColumn("distance_km", _pair_km()).where("distance_km <= radius_km")
+    return pairs.where(_are_neighbours()).withColumn("distance_km", _pair_km())
 
 
 def stop_pairs(stops: DataFrame, radius_km: float = WALKING_KM) -> DataFrame:
@@ -104,9 +108,9 @@ def _parts(members: DataFrame, splits: int) -> DataFrame:
 
 def _test_members(pairs: DataFrame, members: DataFrame, located: Sized, splits: int) -> DataFrame:
     """The pairs of small parts in which some two members are neighbours."""
-    positions = located.join_side(members.select(_cell(splits).alias("part"), *POSITION))
-    one_side = pairs.selectExpr(*_LINK, "radius_km", "part", "other_part AS facing").join(positions, "part")
-    touches = F.expr("facing = other_part") & (_pair_km() <= F.col("radius_km"))
+    positions = located.join_side(members.select(_cell(splits).alias("part"), *POSITION, *AXES))
+    one_side = pairs.withColumnRenamed("other_part", "facing").join(positions, "part")
+    touches = F.expr("facing = other_part") & _are_neighbours()
     return one_side.join(_as_other(positions), touches, "left_semi").select(*_LINK)
 
 
@@ -125,7 +129,7 @@ def linked_cells(located: Sized, among: str = "true", max_tests: int = MAX_CELL_
         is_small = F.expr(f"double(members) * other_members <= {max_tests} OR {splits == _MAX_SPLITS}")
         state = F.when(_pair_km() <= F.col("radius_km"), "linked").when(is_small, "small").otherwise("crowded")
         near = pairs.where(f"sqrt({_BOX_GAP}) <= chord + {CHORD_TOLERANCE}")
-        near = checkpointed(near.select(*_LINK, "radius_km", "part", "other_part", state.alias("state")))
+        near = checkpointed(near.select(*_LINK, "radius_km", "chord", "part", "other_part", state.alias("state")))
         found = near.where("state = 'linked'").select(*_LINK)
         found = found.union(_test_members(near.where("state = 'small'"), members, located, splits))
         links = found if links is None else links.union(found)
@@ -134,6 +138,8 @@ def linked_cells(located: Sized, among: str = "true", max_tests: int = MAX_CELL_
             break
         links = checkpointed(links.distinct())
         unsettled = crowded.join(links, _LINK, "left_anti").selectExpr("part AS whole", "other_part AS other_whole")
-        finer = _parts(members, splits + 1)
-        pairs = unsettled.join(finer, "whole").join(_as_other(finer), "other_whole")
+        wholes = unsettled.selectExpr("explode(array(whole, other_whole)) AS whole").distinct()
+        members = checkpointed(members.join(located.join_side(wholes), _cell(splits) == F.col("whole"), "left_semi"))
+        finer = located.join_side(_parts(members, splits + 1))
+        pairs = fan_out(unsettled, unsettled.columns).join(finer, "whole").join(_as_other(finer), "other_whole")
     return links.distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geo import POSITION, distance_km
 from stopwise.operators.network import calls
-from stopwise.operators.ordering import numbered, restart_numbers, with_previous
+from stopwise.operators.ordering import Groups, numbered
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import Sized, sized
 from stopwise.sources.workspace import checkpointed
@@ -22,6 +22,7 @@ SAME_PLACE_KM = 0.1
 MIN_VOTE_SHARE = 0.1
 
 _LEG = ["line_id", "leg"]
+_STRETCH_GROWTH = 4
 
 
 def _places(on_lines: DataFrame, stops: DataFrame) -> Sized:
@@ -37,7 +38,7 @@ def _places(on_lines: DataFrame, stops: DataFrame) -> Sized:
 def _votes(on_lines: DataFrame) -> DataFrame:
     """How often each ``leg`` was seen after each ``prior`` leg, which is null at the start of an itinerary."""
     itinerary = ["pulled_at", "vehicle_id", "line_id"]
-    steps = with_previous(on_lines, itinerary, ["time_to_station", "naptan_id"], steps=2)
+    steps = Groups(on_lines, itinerary).with_previous(["time_to_station", "naptan_id"], steps=2)
     turns = steps.selectExpr("line_id", "previous_2.naptan_id AS a", "previous_1.naptan_id AS b", "naptan_id AS c")
     return (
         turns.where("b != c")
@@ -68,31 +69,35 @@ def _chained_legs(votes: DataFrame, places: Sized) -> DataFrame:
     return legs.select(*_LEG, "votes", F.when(continues, F.col("prior")).alias("prior"))
 
 
+def _look_further_back(chain: DataFrame, earlier: DataFrame, seen: int) -> DataFrame:
+    """Extend the ``seen`` legs that each leg has looked back over by those that the one behind them has."""
+    behind = earlier.selectExpr("leg_no AS jump", "jump AS next_jump", "head AS their_head", "depth AS their_depth")
+    return chain.join(behind, "jump", "left").selectExpr(
+        "leg_no",
+        "next_jump AS jump",
+        "least(head, their_head) AS head",
+        f"IF(their_head < head, their_depth + {seen}, depth) AS depth",
+    )
+
+
 def _rank_along_chains(legs: DataFrame) -> DataFrame:
-    """Add each leg's ``head`` and its ``depth`` behind it, by doubling the stretch that a leg has looked back over.
+    """Add each leg's ``head`` and its ``depth`` behind it, by pointer jumping: the stretch in view grows geometrically.
 
-    A circular line has no first leg, so there the smallest leg serves as head.
+    The head is the lowest-numbered leg behind. First legs get the lowest numbers; a circular line has none, and
+    starts at its smallest leg.
     """
-    state = checkpointed(
-        legs.selectExpr(*_LEG, "votes", "prior AS jump", "struct(prior IS NOT NULL AS follows, leg) AS head", "0L AS depth")
-    )
-    stretch = 1
+    legs = numbered(legs, [F.expr("prior IS NOT NULL"), *_LEG], "leg_no")
+    priors = legs.join_side(legs.rows.selectExpr("line_id", "leg AS prior", "leg_no AS jump"))
+    linked = legs.rows.join(priors, ["line_id", "prior"], "left")
+    chain, stretch = checkpointed(linked.selectExpr("leg_no", "jump", "leg_no AS head", "0L AS depth")), 1
     while True:
-        behind = state.selectExpr("line_id", "leg AS jump", "struct(jump, head, depth) AS behind")
-        looked = state.join(behind, ["line_id", "jump"], "left").withColumn("moved", F.expr("behind.head < head"))
-        state = checkpointed(
-            looked.selectExpr(
-                *_LEG,
-                "votes",
-                "behind.jump AS jump",
-                "IF(moved, behind.head, head) AS head",
-                f"IF(moved, behind.depth + {stretch}, depth) AS depth",
-                "moved",
-            )
-        )
-        if state.where("moved").isEmpty():
-            return state.select(*_LEG, "votes", "head", "depth")
-        stretch *= 2
+        earlier = legs.join_side(chain)
+        for jumps in range(1, _STRETCH_GROWTH):
+            chain = _look_further_back(chain, earlier, jumps * stretch)
+        chain, stretch = checkpointed(chain), stretch * _STRETCH_GROWTH
+        # Only a head at the very end of somebody's view can be out of another's.
+        if chain.where(F.col("depth") == stretch - 1).isEmpty():
+            return legs.rows.join(legs.join_side(chain), "leg_no").select(*_LEG, "votes", "head", "depth")
 
 
 def line_routes(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
@@ -101,11 +106,10 @@ def line_routes(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
     places = _places(on_lines, stops)
     legs = _rank_along_chains(_chained_legs(checkpointed(_votes(on_lines)), places))
 
-    chains = legs.groupBy("line_id", "head").agg(F.sum("votes").alias("total"))
+    chains = checkpointed(legs.groupBy("line_id", "head").agg(F.sum("votes").alias("total")))
     best = chains.groupBy("line_id").agg(F.max("total").alias("best"))
     routes = chains.join(best, "line_id").where(f"total >= {MIN_VOTE_SHARE} * best")
-    routes = numbered(routes, ["line_id", F.desc("total"), "head"], "place").rows
-    routes = restart_numbers(routes, "place", ["line_id"], "direction").select("line_id", "head", "direction")
+    routes = Groups(routes, ["line_id"]).with_row_numbers([F.desc("total"), "head"], "direction")
 
     # Every leg contributes its destination, and the first leg its origin too.
     ends = legs.join(routes, ["line_id", "head"]).selectExpr(

@@ -75,14 +75,16 @@ def change_log(arrivals: DataFrame) -> DataFrame:
 def flows(arrivals: DataFrame, clustered: DataFrame) -> DataFrame:
     """The moves between clusters, where a vehicle is in the cluster of its next stop."""
     coming = in_clusters(arrivals.where(names_a_vehicle()).where("time_to_station >= 0"), clustered)
-    places = coming.groupBy("vehicle_id", "pulled_at").agg(
-        F.expr("min(struct(time_to_station, cluster_id)).cluster_id AS to_cluster")
-    )
+    # The least of a struct is found by sorting, so a plain minimum thins the rows out first.
+    ahead = coming.groupBy("vehicle_id", "pulled_at", "cluster_id").agg(F.min("time_to_station").alias("due"))
+    next_cluster = F.expr("min(struct(due, cluster_id)).cluster_id AS to_cluster")
+    places = ahead.groupBy("vehicle_id", "pulled_at").agg(next_cluster)
     in_time = Window.partitionBy("vehicle_id").orderBy("pulled_at")
     steps = places.withColumns(
         {"from_cluster": F.lag("to_cluster").over(in_time), "previous_at": F.lag("pulled_at").over(in_time)}
     )
-    moves = steps.where(f"from_cluster != to_cluster AND pulled_at <= previous_at + INTERVAL {MAX_MOVE_SECONDS} SECONDS")
+    is_prompt = f"pulled_at <= previous_at + INTERVAL {MAX_MOVE_SECONDS} SECONDS"
+    moves = steps.where(f"from_cluster != to_cluster AND {is_prompt}")
     return moves.groupBy("from_cluster", "to_cluster").agg(
         F.count("*").alias("moves"), F.count_distinct("vehicle_id").alias("vehicles")
     )

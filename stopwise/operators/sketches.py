@@ -33,7 +33,9 @@ def estimate_density(arrivals: DataFrame, clustered: DataFrame, minutes: int = D
 def daily_fleet_sketches(arrivals: DataFrame, clustered: DataFrame) -> DataFrame:
     """One ``sketch`` of the vehicles seen in each cluster on each UTC day."""
     placed = in_clusters(arrivals.where("vehicle_id IS NOT NULL"), clustered)
-    return placed.groupBy("cluster_id", F.expr("date(pulled_at) AS utc_day")).agg(_vehicle_sketch().alias("sketch"))
+    # Every pull names the same vehicles again, and dropping the repeats is much cheaper than sketching them.
+    visits = placed.selectExpr("cluster_id", "date(pulled_at) AS utc_day", "vehicle_id").distinct()
+    return visits.groupBy("cluster_id", "utc_day").agg(_vehicle_sketch().alias("sketch"))
 
 
 def roll_up_fleet(sketches: DataFrame) -> DataFrame:

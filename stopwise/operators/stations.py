@@ -25,5 +25,7 @@ def group_stations(stops: DataFrame, radius_km: float = WALKING_KM) -> DataFrame
     ids = points.selectExpr("naptan_id", "'stop ' || naptan_id AS node").distinct()
     members = ids.join(connected_components(edges), "node", "left")
     members = members.selectExpr("naptan_id", "coalesce(component, node) AS component")
-    stations = members.groupBy("component").agg(F.expr("min(naptan_id) AS station_id"), F.expr("count(*) AS station_size"))
+    stations = members.groupBy("component").agg(
+        F.min("naptan_id").alias("station_id"), F.count("*").alias("station_size")
+    )
     return members.join(stations, "component").drop("component")

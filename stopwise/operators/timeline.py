@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.ordering import numbered, repeated
+from stopwise.operators.sizing import fan_out
 
 
 class Timeline:
@@ -33,7 +34,7 @@ class Timeline:
 
     def throughout(self, rows: DataFrame) -> DataFrame:
         """Each row once for every snapshot, as the frame of a series in which absence counts as zero."""
-        return self.with_times(repeated(rows, self._pulls.count, "snapshot_no"))
+        return self.with_times(repeated(fan_out(rows, rows.columns), self._pulls.count, "snapshot_no"))
 
     def before_and_now(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         """Per ``snapshot_no`` and key, the least ``value`` in that snapshot (``now``) and the last (``before``).
@@ -45,5 +46,8 @@ class Timeline:
         return (
             offered.where(F.col("snapshot_no") < self._pulls.count)
             .groupBy("snapshot_no", *keys)
-            .agg(F.expr(f"min(IF(age = 1, {value}, NULL)) AS before"), F.expr(f"min(IF(age = 0, {value}, NULL)) AS now"))
+            .agg(
+                F.expr(f"min(IF(age = 1, {value}, NULL)) AS before"),
+                F.expr(f"min(IF(age = 0, {value}, NULL)) AS now"),
+            )
         )

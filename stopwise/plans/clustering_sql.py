@@ -34,7 +34,8 @@ FROM roles"""
 DBSCAN_RADIUS_SWEEP = " UNION ALL ".join(
     f"""(WITH RECURSIVE {_dbscan(radius_m)}
     SELECT {radius_m} AS radius_m, count(DISTINCT root) AS cluster_count,
-           count(*) FILTER (point_role = 'core') AS core_points, count(*) FILTER (point_role = 'border') AS border_points,
+           count(*) FILTER (point_role = 'core') AS core_points,
+           count(*) FILTER (point_role = 'border') AS border_points,
            count(*) FILTER (point_role = 'noise') AS noise_points,
            (SELECT coalesce(max(total), 0) FROM (SELECT count(*) AS total FROM roots GROUP BY root)) AS largest_core
     FROM roles)"""

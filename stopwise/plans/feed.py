@@ -43,7 +43,8 @@ def unmatched_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predictions that the cluster table cannot place, with the cluster that recovery gives them, if any."""
     tables = Tables(spark, tables_dir)
     clustered = tables["clustered_stops"]
-    return enrich.backfill_clusters(enrich.unmatched_arrivals(tables["arrivals"], clustered), clustered, tables["stops"])
+    unmatched = enrich.unmatched_arrivals(tables["arrivals"], clustered)
+    return enrich.backfill_clusters(unmatched, clustered, tables["stops"])
 
 
 def enrichment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

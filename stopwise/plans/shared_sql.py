@@ -87,14 +87,15 @@ backlog AS (
 
 
 def enriched(source: str) -> str:
-    """The table ``enriched``, built step by step: match, set aside the unmatched, recover them, and put both together."""
+    """The table ``enriched``, step by step: match, set aside the unmatched, recover them, and put both together."""
     return f"""{STOP_TABLES},
     joined AS (
         SELECT a.pulled_at, a.vehicle_id, a.naptan_id, a.line_id, a.feed_ts, a.time_to_station,
                c.latitude, c.longitude, c.cluster_id
         FROM {source} a LEFT JOIN labelled c ON a.naptan_id = c.naptan_id),
     unmatched AS (
-        SELECT * EXCLUDE (latitude, longitude, cluster_id) FROM joined WHERE cluster_id IS NULL AND naptan_id <> 'null'),
+        SELECT * EXCLUDE (latitude, longitude, cluster_id) FROM joined
+        WHERE cluster_id IS NULL AND naptan_id <> 'null'),
     recovered AS (
         SELECT p.naptan_id, p.latitude, p.longitude, near.cluster_id
         FROM (SELECT * FROM points WHERE naptan_id IN (SELECT naptan_id FROM unmatched)) p,
@@ -112,13 +113,17 @@ def density(source: str, horizon_seconds: int = 600) -> str:
         SELECT pulled_at, cluster_id, count(DISTINCT vehicle_id) AS buses_approaching
         FROM enriched WHERE time_to_station <= {horizon_seconds} GROUP BY ALL),
     centres AS (
-        SELECT pulled_at, cluster_id, avg(latitude) AS latitude, avg(longitude) AS longitude FROM enriched GROUP BY ALL),
+        SELECT pulled_at, cluster_id, avg(latitude) AS latitude, avg(longitude) AS longitude
+        FROM enriched GROUP BY ALL),
     scaled AS (
         SELECT *, coalesce((buses_approaching - min(buses_approaching) OVER w)
-                           / nullif(max(buses_approaching) OVER w - min(buses_approaching) OVER w, 0), 0) AS density_norm
+                           / nullif(max(buses_approaching) OVER w - min(buses_approaching) OVER w, 0), 0)
+                  AS density_norm
         FROM counts JOIN centres USING (pulled_at, cluster_id) WINDOW w AS (PARTITION BY pulled_at)),
     density AS (
         SELECT * EXCLUDE (t), (CASE WHEN density_norm < 0.5
             THEN [floor(128 * t), floor(128 * t), floor(255 * (1 - t) + 128 * t), 180]
-            ELSE [floor(128 * (1 - t) + 255 * t), floor(128 * (1 - t)), floor(128 * (1 - t)), 180] END)::INTEGER[] AS color
-        FROM (SELECT *, CASE WHEN density_norm < 0.5 THEN 2 * density_norm ELSE 2 * density_norm - 1 END AS t FROM scaled))"""
+            ELSE [floor(128 * (1 - t) + 255 * t), floor(128 * (1 - t)), floor(128 * (1 - t)), 180]
+            END)::INTEGER[] AS color
+        FROM (SELECT *, CASE WHEN density_norm < 0.5 THEN 2 * density_norm ELSE 2 * density_norm - 1 END AS t
+              FROM scaled))"""

@@ -12,6 +12,10 @@ SETTINGS = {
     # Feed tables compress tenfold or more: even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.checkpoint.compress": "true",
+    # Lets Spark drop the checkpoints that it made for a batch once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few hundred generated classes in every batch, which the default cache would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

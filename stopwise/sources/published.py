@@ -14,7 +14,6 @@ import json
 import logging
 import time
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -48,6 +47,10 @@ class Commit:
     batch_id: int = -1
     schema: str = ""
 
+    @property
+    def name(self) -> str:
+        return f"{self.version:012d}.json"
+
 
 @dataclass(frozen=True, eq=False)
 class PublishedTable:
@@ -110,11 +113,15 @@ class PublishedTable:
             keys = [row[0] for row in rows.select(self.partition).distinct().collect()]
         self.replace_partitions(combine(self.read(keys), rows), keys, batch_id)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, for a retention policy to clear once their readers are done."""
-        used = {folder.partition("/")[0] for folders in self.last_commit().folders.values() for folder in folders}
-        names = Location(self.spark, f"{self.root}/data").children()
-        return [f"{self.root}/data/{name}" for name in sorted(names) if name not in used]
+    def unused_paths(self) -> list[str]:
+        """What superseded and abandoned writes left behind.
+
+        A retention policy may clear these paths once they are older than any running read or write.
+        """
+        commit = self.last_commit()
+        used = {folder.partition("/")[0] for folders in commit.folders.values() for folder in folders} | {commit.name}
+        folders = (f"{self.root}/data", f"{self.root}/commits")
+        return [f"{at}/{name}" for at in folders for name in Location(self.spark, at).children() if name not in used]
 
     def _write(
         self, rows: DataFrame, batch_id: int | None, dropped: Iterable[int] = (), declared: Iterable[int] = ()
@@ -157,7 +164,7 @@ class PublishedTable:
         if self.staging and not home.exists():
             Location(self.spark, f"{self.staging}/{name}").move_to(home)
         text = json.dumps(asdict(commit))
-        record = _record(self.spark, self.root, commit.version)
+        record = Location(self.spark, f"{self.root}/commits/{commit.name}")
         if record.exists() and record.read_text() == text:
             return
         draft = Location(self.spark, f"{self.root}/commits/{uuid.uuid4().hex}.draft")
@@ -165,19 +172,11 @@ class PublishedTable:
         draft.move_to(record)
 
 
-def _record(spark: SparkSession, root: str, version: int) -> Location:
-    return Location(spark, f"{root}/commits/{version:012d}.json")
-
-
 def _last_commit(spark: SparkSession, root: str) -> Commit:
-    """Versions count up without gaps, so the last is found by bisection instead of listing a long history."""
-    missing = 1
-    while _record(spark, root, missing).exists():
-        missing *= 2
-    version = bisect_left(range(1, missing), True, key=lambda probe: not _record(spark, root, probe).exists())
-    if not version:
+    newest = Location(spark, f"{root}/commits/*.json").last_match()
+    if newest is None:
         return Commit()
-    record = json.loads(_record(spark, root, version).read_text())
+    record = json.loads(Location(spark, newest).read_text())
     return Commit(**{**record, "folders": {int(key): folders for key, folders in record["folders"].items()}})
 
 

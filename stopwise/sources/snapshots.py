@@ -9,8 +9,7 @@ from stopwise.functions.clock import epoch_micros, instant
 from stopwise.sources.files import PARQUET, FileFormat
 from stopwise.sources.published import PublishedTable
 from stopwise.sources.schemas import ENRICHED
-
-_RECENT_RUNS = 16
+from stopwise.sources.workspace import checkpointed
 
 
 def snapshot_table(
@@ -30,21 +29,39 @@ def read_latest(snapshots: PublishedTable) -> DataFrame:
     return snapshots.read(snapshots.keys()[-1:])
 
 
-def _newest_among(arrivals: DataFrame, pulls: DataFrame) -> datetime | None:
-    landed = arrivals.select("pulled_at").distinct()
-    return landed.join(pulls, "pulled_at", "left_semi").agg(F.max("pulled_at")).first()[0]
+def _pulls_by_file(arrivals: DataFrame) -> DataFrame:
+    return arrivals.select("pulled_at", "_metadata.file_path").distinct()
 
 
-def latest_published(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of the newest snapshot that has both rows and a run with the outcome 'published'.
+def _from_files(arrivals: DataFrame, files: list[str], first: datetime, last: datetime) -> DataFrame:
+    """Spark does not push filters on zone-less timestamps into Parquet, so the scan is told which files to open."""
+    opened = arrivals.where(F.col("_metadata.file_path").isin(files))
+    return opened.where(F.col("pulled_at").between(instant(first), instant(last)))
+
 
-    That is nearly always one of the last few runs, so those are tried first, with a filter that lets the scan skip
-    the rest of the history.
+class LandedHistory:
+    """A file-based arrivals table whose snapshots can be read a stretch at a time, without scanning the rest.
+
+    It costs one scan of ``pulled_at`` and holds one entry per file and per pull, like Spark's own file listing.
     """
-    published = runs.where("outcome = 'published'").select("pulled_at")
-    recent = published.orderBy(F.desc("pulled_at")).take(_RECENT_RUNS)
-    if not recent:
+
+    def __init__(self, arrivals: DataFrame):
+        pulls = checkpointed(_pulls_by_file(arrivals))
+        self.keys = snapshot_keys(pulls)
+        self._arrivals = arrivals
+        self._spans = pulls.groupBy("file_path").agg(F.min("pulled_at"), F.max("pulled_at")).collect()
+
+    def between(self, first: datetime, last: datetime) -> DataFrame:
+        """The rows pulled from ``first`` to ``last``, both included."""
+        files = [path for path, oldest, newest in self._spans if oldest <= last and newest >= first]
+        return _from_files(self._arrivals, files, first, last)
+
+
+def latest_published(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
+    """The newest snapshot of a file-based arrivals table that has both rows and a run with the outcome 'published'."""
+    published = _pulls_by_file(arrivals).join(runs.where("outcome = 'published'"), "pulled_at", "left_semi")
+    newest_in_file = dict(published.groupBy("file_path").agg(F.max("pulled_at")).collect())
+    if not newest_in_file:
         return arrivals.limit(0)
-    recent_arrivals = arrivals.where(F.col("pulled_at").isin([instant(run.pulled_at) for run in recent]))
-    newest = recent_arrivals.agg(F.max("pulled_at")).first()[0] or _newest_among(arrivals, published)
-    return arrivals.where(F.col("pulled_at") == instant(newest)) if newest else arrivals.limit(0)
+    newest = max(newest_in_file.values())
+    return _from_files(arrivals, [path for path, last in newest_in_file.items() if last == newest], newest, newest)

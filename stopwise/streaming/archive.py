@@ -41,7 +41,9 @@ class PredictionArchive(Stream):
         )
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        rows = source.selectExpr(*PREDICTION, "pulled_at AS first_pulled_at", "pulled_at AS last_pulled_at", "1L AS copies")
+        rows = source.selectExpr(
+            *PREDICTION, "pulled_at AS first_pulled_at", "pulled_at AS last_pulled_at", "1L AS copies"
+        )
         return rows.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -49,7 +49,8 @@ WITH fleet AS (
 next_calls AS (
     SELECT vehicle_id, pulled_at AS last_seen, naptan_id AS next_stop, line_id, time_to_station
     FROM arrivals WHERE time_to_station >= 0 AND naptan_id <> 'null'
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id, pulled_at ORDER BY time_to_station, naptan_id, line_id NULLS LAST) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id, pulled_at ORDER BY time_to_station, naptan_id, line_id NULLS LAST) = 1)
 SELECT * FROM fleet LEFT JOIN next_calls USING (vehicle_id, last_seen)"""
 
 VEHICLE_SESSIONS_STREAM = f"""

@@ -42,7 +42,8 @@ class FeedEnrichment(Stream):
         predictions = checkpointed(batch)
         if not (keys := snapshot_keys(predictions)):
             return
-        enriched = enrich.enrich_arrivals(predictions, self.tables["clustered_stops"], self.tables["stops"])
+        named_stops = enrich.at_stops(self.tables["stops"], predictions)
+        enriched = enrich.enrich_arrivals(predictions, self.tables["clustered_stops"], named_stops)
         self.snapshots.append(enriched, batch_id, keys)
         completed = predictions.groupBy("pulled_at").agg(
             F.lit(batch_id).alias("batch_id"),

@@ -28,7 +28,8 @@ class TrafficWindows(RollupStream):
 
     def to_facts(self, source: DataFrame) -> DataFrame:
         placed = in_clusters(source.where(within_horizon()).where("feed_ts IS NOT NULL"), self.clustered)
-        return placed.select(period_start("feed_ts", self.window_minutes).alias("window_start"), "cluster_id", "vehicle_id")
+        window_start = period_start("feed_ts", self.window_minutes).alias("window_start")
+        return placed.select(window_start, "cluster_id", "vehicle_id")
 
     def derive(self, facts: DataFrame) -> DataFrame:
         return facts.groupBy("window_start", "cluster_id").agg(

@@ -51,7 +51,7 @@ def dbscan(positions, radius_km: float, min_points: int) -> list[tuple[str, int]
             reached = np.flatnonzero(near[waiting.pop()] & (labels < 0))
             labels[reached] = label
             waiting += [point for point in reached if is_core[point]]
-    return [("core" if core else "border" if label >= 0 else "noise", int(label)) for core, label in zip(is_core, labels)]
+    return list(zip(np.select([is_core, labels >= 0], ["core", "border"], "noise").tolist(), labels.tolist()))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ def _stops(random: Random) -> list[tuple]:
 def _clustered(stops: list[tuple], random: Random) -> list[tuple]:
     rows = [(*stop[:4], random.choice([-1, 0, 1, 2, 3, 2**40, None])) for stop in stops if random.random() < 0.6]
     shared = _position(random)
-    rows += [(None, "Twin", *shared, 0), ("T2", "Twin", *shared, 1), ("T1", "Twin", *shared, 3), ("T1", None, *shared, 2)]
+    rows += [(stop, "Twin", *shared, label) for stop, label in ((None, 0), ("T2", 1), ("T1", 3), ("T1", 2))]
     return _with_copies([*rows, ("ALONE", "Alone", 40.0, 3.0, 7), ("NOWHERE", None, None, None, 8)], random)
 
 
@@ -103,7 +103,8 @@ def _stop_object(random: Random) -> dict:
 
 
 def _stop_files(random: Random) -> list[tuple]:
-    junk = ["naptanId,commonName,latitude,longitud", '"naptanId",x', "", "NEW1,short", 'NEW2,"open,1,2', ",,,", "S3,x,tbc,1"]
+    junk = ["naptanId,commonName,latitude,longitud", '"naptanId",x', "", "NEW1,short", 'NEW2,"open,1,2']
+    junk += [",,,", "S3,x,tbc,1"]
     files = []
     for number, pulled_at in enumerate(PULLS):
         lines = random.sample(junk, 3)
@@ -142,7 +143,9 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             for n in range(60)
         ],
         "bulk_responses": [(n, "A, b,", PULLS[0], *_spoil(json.dumps(items), random)) for n, items in enumerate(bulk)],
-        "lookup_failures": [(random.choice(asked), random.choice(PULLS), random.choice([None, 404, 429])) for _ in range(40)],
+        "lookup_failures": [
+            (random.choice(asked), random.choice(PULLS), random.choice([None, 404, 429])) for _ in range(40)
+        ],
         "probe_points": [
             (n, *position)
             for n, position in enumerate([*BAD_POSITIONS, (-90.0, 0.0), (10.0, -180.0), *map(_position, [random] * 40)])

@@ -108,7 +108,7 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
 
 
-def scatter(seed: int, count: int, latitude: float = 51.5, longitude: float = -0.1, spread: float = 0.05) -> list[tuple]:
+def scatter(seed: int, count: int, latitude=51.5, longitude=-0.1, spread=0.05) -> list[tuple]:
     """Valid positions strewn around a place."""
     random = Random(seed)
     return [

@@ -11,7 +11,8 @@ from stopwise.sources.tables import Tables
 from tests.odd_tables import fill, odd_rows
 from tests.support import arrival, assert_same_rows, at, plan_of, rows_of, run_sql
 
-CLUSTERED = [("A", 51.50, -0.1, 1), ("B", 51.52, -0.1, 1), ("C", 51.6, 0.0, 2), ("D", 51.4, -0.3, 3), ("E", 51.45, 0.1, 4)]
+CLUSTERED = [("A", 51.50, -0.1, 1), ("B", 51.52, -0.1, 1), ("C", 51.6, 0.0, 2), ("D", 51.4, -0.3, 3)]
+CLUSTERED += [("E", 51.45, 0.1, 4)]
 CALLS = [("v1", "A", 60), ("v1", "B", 300), ("v2", "A", 600), ("v3", "A", 0), ("v4", "B", 601), ("v1", "C", 500)]
 CALLS += [("v5", "N", 120), ("v6", "D", 30), ("v7", "E", 900), ("v8", "X", 10), ("v9", "null", 10)]
 MAP = [

@@ -91,7 +91,8 @@ def test_json_arrays_are_read_strictly(spark):
 
 
 def test_json_elements_keep_their_place(spark):
-    bodies = ['\n[ {"a": "x\\u00e9"},\n{} ]\n', '[1,{"b":{"a":1}},"{\\"a\\":1}",null,[{"a":1}]]', '[{"a":1,"a":2}]', "[]"]
+    mixed = '[1,{"b":{"a":1}},"{\\"a\\":1}",null,[{"a":1}]]'
+    bodies = ['\n[ {"a": "x\\u00e9"},\n{} ]\n', mixed, '[{"a":1,"a":2}]', "[]"]
     expected = [[Row(a="xé"), Row(a=None)], [None, Row(a=None), None, None, None], [Row(a="2")], []]
     assert evaluate(spark, parsing.json_objects("v", ["a"]), bodies) == expected
 

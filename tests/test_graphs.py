@@ -26,7 +26,8 @@ def relax(links, targets) -> dict:
 @pytest.mark.parametrize("block_edges", [300, 10_000])
 def test_components_of_chains_and_a_hub(spark, block_edges):
     shuffled = Random(1).sample(range(1000, 1500), 500)
-    edges = [(n, n + 1) for n in range(599)] + list(zip(shuffled, shuffled[1:])) + [(2000, n) for n in range(2000, 2500)]
+    edges = [(n, n + 1) for n in range(599)] + list(zip(shuffled, shuffled[1:]))
+    edges += [(2000, n) for n in range(2000, 2500)]
     labels = connected_components(frame(spark, [*edges, (9, 8), (3000, 3000)], "a BIGINT, b BIGINT"), block_edges)
     expected = [list(range(600)), sorted(shuffled), list(range(2000, 2500)), [3000]]
     assert groups(*zip(*rows_of(labels))) == expected

@@ -94,9 +94,11 @@ def test_the_export_moves_its_staged_files_and_survives_a_failed_promotion(spark
 
 
 def test_the_audit_quarantines_bad_responses_with_their_bodies(spark, tables, output):
-    tables.add("feed_responses", [feed_page(1, 0, ("V", "A", 5)), (2, at(0), at(1), None, None), (3, at(0), at(1), 200, "{}")])
+    bad = [(2, at(0), at(1), None, None), (3, at(0), at(1), 200, "{}")]
+    tables.add("feed_responses", [feed_page(1, 0, ("V", "A", 5)), *bad])
     enrichment.feed_response_audit(spark, tables.path, output)
-    assert_same_rows(read_published(spark, f"{output}/quarantine").select("response_id", "body"), [(2, None), (3, "{}")])
+    quarantine = read_published(spark, f"{output}/quarantine")
+    assert_same_rows(quarantine.select("response_id", "body"), [(2, None), (3, "{}")])
 
 
 def test_discovery_runs_work_through_the_backlog(spark, town, output):
@@ -135,7 +137,8 @@ def test_bulk_answers_are_appended_and_misfits_listed(spark, tables, output):
     tables.add("bulk_responses", [(n, ids, at(0), 200, body) for n, ids in enumerate(["A,B", "A,C", "A,B,C"])])
     discovery.bulk_lookup_job(spark, tables.path, output)
     assert sum(csv_files(output).values(), []) == ["A,Mill,1.0,2.0"] * 2
-    assert rows_of(read_published(spark, f"{output}/rejected_requests"), "naptan_ids", "http_status") == [("A,B,C", 200)]
+    rejected = read_published(spark, f"{output}/rejected_requests")
+    assert rows_of(rejected, "naptan_ids", "http_status") == [("A,B,C", 200)]
 
 
 def test_two_batches_of_one_minute_both_survive(spark, town, output):
@@ -146,7 +149,8 @@ def test_two_batches_of_one_minute_both_survive(spark, town, output):
 def test_bootstrapping_again_doubles_no_stop(spark, tables, output):
     tables.add("stops", [(stop, "Mill", 1.0, 2.0, at(0)) for stop in ("A", "A", "B", None, "naptanId")])
     for _ in range(2):
-        assert_same_rows(catalogue.catalogue_bootstrap_job(spark, tables.path, output).select("naptan_id"), [("B",), (None,)])
+        loaded = catalogue.catalogue_bootstrap_job(spark, tables.path, output)
+        assert_same_rows(loaded.select("naptan_id"), [("B",), (None,)])
 
 
 def test_the_catalogue_that_was_written_can_be_read_as_a_folder_of_files(spark, town, output):
@@ -157,7 +161,8 @@ def test_the_catalogue_that_was_written_can_be_read_as_a_folder_of_files(spark,
 
 
 def test_merging_the_same_files_again_changes_no_stored_stop(spark, town, output):
-    town.add("stop_files", [(1, "a.csv", at(9), "A,Quay,51.5,-0.1\nB,Barn,1,2\nC,Lost,tbc,2"), (2, "b.csv", at(-9), "A,Old,1,2")])
+    town.add("stop_files", [(1, "a.csv", at(9), "A,Quay,51.5,-0.1\nB,Barn,1,2\nC,Lost,tbc,2")])
+    town.add("stop_files", [(2, "b.csv", at(-9), "A,Old,1,2")])
     for _ in range(2):
         changes = catalogue.upsert_stop_catalogue(spark, town.path, output).select("naptan_id", "change")
         assert_same_rows(changes, [("A", "updated"), ("B", "inserted")])

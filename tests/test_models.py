@@ -43,7 +43,8 @@ def test_a_forecast_does_not_see_its_own_snapshot(spark, small_dir):
     arrivals, columns = tables["arrivals"], ["pulled_at", "cluster_id", "forecast_buses"]
     is_last = F.col("pulled_at") == instant(arrivals.agg(F.max("pulled_at")).first()[0])
     altered = arrivals.withColumn("time_to_station", F.when(is_last, 5).otherwise(F.col("time_to_station")))
-    forecasts = (models.forecast_density(rows, tables["clustered_stops"]).select(columns) for rows in (arrivals, altered))
+    clustered = tables["clustered_stops"]
+    forecasts = (models.forecast_density(rows, clustered).select(columns) for rows in (arrivals, altered))
     assert_same_rows(*forecasts)
 
 
@@ -75,7 +76,8 @@ def test_disruptions_and_a_feed_fault_are_told_apart(spark, tables):
 
     tables.add("clustered_stops", [(f"S{area}", None, 51.5, 0.0, area) for area in range(4)])
     pulls = [*range(12), 200]
-    calls = [(60 * pull, f"V{bus}", f"S{area}", 100) for pull in pulls for area in range(4) for bus in range(buses(pull, area))]
+    areas = [(pull, area) for pull in pulls for area in range(4)]
+    calls = [(60 * pull, f"V{bus}", f"S{area}", 100) for pull, area in areas for bus in range(buses(pull, area))]
     tables.add("arrivals", [arrival(*call) for call in calls])
     flagged = density_anomaly_detection(spark, tables.path).where("verdict != 'normal'")
     expected = [(at(180), 0, "surge"), (at(360), 1, "shortfall")]

@@ -1,6 +1,8 @@
+import operator
 from itertools import accumulate
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stopwise.operators import ordering
@@ -20,27 +22,31 @@ def test_numbering_spreads_a_mass_of_copies_over_tasks(spark, as_if_large):
     assert max(size for _, size in numbered.rows.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
-def test_the_least_so_far_is_carried_across_tasks(spark, as_if_large):
+@pytest.mark.parametrize("statistic, fold", [("min", min), ("sum", operator.add)])
+def test_running_values_are_carried_across_tasks(spark, as_if_large, statistic, fold):
     values = [Random(n).randrange(-n - 1, 50) for n in range(200)]
-    result = ordering.with_least_before(frame(spark, enumerate(values), "n INT, v BIGINT"), ["n"], "v", "least")
-    assert [least for _, _, least in sorted(rows_of(result))] == [None, *accumulate(values[:-1], min)]
+    result = ordering.with_running(frame(spark, enumerate(values), "n INT, v BIGINT"), ["n"], statistic, "v", "before")
+    assert [before for _, _, before in sorted(rows_of(result))] == [None, *accumulate(values[:-1], fold)]
 
 
-def test_hot_groups_get_the_same_lags_as_ordinary_ones(spark, as_if_large):
+def test_hot_groups_get_the_same_lags_as_ordinary_ones(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", 80)
     random = Random(3)
     rows = [(random.choice(["hot", "hot", None, None, *"abc"]), random.randrange(150)) for _ in range(400)]
     expected = []
     for group in {group for group, _ in rows}:
         values = [(value,) for value in sorted({value for member, value in rows if member == group})]
         expected += [(group, *now, one, two) for now, one, two in zip(values, [None, *values], [None, None, *values])]
-    result = ordering.with_previous(frame(spark, rows, "g STRING, v INT"), ["g"], ["v"], steps=2, hot_rows=80)
+    result = ordering.Groups(frame(spark, rows, "g STRING, v INT"), ["g"]).with_previous(["v"], steps=2)
     assert set(rows_of(result)) == set(expected) and result.count() == len(expected)
 
 
-def test_listings_number_groups_that_span_tasks(spark, tables, as_if_large):
+def test_listings_number_groups_that_span_tasks(spark, tables, as_if_large, monkeypatch):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", 10)
     arrivals = odd_rows()["arrivals"]
     tables.add("arrivals", arrivals + arrivals[:1] * 700)
-    listed = listed_by(Tables(spark, tables.path)["arrivals"], "vehicle_id", ["time_to_station", "naptan_id", "line_id"])
+    order = ["time_to_station", "naptan_id", "line_id"]
+    listed = listed_by(Tables(spark, tables.path)["arrivals"], "vehicle_id", order)
     assert_same_rows(listed, run_sql(ARRIVALS_BY_VEHICLE, tables.path)[1])
 
 

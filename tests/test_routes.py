@@ -44,7 +44,8 @@ def test_routes_from_earlier_days_explain_the_hops_of_the_held_out_day(spark, sa
     found = stop_lists(line_routes(tables["arrivals"].where(f"date(pulled_at) < '{last_day}'"), tables["stops"]))
     legs = {(line, *leg) for (line, _), stops in found.items() for leg in zip(stops, stops[1:])}
     statement = f"""
-        SELECT line_id, lag(naptan_id) OVER (PARTITION BY pulled_at, vehicle_id ORDER BY time_to_station) AS origin, naptan_id
+        SELECT line_id, lag(naptan_id) OVER (PARTITION BY pulled_at, vehicle_id ORDER BY time_to_station) AS origin,
+               naptan_id
         FROM arrivals WHERE pulled_at >= '{last_day}' AND vehicle_id <> '' AND naptan_id <> 'null'
          AND line_id IS NOT NULL AND time_to_station BETWEEN 0 AND 1800 QUALIFY origin <> naptan_id"""
     hops = run_sql(statement, sample_dir)[1]

@@ -15,10 +15,11 @@ from stopwise.sources.feed import parse_predictions, read_feed_files
 from stopwise.sources.files import Location
 from stopwise.sources.lookup import http_lookup
 from stopwise.sources.published import PublishedTable, PublishError, publish, read_published
-from stopwise.sources.schemas import INPUT_TABLES, STOP, STOP_COLUMNS
-from stopwise.sources.snapshots import latest_published
+from stopwise.sources.schemas import STOP, STOP_COLUMNS
+from stopwise.sources.snapshots import LandedHistory, latest_published
+from stopwise.sources.tables import Tables
 from stopwise.sources.workspace import output_folder, shared_folder
-from tests.support import arrival, assert_same_rows, at, frame, rows_of
+from tests.support import TableFolder, arrival, assert_same_rows, at, frame, rows_of
 
 PAIR = "k BIGINT, v STRING"
 
@@ -38,7 +39,7 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, output):
     earlier = publish(frame(spark, [(1, "old")], PAIR), output).read()
     table = publish(frame(spark, [(1, "new")], PAIR), output)
     assert (rows_of(earlier), rows_of(table.read())) == ([(1, "old")], [(1, "new")])
-    assert len(table.unused_folders()) == 1
+    assert [Path(path).parent.name for path in table.unused_paths()] == ["data", "commits"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
@@ -88,7 +89,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 @pytest.mark.parametrize("flat", [False, True])
 def test_catalogue_files_give_back_what_was_written(spark, output, flat):
-    names = ['a,"b"', "back\\", '\\"', " padded ", "null", "#hash", "two\nlines", "cr\r\nlf", "\r", "駅 \U0001f68f", '""', "\t"]
+    names = ['a,"b"', "back\\", '\\"', " padded ", "null", "#hash", "two\nlines", "cr\r\nlf", "\r", '""', "\t"]
+    names += ["駅 \U0001f68f"]
     stops = [(name, name, 51.123456789012345, -1e-7) for name in names] + [(None,) * 4, ("x", None, math.nan, math.inf)]
     if flat:
         stop_csv.append_flat(frame(spark, stops, STOP), output)
@@ -129,10 +131,21 @@ def test_feed_files_in_one_folder_per_snapshot(spark, tmp_path):
     assert_same_rows(predictions.select("pulled_at", "item_no", "vehicle_id"), expected)
 
 
-def test_the_latest_snapshot_is_found_behind_many_runs_without_rows(spark):
-    arrivals = frame(spark, [arrival(pulled, "V", "A", 1) for pulled in (0, 60, 9999)], INPUT_TABLES["arrivals"])
-    runs = frame(spark, [(n, at(60 * n), "published", None) for n in range(40)], INPUT_TABLES["snapshot_runs"])
-    assert rows_of(latest_published(arrivals, runs), "pulled_at") == [(at(60),)]
+def test_the_latest_snapshot_is_found_behind_many_runs_without_rows(spark, tables):
+    tables.add("arrivals", [arrival(pulled, "V", "A", 1) for pulled in (0, 60, 9999)])
+    tables.add("snapshot_runs", [(n, at(60 * n), "published", None) for n in range(40)])
+    inputs = Tables(spark, tables.path)
+    assert rows_of(latest_published(inputs["arrivals"], inputs["snapshot_runs"]), "pulled_at") == [(at(60),)]
+
+
+def test_a_stretch_of_history_opens_only_its_own_files(spark, tmp_path):
+    tables = TableFolder(tmp_path / "with space")
+    for pulls in ([0, 60], [60, 120], [180]):
+        tables.add("arrivals", [arrival(pulled, "V", "A", 1) for pulled in pulls])
+    landed = LandedHistory(Tables(spark, tables.path)["arrivals"])
+    # Deliberately corrupted, so that opening it would fail the read.
+    (Path(tables.path) / "arrivals.parquet" / "3.parquet").write_text("not Parquet")
+    assert_same_rows(landed.between(at(60), at(120)).select("pulled_at"), [(at(60),), (at(60),), (at(120),)])
 
 
 def test_a_live_lookup_asks_once_per_id_within_its_quota_and_survives_failures(spark, tmp_path):

@@ -78,7 +78,8 @@ def test_a_batch_rewrites_only_the_time_slots_that_it_touches(spark, tables, out
         tables.add("arrivals", [arrival(pulled, "V", "A", 5) for pulled in pulls])
         stream.run(Tables(spark, tables.path).stream("arrivals"))
         versions.append(stream.archive.last_commit().folders)
-    assert [before == after for before, after in zip(*(folders.values() for folders in versions))] == [True, False, True]
+    before, after = versions
+    assert [before[slot] == after[slot] for slot in sorted(after)] == [True, False, True]
 
 
 def test_older_and_empty_pulls_never_replace_the_latest_and_stop_tables_are_reread(spark, tables, output):

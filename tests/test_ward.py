@@ -25,7 +25,7 @@ def first_stop(ids):
 
 def radii(positions, labels) -> list[float]:
     clusters = (positions[labels == label] for label in set(labels))
-    return [brute_force.distances_km(members, [members.mean(axis=0)]).mean() for members in clusters if len(members) > 1]
+    return [brute_force.distances_km(group, [group.mean(axis=0)]).mean() for group in clusters if len(group) > 1]
 
 
 def test_the_cost_grows_with_the_cluster(spark):
@@ -113,6 +113,7 @@ def test_the_study_sums_up_all_three_methods(spark, small_dir, sample, output):
     summary = (round(float(statistic(radii(positions, labels))), 2) for statistic in (np.mean, max, min))
     expected = (len(ids), len(set(dense)), dense.count(-1), 150, len(set(labels)), *summary)
     assert rows_of(clustering_study_job(spark, small_dir, output)) == [expected]
-    assert read_published(spark, f"{output}/labelled_points").dropna(subset=["dbscan_id", "ward_id"]).count() == len(ids)
+    points = read_published(spark, f"{output}/labelled_points")
+    assert points.dropna(subset=["dbscan_id", "kmeans_id", "ward_id"]).count() == len(ids)
     sizes = dict(rows_of(read_published(spark, f"{output}/dbscan_sizes")))
     assert set(sizes) == set(dense) and sum(sizes.values()) == sum(stop is not None for stop in ids)

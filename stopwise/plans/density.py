@@ -6,6 +6,7 @@ from stopwise.functions.clock import local_time
 from stopwise.operators import density, models, sightings, sketches
 from stopwise.operators.density import DEFAULT_MINUTES, SLIDER_MINUTES
 from stopwise.operators.enrich import stop_directory
+from stopwise.operators.sizing import side_by_side
 from stopwise.sources.snapshots import latest_published
 from stopwise.sources.tables import Tables
 
@@ -26,8 +27,10 @@ def density_dashboard_job(spark: SparkSession, tables_dir: str, minutes: int = D
     if minutes not in SLIDER_MINUTES:
         raise ValueError(f"The horizon must be {SLIDER_MINUTES[0]} to {SLIDER_MINUTES[-1]} minutes, not {minutes}")
     tables = Tables(spark, tables_dir)
-    snapshot = latest_published(tables["arrivals"], tables["snapshot_runs"])
-    shaded = density.shade(density.feed_traffic(snapshot, _directory(tables), minutes))
+    snapshot, directory = side_by_side(
+        spark, lambda: latest_published(tables["arrivals"], tables["snapshot_runs"]), lambda: _directory(tables)
+    )
+    shaded = density.shade(density.feed_traffic(snapshot, directory, minutes))
     stamped = shaded.withColumn("last_updated", local_time("pulled_at").cast("string"))
     return density.busiest_first(stamped.drop("pulled_at"))
 

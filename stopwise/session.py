@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feed tables compress tenfold or more: even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    # Landed files hold a few snapshots each, so writing them by snapshot needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.checkpoint.compress": "true",
     # Lets Spark drop the checkpoints that it made for a batch once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -65,6 +65,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []

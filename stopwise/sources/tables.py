@@ -24,6 +24,10 @@ class Tables:
         reader = self.spark.read.format(self.file_format).schema(INPUT_TABLES[name])
         return reader.load(self._path(name)).withColumnsRenamed(STANDARD_NAMES)
 
+    def version(self, name: str) -> tuple:
+        """A value that changes when the table gains or loses files or is replaced. No data is read for it."""
+        return Location(self.spark, self._path(name)).modified_millis(), frozenset(self[name].inputFiles())
+
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
         """The table as a stream of its files. A long backlog is worked off in batches of bounded size."""
         path = self._path(name)

@@ -1,7 +1,7 @@
 """The live path: enrich snapshots as they land, and keep the map's table current.
 
 A snapshot replaces the one before it, so nothing is upserted by vehicle or accumulated. Its rows may come in several
-batches, and an older snapshot may come after a newer one. The stop tables are read afresh for every batch.
+batches, and an older snapshot may come after a newer one. Every batch sees the stop tables as they stand.
 """
 
 from datetime import datetime, timezone
@@ -22,12 +22,29 @@ from stopwise.sources.workspace import checkpointed
 from stopwise.streaming.base import Stream
 
 
+class CurrentDirectory:
+    """The stop directory as the stop tables stand. They rarely change, and it is rebuilt only when they have."""
+
+    _SOURCES = ("clustered_stops", "stops")
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+        self._versions = self._directory = None
+
+    def get(self) -> DataFrame:
+        versions = [self._tables.version(name) for name in self._SOURCES]
+        if versions != self._versions:
+            self._directory = checkpointed(enrich.stop_directory(*(self._tables[name] for name in self._SOURCES)))
+            self._versions = versions
+        return self._directory
+
+
 class FeedEnrichment(Stream):
     """Stores the enriched rows of raw feed responses in ``snapshots`` and notes each batch in ``completions``."""
 
     def __init__(self, tables: Tables, output: str | None = None):
         super().__init__(tables.spark, output)
-        self.tables = tables
+        self.directory = CurrentDirectory(tables)
         self.snapshots = snapshot_table(self.spark, f"{self.output}/snapshots")
         self.completions = PublishedTable(
             self.spark,
@@ -42,8 +59,7 @@ class FeedEnrichment(Stream):
         predictions = checkpointed(batch)
         if not (keys := snapshot_keys(predictions)):
             return
-        named_stops = enrich.at_stops(self.tables["stops"], predictions)
-        enriched = enrich.enrich_arrivals(predictions, self.tables["clustered_stops"], named_stops)
+        enriched = enrich.enrich_with(predictions, enrich.directory_rows(self.directory.get()))
         self.snapshots.append(enriched, batch_id, keys)
         completed = predictions.groupBy("pulled_at").agg(
             F.lit(batch_id).alias("batch_id"),
@@ -61,7 +77,7 @@ class DensityRefresh(Stream):
 
     def __init__(self, tables: Tables, output: str | None = None, minutes: int = DEFAULT_MINUTES):
         super().__init__(tables.spark, output)
-        self.tables = tables
+        self.directory = CurrentDirectory(tables)
         self.minutes = minutes
         held = "pulled_at TIMESTAMP_NTZ, vehicle_id STRING, naptan_id STRING, time_to_station BIGINT"
         self.newest = snapshot_table(self.spark, f"{self.output}/newest", held)
@@ -81,8 +97,8 @@ class DensityRefresh(Stream):
             self.newest.append(rows, batch_id)
         else:
             self.newest.replace(rows, batch_id)
-        directory = enrich.stop_directory(self.tables["clustered_stops"], self.tables["stops"])
-        self.density.replace(shade(feed_traffic(self.newest.read(), directory, self.minutes)), batch_id)
+        traffic = feed_traffic(self.newest.read(), self.directory.get(), self.minutes)
+        self.density.replace(shade(traffic), batch_id)
 
     def result(self) -> DataFrame:
         return self.density.read()

@@ -42,6 +42,12 @@ def test_an_unclustered_stop_keeps_its_position_and_borrows_a_cluster(network):
     assert_same_rows(density.bus_density(rows, by=()), MAP)
 
 
+def test_rows_are_split_by_whether_a_table_has_their_stop(network):
+    arrivals, twice = network["arrivals"], network["stops"].union(network["stops"])
+    assert_same_rows(enrich.at_stops(arrivals, twice).select("vehicle_id"), [("v5",), ("v9",)])
+    assert enrich.without_stops(arrivals, twice).count() == len(CALLS) - 2
+
+
 def test_the_feed_is_enriched_without_a_shuffle_or_unused_columns(network):
     plan = plan_of(enriched(network))
     assert "hashpartitioning" not in plan and "station_name" not in plan

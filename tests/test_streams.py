@@ -1,11 +1,13 @@
 """Streams give the batch result whatever the order and batching, across restarts and replayed batches."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
 import pytest
 
 from stopwise.registry import entry_points
+from stopwise.sources.feed import read_feed_files
 from stopwise.sources.lookup import landed_lookup
 from stopwise.sources.published import read_published
 from stopwise.sources.tables import Tables
@@ -13,7 +15,7 @@ from stopwise.streaming import results_sql
 from stopwise.streaming.archive import PredictionArchive
 from stopwise.streaming.catalogue import discover_stops_stream, incremental_recluster_stream
 from stopwise.streaming.messages import MessageLog
-from stopwise.streaming.snapshots import DensityRefresh, enrich_feed_stream
+from stopwise.streaming.snapshots import DensityRefresh, FeedEnrichment
 from tests.odd_tables import fill, odd_rows
 from tests.support import arrival, assert_same_rows, at, feed_page, rows_of, run_sql, stop_answer
 
@@ -83,18 +85,30 @@ def test_a_batch_rewrites_only_the_time_slots_that_it_touches(spark, tables, out
 
 
 def test_older_and_empty_pulls_never_replace_the_latest_and_stop_tables_are_reread(spark, tables, output):
+    inputs = Tables(spark, tables.path)
+    stream = FeedEnrichment(inputs, output)
+
+    def latest_after(*pages):
+        tables.add("feed_responses", pages)
+        return rows_of(stream.run(inputs.stream("feed_responses")), "vehicle_id")
+
     tables.add("clustered_stops", [("A", None, 0.0, 0.0, 1)])
-    tables.add("feed_responses", [feed_page(1, 60, ("new", "A", 5))])
-    enrich_feed_stream(spark, tables.path, output)
+    assert latest_after(feed_page(1, 60, ("new", "A", 5))) == [("new",)]
     tables.add("clustered_stops", [("B", None, 0.0, 0.0, 2)])
-    tables.add("feed_responses", [feed_page(2, 0, ("old", "B", 5)), feed_page(3, 120)])
-    assert rows_of(enrich_feed_stream(spark, tables.path, output), "vehicle_id") == [("new",)]
-    stored = read_published(spark, f"{output}/snapshots").select("vehicle_id", "cluster_id")
-    assert_same_rows(stored, [("new", 1), ("old", 2)])
-    assert_same_rows(read_published(spark, f"{output}/completions").select("pulled_at"), [(at(0),), (at(60),)])
-
-    tables.add("feed_responses", [feed_page(4, 180, ("lost", "unknown", 5))])
-    assert enrich_feed_stream(spark, tables.path, output).isEmpty()
+    assert latest_after(feed_page(2, 0, ("old", "B", 5)), feed_page(3, 120)) == [("new",)]
+    assert_same_rows(stream.snapshots.read().select("vehicle_id", "cluster_id"), [("new", 1), ("old", 2)])
+    assert_same_rows(stream.completions.read().select("pulled_at"), [(at(0),), (at(60),)])
+    assert latest_after(feed_page(4, 180, ("lost", "unknown", 5))) == []
+
+
+def test_landed_json_files_can_be_enriched_as_a_stream(spark, tables, output, tmp_path):
+    tables.add("clustered_stops", [("A", None, 0.0, 0.0, 1)])
+    page = tmp_path / "feed" / "snapshot_id=60" / "page.json"
+    page.parent.mkdir(parents=True)
+    page.write_text(feed_page(1, 0, ("V", "A", 5))[-1])
+    source = read_feed_files(spark, str(tmp_path / "feed"), streaming=True)
+    latest = FeedEnrichment(Tables(spark, tables.path), output).run(source)
+    assert rows_of(latest, "pulled_at", "vehicle_id", "cluster_id") == [(datetime(1970, 1, 1, 0, 1), "V", 1)]
 
 
 def test_a_late_snapshot_leaves_the_density_table_untouched(spark, tables, output):

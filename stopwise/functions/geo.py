@@ -44,6 +44,11 @@ def chord(kilometres: str) -> Column:
     return F.expr(f"2 * sin(least(({kilometres}) / {2 * EARTH_RADIUS_KM}D, pi() / 2))")
 
 
+def length_sql(component: str) -> str:
+    """SQL for the length of the vector whose components are ``component`` with ``{axis}`` filled in."""
+    return f"sqrt({' + '.join(f'pow({component.format(axis=axis)}, 2)' for axis in AXES)})"
+
+
 def bounding_box() -> list[Column]:
     """Aggregates low_x to high_z: the box that holds a group's unit vectors."""
     ends = {"low": "min", "high": "max"}

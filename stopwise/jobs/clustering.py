@@ -12,9 +12,9 @@ from stopwise.operators.kmeans import kmeans
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import side_by_side
 from stopwise.operators.ward import ward, ward_tree
-from stopwise.sources.published import PublishedTable, publish
-from stopwise.sources.schemas import CLUSTERED_STOP, STOP_COLUMNS
-from stopwise.sources.tables import Tables
+from stopwise.sources.published import publish
+from stopwise.sources.schemas import STOP_COLUMNS
+from stopwise.sources.tables import Tables, cluster_table
 from stopwise.sources.workspace import checkpointed, output_folder
 
 METHODS = {"ward": ward, "dbscan": dbscan, "kmeans": kmeans}
@@ -29,7 +29,7 @@ def rebuild_cluster_table(stops: DataFrame, output: str, method: str = "ward", *
     """
     clustered = checkpointed(METHODS[method](stops.select(*STOP_COLUMNS), **settings))
     publish(stops.where(invalid_position()), f"{output}/unplaced_stops")
-    table = PublishedTable(stops.sparkSession, f"{output}/clustered_stops", CLUSTERED_STOP)
+    table = cluster_table(stops.sparkSession, output)
     table.replace(clustered)
     log.info("Wrote %d rows to %s", clustered.count(), table.root)
     return clustered

@@ -24,9 +24,9 @@ def discover_stops_job(
 ) -> DataFrame:
     """One discovery run: look up the next ``cap`` feed stops that the catalogue lacks, and store what is found.
 
-    Stops go to ``catalogue``, in the minute folder of the newest pull, and failed lookups to ``failures``. The next
-    run on the same ``output`` reads both, so it adds no stop twice and moves on through the backlog. ``lookup``
-    defaults to the landed answers. Returns one row per id asked about.
+    Stops go to ``discovered_stops`` as CSV, in the minute folder of the newest pull, and failed lookups to
+    ``failures``. The next run on the same ``output`` reads both, so it adds no stop twice and moves on through the
+    backlog. ``lookup`` defaults to the landed answers. Returns one row per id asked about.
     """
     tables = Tables(spark, tables_dir)
     collected = CollectedStops(spark, output_folder(spark, output))
@@ -44,7 +44,7 @@ def flat_catalogue_topup_job(
 ) -> DataFrame:
     """Look up every stop of the raw feed that the CSV catalogue lacks, and return the rows appended for them.
 
-    They go to the flat, headerless ``catalogue``, and failed lookups to ``failures``. A second run appends nothing.
+    They go to the headerless ``flat_catalogue``, and failed lookups to ``failures``. A second run appends nothing.
     """
     tables = Tables(spark, tables_dir)
     collected = CollectedStops(spark, output_folder(spark, output), flat=True)
@@ -56,11 +56,11 @@ def flat_catalogue_topup_job(
 
 
 def bulk_lookup_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Turn bulk lookup answers into stops, append them to the flat ``catalogue`` and list the ``rejected_requests``."""
+    """Turn bulk lookup answers into stops, append them to ``flat_catalogue`` and list the ``rejected_requests``."""
     output = output_folder(spark, output)
     parsed = checkpointed(parse_bulk_answers(Tables(spark, tables_dir)["bulk_responses"]))
     rejected = parsed.where("NOT is_accepted").select("request_id", "naptan_ids", "fetched_at", "http_status")
     publish(rejected, f"{output}/rejected_requests")
     stops = bulk_stops(parsed)
-    append_flat(stops, f"{output}/catalogue")
+    append_flat(stops, f"{output}/flat_catalogue")
     return stops

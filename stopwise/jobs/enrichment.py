@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def csv_snapshots(spark: SparkSession, output: str) -> PublishedTable:
     """The enriched snapshots that :func:`enrich_feed_job` has published under ``output``."""
-    return snapshot_table(spark, f"{output}/snapshots", file_format=CSV_WITH_HEADER)
+    return snapshot_table(spark, f"{output}/csv_snapshots", file_format=CSV_WITH_HEADER)
 
 
 def latest_export(spark: SparkSession, output: str) -> PublishedTable:
@@ -53,7 +53,7 @@ def _record_outcomes(inspected: DataFrame, outcome: Column, output: str) -> None
 def enrich_feed_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Turn raw feed pulls into published CSV snapshots with coordinates, cluster and local pull time.
 
-    Writes ``snapshots``, of which the newest is the latest, the ``outcomes`` of the pulls, and the
+    Writes ``csv_snapshots``, of which the newest is the latest, the ``outcomes`` of the pulls, and the
     ``rejected_responses``. A pull without predictions publishes nothing, and a rerun replaces its own snapshots.
     """
     tables, output = Tables(spark, tables_dir), output_folder(spark, output)

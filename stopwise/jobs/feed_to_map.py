@@ -18,7 +18,7 @@ from stopwise.sources.workspace import output_folder, written
 
 def _extend_catalogue(stops: DataFrame, predictions: DataFrame, lookup: Lookup, output: str) -> DataFrame:
     """Publish ``stops`` plus every predicted stop that can be found. Earlier runs' finds are not asked for again."""
-    catalogue = PublishedTable(stops.sparkSession, f"{output}/stops", STOP)
+    catalogue = PublishedTable(stops.sparkSession, f"{output}/extended_stops", STOP)
     known = stops.union(enrich.without_stops(catalogue.read(), stops))
     answers = discovery.look_up(discovery.new_stop_ids(predictions, known), lookup)
     catalogue.replace(known.union(discovery.found_stops(answers)))
@@ -44,8 +44,8 @@ def feed_to_map_job(
 ) -> DataFrame:
     """Discover stops, rebuild the clusters, enrich the newest snapshot and return its map table.
 
-    The stages replace ``stops``, ``clustered_stops`` and one partition of ``snapshots``, each whole or not at all,
-    so a run that stopped anywhere is finished by running it again.
+    The stages replace ``extended_stops``, ``clustered_stops`` and one partition of ``snapshots``, each whole or not
+    at all, so a run that stopped anywhere is finished by running it again.
     """
     tables, output = Tables(spark, tables_dir), output_folder(spark, output)
     predictions = written(enrich.project_arrivals(parse_predictions(tables["feed_responses"])))

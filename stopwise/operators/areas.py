@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geo import POSITION, distance_km, mean_coordinate, valid_position
-from stopwise.operators.enrich import labelled
+from stopwise.operators.enrich import cluster_membership, labelled
 from stopwise.operators.nearest import nearest_sites
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import sized
 from stopwise.operators.ward import ward_tree
 from stopwise.sources.workspace import checkpointed
 
+WIDESPREAD_CLUSTERS = 16
+
 _CENTRE = ["centre_latitude", "centre_longitude"]
 
 
@@ -92,20 +94,42 @@ def threshold_sweep(stops: DataFrame, thresholds_micro: Sequence[int]) -> DataFr
     )
 
 
-def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """For each stored cluster, how many fresh clusters its stop ids fall into and how many stay together."""
+def _overlaps(stored: DataFrame, fresh: DataFrame, label: str, name: str) -> DataFrame:
+    return stored.join(fresh, "naptan_id").groupBy(label, "fresh_id").agg(F.count("*").alias(name))
 
-    def membership(clustering: DataFrame, label: str) -> DataFrame:
-        identified = labelled(clustering).where("naptan_id IS NOT NULL")
-        return identified.selectExpr("naptan_id", f"cluster_id AS {label}").distinct()
 
-    pairs = checkpointed(membership(stored, "cluster_id").join(membership(fresh, "fresh_id"), "naptan_id", "left"))
-    ids = pairs.groupBy("cluster_id", "naptan_id").agg(F.expr("count(fresh_id) > 0 AS survives"))
-    sizes = ids.groupBy("cluster_id").agg(
-        F.expr("count(*) AS stop_ids"), F.expr("count_if(survives) AS still_clustered")
-    )
-    shares = pairs.groupBy("cluster_id", "fresh_id").agg(F.expr("count(fresh_id) AS shared"))
-    splits = shares.groupBy("cluster_id").agg(
-        F.expr("count(fresh_id) AS fresh_clusters"), F.expr("max(shared) AS best_overlap")
+def _splits(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Rows per stored cluster whose ``partners`` add up to its fresh clusters, with the ids ``shared`` with one.
+
+    A placeholder id can sit in most clusters of both sides, and joining on it would pair them all. Stored clusters
+    that hold the same such widespread ids are therefore one ``kind``, and those ids are joined once per kind.
+    """
+    is_widespread = F.col("spread") > WIDESPREAD_CLUSTERS
+    own = _overlaps(stored.where(~is_widespread), fresh, "cluster_id", "shared")
+    widespread = stored.where(is_widespread)
+    if widespread.isEmpty():
+        return own.selectExpr("cluster_id", "1L AS partners", "shared")
+
+    fingerprint = F.expr("array(bit_xor(xxhash64(1, naptan_id)), bit_xor(xxhash64(2, naptan_id))) AS kind")
+    kinds = widespread.groupBy("cluster_id").agg(fingerprint)
+    ids_of_kind = widespread.join(kinds, "cluster_id").select("kind", "naptan_id").distinct()
+    common = _overlaps(ids_of_kind, fresh, "kind", "common")
+    of_kind = common.groupBy("kind").agg(F.count("*").alias("partners"), F.max("common").alias("shared"))
+    both = own.join(kinds, "cluster_id", "left").join(common, ["kind", "fresh_id"], "left")
+    beyond_kind = both.selectExpr("cluster_id", "IF(common IS NULL, 1, 0)", "shared + coalesce(common, 0)")
+    return kinds.join(of_kind, "kind").drop("kind").union(beyond_kind)
+
+
+def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """For each stored cluster, how many fresh clusters its stop ids fall into and how many stay together."""
+    fresh = checkpointed(cluster_membership(fresh).withColumnRenamed("cluster_id", "fresh_id"))
+    spread = fresh.groupBy("naptan_id").agg(F.count("*").alias("spread"))
+    stored = checkpointed(cluster_membership(stored).join(spread, "naptan_id", "left"))
+    facts = stored.unionByName(_splits(stored, fresh), allowMissingColumns=True)
+    summary = facts.groupBy("cluster_id").agg(
+        F.expr("count(naptan_id) AS stop_ids"),
+        F.expr("count(spread) AS still_clustered"),
+        F.expr("coalesce(sum(partners), 0) AS fresh_clusters"),
+        F.expr("coalesce(max(shared), 0) AS best_overlap"),
     )
-    return sizes.join(splits, "cluster_id").withColumn("kept_share", F.expr("best_overlap / stop_ids"))
+    return summary.withColumn("kept_share", F.expr("best_overlap / stop_ids"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stopwise.sources.workspace import checkpointed
 
-BLOCK_EDGES = 200_000
+BLOCK_EDGES = 100_000
 
 
 def follow_to_roots(parent: np.ndarray) -> np.ndarray:
@@ -54,6 +54,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         levels.append(local.selectExpr("node", "chosen AS component").distinct())
         edges = checkpointed(local.where("chosen != component").selectExpr("chosen AS a", "component AS b").distinct())
 
+    # The edges that are left have just been counted and fill one block at most.
     labels = checkpointed(edges.coalesce(1).mapInPandas(partial(_collapse_block, level=len(levels)), schema))
     for level in reversed(levels):
         resolved = level.join(labels.toDF("component", "final"), "component", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geo import POSITION
 from stopwise.operators.components import connected_components
-from stopwise.operators.nearest import nearest_sites
+from stopwise.operators.nearest import nearest_to_each_other
 from stopwise.operators.ordering import numbered
 from stopwise.operators.points import points_of, spots_of
 from stopwise.operators.proximity import WALKING_KM, linked_cells, locate, neighbours
@@ -99,8 +99,7 @@ def radius_sweep(stops: DataFrame, radii_m: Sequence[int], min_points: int = MIN
 def core_distances(stops: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Add ``core_km``, the least radius at which a stop is a core point; null if there are too few points."""
     points = points_of(stops)
-    spots = spots_of(points)
-    nearest = nearest_sites(spots.select(*POSITION), spots, k=min_points)
+    nearest = nearest_to_each_other(spots_of(points), min_points)
     reached = F.sum("site.weight").over(Window.partitionBy(*POSITION).orderBy("distance_km"))
     enough = nearest.withColumn("reached", reached).where(f"reached >= {min_points}")
     radii = enough.groupBy(*POSITION).agg(F.min("distance_km").alias("core_km"))

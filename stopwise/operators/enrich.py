@@ -97,10 +97,14 @@ def enrich_arrivals(arrivals: DataFrame, clustered: DataFrame, stops: DataFrame)
     return enrich_with(arrivals, directory_rows(stop_directory(clustered, stops)))
 
 
+def cluster_membership(clustered: DataFrame) -> DataFrame:
+    """The distinct pairs of a stop id and a cluster."""
+    return labelled(clustered).where("naptan_id IS NOT NULL").select("naptan_id", "cluster_id").distinct()
+
+
 def in_clusters(arrivals: DataFrame, clustered: DataFrame, how: str = "inner") -> DataFrame:
     """Each prediction once per distinct stored cluster of its stop. ``arrivals`` may be a stream."""
-    membership = labelled(clustered).where("naptan_id IS NOT NULL").select("naptan_id", "cluster_id").distinct()
-    return arrivals.join(sized(membership).join_side(), "naptan_id", how)
+    return arrivals.join(sized(cluster_membership(clustered)).join_side(), "naptan_id", how)
 
 
 def unmatched_arrivals(arrivals: DataFrame, clustered: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from stopwise.functions.geo import (
     bounding_box,
     chord,
     distance_km,
+    length_sql,
     unit_vector,
     z_order,
 )
@@ -32,8 +33,9 @@ MAX_CHILDREN = 32
 
 _GRID_STEPS_PER_DEGREE = 5_000_000
 _RUN_BYTES = 96
-_TO_SITE = " + ".join(f"pow(point_{axis} - {axis}, 2)" for axis in AXES)
-_TO_BOX = " + ".join(f"pow(greatest(low_{axis} - point_{axis}, point_{axis} - high_{axis}, 0), 2)" for axis in AXES)
+_CURVE_STRETCH = 1024
+_TO_SITE = length_sql("point_{axis} - {axis}")
+_TO_BOX = length_sql("greatest(low_{axis} - point_{axis}, point_{axis} - high_{axis}, 0)")
 
 
 def _sorted_sites(sites: DataFrame) -> Sized:
@@ -64,13 +66,44 @@ def _tighten_bound(candidates: DataFrame, point: Sequence[str], k: int) -> DataF
     return candidates.withColumn("bound", F.least("bound", seen))
 
 
-def _worth_entering(slack_share: float, slack_km: float) -> Column:
+def _worth_entering(slack_share: float = 0.0, slack_km: float = 0.0) -> Column:
+    """A run may hold a site within the bound or, with slack, holds the best so far or may hold a clearly better one."""
     if not slack_share and not slack_km:
         return F.expr(f"to_box <= bound + {CHORD_TOLERANCE}")
     clearly_nearer = chord(f"({2 * EARTH_RADIUS_KM}D * asin(least(bound / 2, 1)) - {slack_km}) / {1 + slack_share}")
     return (F.col("to_box") <= clearly_nearer + CHORD_TOLERANCE) | F.expr("to_site <= bound")
 
 
+def _search(
+    points: DataFrame, index: Sized, k: int, ties: Sequence[Column | str], worth_entering: Column
+) -> DataFrame:
+    """Descend from the top level to the sites. ``points`` bring a ``bound`` within which ``k`` sites are known."""
+    levels = math.ceil(math.log(max(index.count, 2), MAX_CHILDREN))
+    children = math.ceil(max(index.count, 2) ** (1 / levels))
+    top_nodes = max(math.ceil(index.count / children ** (levels - 1)), 1)
+
+    # A hash leads every window's key, so that the levels share one shuffle wherever their runs are broadcast.
+    given = [name for name in points.columns if name != "bound"]
+    point = ["point_hash", *given]
+    vector = {f"point_{axis}": value for axis, value in unit_vector().items()}
+    search = fan_out(points.withColumn("point_hash", F.xxhash64(*given)), ["point_hash"]).withColumns(vector)
+    search, key = search.withColumn("node", F.expr(f"explode(sequence(0L, {top_nodes - 1}))")), "node"
+    for level in range(levels - 1, 0, -1):
+        candidates = (
+            search.join(_runs(index, children**level, children), key)
+            .selectExpr(*point, *vector, "bound", "node", f"{_TO_SITE} AS to_site", f"{_TO_BOX} AS to_box")
+            .where(f"to_box <= bound + {CHORD_TOLERANCE}")
+        )
+        entered = _tighten_bound(candidates, point, k).where(worth_entering)
+        search, key = entered.selectExpr(*point, *vector, "bound", "node AS parent"), "parent"
+
+    leaves = index.join_side(index.rows.selectExpr("node", f"node DIV {children} AS parent", "site", *AXES))
+    pairs = search.join(leaves, key).where(f"{_TO_SITE} <= bound + {CHORD_TOLERANCE}")
+    pairs = pairs.select(*point, "site", distance_km(*POSITION, "site.latitude", "site.longitude").alias("distance_km"))
+    place = F.row_number().over(Window.partitionBy(*point).orderBy("distance_km", *ties))
+    return pairs.withColumn("place", place).where(F.col("place") <= k).drop("place", "point_hash")
+
+
 def nearest_sites(
     points: DataFrame,
     sites: DataFrame,
@@ -85,31 +118,26 @@ def nearest_sites(
     coordinates. Equal distances are ordered by ``ties``. With slack, a site may be chosen that is up to
     ``slack_share`` plus ``slack_km`` further than the nearest, which ends the search sooner.
     """
+    unbounded = points.withColumn("bound", F.lit(math.inf))
+    return _search(unbounded, _sorted_sites(sites), k, ties, _worth_entering(slack_share, slack_km))
+
+
+def nearest_to_each_other(sites: DataFrame, k: int) -> DataFrame:
+    """:func:`nearest_sites` for the sites' own positions, so each is among its own ``k`` nearest.
+
+    The sites just before or after one on the curve give its search a tight bound from the start.
+    """
     index = _sorted_sites(sites)
-    levels = math.ceil(math.log(max(index.count, 2), MAX_CHILDREN))
-    children = math.ceil(max(index.count, 2) ** (1 / levels))
-    # Spread by a hash that leads every window's key, so the levels share one shuffle where their runs are broadcast.
-    point = ["point_hash", *points.columns]
-    carried = [*point, *(f"point_{axis}" for axis in AXES), "bound"]
+    along_curve = f"OVER (PARTITION BY node DIV {_CURVE_STRETCH} ORDER BY node)"
 
-    top_nodes = max(math.ceil(index.count / children ** (levels - 1)), 1)
-    start = {f"point_{axis}": value for axis, value in unit_vector().items()} | {"bound": F.lit(math.inf)}
-    search = fan_out(points.withColumn("point_hash", F.xxhash64(*points.columns)), ["point_hash"]).withColumns(start)
-    search, key = search.withColumn("node", F.expr(f"explode(sequence(0L, {top_nodes - 1}))")), "node"
-    for level in range(levels - 1, 0, -1):
-        candidates = (
-            search.join(_runs(index, children**level, children), key)
-            .selectExpr(*carried, "node", f"sqrt({_TO_SITE}) AS to_site", f"sqrt({_TO_BOX}) AS to_box")
-            .where(f"to_box <= bound + {CHORD_TOLERANCE}")
-        )
-        entered = _tighten_bound(candidates, point, k).where(_worth_entering(slack_share, slack_km))
-        search, key = entered.selectExpr(*carried, "node AS parent"), "parent"
+    def reach(side: str) -> str:
+        steps = (length_sql(f"{{axis}} - {side}({{axis}}, {step}) {along_curve}") for step in range(1, k))
+        known = ["0D", *(f"coalesce({length}, double('inf'))" for length in steps)]
+        return f"array_max(array({', '.join(known)}))"
 
-    leaves = index.join_side(index.rows.selectExpr("node", f"node DIV {children} AS parent", "site", *AXES))
-    pairs = search.join(leaves, key).where(f"sqrt({_TO_SITE}) <= bound + {CHORD_TOLERANCE}")
-    pairs = pairs.select(*point, "site", distance_km(*POSITION, "site.latitude", "site.longitude").alias("distance_km"))
-    place = F.row_number().over(Window.partitionBy(*point).orderBy("distance_km", *ties))
-    return pairs.withColumn("place", place).where(F.col("place") <= k).drop("place", "point_hash")
+    bound = f"least({reach('lag')}, {reach('lead')}) AS bound"
+    points = index.rows.selectExpr("site.latitude", "site.longitude", bound)
+    return _search(points, index, k, ["site"], _worth_entering())
 
 
 def nearest_cluster(points: DataFrame, clustered: DataFrame, **slack: float) -> DataFrame:

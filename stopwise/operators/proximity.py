@@ -9,7 +9,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.geo import AXES, CHORD_TOLERANCE, POSITION, bounding_box, chord, distance_km, unit_vector
+from stopwise.functions.geo import (
+    AXES,
+    CHORD_TOLERANCE,
+    POSITION,
+    bounding_box,
+    chord,
+    distance_km,
+    length_sql,
+    unit_vector,
+)
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import Sized, fan_out, sized
 from stopwise.sources.workspace import checkpointed
@@ -23,9 +32,8 @@ _LINK = ["cell", "other_cell"]
 # A cube whose side is this share of the radius has a diagonal just short of the radius.
 _CELL_SIDE = 0.9999 / math.sqrt(3)
 _MAX_SPLITS = 30
-_BOX_GAP = " + ".join(
-    f"pow(greatest(low_{axis} - other_high_{axis}, other_low_{axis} - high_{axis}, 0), 2)" for axis in AXES
-)
+_STRAIGHT_LINE = length_sql("{axis} - other_{axis}")
+_BOX_GAP = length_sql("greatest(low_{axis} - other_high_{axis}, other_low_{axis} - high_{axis}, 0)")
 
 
 def _cell(splits: int = 0) -> Column:
@@ -50,8 +58,7 @@ def _pair_km() -> Column:
 
 def _are_neighbours() -> Column:
     """The straight line is cheap and rules most pairs out; the great circle decides the rest."""
-    squared = " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in AXES)
-    return F.expr(f"sqrt({squared}) <= chord + {CHORD_TOLERANCE}") & (_pair_km() <= F.col("radius_km"))
+    return F.expr(f"{_STRAIGHT_LINE} <= chord + {CHORD_TOLERANCE}") & (_pair_km() <= F.col("radius_km"))
 
 
 def _join_in_pieces(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -128,7 +135,7 @@ def linked_cells(located: Sized, among: str = "true", max_tests: int = MAX_CELL_
     for splits in range(_MAX_SPLITS + 1):
         is_small = F.expr(f"double(members) * other_members <= {max_tests} OR {splits == _MAX_SPLITS}")
         state = F.when(_pair_km() <= F.col("radius_km"), "linked").when(is_small, "small").otherwise("crowded")
-        near = pairs.where(f"sqrt({_BOX_GAP}) <= chord + {CHORD_TOLERANCE}")
+        near = pairs.where(f"{_BOX_GAP} <= chord + {CHORD_TOLERANCE}")
         near = checkpointed(near.select(*_LINK, "radius_km", "chord", "part", "other_part", state.alias("state")))
         found = near.where("state = 'linked'").select(*_LINK)
         found = found.union(_test_members(near.where("state = 'small'"), members, located, splits))

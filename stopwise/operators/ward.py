@@ -60,65 +60,95 @@ def _tiles(codes: np.ndarray, owned: range, capacity: int) -> Iterator[tuple[sli
             yield slice(start, stop), corner, corner + extent
 
 
-def _cheapest_partners(mean: np.ndarray, weight: np.ndarray, asking: np.ndarray, alive: np.ndarray):
-    """For each cluster in ``asking``, its cheapest partner in ``alive`` and that cost, in blocks of bounded size."""
-    north, east, lightness = mean[alive, 0], mean[alive, 1], 0.5 / weight[alive]
-    rows_per_block = max(_COST_BLOCK // len(alive), 1)
-    partners, costs = [], []
-    for own in np.split(np.searchsorted(alive, asking), range(rows_per_block, len(asking), rows_per_block)):
-        squared = (north[own, None] - north) ** 2 + (east[own, None] - east) ** 2
-        squared /= lightness[own, None] + lightness
-        rows = np.arange(len(own))
-        squared[rows, own] = np.inf
-        cheapest = squared.argmin(axis=1)
-        partners.append(alive[cheapest])
-        costs.append(np.sqrt(squared[rows, cheapest]))
-    return np.concatenate(partners), np.concatenate(costs)
-
-
-def _merge_tile(tile: pd.DataFrame, low: np.ndarray, high: np.ndarray, cuts: Sequence[float]) -> pd.DataFrame:
-    """Make the merges that are certain in one tile. An absorbed cluster's row describes the merge that ended it."""
-    threshold, index = max(cuts), np.arange(len(tile))
-    mean, weight = tile[["north", "east"]].to_numpy(copy=True), tile["weight"].to_numpy(copy=True)
-    stop, stop_ids = pd.factorize(tile["first_stop"], sort=True)
-    stop, stop_ids = np.where(stop < 0, len(stop_ids), stop), np.append(stop_ids.to_numpy(object), None)
-    parent, partner, cost = index.copy(), index.copy(), np.zeros(len(tile))
-    own_weight, own_stop, partner_stop = weight.copy(), stop.copy(), stop.copy()
-
-    asking = index
-    while len(asking):
-        alive = parent == index
-        partner[asking], cost[asking] = _cheapest_partners(mean, weight, asking, index[alive])
-        # The least that a partner beyond the walls could cost: a single point right behind the nearest one.
-        beyond = np.sqrt(2 * weight / (weight + 1)) * np.minimum(mean - low, high - mean).min(axis=1)
-        certain = alive & (cost < threshold) & (cost <= beyond)
-        kept = index[certain & certain[partner] & (partner[partner] == index) & (index < partner)]
-        gone = partner[kept]
-        own_weight[gone], own_stop[gone], partner_stop[gone], parent[gone] = weight[gone], stop[gone], stop[kept], kept
+class _Tile:
+    """The clusters of one tile as parallel arrays. Of two that merge, one is kept and the other is absorbed into it."""
+
+    def __init__(self, clusters: pd.DataFrame, low: np.ndarray, high: np.ndarray):
+        self.low, self.high = low, high
+        self.nodes = clusters["node"].to_numpy()
+        self.mean = clusters[["north", "east"]].to_numpy(copy=True)
+        self.weight = clusters["weight"].to_numpy(copy=True)
+        # Stop ids are held as ranks, with a missing id last.
+        ranks, ids = pd.factorize(clusters["first_stop"], sort=True)
+        self.stop, self.stop_ids = np.where(ranks < 0, len(ids), ranks), np.append(ids.to_numpy(object), None)
+
+        self.index = np.arange(len(clusters))
+        self.parent, self.partner, self.cost = self.index.copy(), self.index.copy(), np.zeros(len(clusters))
+        # For an absorbed cluster: what it and its partner were before the merge.
+        self.own_weight, self.own_stop, self.partner_stop = self.weight.copy(), self.stop.copy(), self.stop.copy()
+
+    def _is_alive(self) -> np.ndarray:
+        return self.parent == self.index
+
+    def _cost_beyond_walls(self) -> np.ndarray:
+        """The least that a partner in another tile could cost: a single point right behind the nearest wall."""
+        to_wall = np.minimum(self.mean - self.low, self.high - self.mean).min(axis=1)
+        return np.sqrt(2 * self.weight / (self.weight + 1)) * to_wall
+
+    def _find_partners(self, asking: np.ndarray) -> None:
+        """Give the clusters in ``asking`` their cheapest partner, a block of bounded size at a time."""
+        alive = self.index[self._is_alive()]
+        north, east, lightness = self.mean[alive, 0], self.mean[alive, 1], 0.5 / self.weight[alive]
+        block = max(_COST_BLOCK // len(alive), 1)
+        for own in np.split(np.searchsorted(alive, asking), range(block, len(asking), block)):
+            squared = (north[own, None] - north) ** 2 + (east[own, None] - east) ** 2
+            squared /= lightness[own, None] + lightness
+            squared[np.arange(len(own)), own] = np.inf
+            self.partner[alive[own]] = alive[squared.argmin(axis=1)]
+            self.cost[alive[own]] = np.sqrt(squared.min(axis=1))
+
+    def _absorb(self, kept: np.ndarray, gone: np.ndarray) -> None:
+        """Merge pairs. Both rows take the merged values, so the absorbed one stays as the record of the merge."""
+        mean, weight, stop = self.mean, self.weight, self.stop
+        self.parent[gone] = kept
+        self.own_weight[gone], self.own_stop[gone], self.partner_stop[gone] = weight[gone], stop[gone], stop[kept]
         total = weight[kept] + weight[gone]
         mean[kept] = mean[gone] = (mean[kept] * weight[kept, None] + mean[gone] * weight[gone, None]) / total[:, None]
         weight[kept] = weight[gone] = total
         stop[kept] = stop[gone] = np.minimum(stop[kept], stop[gone])
-        asking = index[(parent == index) & np.isin(partner, np.concatenate([kept, gone]))]
 
-    nodes = tile["node"].to_numpy()
-    state = np.select([parent != index, np.minimum(cost, beyond) < threshold], ["merged", "open"], "closed")
-    roots = [nodes[follow_to_roots(np.where(cost < cut, parent, index))] for cut in cuts]
-    merge = [cost, own_weight, stop_ids[own_stop], stop_ids[partner_stop]]
-    return pd.DataFrame(dict(enumerate([nodes, state, *mean.T, weight, stop_ids[stop], *merge, *roots])))
+    def merge(self, cuts: Sequence[float]) -> pd.DataFrame:
+        """Make every merge that is certain, and return one row per cluster with its state and its root at each cut."""
+        index, partner, cost, threshold = self.index, self.partner, self.cost, max(cuts)
+        asking = index
+        while len(asking):
+            self._find_partners(asking)
+            is_sure = self._is_alive() & (cost < threshold) & (cost <= self._cost_beyond_walls())
+            kept = index[is_sure & is_sure[partner] & (partner[partner] == index) & (index < partner)]
+            self._absorb(kept, partner[kept])
+            asking = index[self._is_alive() & np.isin(partner, [kept, partner[kept]])]
+
+        may_merge = np.minimum(cost, self._cost_beyond_walls()) < threshold
+        roots = (self.nodes[follow_to_roots(np.where(cost < cut, self.parent, index))] for cut in cuts)
+        return pd.DataFrame(
+            {
+                "node": self.nodes,
+                "state": np.select([~self._is_alive(), may_merge], ["merged", "open"], "closed"),
+                "north": self.mean[:, 0],
+                "east": self.mean[:, 1],
+                "weight": self.weight,
+                "first_stop": self.stop_ids[self.stop],
+                "cost": cost,
+                "own_weight": self.own_weight,
+                "own_stop": self.stop_ids[self.own_stop],
+                "partner_stop": self.stop_ids[self.partner_stop],
+                **{f"root_{cut_no}": root for cut_no, root in enumerate(roots)},
+            }
+        )
 
 
 def _merge_range(
-    batches: Iterator[pd.DataFrame], origin: np.ndarray, capacity: int, cuts: Sequence[float], is_last: bool
+    batches: Iterator[pd.DataFrame], origin: np.ndarray, capacity: int, cuts: Sequence[float], is_alone: bool
 ) -> Iterator[pd.DataFrame]:
+    """Merge within one task's range of the curve. Only a task that ``is_alone`` knows that nothing lies beyond it."""
     batches = list(batches)
     if not batches:
         return
     clusters = pd.concat(batches, ignore_index=True)
     codes = clusters["code"].to_numpy()
-    owned = range(_ALL_CODES) if is_last else range(int(codes[0]), int(codes[-1]) + 1)
+    owned = range(_ALL_CODES) if is_alone else range(int(codes[0]), int(codes[-1]) + 1)
     tiles = [
-        _merge_tile(clusters[rows], origin + low * _GRID_STEP, origin + high * _GRID_STEP, cuts)
+        _Tile(clusters[rows], origin + low * _GRID_STEP, origin + high * _GRID_STEP).merge(cuts)
         for rows, low, high in _tiles(codes, owned, capacity)
     ]
     yield pd.concat(tiles, ignore_index=True)
@@ -132,7 +162,7 @@ def _one_pass(clusters: DataFrame, count: int, capacity: int, cuts: Sequence[flo
     tasks = max(min(tiles, task_count(clusters.sparkSession)), math.ceil(tiles / _TILES_PER_TASK))
     coded = clusters.select("node", "north", "east", "weight", "first_stop", code.alias("code"))
     ranges = coded.repartitionByRange(tasks, "code").sortWithinPartitions("code", "north", "east")
-    merge = partial(_merge_range, origin=origin, capacity=capacity, cuts=cuts, is_last=tasks == 1)
+    merge = partial(_merge_range, origin=origin, capacity=capacity, cuts=cuts, is_alone=tasks == 1)
     roots = "".join(f", root_{cut_no} BIGINT" for cut_no in range(len(cuts)))
     return checkpointed(ranges.mapInPandas(merge, _PASS_SCHEMA + roots))
 

@@ -6,27 +6,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.functions.clock import instant
+from stopwise.sources.files import Location
 from stopwise.sources.published import PublishedTable
 from stopwise.sources.schemas import INPUT_TABLES, STOP_COLUMNS
-from stopwise.sources.stop_csv import append_flat, append_partitioned, read_catalogue
+from stopwise.sources.stop_csv import append_flat, append_partitioned, folder_minute, read_catalogue
 
 
 @dataclass(frozen=True)
 class CollectedStops:
-    """The folders ``catalogue`` and ``failures`` under ``root``. The catalogue is also the record of what is done."""
+    """A catalogue and the table ``failures`` under ``root``. The catalogue is also the record of what is done.
+
+    It is the folder ``discovered_stops``, partitioned by minute, or else ``flat_catalogue``.
+    """
 
     spark: SparkSession
     root: str
     flat: bool = False
 
+    @property
+    def folder(self) -> str:
+        return f"{self.root}/{'flat_catalogue' if self.flat else 'discovered_stops'}"
+
     @property
     def failures(self) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.root}/failures", INPUT_TABLES["lookup_failures"])
 
+    def has_stops(self) -> bool:
+        return Location(self.spark, self.folder).exists()
+
     def stops(self) -> DataFrame:
-        """The stops found so far."""
-        stored = read_catalogue(self.spark, f"{self.root}/catalogue", self.flat, keep_empty_texts=True)
-        return stored.select(*STOP_COLUMNS)
+        """The stops found so far, with the minute of their folder as ``added_at``."""
+        stored = read_catalogue(self.spark, self.folder, self.flat, keep_empty_texts=True)
+        return stored.select(*STOP_COLUMNS, folder_minute("folder").alias("added_at"))
 
     def known_ids(self, catalogue: DataFrame) -> DataFrame:
         """The ids that need no lookup: those of ``catalogue`` and those found so far."""
@@ -40,6 +51,6 @@ class CollectedStops:
         if found.isEmpty():
             return
         if self.flat:
-            append_flat(found, f"{self.root}/catalogue")
+            append_flat(found, self.folder)
         else:
-            append_partitioned(found, f"{self.root}/catalogue", instant(at))
+            append_partitioned(found, self.folder, instant(at))

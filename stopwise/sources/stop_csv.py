@@ -47,9 +47,10 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _batch_minute() -> Column:
+def folder_minute(path: str) -> Column:
+    """The time that the minute folders in a path give; null if they give none."""
     parts = (
-        f"try_cast(regexp_extract(file_path, r'(?:^|/){_MINUTE_FOLDER}/', {group}) AS INT)"
+        f"try_cast(regexp_extract({path}, r'(?:^|/){_MINUTE_FOLDER}(?:/|$)', {group}) AS INT)"
         for group in range(1, len(FOLDER_LEVELS) + 1)
     )
     return F.expr(f"try_make_timestamp_ntz({', '.join(parts)}, 0)")
@@ -64,7 +65,7 @@ def stop_records(lines: DataFrame) -> DataFrame:
         F.expr("nullif(get(fields, 1), '') AS common_name"),
         number("get(fields, 2)").alias("latitude"),
         number("get(fields, 3)").alias("longitude"),
-        _batch_minute().alias("batch_minute"),
+        folder_minute("file_path").alias("batch_minute"),
         "modified_at",
     )
 

@@ -4,35 +4,53 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.sources.files import Location
-from stopwise.sources.schemas import INPUT_TABLES, STANDARD_NAMES
+from stopwise.sources.collected import CollectedStops
+from stopwise.sources.files import PARQUET, FileFormat, Location
+from stopwise.sources.published import PublishedTable
+from stopwise.sources.schemas import CLUSTERED_STOP, INPUT_TABLES, STANDARD_NAMES
+
+
+def cluster_table(spark: SparkSession, folder: str) -> PublishedTable:
+    """The cluster table that the clustering jobs publish under ``folder``."""
+    return PublishedTable(spark, f"{folder}/clustered_stops", CLUSTERED_STOP)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder in which each table is a file or a folder called ``<name>.<format>``."""
+    """A folder in which each landed table is a file or a folder called ``<name>.<format>``.
+
+    Jobs that are given this folder as their output feed the jobs after them: discovered stops become part of
+    ``stops``, and a rebuilt cluster table takes the place of the landed one.
+    """
 
     spark: SparkSession
     folder: str
-    file_format: str = "parquet"
+    file_format: FileFormat = PARQUET
 
     def _path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.{self.file_format}"
+        return f"{str(self.folder).rstrip('/')}/{name}.{self.file_format.name}"
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it stands now: every call lists its files afresh."""
-        reader = self.spark.read.format(self.file_format).schema(INPUT_TABLES[name])
-        return reader.load(self._path(name)).withColumnsRenamed(STANDARD_NAMES)
+        if name == "clustered_stops" and (rebuilt := cluster_table(self.spark, self.folder)).keys():
+            return rebuilt.read()
+        landed = self.file_format.read(self.spark, INPUT_TABLES[name], [self._path(name)])
+        landed = landed.withColumnsRenamed(STANDARD_NAMES)
+        if name == "stops" and (discovered := CollectedStops(self.spark, self.folder)).has_stops():
+            return landed.unionByName(discovered.stops())
+        return landed
 
     def version(self, name: str) -> tuple:
         """A value that changes when the table gains or loses files or is replaced. No data is read for it."""
-        return Location(self.spark, self._path(name)).modified_millis(), frozenset(self[name].inputFiles())
+        landed = Location(self.spark, self._path(name))
+        return landed.exists() and landed.modified_millis(), frozenset(self[name].inputFiles())
 
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-        """The table as a stream of its files. A long backlog is worked off in batches of bounded size."""
+        """The landed table as a stream of its files. A long backlog is worked off in batches of bounded size."""
         path = self._path(name)
         if Location(self.spark, path).is_file():
             # A file stream follows a folder or a pattern, so a lone file is named by a pattern that only it matches.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.format(self.file_format).schema(INPUT_TABLES[name])
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).load(path).withColumnsRenamed(STANDARD_NAMES)
+        reader = self.spark.readStream.format(self.file_format.name).schema(INPUT_TABLES[name])
+        reader = reader.options(**self.file_format.options, maxBytesPerTrigger=max_batch_bytes)
+        return reader.load(path).withColumnsRenamed(STANDARD_NAMES)

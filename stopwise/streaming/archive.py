@@ -24,17 +24,19 @@ def _fold_repeats(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class PredictionArchive(Stream):
-    """Merges arrivals into ``archive``.
+    """Merges arrivals into an archive with one row per prediction.
 
     The archive is partitioned by the feed's own time, which all copies of a prediction share. However late a repeat
     comes, only that one slot is read to recognise it.
     """
 
+    name = "prediction_archive"
+
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.archive = PublishedTable(
             spark,
-            f"{self.output}/archive",
+            self.root,
             "vehicle_id STRING, naptan_id STRING, line_id STRING, feed_ts TIMESTAMP_NTZ, time_to_station BIGINT, "
             "first_pulled_at TIMESTAMP_NTZ, last_pulled_at TIMESTAMP_NTZ, copies BIGINT",
             time_slot("feed_ts"),

@@ -27,11 +27,17 @@ def time_slot(time: str) -> Column:
 
 
 class Stream(ABC):
-    """A streaming job. Starting it again on the same ``output`` resumes it, losing and doubling nothing."""
+    """A streaming job. Starting it again on the same ``output`` resumes it, losing and doubling nothing.
+
+    ``name`` is the folder of its result table under ``output``, and the prefix of its other folders.
+    """
+
+    name: str
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
         self.output = output_folder(spark, output)
+        self.root = f"{self.output}/{self.name}"
 
     @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -44,7 +50,7 @@ class Stream(ABC):
     def start(self, source: DataFrame, live: bool = True) -> StreamingQuery:
         """Process ``source`` every 30 seconds or, if not ``live``, until everything that has landed is done."""
         trigger = {"processingTime": REFRESH_INTERVAL} if live else {"availableNow": True}
-        return self.writer(source).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+        return self.writer(source).option("checkpointLocation", f"{self.root}_checkpoint").trigger(**trigger).start()
 
     def run(self, source: DataFrame, live: bool = False) -> DataFrame:
         """Start, wait until the stream has caught up or, if ``live``, until it is stopped, and return the result."""
@@ -72,8 +78,8 @@ class RollupStream(Stream):
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         counted_facts = f"{self.fact_schema}, copies BIGINT"
-        self.facts = PublishedTable(spark, f"{self.output}/facts", counted_facts, time_slot(self.fact_time))
-        self.results = PublishedTable(spark, f"{self.output}/results", self.result_schema, time_slot(self.result_time))
+        self.facts = PublishedTable(spark, f"{self.root}_facts", counted_facts, time_slot(self.fact_time))
+        self.results = PublishedTable(spark, self.root, self.result_schema, time_slot(self.result_time))
 
     @abstractmethod
     def to_facts(self, source: DataFrame) -> DataFrame:

@@ -16,12 +16,14 @@ from stopwise.streaming.base import Stream
 
 
 class StopDiscovery(Stream):
-    """Looks up the stops that arrivals name and ``stops`` lacks, into ``catalogue`` and ``failures``.
+    """Looks up the stops that arrivals name and ``stops`` lacks, into ``discovered_stops`` and ``failures``.
 
     The catalogue itself is the state: an id that is in it is never asked about again, not even in a replayed batch.
     An id whose lookup failed is tried again when the feed next names it.
     """
 
+    name = "discovered_stops"
+
     def __init__(self, stops: DataFrame, lookup: Lookup, output: str | None = None):
         super().__init__(stops.sparkSession, output)
         self.stops = stops
@@ -37,17 +39,19 @@ class StopDiscovery(Stream):
         self.collected.store(answers, seen.agg(F.max("pulled_at")).first()[0], batch_id)
 
     def result(self) -> DataFrame:
-        return self.collected.stops()
+        return self.collected.stops().drop("added_at")
 
 
 class AreaUpkeep(Stream):
-    """Keeps every stop's current position and area in ``areas``, starting from a stored cluster table."""
+    """Keeps every stop's current position and area, starting from a stored cluster table."""
+
+    name = "areas"
 
     def __init__(self, clustered: DataFrame, output: str | None = None, threshold: float = THRESHOLD):
         super().__init__(clustered.sparkSession, output)
         self.clustered = clustered
         self.threshold = threshold
-        self.areas = PublishedTable(self.spark, f"{self.output}/areas", PLACED_STOP)
+        self.areas = PublishedTable(self.spark, self.root, PLACED_STOP)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.absorb)

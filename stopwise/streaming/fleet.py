@@ -21,16 +21,18 @@ def _keep_fuller(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class FleetTable(Stream):
-    """Keeps each vehicle's last sighting and next stop in ``fleet``.
+    """Keeps each vehicle's last sighting and next stop.
 
     The state is one row per vehicle and does not grow with time, so it lives in Spark's state store.
     """
 
+    name = "fleet"
+
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.fleet = PublishedTable(
             spark,
-            f"{self.output}/fleet",
+            self.root,
             "vehicle_id STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, predictions BIGINT, "
             "next_stop STRING, line_id STRING, time_to_station BIGINT",
         )
@@ -67,6 +69,7 @@ class FleetTable(Stream):
 class VehicleSessions(SpellStream):
     """Keeps each vehicle's unbroken spells in the feed. A late row may extend a session or join two."""
 
+    name = "vehicle_sessions"
     fact_schema = "vehicle_id STRING, pulled_at TIMESTAMP_NTZ, line_id STRING"
     fact_time = "pulled_at"
     result_schema = (

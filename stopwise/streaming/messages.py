@@ -15,8 +15,9 @@ _TEXT = "try_validate_utf8(string(payload))"
 
 
 class MessageLog(Stream):
-    """Appends one line per delivery to ``log``. A payload that is not UTF-8 gets no line, and its bytes are kept."""
+    """Appends one line per delivery to a log. A payload that is not UTF-8 gets no line, and its bytes are kept."""
 
+    name = "message_log"
     schema = "message_id BIGINT, payload_bytes BIGINT, log_line STRING, undecoded_payload BINARY"
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -26,15 +27,16 @@ class MessageLog(Stream):
             f"concat('{LOG_PREFIX}', {_TEXT}) AS log_line",
             f"IF({_TEXT} IS NULL, binary(payload), NULL) AS undecoded_payload",
         )
-        return lines.writeStream.format("parquet").option("path", f"{self.output}/log")
+        return lines.writeStream.format("parquet").option("path", self.root)
 
     def result(self) -> DataFrame:
-        return PARQUET.read(self.spark, self.schema, [f"{self.output}/log"])
+        return PARQUET.read(self.spark, self.schema, [self.root])
 
 
 class MessageRates(RollupStream):
     """Keeps the deliveries and distinct messages per topic and minute."""
 
+    name = "message_rates"
     fact_schema = "topic STRING, minute_start TIMESTAMP_NTZ, message_id BIGINT, size BIGINT, is_text BOOLEAN"
     result_schema = (
         "topic STRING, minute_start TIMESTAMP_NTZ, deliveries BIGINT, messages BIGINT, payload_bytes BIGINT, "

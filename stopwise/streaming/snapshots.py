@@ -40,15 +40,17 @@ class CurrentDirectory:
 
 
 class FeedEnrichment(Stream):
-    """Stores the enriched rows of raw feed responses in ``snapshots`` and notes each batch in ``completions``."""
+    """Stores the enriched rows of raw feed responses by snapshot, and records each completed batch."""
+
+    name = "live_snapshots"
 
     def __init__(self, tables: Tables, output: str | None = None):
         super().__init__(tables.spark, output)
         self.directory = CurrentDirectory(tables)
-        self.snapshots = snapshot_table(self.spark, f"{self.output}/snapshots")
+        self.snapshots = snapshot_table(self.spark, self.root)
         self.completions = PublishedTable(
             self.spark,
-            f"{self.output}/completions",
+            f"{self.root}_completions",
             "pulled_at TIMESTAMP_NTZ, batch_id BIGINT, predictions BIGINT, finished_at TIMESTAMP_NTZ",
         )
 
@@ -73,15 +75,17 @@ class FeedEnrichment(Stream):
 
 
 class DensityRefresh(Stream):
-    """Holds the arrivals of the newest snapshot in ``newest``, and replaces ``density`` whenever they change."""
+    """Holds the arrivals of the newest snapshot, and replaces the density table whenever they change."""
+
+    name = "density"
 
     def __init__(self, tables: Tables, output: str | None = None, minutes: int = DEFAULT_MINUTES):
         super().__init__(tables.spark, output)
         self.directory = CurrentDirectory(tables)
         self.minutes = minutes
         held = "pulled_at TIMESTAMP_NTZ, vehicle_id STRING, naptan_id STRING, time_to_station BIGINT"
-        self.newest = snapshot_table(self.spark, f"{self.output}/newest", held)
-        self.density = PublishedTable(self.spark, f"{self.output}/density", DENSITY)
+        self.newest = snapshot_table(self.spark, f"{self.root}_arrivals", held)
+        self.density = PublishedTable(self.spark, self.root, DENSITY)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         needed = source.select("pulled_at", "vehicle_id", "naptan_id", "time_to_station")

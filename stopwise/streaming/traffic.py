@@ -1,4 +1,4 @@
-"""Streams that watch the traffic approaching each stored cluster."""
+"""Streams that watch the traffic approaching each stored cluster, by the cluster table as it is at their start."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ CROWDED_BUSES = 5
 class TrafficWindows(RollupStream):
     """Keeps the predictions and distinct buses per cluster in tumbling windows of the feed's own time."""
 
+    name = "traffic_windows"
     fact_schema = "window_start TIMESTAMP_NTZ, cluster_id BIGINT, vehicle_id STRING"
     result_schema = "window_start TIMESTAMP_NTZ, cluster_id BIGINT, predictions BIGINT, buses BIGINT"
     fact_time = result_time = "window_start"
@@ -40,6 +41,7 @@ class TrafficWindows(RollupStream):
 class CrowdingAlerts(SpellStream):
     """Keeps one alert per unbroken run of snapshots in which a cluster has ``threshold`` or more buses approaching."""
 
+    name = "crowding_alerts"
     # A fact without a cluster only witnesses that its snapshot exists, which is enough to clear an alert.
     fact_schema = "pulled_at TIMESTAMP_NTZ, cluster_id BIGINT, vehicle_id STRING"
     fact_time = "pulled_at"

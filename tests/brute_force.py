@@ -81,3 +81,18 @@ def typical_kmeans_inertia(points: np.ndarray, weights: np.ndarray, k: int) -> f
             centres = moved
         results.append(inertia(points, weights, centres))
     return float(np.median(results))
+
+
+def drift(stored_pairs, fresh_pairs) -> list[tuple]:
+    """How each stored cluster's ids are shared with the fresh clusters, from pairs of a stop id and a label."""
+    stored, fresh = defaultdict(set), defaultdict(set)
+    for clusters, pairs in ((stored, stored_pairs), (fresh, fresh_pairs)):
+        for stop, label in pairs:
+            if stop is not None:
+                clusters[label].add(stop)
+    rows = []
+    for label, stops in stored.items():
+        shared = [stops & members for members in fresh.values() if stops & members]
+        best = max(map(len, shared), default=0)
+        rows.append((label, len(stops), len(set().union(*shared)), len(shared), best, best / len(stops)))
+    return rows

@@ -1,10 +1,12 @@
 from collections import defaultdict
 from fractions import Fraction
+from random import Random
 
 from stopwise.operators import areas
 from stopwise.operators.hulls import outlines
 from stopwise.plans.clustering import cluster_outlines
 from stopwise.plans.shared_sql import STOP_TABLES
+from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 MEMBER = "cluster_id BIGINT, latitude DOUBLE, longitude DOUBLE"
@@ -48,3 +50,11 @@ def test_separation_of_a_lone_cluster_and_of_two_on_one_spot(spark):
     assert rows_of(areas.separation(frame(spark, [(1, 0, 0), (1, 1, 1)], MEMBER))) == [(1, 2, None, 0)]
     stacked = frame(spark, [(1, 0.1, 0.1)] * 3 + [(2, 0.1, 0.1), (3, 5, 5)], MEMBER)
     assert_same_rows(areas.separation(stacked), [(1, 3, 0.0, 0), (2, 1, 0.0, 0), (3, 1, 1.0, 0)])
+
+
+def test_drift_with_placeholder_ids_in_most_clusters_of_both_sides(spark):
+    random = Random(1)
+    ids = [f"S{number}" for number in range(150)] + ["unknown"] * 50 + ["tbc"] * 30 + [None]
+    sides = [[(random.choice(ids), random.randrange(60)) for _ in range(300)] for _ in range(2)]
+    stored, fresh = (frame(spark, pairs, "naptan_id STRING, cluster_id BIGINT") for pairs in sides)
+    assert_same_rows(areas.drift(stored, fresh), brute_force.drift(*sides))

@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 
 from stopwise.jobs import catalogue, discovery, enrichment
+from stopwise.jobs.clustering import cluster_stops_job
 from stopwise.jobs.feed_to_map import feed_to_map_job
+from stopwise.plans.density import density_history
 from stopwise.sources import published
 from stopwise.sources.files import Location
 from stopwise.sources.published import PublishedTable, PublishError, read_published
 from stopwise.sources.snapshots import read_latest
+from stopwise.sources.tables import Tables
 from tests.support import arrival, assert_same_rows, at, feed_page, rows_of, stop_answer
 
 HEADER = "naptanId,commonName,latitude,longitud"
@@ -106,7 +109,7 @@ def test_discovery_runs_work_through_the_backlog(spark, town, output):
     town.add("stop_responses", [(1, "B", at(0), 404, None), stop_answer(2, "C"), stop_answer(3, "D")])
     runs = [rows_of(discovery.discover_stops_job(spark, town.path, output, cap=2)) for _ in range(3)]
     assert [sorted(row[:2] for row in run) for run in runs] == [[("B", 0), ("C", 0)], [("B", 1), ("D", 0)], [("B", 2)]]
-    files = csv_files(f"{output}/catalogue")
+    files = csv_files(f"{output}/discovered_stops")
     assert {str(Path(name).parent) for name in files} == {"year=2025/month=10/day=23/hour=07/minute=05"}
     assert sorted(files.values()) == [[HEADER, "C,Stop C,51.5,-0.1"], [HEADER, "D,Stop D,51.5,-0.1"]]
     assert rows_of(read_published(spark, f"{output}/failures")) == [("B", at(300), 404)] * 3
@@ -184,5 +187,15 @@ def test_the_whole_chain_finishes_after_a_stop_without_doubling(spark, town, out
         (at(60), "far", 2, 1, 1, 53.0, -0.1, 0.0, [0, 0, 255, 180]),
     ]
     assert_same_rows(feed_to_map_job(spark, town.path, output), expected)
-    sizes = [read_published(spark, f"{output}/{name}").count() for name in ("stops", "clustered_stops", "snapshots")]
+    written = ("extended_stops", "clustered_stops", "snapshots")
+    sizes = [read_published(spark, f"{output}/{name}").count() for name in written]
     assert sizes == [4, 4, 3]
+
+
+def test_jobs_that_write_beside_the_tables_feed_each_other(spark, town):
+    town.add("arrivals", [arrival(0, "V", stop, 5) for stop in ("A", "far")])
+    town.add("stop_responses", [stop_answer(1, "far", 53.0)])
+    discovery.discover_stops_job(spark, town.path, output=town.path)
+    assert rows_of(Tables(spark, town.path)["stops"].where("naptan_id = 'far'"), "added_at") == [(at(0),)]
+    cluster_stops_job(spark, town.path, output=town.path)
+    assert_same_rows(density_history(spark, town.path).select("cluster_id", "latitude"), [(0, 51.5), (1, 53.0)])

@@ -12,10 +12,10 @@ from stopwise.functions.clock import instant
 from stopwise.operators.discovery import look_up
 from stopwise.sources import published, stop_csv
 from stopwise.sources.feed import parse_predictions, read_feed_files
-from stopwise.sources.files import Location
+from stopwise.sources.files import CSV_WITH_HEADER, FileFormat, Location
 from stopwise.sources.lookup import http_lookup
 from stopwise.sources.published import PublishedTable, PublishError, publish, read_published
-from stopwise.sources.schemas import STOP, STOP_COLUMNS
+from stopwise.sources.schemas import INPUT_TABLES, STOP, STOP_COLUMNS
 from stopwise.sources.snapshots import LandedHistory, latest_published
 from stopwise.sources.tables import Tables
 from stopwise.sources.workspace import output_folder, shared_folder
@@ -77,6 +77,13 @@ def test_publication_is_tried_five_times(spark, output, monkeypatch, outages, ex
     assert len(attempts) == 5 and rows_of(table.read()) == [(1, expected)]
 
 
+@pytest.mark.parametrize("file_format", [CSV_WITH_HEADER, FileFormat("json"), FileFormat("orc")], ids=lambda f: f.name)
+def test_tables_may_be_landed_in_other_formats(spark, output, file_format):
+    stops = [("A", 'The "Mill"', 51.5, -0.1, at(0.25))]
+    file_format.writer(frame(spark, stops, INPUT_TABLES["stops"])).save(f"{output}/stops.{file_format.name}")
+    assert rows_of(Tables(spark, output, file_format)["stops"], *STOP_COLUMNS, "added_at") == stops
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -35,7 +35,7 @@ SOURCES = {
 
 def forget_last_commit(output: str) -> None:
     """Leave the checkpoint as a crash would, between a batch's writes and Spark's note that it is done."""
-    commits = Path(output) / "checkpoint" / "commits"
+    [commits] = Path(output).glob("*_checkpoint/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)

@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,6 +53,18 @@ def test_small_tiles_give_the_clusters_of_one_at_a_time_merging(spark, shape):
         assert brute_force.groups(positions, [roots[cut_no, position] for position in positions]) == expected
 
 
+def test_a_lattice_full_of_ties_ends_with_no_merge_left_below_the_threshold(spark):
+    lattice = [(None, north / 128, east / 128) for north in range(20) for east in range(20)]
+    tree = ward_tree(frame(spark, lattice, POINT), tile_clusters=40)
+    clusters = tree.labels().groupBy("cluster_id", "cluster_size").avg("latitude", "longitude")
+    table = np.array(rows_of(clusters))
+    sizes, means = table[:, 1], np.radians(table[:, 2:])
+    factors = 2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+    costs = np.sqrt(factors * brute_force.squared_distances(means, means))[~np.eye(len(sizes), dtype=bool)]
+    made = [cost for cost, in rows_of(tree.merges(), "cost")]
+    assert max(made) < 0.001 <= costs.min() and len(made) + len(sizes) == sizes.sum() == len(lattice)
+
+
 def test_the_cluster_table_is_replaced_and_the_rest_reported(spark, small_dir, sample, output, caplog):
     ids, positions = sample
     labels = brute_force.ward(positions, 0.001)[0]
@@ -92,18 +104,9 @@ def test_the_threshold_sweep(spark, small_dir, sample):
 
 
 def test_drift_from_the_stored_clusters(spark, small_dir, sample):
-    fresh, stored = defaultdict(set), defaultdict(set)
-    for stop, label in zip(sample[0], brute_force.ward(sample[1], 0.001)[0]):
-        fresh[label].add(stop)
-    for stop, label in run_sql(f"WITH {STOP_TABLES} SELECT naptan_id, cluster_id FROM labelled", small_dir)[1]:
-        if stop is not None:
-            stored[label].add(stop)
-    expected = []
-    for label, stops in stored.items():
-        shared = [stops & members for members in fresh.values() if stops & members]
-        best = max(map(len, shared), default=0)
-        expected.append((label, len(stops), len(set().union(*shared)), len(shared), best, best / len(stops)))
-    assert_same_rows(recluster_drift(spark, small_dir), expected)
+    stored = run_sql(f"WITH {STOP_TABLES} SELECT naptan_id, cluster_id FROM labelled", small_dir)[1]
+    fresh = zip(sample[0], brute_force.ward(sample[1], 0.001)[0])
+    assert_same_rows(recluster_drift(spark, small_dir), brute_force.drift(stored, fresh))
 
 
 def test_the_study_sums_up_all_three_methods(spark, small_dir, sample, output):

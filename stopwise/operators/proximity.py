@@ -121,6 +121,15 @@ def _test_members(pairs: DataFrame, members: DataFrame, located: Sized, splits:
     return one_side.join(_as_other(positions), touches, "left_semi").select(*_LINK)
 
 
+def _split(pairs: DataFrame, members: DataFrame, located: Sized, splits: int) -> tuple[DataFrame, DataFrame]:
+    """Halve the parts of unsettled pairs along each axis. Returns their members and the pairs of the finer parts."""
+    wholes = pairs.selectExpr("part AS whole", "other_part AS other_whole")
+    involved = located.join_side(wholes.selectExpr("explode(array(whole, other_whole)) AS whole").distinct())
+    members = checkpointed(members.join(involved, _cell(splits) == F.col("whole"), "left_semi"))
+    finer = located.join_side(_parts(members, splits + 1))
+    return members, fan_out(wholes, wholes.columns).join(finer, "whole").join(_as_other(finer), "other_whole")
+
+
 def linked_cells(located: Sized, among: str = "true", max_tests: int = MAX_CELL_PAIR_TESTS) -> DataFrame:
     """The pairs (cell, other_cell) that hold two neighbouring rows which satisfy ``among``.
 
@@ -144,9 +153,5 @@ def linked_cells(located: Sized, among: str = "true", max_tests: int = MAX_CELL_
         if crowded.isEmpty():
             break
         links = checkpointed(links.distinct())
-        unsettled = crowded.join(links, _LINK, "left_anti").selectExpr("part AS whole", "other_part AS other_whole")
-        wholes = unsettled.selectExpr("explode(array(whole, other_whole)) AS whole").distinct()
-        members = checkpointed(members.join(located.join_side(wholes), _cell(splits) == F.col("whole"), "left_semi"))
-        finer = located.join_side(_parts(members, splits + 1))
-        pairs = fan_out(unsettled, unsettled.columns).join(finer, "whole").join(_as_other(finer), "other_whole")
+        members, pairs = _split(crowded.join(links, _LINK, "left_anti"), members, located, splits)
     return links.distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from stopwise.sources.workspace import checkpointed
+from stopwise.sources.workspace import checkpointed, is_single_machine
 
 BROADCAST_BYTES = 64 << 20
 
@@ -47,10 +47,10 @@ class Sized:
     def join_side(self, derived: DataFrame | None = None) -> DataFrame:
         """The rows, or a table of like size ``derived`` from them, marked for broadcast only if they are small.
 
-        Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
+        Otherwise the join shuffles, whatever Spark estimates, and adaptive execution splits the partitions of hot keys.
         """
         side = self.rows if derived is None else derived
-        return F.broadcast(side) if self.is_small else side
+        return F.broadcast(side) if self.is_small else side.hint("merge")
 
 
 def sized(rows: DataFrame) -> Sized:
@@ -64,14 +64,14 @@ def sized(rows: DataFrame) -> Sized:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the session busy."""
-    return max(spark.sparkContext.defaultParallelism, 2)
+    """How many tasks keep the session busy. A cluster may still be growing, so there the shuffle setting counts too."""
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fan_out(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Spread rows that are few in bytes but cause much work, which adaptive execution would merge into one task."""
-    spark = rows.sparkSession
-    return rows.repartition(max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

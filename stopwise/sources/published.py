@@ -46,6 +46,7 @@ class Commit:
     changed: list[int] = field(default_factory=list)
     batch_id: int = -1
     schema: str = ""
+    file_format: FileFormat = PARQUET
 
     @property
     def name(self) -> str:
@@ -86,7 +87,12 @@ class PublishedTable:
         return self.file_format.read(self.spark, self.schema, paths)
 
     def holds_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.last_commit().batch_id
+        """Whether this batch is a replay. Spark replays only the last one, so an earlier id is an error."""
+        if batch_id is None:
+            return False
+        if batch_id < (last := self.last_commit().batch_id):
+            raise RuntimeError(f"{self.root} holds batch {last} but was given {batch_id}: was the checkpoint lost?")
+        return batch_id == last
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table."""
@@ -134,7 +140,8 @@ class PublishedTable:
         kept = {key: before.folders[key] for key in before.folders.keys() - set(dropped)}
         folders = {key: kept.get(key, []) + added.get(key, []) for key in sorted(kept.keys() | added.keys())}
         last_batch = before.batch_id if batch_id is None else batch_id
-        self._publish(name, Commit(before.version + 1, folders, sorted(added), last_batch, self.schema))
+        commit = Commit(before.version + 1, folders, sorted(added), last_batch, self.schema, self.file_format)
+        self._publish(name, commit)
 
     def _stage(self, rows: DataFrame, name: str) -> dict[int, list[str]]:
         """Write files that no reader sees yet, and return their folders by partition."""
@@ -177,7 +184,9 @@ def _last_commit(spark: SparkSession, root: str) -> Commit:
     if newest is None:
         return Commit()
     record = json.loads(Location(spark, newest).read_text())
-    return Commit(**{**record, "folders": {int(key): folders for key, folders in record["folders"].items()}})
+    record["folders"] = {int(key): folders for key, folders in record["folders"].items()}
+    record["file_format"] = FileFormat(**record["file_format"])
+    return Commit(**record)
 
 
 def publish(rows: DataFrame, root: str) -> PublishedTable:
@@ -189,8 +198,8 @@ def publish(rows: DataFrame, root: str) -> PublishedTable:
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """Read any Parquet table that a job has published, under the schema that it was published with."""
+    """Read any table that a job or stream has published, in the schema and format that it was published with."""
     commit = _last_commit(spark, root)
     if not commit.version:
         raise FileNotFoundError(f"Nothing has been published under {root}")
-    return PublishedTable(spark, root, commit.schema).read()
+    return PublishedTable(spark, root, commit.schema, file_format=commit.file_format).read()

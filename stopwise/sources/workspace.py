@@ -11,6 +11,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which also becomes the session's checkpoint folder.
 
@@ -20,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="stopwise-")
         if context.getCheckpointDir() is None:

@@ -94,7 +94,7 @@ class DensityRefresh(Stream):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         pulled_at = batch.agg(F.max("pulled_at")).first()[0]
         held = self.newest.keys()
-        if pulled_at is None or [to_micros(pulled_at)] < held:
+        if pulled_at is None or any(key > to_micros(pulled_at) for key in held):
             return
         rows = batch.where(F.col("pulled_at") == instant(pulled_at))
         if to_micros(pulled_at) in held:

@@ -93,7 +93,7 @@ def test_the_export_moves_its_staged_files_and_survives_a_failed_promotion(spark
     block_publication(monkeypatch, "latest")
     with pytest.raises(PublishError):
         enrichment.export_latest_snapshot(spark, town.path, output)
-    assert rows_of(enrichment.latest_export(spark, output).read(), "vehicle_id") == [("V1",)]
+    assert rows_of(read_published(spark, f"{output}/latest"), "vehicle_id") == [("V1",)]
 
 
 def test_the_audit_quarantines_bad_responses_with_their_bodies(spark, tables, output):

@@ -5,9 +5,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stopwise.operators import ordering
+from stopwise.operators import ordering, sizing
 from stopwise.operators.listings import listed_by, rows_matching
-from stopwise.operators.sizing import sized
 from stopwise.plans.feed_sql import ARRIVALS_BY_VEHICLE
 from stopwise.sources.tables import Tables
 from tests.odd_tables import odd_rows
@@ -61,7 +60,8 @@ def test_excluding_values_keeps_all_other_rows(spark):
     assert rows_of(rows_matching(rows, "v", ["a"], exclude=True)) == [("A",), (None,)]
 
 
-def test_a_large_side_is_not_broadcast(spark, as_if_large):
-    side = sized(spark.range(10).selectExpr("id", "repeat('x', 100) AS text"))
+def test_a_large_side_is_not_broadcast_whatever_spark_estimates(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1000)
+    side = sizing.sized(spark.range(10).selectExpr("id", "repeat('x', 100) AS text"))
     assert side.count == 10 and side.size_bytes > 1000
     assert "Broadcast" not in plan_of(spark.range(100).join(side.join_side(), "id"))

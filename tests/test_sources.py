@@ -54,6 +54,8 @@ def test_a_replayed_batch_is_not_written_twice(spark, output):
     for batch_id in (0, 0, 1, 1):
         table.append(frame(spark, [(batch_id, "x")], PAIR), batch_id)
     assert_same_rows(table.read(), [(0, "x"), (1, "x")])
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.append(frame(spark, [(2, "x")], PAIR), 0)
 
 
 @pytest.mark.parametrize("outages, expected", [(4, "new"), (5, "old")])

@@ -50,12 +50,12 @@ def clustering_study_job(spark: SparkSession, tables_dir: str, output: str | Non
     output = output_folder(spark, output)
     points = points_of(Tables(spark, tables_dir)["stops"].select(*STOP_COLUMNS))
     by_kmeans, by_dbscan, by_ward = side_by_side(
-        spark,
-        lambda: kmeans(points).selectExpr(*STOP_COLUMNS, "cluster_id AS kmeans_id"),
-        lambda: dbscan_labels(points).selectExpr(*POSITION, "cluster_id AS dbscan_id"),
-        lambda: ward_tree(points).labels().selectExpr(*POSITION, "cluster_id AS ward_id"),
+        spark, lambda: kmeans(points), lambda: dbscan_labels(points), lambda: ward_tree(points).labels()
     )
-    labelled = publish(by_kmeans.join(by_dbscan, POSITION).join(by_ward, POSITION), f"{output}/labelled_points").read()
+    labelled = by_kmeans.selectExpr(*STOP_COLUMNS, "cluster_id AS kmeans_id")
+    for labels, name in ((by_dbscan, "dbscan_id"), (by_ward, "ward_id")):
+        labelled = labels.attach_to(labelled, POSITION).selectExpr(*labelled.columns, f"cluster_id AS {name}")
+    labelled = publish(labelled, f"{output}/labelled_points").read()
     publish(areas.stops_per_label(labelled, "dbscan_id"), f"{output}/dbscan_sizes")
 
     counts = labelled.agg(

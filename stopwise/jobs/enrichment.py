@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.clock import from_micros, instant, to_micros
 from stopwise.operators import enrich, health
-from stopwise.operators.sizing import side_by_side
+from stopwise.operators.sizing import Sized, side_by_side
 from stopwise.sources.feed import predictions_of
 from stopwise.sources.files import CSV_WITH_HEADER
 from stopwise.sources.published import PublishedTable, publish
@@ -36,7 +36,7 @@ def latest_export(spark: SparkSession, output: str) -> PublishedTable:
     )
 
 
-def _directory_rows(tables: Tables) -> DataFrame:
+def _directory_rows(tables: Tables) -> Sized:
     return enrich.directory_rows(enrich.stop_directory(tables["clustered_stops"], tables["stops"]))
 
 

@@ -31,7 +31,7 @@ def centres(points: DataFrame, by: Sequence[str] = ("cluster_id",)) -> DataFrame
 
 def radii(points: DataFrame, by: Sequence[str] = ("cluster_id",)) -> DataFrame:
     """:func:`centres` plus ``radius_km``, the mean distance to the centre, which a single point does not have."""
-    around_centre = points.select(*by, *POSITION).join(centres(points, by), list(by))
+    around_centre = sized(centres(points, by)).attach_to(points.select(*by, *POSITION), by)
     distance = F.when(F.col("points") > 1, distance_km(*POSITION, *_CENTRE))
     return around_centre.groupBy(*by, "points", *_CENTRE).agg(F.avg(distance).alias("radius_km"))
 
@@ -64,7 +64,7 @@ def separation(clustered: DataFrame) -> DataFrame:
     sites = own.rows.toDF("cluster_id", *POSITION).groupBy(*POSITION)
     sites = sites.agg(F.expr("IF(count(*) = 1, min(cluster_id), NULL) AS sole_owner"))
     spots = points.groupBy("cluster_id", *POSITION).agg(F.count("*").alias("weight"))
-    spots = spots.join(own.join_side(), "cluster_id")
+    spots = own.attach_to(spots, ["cluster_id"])
     spots = spots.withColumn("own_km", distance_km(*POSITION, *_CENTRE)).drop(*_CENTRE)
 
     # At most one of the two nearest centre positions belongs to the point's own cluster alone.
@@ -82,7 +82,7 @@ def threshold_sweep(stops: DataFrame, thresholds_micro: Sequence[int]) -> DataFr
     """The number, size and radius of Ward's areas at several thresholds, in millionths of a radian, from one tree."""
     points = points_of(stops)
     tree = ward_tree(points, [threshold / 1e6 for threshold in thresholds_micro])
-    members = checkpointed(points.select(*POSITION).join(tree.roots(), POSITION))
+    members = sized(tree.roots()).attach_to(points.select(*POSITION), POSITION)
     cuts = stops.sparkSession.range(len(thresholds_micro), numPartitions=1).selectExpr("int(id) AS cut_no")
     areas = cuts.unionByName(radii(members, ["cut_no", "node"]), allowMissingColumns=True)
     threshold = F.lit(list(thresholds_micro))[F.col("cut_no")].alias("threshold_micro")

@@ -28,7 +28,7 @@ def _mark_cores(spots: DataFrame, min_points: int) -> Sized:
     """
     located = sized(spots)
     thin_cells = located.rows.groupBy("cell").agg(F.sum("weight").alias("total")).where(f"total < {min_points}")
-    thin = located.rows.join(located.join_side(thin_cells), "cell", "left_semi")
+    thin = located.like(thin_cells).attach_to(located.rows, ["cell"], "left_semi")
     around = neighbours(thin, located).groupBy(*_SPOT).agg(F.sum("other_weight").alias("around"))
     counted = located.rows.join(located.join_side(around), _SPOT, "left")
     marked = counted.withColumn("is_core", F.expr(f"around IS NULL OR around >= {min_points}")).drop("around")
@@ -38,7 +38,7 @@ def _mark_cores(spots: DataFrame, min_points: int) -> Sized:
 def _core_groups(marked: Sized) -> DataFrame:
     """The core spots, each with the ``component`` that its chains of core neighbours put it in."""
     components = connected_components(linked_cells(marked, "is_core")).withColumnRenamed("node", "cell")
-    cores = marked.rows.where("is_core").join(marked.join_side(components), "cell", "left")
+    cores = marked.like(components).attach_to(marked.rows.where("is_core"), ["cell"], "left")
     return cores.withColumn("component", F.coalesce("component", "cell"))
 
 
@@ -46,7 +46,7 @@ def _border_contacts(marked: Sized) -> DataFrame:
     return neighbours(marked.rows.where("NOT is_core"), marked, among="is_core")
 
 
-def dbscan_labels(points: DataFrame, radius_km: float = WALKING_KM, min_points: int = MIN_POINTS) -> DataFrame:
+def dbscan_labels(points: DataFrame, radius_km: float = WALKING_KM, min_points: int = MIN_POINTS) -> Sized:
     """The ``point_role`` and ``cluster_id`` of each distinct position of ``points``.
 
     A point counts itself and the radius is inclusive. Clusters are numbered from 0 by their first core point in the
@@ -57,22 +57,21 @@ def dbscan_labels(points: DataFrame, radius_km: float = WALKING_KM, min_points:
     cores = _core_groups(marked)
     firsts = cores.groupBy("component").agg(F.min("first_point").alias("first_point"))
     clusters = numbered(firsts, ["first_point"], "cluster_id")
-    cores = cores.join(clusters.join_side().drop("first_point"), "component").select(*POSITION, "cluster_id")
+    cores = clusters.attach_to(cores.drop("first_point"), ["component"]).select(*POSITION, "cluster_id")
 
     of_other = marked.join_side(cores.toDF("other_latitude", "other_longitude", "cluster_id"))
     borders = _border_contacts(marked).join(of_other, ["other_latitude", "other_longitude"])
     outsiders = marked.rows.where("NOT is_core").select(*POSITION, F.lit(None).alias("cluster_id"))
     others = borders.select(cores.columns).union(outsiders).groupBy(*POSITION).agg(F.min("cluster_id").alias("lowest"))
-    return cores.selectExpr(*POSITION, "'core' AS point_role", "cluster_id").union(
-        others.selectExpr(*POSITION, "IF(lowest IS NULL, 'noise', 'border')", f"coalesce(lowest, {NOISE})")
-    )
+    others = others.selectExpr(*POSITION, "IF(lowest IS NULL, 'noise', 'border')", f"coalesce(lowest, {NOISE})")
+    return marked.like(cores.selectExpr(*POSITION, "'core' AS point_role", "cluster_id").union(others))
 
 
 def dbscan(stops: DataFrame, radius_km: float = WALKING_KM, min_points: int = MIN_POINTS) -> DataFrame:
     """The stops with valid coordinates, each with its ``point_role`` and ``cluster_id``. Noise is cluster -1."""
     points = points_of(stops)
     labels = dbscan_labels(points, radius_km, min_points)
-    return points.join(labels, POSITION).select(*points.columns, "point_role", "cluster_id")
+    return labels.attach_to(points, POSITION).select(*points.columns, "point_role", "cluster_id")
 
 
 def radius_sweep(stops: DataFrame, radii_m: Sequence[int], min_points: int = MIN_POINTS) -> DataFrame:
@@ -103,4 +102,4 @@ def core_distances(stops: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     reached = F.sum("site.weight").over(Window.partitionBy(*POSITION).orderBy("distance_km"))
     enough = nearest.withColumn("reached", reached).where(f"reached >= {min_points}")
     radii = enough.groupBy(*POSITION).agg(F.min("distance_km").alias("core_km"))
-    return points.join(radii, POSITION, "left").select(*points.columns, "core_km")
+    return sized(radii).attach_to(points, POSITION, "left").select(*points.columns, "core_km")

@@ -74,7 +74,7 @@ def feed_traffic(arrivals: DataFrame, directory: DataFrame, minutes: int = DEFAU
         *(F.expr(f"sum({axis} * copies) AS {axis}_sum") for axis in POSITION),
         *(F.expr(f"sum(IF({axis} IS NULL, 0, copies)) AS {axis}_rows") for axis in POSITION),
     )
-    return _summarise_areas(arrivals.join(sized(weights).join_side(), "naptan_id"), minutes, SNAPSHOT)
+    return _summarise_areas(sized(weights).attach_to(arrivals, ["naptan_id"]), minutes, SNAPSHOT)
 
 
 def with_density_norm(traffic: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
@@ -127,8 +127,8 @@ def markers(traffic: DataFrame) -> DataFrame:
 
 def all_horizons(arrivals: DataFrame, directory: DataFrame, horizons: Sequence[int] = SLIDER_MINUTES) -> DataFrame:
     """The scaled counts for every horizon. Each bus is reduced to its soonest time before horizons multiply rows."""
-    membership = sized(directory.select("naptan_id", "cluster_id").distinct()).join_side()
-    placed = arrivals.where(within_horizon(max(horizons))).join(membership, "naptan_id")
+    membership = sized(directory.select("naptan_id", "cluster_id").distinct())
+    placed = membership.attach_to(arrivals.where(within_horizon(max(horizons))), ["naptan_id"])
     buses = placed.groupBy("pulled_at", "cluster_id", "vehicle_id").agg(F.min("time_to_station").alias("due"))
     areas = buses.groupBy("pulled_at", "cluster_id").agg(
         F.expr("min(due) AS first_due"),
@@ -199,7 +199,7 @@ def by_tile(
     mappable = points_of(stops).where(f"naptan_id IS NOT NULL AND abs(latitude) <= {_MAX_TILE_LATITUDE}")
     tiles = mappable.withColumn("zoom", F.explode(F.lit(list(zooms)))).withColumns(map_tile("zoom"))
     tiles_of_stop = sized(tiles.select("naptan_id", *tile).distinct())
-    placed = approaching(arrivals, minutes).join(tiles_of_stop.join_side(), "naptan_id")
+    placed = tiles_of_stop.attach_to(approaching(arrivals, minutes), ["naptan_id"])
     return placed.groupBy("pulled_at", *tile).agg(
         F.count_distinct("vehicle_id").alias("buses"), F.count_distinct("naptan_id").alias("stop_count")
     )

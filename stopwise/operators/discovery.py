@@ -63,7 +63,7 @@ def found_stops(answers: DataFrame) -> DataFrame:
 
 def stop_details(responses: DataFrame) -> DataFrame:
     """The stop in every good landed response, and whether that response ``is_current``: the last about its id."""
-    newest = newest_response_ids(responses).withColumn("is_current", F.lit(True))
+    newest = newest_response_ids(responses).selectExpr("response_id", "true AS is_current")
     good = parse_answers(responses.where("http_status = 200")).where("is_good").join(newest, "response_id", "left")
     return good.selectExpr("response_id", "fetched_at", *STOP_COLUMNS, "is_current IS NOT NULL AS is_current")
 

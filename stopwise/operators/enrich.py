@@ -13,7 +13,7 @@ from stopwise.functions.ids import names_a_stop
 from stopwise.operators.nearest import nearest_cluster
 from stopwise.operators.ordering import repeated
 from stopwise.operators.points import points_of
-from stopwise.operators.sizing import sized
+from stopwise.operators.sizing import Sized, sized
 
 ARRIVAL_COLUMNS = ["pulled_at", "vehicle_id", "naptan_id", "line_id", "feed_ts", "time_to_station"]
 PLACE_COLUMNS = [*POSITION, "cluster_id"]
@@ -81,14 +81,14 @@ def stop_directory(clustered: DataFrame, stops: DataFrame) -> DataFrame:
     return stored.unionByName(recover_stops(stops, clustered).select(stored.columns))
 
 
-def directory_rows(directory: DataFrame) -> DataFrame:
+def directory_rows(directory: DataFrame) -> Sized:
     """A directory with its copies spelt out, ready to be joined to any number of feed batches."""
-    return sized(repeated(directory, "copies", "copy_no").drop("copies", "copy_no")).join_side()
+    return sized(repeated(directory, "copies", "copy_no").drop("copies", "copy_no"))
 
 
-def enrich_with(arrivals: DataFrame, directory: DataFrame) -> DataFrame:
+def enrich_with(arrivals: DataFrame, directory: Sized) -> DataFrame:
     """Join predictions to prepared :func:`directory_rows`. Those at unknown stops drop."""
-    placed = project_arrivals(arrivals).join(directory, "naptan_id")
+    placed = directory.attach_to(project_arrivals(arrivals), ["naptan_id"])
     return with_pull_time(placed.select(*ARRIVAL_COLUMNS, *PLACE_COLUMNS))
 
 
@@ -104,19 +104,19 @@ def cluster_membership(clustered: DataFrame) -> DataFrame:
 
 def in_clusters(arrivals: DataFrame, clustered: DataFrame, how: str = "inner") -> DataFrame:
     """Each prediction once per distinct stored cluster of its stop. ``arrivals`` may be a stream."""
-    return arrivals.join(sized(cluster_membership(clustered)).join_side(), "naptan_id", how)
+    return sized(cluster_membership(clustered)).attach_to(arrivals, ["naptan_id"], how)
 
 
 def unmatched_arrivals(arrivals: DataFrame, clustered: DataFrame) -> DataFrame:
     """The predictions that name a stop for which the cluster table has no cluster."""
-    known = sized(labelled(clustered).select("naptan_id").distinct()).join_side()
-    return project_arrivals(arrivals.where(names_a_stop()).join(known, "naptan_id", "left_anti"))
+    known = sized(labelled(clustered).select("naptan_id").distinct())
+    return project_arrivals(known.attach_to(arrivals.where(names_a_stop()), ["naptan_id"], "left_anti"))
 
 
 def backfill_clusters(unmatched: DataFrame, clustered: DataFrame, stops: DataFrame) -> DataFrame:
     """Add to unmatched predictions their recovered position and cluster, or nulls if the catalogue cannot help."""
     recovered = directory_rows(recover_stops(stops, clustered).select("naptan_id", *PLACE_COLUMNS, "copies"))
-    return unmatched.join(recovered, "naptan_id", "left").select(*unmatched.columns, *PLACE_COLUMNS)
+    return recovered.attach_to(unmatched, ["naptan_id"], "left").select(*unmatched.columns, *PLACE_COLUMNS)
 
 
 def account_for_rows(arrivals: DataFrame, clustered: DataFrame, stops: DataFrame) -> DataFrame:

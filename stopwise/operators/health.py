@@ -7,6 +7,7 @@ from stopwise.functions.clock import epoch_micros, seconds_between
 from stopwise.functions.ids import names_a_stop, names_a_vehicle
 from stopwise.operators.enrich import with_pull_time
 from stopwise.operators.ordering import with_running
+from stopwise.operators.sizing import sized
 from stopwise.operators.timeline import Timeline
 from stopwise.sources.feed import parse_bodies, with_verdicts
 
@@ -34,20 +35,18 @@ def rejected_responses(inspected: DataFrame) -> DataFrame:
 def flag_responses(inspected: DataFrame) -> DataFrame:
     """Tell for each response whether it repeats an earlier page of its pull, and whether a newer pull overtook it."""
     page = ["pulled_at", "digest"]
-    originals = inspected.where("digest IS NOT NULL").groupBy(*page).agg(F.min("response_id").alias("original_id"))
+    pages = inspected.where("digest IS NOT NULL").groupBy(*page)
+    originals = pages.agg(F.min("response_id").alias("original_id"), F.count("*").alias("copies")).where("copies > 1")
     pulls = inspected.groupBy("pulled_at").agg(epoch_micros("min(received_at)").alias("first_received"))
     pulls = with_running(pulls, [F.desc("pulled_at")], "min", "first_received", "overtaken")
-    return (
-        inspected.join(pulls, "pulled_at")
-        .join(originals, page, "left")
-        .select(
-            "response_id",
-            "pulled_at",
-            "verdict",
-            "predictions",
-            F.expr("coalesce(original_id < response_id, false) AS is_repeat"),
-            F.coalesce(F.col("overtaken") < epoch_micros("received_at"), F.lit(False)).alias("is_late"),
-        )
+    flagged = sized(originals).attach_to(sized(pulls).attach_to(inspected, ["pulled_at"]), page, "left")
+    return flagged.select(
+        "response_id",
+        "pulled_at",
+        "verdict",
+        "predictions",
+        F.expr("coalesce(original_id < response_id, false) AS is_repeat"),
+        F.coalesce(F.col("overtaken") < epoch_micros("received_at"), F.lit(False)).alias("is_late"),
     )
 
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.sizing import Sized, sized, total_bytes
+from stopwise.operators.sizing import Sized, group_sizes, hot_groups, sized, total_bytes
 from stopwise.sources.workspace import checkpointed
 
 HOT_GROUP_ROWS = 100_000
@@ -77,12 +77,10 @@ class Groups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self.sizes = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias("group_rows")))
+        self.sizes = checkpointed(group_sizes(rows, keys))
         self._ordinary, self._hot = rows, None
-        hot_keys = self.sizes.where(F.col("group_rows") > HOT_GROUP_ROWS).select(*keys)
-        if not hot_keys.isEmpty():
-            side = sized(hot_keys).join_side()
-            self._ordinary, self._hot = (join_groups(rows, side, keys, how) for how in ("left_anti", "left_semi"))
+        if (hot := hot_groups(self.sizes, HOT_GROUP_ROWS)) is not None:
+            self._ordinary, self._hot = (join_groups(rows, hot, keys, how) for how in ("left_anti", "left_semi"))
 
     def with_row_numbers(self, order: Sequence[Column | str], name: str) -> DataFrame:
         """Add the column ``name``, which counts the rows of each group from 1 in the given order."""

@@ -20,7 +20,7 @@ from stopwise.functions.geo import (
     unit_vector,
 )
 from stopwise.operators.points import points_of
-from stopwise.operators.sizing import Sized, fan_out, sized
+from stopwise.operators.sizing import Sized, fan_out, salted_join, sized
 from stopwise.sources.workspace import checkpointed
 
 WALKING_KM = 0.35
@@ -61,19 +61,6 @@ def _are_neighbours() -> Column:
     return F.expr(f"{_STRAIGHT_LINE} <= chord + {CHORD_TOLERANCE}") & (_pair_km() <= F.col("radius_km"))
 
 
-def _join_in_pieces(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Join on the cube, with crowded cubes dealt into pieces so that their pairs come from many tasks."""
-    counts = targets.groupBy(*_CUBE).agg(F.expr(f"ceil(count(*) / {CUBE_PIECE_ROWS}) AS pieces"))
-    crowded = sized(counts.where("pieces > 1"))
-    if not crowded.count:
-        return probes.join(targets, _CUBE)
-    one_piece = F.pmod(F.xxhash64(*targets.columns), F.expr("coalesce(pieces, 1)"))
-    every_piece = F.expr("explode(sequence(0L, coalesce(pieces, 1) - 1))")
-    targets = targets.join(crowded.join_side(), _CUBE, "left").withColumn("piece", one_piece).drop("pieces")
-    probes = probes.join(crowded.join_side(), _CUBE, "left").withColumn("piece", every_piece).drop("pieces")
-    return probes.join(targets, [*_CUBE, "piece"])
-
-
 def _candidates(rows: DataFrame, others: DataFrame, source: Sized, reach: str) -> DataFrame:
     """Pairs that include all those at most ``reach`` apart on every axis. Each row looks into about eight cubes."""
     reach = f"({reach} + {CHORD_TOLERANCE})"
@@ -83,7 +70,9 @@ def _candidates(rows: DataFrame, others: DataFrame, source: Sized, reach: str) -
         probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     own_cube = {f"cube_{axis}": F.expr(f"floor({axis} / (2 * {reach}))") for axis in AXES}
     targets = _as_other(others.withColumns(own_cube), *_CUBE)
-    return probes.join(source.join_side(targets), _CUBE) if source.is_small else _join_in_pieces(probes, targets)
+    if source.is_small:
+        return probes.join(source.join_side(targets), _CUBE)
+    return salted_join(targets, probes, _CUBE, F.xxhash64(*targets.columns), CUBE_PIECE_ROWS)
 
 
 def neighbours(rows: DataFrame, located: Sized, among: str = "true") -> DataFrame:

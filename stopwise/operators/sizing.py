@@ -1,6 +1,6 @@
-"""Measured sizes, and the broadcast and partitioning decisions that rest on them."""
+"""Measured sizes, and the broadcast, salting and partitioning decisions that rest on them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from stopwise.sources.workspace import checkpointed, is_single_machine
 
 BROADCAST_BYTES = 64 << 20
+JOIN_PIECE_ROWS = 500_000
+MAX_HOT_GROUPS = 20_000
 
 _SLOT_BYTES = 8
 
@@ -47,10 +49,25 @@ class Sized:
     def join_side(self, derived: DataFrame | None = None) -> DataFrame:
         """The rows, or a table of like size ``derived`` from them, marked for broadcast only if they are small.
 
-        Otherwise the join shuffles, whatever Spark estimates, and adaptive execution splits the partitions of hot keys.
+        Large rows are shuffled whatever Spark estimates. What is derived from them may yet be small, which adaptive
+        execution finds out.
         """
-        side = self.rows if derived is None else derived
-        return F.broadcast(side) if self.is_small else side.hint("merge")
+        if self.is_small:
+            return F.broadcast(self.rows if derived is None else derived)
+        return self.rows.hint("merge") if derived is None else derived
+
+    def like(self, derived: DataFrame) -> "Sized":
+        """A table that is known to be about as large as this one at most, without measuring it again."""
+        return Sized(derived, self.count, self.size_bytes)
+
+    def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, in which a key may be hot, to this table: by broadcast if it is small, and else salted.
+
+        A stream cannot be counted beforehand, so there hot keys are left to adaptive execution.
+        """
+        if self.is_small or rows.isStreaming:
+            return rows.join(self.join_side(), list(keys), how)
+        return salted_join(rows, self.rows, keys, F.spark_partition_id(), JOIN_PIECE_ROWS, how)
 
 
 def sized(rows: DataFrame) -> Sized:
@@ -63,6 +80,43 @@ def sized(rows: DataFrame) -> Sized:
     return Sized(stored, *stored.agg(F.count("*"), total_bytes(stored)).collect()[0])
 
 
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``group_rows`` per key."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+
+
+def hot_groups(sizes: DataFrame, above: int) -> DataFrame | None:
+    """The largest of the :func:`group_sizes` that are ``above`` a limit, marked for broadcast; None if there are none.
+
+    Their number is bounded, and a group that is left to the ordinary path for that reason holds less than one
+    ``MAX_HOT_GROUPS``-th of the rows.
+    """
+    hot = checkpointed(sizes.where(F.col("group_rows") > above).orderBy(F.desc("group_rows")).limit(MAX_HOT_GROUPS))
+    return None if hot.isEmpty() else F.broadcast(hot)
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: Column, piece_rows: int, how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which the rows of a hot key are dealt by ``salt`` into pieces of about ``piece_rows``.
+
+    Only the partners of hot keys are repeated, once per piece. Rows without a key match nothing and are dealt freely.
+    """
+    keys = list(keys)
+    hot = hot_groups(group_sizes(rows, keys), piece_rows)
+    if hot is None:
+        return rows.join(partners.hint("merge"), keys, how)
+    has_no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    pieces = f"coalesce(ceil(group_rows / {piece_rows}), 1)"
+    one_piece = F.when(has_no_key, salt).otherwise(F.pmod(salt, F.expr(pieces)))
+    every_piece = F.expr(f"explode(sequence(0L, {pieces} - 1))")
+    dealt, repeats = (
+        side.join(hot, keys, "left").withColumn("_piece", piece).drop("group_rows")
+        for side, piece in ((rows, one_piece), (partners, every_piece))
+    )
+    return dealt.join(repeats.hint("merge"), [*keys, "_piece"], how).drop("_piece")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the session busy. A cluster may still be growing, so there the shuffle setting counts too."""
     cores = max(spark.sparkContext.defaultParallelism, 2)

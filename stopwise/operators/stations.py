@@ -28,4 +28,4 @@ def group_stations(stops: DataFrame, radius_km: float = WALKING_KM) -> DataFrame
     stations = members.groupBy("component").agg(
         F.min("naptan_id").alias("station_id"), F.count("*").alias("station_size")
     )
-    return members.join(stations, "component").drop("component")
+    return sized(stations).attach_to(members, ["component"]).drop("component")

@@ -202,12 +202,13 @@ class WardTree:
             labels = moved.selectExpr(*POSITION, "weight", "coalesce(root, node) AS node", "cut_no")
         return labels
 
-    def labels(self) -> DataFrame:
+    def labels(self) -> Sized:
         """Each distinct position's ``cluster_id``, ``cluster_size`` and ``first_stop`` at the greatest cut."""
         closed = self._in_state("closed").selectExpr("node", "weight AS cluster_size", "first_stop", "north", "east")
         clusters = numbered(closed, [F.asc_nulls_last("first_stop"), "north", "east"], "cluster_id")
         roots = self.roots().where(F.col("cut_no") == self.cuts.index(max(self.cuts)))
-        return roots.join(clusters.join_side(), "node").select(*POSITION, "cluster_id", "cluster_size", "first_stop")
+        labels = clusters.attach_to(roots, ["node"]).select(*POSITION, "cluster_id", "cluster_size", "first_stop")
+        return self.spots.like(labels)
 
 
 def ward_tree(points: DataFrame, cuts: Sequence[float] = (THRESHOLD,), tile_clusters: int = TILE_CLUSTERS) -> WardTree:
@@ -231,4 +232,4 @@ def ward(stops: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The stops with valid coordinates, each with its ``cluster_id``, ``cluster_size`` and ``first_stop``."""
     points = points_of(stops)
     labels = ward_tree(points, [threshold]).labels()
-    return points.join(labels, POSITION).select(*points.columns, "cluster_id", "cluster_size", "first_stop")
+    return labels.attach_to(points, POSITION).select(*points.columns, "cluster_id", "cluster_size", "first_stop")

@@ -26,17 +26,16 @@ _TIMEOUT_SECONDS = 30
 
 
 def newest_response_ids(responses: DataFrame) -> DataFrame:
-    """The ``response_id`` of the last answer about each stop."""
-    return responses.groupBy("naptan_id").agg(F.max("response_id").alias("response_id")).select("response_id")
+    """Each ``naptan_id`` with the ``response_id`` of the last answer about it."""
+    return responses.groupBy("naptan_id").agg(F.max("response_id").alias("response_id"))
 
 
 def landed_lookup(responses: DataFrame) -> Lookup:
     """A lookup that answers from a table of earlier responses, with the newest one for each id."""
 
     def look_up(ids: DataFrame) -> DataFrame:
-        asked = responses.join(ids, "naptan_id", "left_semi")
-        newest = F.expr("max_by(struct(http_status, body), response_id) AS answer")
-        return asked.groupBy("naptan_id").agg(newest).select("naptan_id", "answer.*")
+        wanted = newest_response_ids(responses).join(ids, "naptan_id", "left_semi").select("response_id")
+        return responses.join(wanted, "response_id", "left_semi").select("naptan_id", "http_status", "body")
 
     return look_up
 

@@ -65,3 +65,16 @@ def test_a_large_side_is_not_broadcast_whatever_spark_estimates(spark, monkeypat
     side = sizing.sized(spark.range(10).selectExpr("id", "repeat('x', 100) AS text"))
     assert side.count == 10 and side.size_bytes > 1000
     assert "Broadcast" not in plan_of(spark.range(100).join(side.join_side(), "id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_hot_and_missing_keys_are_dealt_over_tasks_when_nothing_is_broadcast(spark, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(sizing, "JOIN_PIECE_ROWS", 50)
+    rows = spark.range(6000, numPartitions=40).selectExpr("array(7, NULL, id % 100)[id % 3] AS key")
+    table = sizing.sized(spark.range(100).selectExpr("id % 50 AS key", "id AS value"))
+    joined = table.attach_to(rows, ["key"], how)
+    assert_same_rows(joined, rows.join(table.rows, "key", how))
+    per_task = joined.groupBy("key", F.spark_partition_id()).count().collect()
+    for hot_key in {"inner": [7], "left": [7, None], "left_anti": [None]}[how]:
+        sizes = [size for key, _, size in per_task if key == hot_key]
+        assert max(sizes) < sum(sizes) / 3

@@ -56,7 +56,7 @@ def test_small_tiles_give_the_clusters_of_one_at_a_time_merging(spark, shape):
 def test_a_lattice_full_of_ties_ends_with_no_merge_left_below_the_threshold(spark):
     lattice = [(None, north / 128, east / 128) for north in range(20) for east in range(20)]
     tree = ward_tree(frame(spark, lattice, POINT), tile_clusters=40)
-    clusters = tree.labels().groupBy("cluster_id", "cluster_size").avg("latitude", "longitude")
+    clusters = tree.labels().rows.groupBy("cluster_id", "cluster_size").avg("latitude", "longitude")
     table = np.array(rows_of(clusters))
     sizes, means = table[:, 1], np.radians(table[:, 2:])
     factors = 2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)

@@ -21,7 +21,7 @@ _POSITION_BITS = 33
 _SEQUENCE_BLOCK = 4096
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``rows`` and fix each one's ``_range`` and ``_position`` in it.
 
     The input partition breaks ties, so that even a mass of identical rows is split.
@@ -40,7 +40,7 @@ def _of_range(values: dict[int, int | None]) -> Column:
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> Sized:
     """Add the column ``name``, which numbers all rows from 0 in the given order."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), total_bytes(ranges)).collect())
     starts = list(accumulate((count for _, count, _ in sizes), initial=0))
     start = _of_range({index: first for (index, _, _), first in zip(sizes, starts)})
@@ -60,7 +60,7 @@ def with_running(rows: DataFrame, order: Sequence[Column | str], statistic: str,
 
     ``value`` must be a whole number and never null.
     """
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     fold, summary = {"sum": operator.add, "min": min}[statistic], F.expr(f"{statistic}({value})")
     per_range = dict(sorted(ranges.groupBy("_range").agg(summary).collect()))
     carried = _of_range(dict(zip(per_range, [None, *accumulate(per_range.values(), fold)])))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from stopwise.functions.names import quoted, spare_name
 from stopwise.sources.workspace import checkpointed, is_single_machine
 
 BROADCAST_BYTES = 64 << 20
@@ -19,10 +20,14 @@ _SLOT_BYTES = 8
 
 
 def _bytes_sql(name: str, kind: DataType) -> str:
-    if isinstance(kind, (ArrayType, MapType)):
-        raise TypeError(f"Cannot measure the collection column {name}")
-    if isinstance(kind, StructType):
-        return " + ".join(_bytes_sql(f"{name}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_sql(f"map_entries({name})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        item_bytes = _bytes_sql("item", kind.elementType)
+        return f"{_SLOT_BYTES} + coalesce(aggregate({name}, 0L, (total, item) -> total + {item_bytes}), 0)"
+    if isinstance(kind, StructType) and kind.fields:
+        return " + ".join(_bytes_sql(f"{name}.{quoted(field.name)}", field.dataType) for field in kind)
     if isinstance(kind, (StringType, BinaryType)):
         return f"{_SLOT_BYTES} + coalesce(octet_length({name}), 0)"
     return str(_SLOT_BYTES)
@@ -30,7 +35,7 @@ def _bytes_sql(name: str, kind: DataType) -> str:
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that ``rows`` take up."""
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in rows.schema)
     return F.expr(f"coalesce(sum({_SLOT_BYTES} + {row_bytes}), 0)")
 
 
@@ -106,15 +111,16 @@ def salted_join(
     hot = hot_groups(group_sizes(rows, keys), piece_rows)
     if hot is None:
         return rows.join(partners.hint("merge"), keys, how)
+    size, piece = (spare_name(name, rows, partners) for name in ("_group_rows", "_piece"))
     has_no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    pieces = f"coalesce(ceil(group_rows / {piece_rows}), 1)"
+    pieces = f"coalesce(ceil({size} / {piece_rows}), 1)"
     one_piece = F.when(has_no_key, salt).otherwise(F.pmod(salt, F.expr(pieces)))
     every_piece = F.expr(f"explode(sequence(0L, {pieces} - 1))")
     dealt, repeats = (
-        side.join(hot, keys, "left").withColumn("_piece", piece).drop("group_rows")
-        for side, piece in ((rows, one_piece), (partners, every_piece))
+        side.join(hot.withColumnRenamed("group_rows", size), keys, "left").withColumn(piece, choice).drop(size)
+        for side, choice in ((rows, one_piece), (partners, every_piece))
     )
-    return dealt.join(repeats.hint("merge"), [*keys, "_piece"], how).drop("_piece")
+    return dealt.join(repeats.hint("merge"), [*keys, piece], how).drop(piece)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -74,7 +74,8 @@ class _Scanner:
             if self._cue.search(text[max(start - _CUE_REACH, 0) : start].rpartition("\n")[2]):
                 yield match.span()
 
-    def secrets(self, text: str) -> list[dict]:
+    def secrets(self, encoded: bytes) -> list[dict]:
+        text = encoded.decode(errors="replace")
         spans = [
             (kind, *match.span(match.lastindex))
             for kind, (pattern, least) in self._shapes.items()
@@ -114,7 +115,8 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty:
         for batch in batches:
             for rows in slices(batch):
                 texts = batch[rows].cast(pa.large_binary())
-                suspects = pc.if_else(pc.match_substring_regex(texts, worth_a_look), texts, None).to_pylist()
-                yield pa.array([scanner.secrets(text.decode(errors="replace")) if text else [] for text in suspects], spans)
+                suspects = pc.match_substring_regex(texts, worth_a_look).to_pylist()
+                found = (scanner.secrets(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects))
+                yield pa.array(found, spans)
 
     return docs.withColumn("secrets", secrets("text"))

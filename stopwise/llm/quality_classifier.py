@@ -35,7 +35,7 @@ METADATA = ("source", "lang", "n_chars")
 MAX_LABELLED = 10_000
 POOL_ROWS = 1_500
 
-_MAX_TELLING_WORDS = 48
+_MAX_TELLING_WORDS = 96
 _MAX_METADATA_VALUES = 64
 # A G statistic that chance reaches about once in two million words.
 _LEAST_EVIDENCE = 25

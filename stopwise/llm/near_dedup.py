@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.corpus import columns_of
-from stopwise.llm.sketching import PLANE_WORDS, Banding, banding_for, shingle_sets, summarise
+from stopwise.llm.sketching import PARITY_WORDS, PLANE_WORDS, Banding, banding_for, shingle_sets, summarise
 from stopwise.llm.words import as_lists, slices
 from stopwise.operators.components import connected_components
 from stopwise.operators.sizing import Sized, sized
@@ -26,7 +26,8 @@ MAX_MISS = 5e-6
 CROWD_DOCUMENTS = 20_000
 
 _PIVOT_GROWTH = 64
-_SUMMARY = "struct<n_shingles: bigint, set_high: bigint, set_low: bigint, buckets: array<bigint>, bits: array<bigint>>"
+_SUMMARY = """struct<n_shingles: bigint, set_high: bigint, set_low: bigint,
+                     parity: array<bigint>, buckets: array<bigint>, bits: array<bigint>>"""
 
 
 def _summary(shingle_words: int, banding: Banding) -> Column:
@@ -60,20 +61,26 @@ class _Linker:
         return part * self._threshold.denominator >= whole * self._threshold.numerator
 
     def _candidates(self, members: DataFrame) -> DataFrame:
-        """The pairs of a member and a pivot of its bucket, from different groups, whose sizes and sketches are close."""
-        pivots = members.where("is_pivot").selectExpr(
-            "bucket", "doc_id AS pivot", "leader AS pivot_leader", "n_shingles AS pivot_size", "bits AS pivot_bits"
-        )
-        differing = " + ".join(
+        """The pairs of a member and a pivot of its bucket that lie in different groups and could be similar.
+
+        The tests are part of the join, so a pair that fails them never becomes a row. Sizes and parities bound the
+        difference of the sets exactly, which settles the near misses. For long texts the sketches say more.
+        """
+        of_pivot = (f"{name} AS pivot_{name}" for name in ("leader", "n_shingles", "parity", "bits"))
+        pivots = members.where("is_pivot").selectExpr("bucket", "doc_id AS pivot", *of_pivot)
+        differing_bins = " + ".join(
             f"bit_count((bits[{low}] ^ pivot_bits[{low}]) | (bits[{high}] ^ pivot_bits[{high}]))"
             for low, high in enumerate(range(PLANE_WORDS, 2 * PLANE_WORDS))
         )
+        flipped = " + ".join(f"bit_count(parity[{word}] ^ pivot_parity[{word}])" for word in range(PARITY_WORDS))
+        least_difference = F.expr(f"greatest({flipped}, abs(n_shingles - pivot_n_shingles))")
+        above, below = self._threshold.as_integer_ratio()
         return (
             sized(pivots)
             .attach_to(members, ["bucket"])
             .where("leader != pivot_leader AND (NOT is_pivot OR pivot < doc_id)")
-            .where(self._reaches(F.least("n_shingles", "pivot_size"), F.greatest("n_shingles", "pivot_size")))
-            .where(f"{differing} <= {self._banding.max_differing}")
+            .where(f"{differing_bins} <= {self._banding.max_differing}")
+            .where(least_difference * (below + above) <= F.expr("n_shingles + pivot_n_shingles") * (below - above))
             .select("pivot", "doc_id")
             .distinct()
         )
@@ -181,7 +188,7 @@ def duplicate_groups(
     equal_sets = linkable.groupBy(*set_key).agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     tagged = sized(equal_sets.where("copies > 1")).attach_to(linkable, set_key, "left")
     entries = tagged.where("original IS NULL OR original = doc_id").select(
-        F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", "bits"
+        F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", "parity", "bits"
     )
     extremes = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
     members = sized(extremes.where("lowest < highest").drop("highest")).attach_to(entries, ["bucket"])

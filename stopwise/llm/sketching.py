@@ -19,6 +19,7 @@ from stopwise.llm.words import (
     as_struct,
     bounds_of,
     distinct_in_segments,
+    owners_of,
     ranges,
     run_hashes,
     scrambled,
@@ -28,6 +29,7 @@ from stopwise.llm.words import (
 
 BINS = 256
 PLANE_WORDS = BINS // 64
+PARITY_WORDS = 32
 
 _BIN_SHIFT = np.uint64(64 - 8)
 _ROUND_SHIFT = np.uint64(54)
@@ -97,8 +99,20 @@ def similarity_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sketches
 
 
+def _parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A bitmap per set, in which each shingle flips one bit (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+
+    Two bitmaps never differ in more bits than their sets do in shingles, and hardly in fewer if these are few.
+    """
+    bits = 64 * PARITY_WORDS
+    cells = owners_of(bounds) * bits + (shingles.view(np.int64) & bits - 1)
+    flips = np.zeros((len(bounds) - 1) * bits, dtype=np.uint8)
+    np.add.at(flips, cells, np.uint8(1))
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def summarise(texts: pa.Array, shingle_words: int, banding: Banding) -> pa.StructArray:
-    """Per text: the size and the 128-bit hash of its set, its bucket in every band, and two bit planes of its sketch."""
+    """Per text: its set's size, 128-bit hash and parity bitmap, and its sketch's buckets and two lowest bit planes."""
     shingles, bounds = shingle_sets(texts, shingle_words)
     sketches = similarity_sketches(shingles, bounds)
     band_starts = (np.arange(len(texts))[:, None] * BINS + np.arange(banding.bands) * banding.rows).ravel()
@@ -109,6 +123,7 @@ def summarise(texts: pa.Array, shingle_words: int, banding: Banding) -> pa.Struc
         n_shingles=np.diff(bounds),
         set_high=segment_sums(shingles, bounds).view(np.int64),
         set_low=segment_sums(scrambled(shingles), bounds).view(np.int64),
+        parity=as_lists(_parities(shingles, bounds), each_text * PARITY_WORDS),
         buckets=as_lists(buckets, each_text * banding.bands),
         bits=as_lists(np.packbits(planes).view(np.int64), each_text * 2 * PLANE_WORDS),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 )
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _CSV_FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
 
@@ -19,35 +20,40 @@ def _text_struct(fields: Sequence[str]) -> str:
     return f"STRUCT<{', '.join(f'`{field}`: STRING' for field in fields)}>"
 
 
-def _whole_document(text: str, value_type: str, through_variant: bool = False) -> str:
+def _whole_document(text: str, value_type: str, wrapping: tuple[str, str], unwrapping: str) -> str:
     """SQL for the value of ``text``, or null unless the text is one well-formed JSON value of that type.
 
-    Spark's parsers stop after the first value and ignore what follows it. Inside an envelope, any such tail
-    either breaks the parse or keeps it from reaching the envelope's last field.
+    Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as the middle of
+    three elements, between two seals. A seal is the text's own hash, which the text cannot supply, in a ``wrapping``
+    of the same type. Any tail either breaks the parse, adds an element or parts the seals.
     """
-    envelope = f"""concat('{{"content":[', {text}, '],"closed":true}}')"""
-    shape = f"STRUCT<content: ARRAY<{value_type}>, closed: BOOLEAN, damage: STRING>"
-    if through_variant:
-        parsed = f"try_cast(try_parse_json({envelope}) AS {shape})"
-    else:
-        parsed = f"from_json({envelope}, '{shape}', {_STRICT_JSON})"
-    is_whole = "doc.closed AND doc.damage IS NULL AND size(doc.content) = 1"
-    return f"transform(array({parsed}), doc -> IF({is_whole}, doc.content[0], NULL))[0]"
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""'{wrapping[0]}"', {seal}, '"{wrapping[1]}'"""
+    envelope = f"""concat('{{"content":[', {sealed}, ',', {text}, ',', {sealed}, ']}}')"""
+    parsed = f"from_json({envelope}, 'STRUCT<content: ARRAY<{value_type}>, damage: STRING>', {_STRICT_JSON})"
+    seals = " AND ".join(f"{unwrapping.format(f'get(doc.content, {place})')} = {seal}" for place in (0, 2))
+    is_whole = f"doc.damage IS NULL AND size(doc.content) = 3 AND {seals}"
+    return f"transform(array({parsed}), doc -> IF({is_whole}, doc.content[1], NULL))[0]"
 
 
 def json_object(text: str, fields: Sequence[str]) -> Column:
     """The top-level ``fields`` of a JSON object as a struct of texts; null if ``text`` is anything else."""
-    return F.expr(_whole_document(text, _text_struct(fields)))
+    return F.expr(_whole_document(text, _text_struct(fields), (f'{{"{fields[0]}":', "}"), f"{{}}.`{fields[0]}`"))
 
 
 def json_objects(text: str, fields: Sequence[str]) -> Column:
     """A JSON array as an array of structs of texts; null if ``text`` is anything else.
 
     Elements that are not objects become nulls and keep their place. ``from_json`` gives up on arrays that mix
-    objects with other values, so those take the slower way through a variant.
+    objects with other values, so those are split into elements that are parsed one by one. There a string could pass
+    for an object, which a copy of the array with all its strings emptied rules out.
     """
-    array_type = f"ARRAY<{_text_struct(fields)}>"
-    return F.expr(f"coalesce({_whole_document(text, array_type)}, {_whole_document(text, array_type, True)})")
+    item_type = _text_struct(fields)
+    uniform = _whole_document(text, f"ARRAY<{item_type}>", (f'[{{"{fields[0]}":', "}]"), f"get({{}}, 0).`{fields[0]}`")
+    elements = _whole_document(text, "ARRAY<STRING>", ("[", "]"), "get({}, 0)")
+    outlines = f"""from_json(regexp_replace({text}, r'{_JSON_STRING}', '""'), 'ARRAY<STRING>')"""
+    item = f"(element, outline) -> IF(startswith(outline, '{{'), from_json(element, '{item_type}'), NULL)"
+    return F.expr(f"coalesce({uniform}, zip_with({elements}, {outlines}, {item}))")
 
 
 def number(text: str) -> Column:

@@ -87,19 +87,21 @@ def test_json_arrays_are_read_strictly(spark):
     # Deliberately corrupted bodies, made up for the test.
     malformed = ['[{"a":1}] x', '[{"a":1}]]', "[],[]", '[{"a":1},]', "[{'a':1}]", '[{"a":NaN}]', '[{"a":1},{"a":2']
     malformed += ['[{"a":"\\q"}]', '{"a":1}', '"[]"', "null", "", " ", None]
+    malformed += ['[{"a":1}]],"x":[1', '[]],"content":[[],[{"a":1}]', '[{"a":1}],[]]}']
     assert evaluate(spark, parsing.json_objects("v", ["a"]), malformed) == [None] * len(malformed)
 
 
 def test_json_elements_keep_their_place(spark):
     mixed = '[1,{"b":{"a":1}},"{\\"a\\":1}",null,[{"a":1}]]'
-    bodies = ['\n[ {"a": "x\\u00e9"},\n{} ]\n', mixed, '[{"a":1,"a":2}]', "[]"]
+    bodies = ['\n[ {"a": "x\\u00e9"},\n{} ]\n', mixed, '[{"a":1,"a":2}]', "[]", '[{"a":1,"z":1,"z":2},7]']
     expected = [[Row(a="xé"), Row(a=None)], [None, Row(a=None), None, None, None], [Row(a="2")], []]
+    expected += [[Row(a="1"), None]]
     assert evaluate(spark, parsing.json_objects("v", ["a"]), bodies) == expected
 
 
 def test_a_json_object_is_nothing_else(spark):
-    bodies = ['{"a":1}', "{}", '[{"a":1}]', '{"a":1}{"a":2}', '{"a":1', '""']
-    assert evaluate(spark, parsing.json_object("v", ["a"]), bodies) == [Row(a="1"), Row(a=None), None, None, None, None]
+    bodies = ['{"a":1}', "{}", '[{"a":1}]', '{"a":1}{"a":2}', '{"a":1', '""', '{"a":1}],"x":[1']
+    assert evaluate(spark, parsing.json_object("v", ["a"]), bodies) == [Row(a="1"), Row(a=None), *[None] * 5]
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)

@@ -1,57 +1,78 @@
 """Convex outlines of clusters, with longitude as x and latitude as y.
 
 The hull of several hulls is the hull of all their points, so each task first cuts its own rows down to corners and
-only those are shuffled. A cluster with a third of all stops reaches its last task as a handful of rows per batch.
+only those are shuffled. A cluster with a third of all stops reaches its last task as a handful of rows per task.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby, islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from stopwise.operators.points import points_of
 
-_Point = tuple[float, float]
-
 _ORDER = ["cluster_id", "longitude", "latitude"]
 _SCHEMA = "cluster_id BIGINT, vertex_no INT, latitude DOUBLE, longitude DOUBLE"
-_OUTPUT_BATCH = 10_000
 _RELATIVE_ERROR = 1e-15
 
 
-def _turns_left(a: _Point, b: _Point, c: _Point) -> bool:
-    """Decided in floating point where that is safe, and in exact fractions where the points nearly line up."""
-    one, other = (b[0] - a[0]) * (c[1] - a[1]), (b[1] - a[1]) * (c[0] - a[0])
-    if abs(one - other) > _RELATIVE_ERROR * (abs(one) + abs(other)):
-        return one > other
-    ax, ay, bx, by, cx, cy = map(Fraction, (*a, *b, *c))
-    return (bx - ax) * (cy - ay) > (by - ay) * (cx - ax)
+def _to_the_right(points: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether, and about how far, the points with the indices ``b`` lie to the right of the lines from ``a`` to ``c``.
+
+    That is decided in floating point where it is safe, and in exact fractions where the points nearly line up.
+    """
+    ab, ac = points[b] - points[a], points[c] - points[a]
+    one, other = ab[:, 0] * ac[:, 1], ab[:, 1] * ac[:, 0]
+    is_right = one > other
+    close = np.flatnonzero(np.abs(one - other) < _RELATIVE_ERROR * (np.abs(one) + np.abs(other)))
+    start, middle, end = (np.frompyfunc(Fraction, 1, 1)(points[index[close]]) for index in (a, b, c))
+    ab, ac = middle - start, end - start
+    is_right[close] = ab[:, 0] * ac[:, 1] > ab[:, 1] * ac[:, 0]
+    return is_right, one - other
+
+
+def _half_hull(clusters: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The indices of the corners that lie to the right on the way from each cluster's first point to its last.
+
+    This is Quickhull for all clusters at once: every edge so far drops the points inside it and takes the outermost.
+    """
+    is_end = np.ones(len(points), dtype=bool)
+    is_end[1:-1] = clusters[:-2] != clusters[2:]
+    corners, undecided = np.flatnonzero(is_end), np.flatnonzero(~is_end)
+    while len(undecided):
+        edges = np.searchsorted(corners, undecided)
+        outside, distances = _to_the_right(points, corners[edges - 1], undecided, corners[edges])
+        outermost = pd.Series(distances[outside], undecided[outside]).groupby(edges[outside]).idxmax().to_numpy(int)
+        corners, undecided = np.union1d(corners, outermost), np.setdiff1d(undecided[outside], outermost)
+    # Rounding may have taken a point for the outermost that is not quite a corner.
+    while True:
+        inner = np.flatnonzero(~is_end[corners])
+        is_corner, _ = _to_the_right(points, corners[inner - 1], corners[inner], corners[inner + 1])
+        if is_corner.all():
+            return corners
+        corners = np.delete(corners, inner[~is_corner])
 
 
-def _corners(points: Iterable[_Point]) -> list[_Point]:
-    """Andrew's monotone chain in one sweep over sorted points, holding only the corners so far."""
-    lower, upper = [], []
-    for point, _ in groupby(points):
-        while len(lower) > 1 and not _turns_left(lower[-2], lower[-1], point):
-            lower.pop()
-        while len(upper) > 1 and not _turns_left(point, upper[-1], upper[-2]):
-            upper.pop()
-        lower.append(point)
-        upper.append(point)
-    return lower + upper[-2:0:-1]
+def _corners(members: pd.DataFrame) -> pd.DataFrame:
+    """The numbered corners among sorted, distinct points: the lower half of each hull, and then the upper."""
+    clusters, points = members["cluster_id"].to_numpy(), members[["longitude", "latitude"]].to_numpy()
+    lower, upper = _half_hull(clusters, points), len(points) - 1 - _half_hull(clusters[::-1], points[::-1])
+    rings = members.iloc[pd.unique(np.concatenate([lower, upper]))]
+    return rings.assign(vertex_no=rings.groupby("cluster_id").cumcount() + 1)
 
 
 def _outline_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in batch[_ORDER].itertuples(index=False, name=None))
-    vertices = (
-        (cluster, vertex_no, y, x)
-        for cluster, members in groupby(rows, key=lambda row: row[0])
-        for vertex_no, (x, y) in enumerate(_corners(row[1:] for row in members), start=1)
-    )
-    while batch := list(islice(vertices, _OUTPUT_BATCH)):
-        yield pd.DataFrame(batch)
+    """A cluster may go on in the next batch, so the corners of the last one are held back and looked at again."""
+    held = []
+    for batch in batches:
+        members = pd.concat([*held, batch])[_ORDER].drop_duplicates(ignore_index=True)
+        rings = _corners(members).sort_index()
+        is_last = rings["cluster_id"] == members["cluster_id"].iloc[-1]
+        held = [rings[is_last]]
+        yield rings[~is_last]
+    yield from held
 
 
 def outlines(clustered: DataFrame) -> DataFrame:

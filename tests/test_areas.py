@@ -25,6 +25,13 @@ def test_outlines_of_a_grid_a_line_and_a_point(spark):
     assert sorted(rows_of(outlines(frame(spark, members, MEMBER).repartition(5)))) == expected
 
 
+def test_an_outline_that_spans_many_batches_keeps_every_corner(spark):
+    curve = [(1, east * east / 512, float(east)) for east in range(-150, 151)]
+    inside = [(1, north + step / 1024, east) for _, north, east in curve[1:-1] for step in range(1, 90)]
+    ring = sorted(rows_of(outlines(frame(spark, curve + inside, MEMBER).coalesce(1))))
+    assert [(cluster, *position) for cluster, _, *position in ring] == curve
+
+
 def test_sample_outlines_are_strictly_convex_and_hold_every_stop(spark, sample_dir):
     members, rings = defaultdict(set), defaultdict(list)
     statement = f"WITH {STOP_TABLES} SELECT cluster_id, latitude, longitude FROM neighbours"

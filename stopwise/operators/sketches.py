@@ -1,9 +1,11 @@
 """Estimates from small mergeable summaries, for histories too long to count exactly.
 
-Distinct counts use theta sketches. They are exact up to their size and, unlike HyperLogLog's running estimator,
-depend only on the set of values, so repeats, row order and partitioning cannot move an estimate.
+Stored distinct counts use theta sketches, and those of very many small groups use sparse bit sets. Unlike
+HyperLogLog's running estimator, both depend only on the set of values, so repeats, row order and partitioning cannot
+move an estimate.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +18,47 @@ SKETCH_BITS = 13
 QUANTILE_ACCURACY = 1000
 WAIT_PERCENTILES = (50, 90, 99)
 
+# A bit set has 2**14 bits on each of its levels, for a standard error of 0.5% at most.
+_LEVEL_BITS = 14
+_LEVELS = 64 - _LEVEL_BITS
+_STEPS_PER_LEVEL = 64
+
 
 def _vehicle_sketch() -> Column:
     # Sketches skip empty texts, so the prefix keeps an empty id countable.
     return F.expr(f"theta_sketch_agg(concat('#', vehicle_id), {SKETCH_BITS})")
 
 
+def _values_per_bit() -> list[float]:
+    """How many distinct values it takes, on average, per set bit: for every 64th of a level's worth of set bits."""
+    values = np.exp2(np.linspace(-20, 30, 5000))
+    bits = -np.expm1(-values[:, None] / np.exp2(np.arange(1, _LEVELS + 1))).sum(axis=1)
+    return np.interp(np.arange(0, bits[-1], 1 / _STEPS_PER_LEVEL), bits, values / bits).round(4).tolist()
+
+
 def estimate_density(arrivals: DataFrame, clustered: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
-    """Per snapshot and cluster, the exact number of predictions in the horizon and an estimate of their buses."""
-    placed = in_clusters(arrivals.where(within_horizon(minutes)), clustered)
-    return placed.groupBy("pulled_at", "cluster_id").agg(
-        F.count("*").alias("predictions"), F.theta_sketch_estimate(_vehicle_sketch()).alias("approx_buses")
+    """Per snapshot and cluster, the exact number of predictions in the horizon and an estimate of their buses.
+
+    A bus's hash sets one bit, on a level that is half as likely as the one below (Flajolet and Martin, 1985), and the
+    number of set bits gives the estimate. Only the 64-bit words that have a bit are rows, so a small group costs a
+    few numbers, a huge one a few thousand, and no sketch object is built for either.
+    """
+    due = arrivals.where(within_horizon(minutes)).selectExpr(
+        "pulled_at", "naptan_id", "IF(vehicle_id IS NULL, NULL, xxhash64(vehicle_id)) AS hash"
+    )
+    rest = f"shiftrightunsigned(hash, {_LEVEL_BITS})"
+    word = f"shiftleft(bit_count({rest} ^ ({rest} - 1)), {_LEVEL_BITS}) + (hash & {(1 << _LEVEL_BITS) - 64})"
+    words = (
+        in_clusters(due, clustered)
+        .groupBy("pulled_at", "cluster_id", F.expr(word))
+        .agg(F.expr("count(*) AS predictions"), F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"))
+    )
+    areas = words.groupBy("pulled_at", "cluster_id").agg(
+        F.expr("sum(predictions) AS predictions"), F.expr("coalesce(sum(bit_count(bits)), 0) AS bits")
     )
+    step = F.expr(f"int(round(bits * {_STEPS_PER_LEVEL} / {1 << _LEVEL_BITS}))")
+    buses = F.col("bits") * F.from_json(F.lit(str(_values_per_bit())), "ARRAY<DOUBLE>")[step]
+    return areas.select("pulled_at", "cluster_id", "predictions", F.round(buses).cast("bigint").alias("approx_buses"))
 
 
 def daily_fleet_sketches(arrivals: DataFrame, clustered: DataFrame) -> DataFrame:

@@ -51,3 +51,15 @@ def test_wait_quantiles_stand_near_their_rank(spark, sample_dir):
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             first, last = bisect_left(waits[cluster], estimate) + 1, bisect_right(waits[cluster], estimate)
             assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in range(first, last + 1))
+
+
+def test_density_estimates_of_large_groups_stay_within_two_percent(spark):
+    clustered = frame(spark, [(str(digits), digits) for digits in range(1, 7)], "naptan_id STRING, cluster_id BIGINT")
+    arrivals = spark.range(10**6).selectExpr(
+        "TIMESTAMP_NTZ '2025-10-23' AS pulled_at",
+        "string(id) AS vehicle_id",
+        "string(length(string(id))) AS naptan_id",
+        "5 AS time_to_station",
+    )
+    rows = rows_of(sketches.estimate_density(arrivals, clustered), "predictions", "approx_buses")
+    assert len(rows) == 6 and all(estimate == pytest.approx(exact, rel=0.02) for exact, estimate in rows)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.ordering import Groups, join_groups, with_running
-from stopwise.operators.sizing import sized
+from stopwise.operators.ordering import Groups, with_running
+from stopwise.sources.workspace import checkpointed
 
 
 def rows_matching(rows: DataFrame, column: str, values: Sequence, exclude: bool = False) -> DataFrame:
@@ -26,9 +26,9 @@ def listed_by(arrivals: DataFrame, owner: str, order: Sequence[str]) -> DataFram
     starts = with_running(owners.sizes, [F.asc_nulls_last(key) for key in keys], "sum", "group_rows", "start")
     starts = starts.fillna({"start": 0})
     snapshots = starts.groupBy("pulled_at").agg(F.min("start").alias("snapshot_start"))
-    offsets = sized(starts.join(snapshots, "pulled_at").selectExpr(*keys, "start - snapshot_start AS rows_before"))
+    offsets = starts.join(snapshots, "pulled_at").selectExpr(*keys, "start - snapshot_start AS rows_before")
 
-    calls = owners.with_row_numbers([F.asc_nulls_last(name) for name in order], "call_no")
-    return join_groups(calls, offsets.join_side(), keys).selectExpr(
+    calls = owners.with_row_numbers([F.asc_nulls_last(name) for name in order], "call_no", checkpointed(offsets))
+    return calls.selectExpr(
         "pulled_at", "rows_before + call_no AS row_no", owner, f"IF({owner} IS NULL, NULL, call_no) AS call_no", *order
     )

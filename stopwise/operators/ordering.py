@@ -21,13 +21,15 @@ _POSITION_BITS = 33
 _SEQUENCE_BLOCK = 4096
 
 
-def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
     """Sort ``rows`` and fix each one's ``_range`` and ``_position`` in it.
 
     The input partition breaks ties, so that even a mass of identical rows is split.
     """
     keys = [*order, "_origin"]
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    dealt = marked.repartitionByRange(ranges, *keys) if ranges else marked.repartitionByRange(*keys)
+    ordered = dealt.sortWithinPartitions(*keys)
     position = F.expr(f"monotonically_increasing_id() % {1 << _POSITION_BITS}")
     return checkpointed(ordered.withColumns({"_range": F.spark_partition_id(), "_position": position}).drop("_origin"))
 
@@ -82,14 +84,26 @@ class Groups:
         if (hot := hot_groups(self.sizes, HOT_GROUP_ROWS)) is not None:
             self._ordinary, self._hot = (join_groups(rows, hot, keys, how) for how in ("left_anti", "left_semi"))
 
-    def with_row_numbers(self, order: Sequence[Column | str], name: str) -> DataFrame:
-        """Add the column ``name``, which counts the rows of each group from 1 in the given order."""
-        in_order = Window.partitionBy(*self._keys).orderBy(*order)
-        result = self._ordinary.withColumn(name, F.row_number().over(in_order).cast("bigint"))
+    def with_row_numbers(self, order: Sequence[Column | str], name: str, notes: DataFrame | None = None) -> DataFrame:
+        """Add the column ``name``, which counts the rows of each group from 1 in the given order.
+
+        ``notes`` has one row per group, whose other columns are added too. A join would shuffle the rows again and
+        put hot groups back together, so a note goes through its group's window as its first row instead.
+        """
+        of_group = Window.partitionBy(*self._keys)
+        if notes is None:
+            result = self._ordinary.withColumn(name, F.row_number().over(of_group.orderBy(*order)).cast("bigint"))
+        else:
+            in_order = of_group.orderBy(F.desc("_is_note"), *order).rowsBetween(Window.unboundedPreceding, 0)
+            noted = {column: F.first(column).over(in_order) for column in notes.columns if column not in self._keys}
+            both = self._ordinary.unionByName(notes.withColumn("_is_note", F.lit(True)), allowMissingColumns=True)
+            both = both.withColumns({name: F.row_number().over(in_order).cast("bigint") - 1, **noted})
+            result = both.where("_is_note IS NULL").drop("_is_note")
         if self._hot is None:
             return result
         places = numbered(self._hot, [*self._keys, *order], name).rows
-        firsts = sized(places.groupBy(*self._keys).agg(F.min(name).alias("_first"))).join_side()
+        firsts = places.groupBy(*self._keys).agg(F.min(name).alias("_first"))
+        firsts = sized(firsts if notes is None else join_groups(firsts, notes, self._keys)).join_side()
         restarted = join_groups(places, firsts, self._keys).withColumn(name, F.expr(f"{name} - _first + 1"))
         return result.unionByName(restarted.drop("_first"))
 

@@ -70,8 +70,8 @@ def _candidates(rows: DataFrame, others: DataFrame, source: Sized, reach: str) -
         probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     own_cube = {f"cube_{axis}": F.expr(f"floor({axis} / (2 * {reach}))") for axis in AXES}
     targets = _as_other(others.withColumns(own_cube), *_CUBE)
-    if source.is_small:
-        return probes.join(source.join_side(targets), _CUBE)
+    if (measured := source.like(targets, extra_columns=len(own_cube))).is_small:
+        return probes.join(measured.join_side(), _CUBE)
     return salted_join(targets, probes, _CUBE, F.xxhash64(*targets.columns), CUBE_PIECE_ROWS)
 
 
@@ -115,7 +115,7 @@ def _split(pairs: DataFrame, members: DataFrame, located: Sized, splits: int) ->
     wholes = pairs.selectExpr("part AS whole", "other_part AS other_whole")
     involved = located.join_side(wholes.selectExpr("explode(array(whole, other_whole)) AS whole").distinct())
     members = checkpointed(members.join(involved, _cell(splits) == F.col("whole"), "left_semi"))
-    finer = located.join_side(_parts(members, splits + 1))
+    finer = sized(_parts(members, splits + 1)).join_side()
     return members, fan_out(wholes, wholes.columns).join(finer, "whole").join(_as_other(finer), "other_whole")
 
 
@@ -127,8 +127,8 @@ def linked_cells(located: Sized, among: str = "true", max_tests: int = MAX_CELL_
     boxes or by one sample each. Of the rest, small ones are tested member by member and crowded ones are split.
     """
     members = located.rows.where(among)
-    cells = _parts(members, 0).withColumns({axis: F.col(f"low_{axis}") for axis in AXES})
-    pairs = _candidates(cells, cells, located, f"chord * {1 + _CELL_SIDE}D").where("cell < other_cell")
+    cells = sized(_parts(members, 0).withColumns({axis: F.col(f"low_{axis}") for axis in AXES}))
+    pairs = _candidates(cells.rows, cells.rows, cells, f"chord * {1 + _CELL_SIDE}D").where("cell < other_cell")
     links = None
     for splits in range(_MAX_SPLITS + 1):
         is_small = F.expr(f"double(members) * other_members <= {max_tests} OR {splits == _MAX_SPLITS}")

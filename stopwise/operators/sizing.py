@@ -12,7 +12,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from stopwise.functions.names import quoted, spare_name
 from stopwise.sources.workspace import checkpointed, is_single_machine
 
+# The most bytes that are broadcast, unless the session setting says otherwise.
 BROADCAST_BYTES = 64 << 20
+BROADCAST_SETTING = "spark.stopwise.broadcastBytes"
 JOIN_PIECE_ROWS = 500_000
 MAX_HOT_GROUPS = 20_000
 
@@ -49,7 +51,7 @@ class Sized:
 
     @property
     def is_small(self) -> bool:
-        return self.size_bytes <= BROADCAST_BYTES
+        return self.size_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
     def join_side(self, derived: DataFrame | None = None) -> DataFrame:
         """The rows, or a table of like size ``derived`` from them, marked for broadcast only if they are small.
@@ -61,16 +63,16 @@ class Sized:
             return F.broadcast(self.rows if derived is None else derived)
         return self.rows.hint("merge") if derived is None else derived
 
-    def like(self, derived: DataFrame) -> "Sized":
-        """A table that is known to be about as large as this one at most, without measuring it again."""
-        return Sized(derived, self.count, self.size_bytes)
+    def like(self, derived: DataFrame, extra_columns: int = 0) -> "Sized":
+        """A table that is known to be no larger than this one, but for some numeric ``extra_columns``."""
+        return Sized(derived, self.count, self.size_bytes + self.count * extra_columns * _SLOT_BYTES)
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, in which a key may be hot, to this table: by broadcast if it is small, and else salted.
 
-        A stream cannot be counted beforehand, so there hot keys are left to adaptive execution.
+        Salting counts the keys first, so a stream has to be joined batch by batch.
         """
-        if self.is_small or rows.isStreaming:
+        if self.is_small:
             return rows.join(self.join_side(), list(keys), how)
         return salted_join(rows, self.rows, keys, F.spark_partition_id(), JOIN_PIECE_ROWS, how)
 

@@ -40,13 +40,13 @@ def _collapse_block(batches: Iterator[pd.DataFrame], level: int) -> Iterator[pd.
     yield pd.DataFrame({"node": nodes[by_lot], "component": nodes[by_lot[root]]})
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int | None = None) -> DataFrame:
     """Give every ``node`` of a two-column edge table its ``component``, which is named after one of its nodes."""
     node_type = edges.dtypes[0][1]
     schema = f"node {node_type}, component {node_type}"
     levels = []
     edges = checkpointed(edges.toDF("a", "b"))
-    while (blocks := math.ceil(edges.count() / block_edges)) > 1:
+    while (blocks := math.ceil(edges.count() / (block_edges or BLOCK_EDGES))) > 1:
         collapse = partial(_collapse_block, level=len(levels))
         local = edges.repartitionByRange(blocks, "a", "b").mapInPandas(collapse, schema)
         # A node has at most one row per block, whatever its degree.

@@ -1,40 +1,49 @@
 """Least total cost from every node to the nearest of many targets, over one-way links.
 
 Relaxing one link per Spark job would take as many jobs as the longest path has links. Instead the links are cut into
-bounded blocks of related nodes, each task settles its whole block, and only improvements that cross into another
-block cause a further pass, for that block alone.
+bounded blocks of related nodes, at least one per task, and a pass carries the *frontier*, the nodes whose total has
+just fallen, as far as it gets within each block. Only the frontier is joined and stored, and only the blocks that it
+touches are shuffled.
 """
 
-import heapq
 import math
-from collections import defaultdict
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.operators.components import connected_components
+from stopwise.operators.sizing import Sized, fan_out, sized, task_count
 from stopwise.sources.workspace import checkpointed
 
 BLOCK_LINKS = 200_000
 
+_FRONTIERS_PER_MERGE = 16
 
-def _settle_block(links: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's method backwards from the targets whose ``total`` is new. Returns the totals that this lowers."""
-    leading_to = defaultdict(list)
-    for source, target, cost in zip(links["source"], links["target"], links["cost"]):
-        leading_to[target].append((cost, source))
-    reached = links.dropna(subset="total").drop_duplicates("target")
-    best, lowered = dict(zip(reached["target"], reached["total"])), {}
-    queue = sorted((best[node], node) for node, is_new in zip(reached["target"], reached["is_new"]) if is_new)
-    while queue:
-        total, node = heapq.heappop(queue)
-        if total > best[node]:
-            continue
-        for cost, source in leading_to[node]:
-            if total + cost < best.get(source, math.inf):
-                best[source] = lowered[source] = total + cost
-                heapq.heappush(queue, (total + cost, source))
-    return pd.DataFrame(list(lowered.items()), columns=["node", "total"])
+
+def _relax_block(links: pd.DataFrame) -> pd.DataFrame:
+    """The least totals that paths within a block offer, starting from the targets that have a ``total``."""
+    codes, nodes = pd.factorize(pd.concat([links["source"], links["target"]]))
+    sources, targets = np.split(codes, 2)
+    totals = np.full(len(nodes), np.inf)
+    totals[targets] = links["total"].fillna(np.inf)
+    given, costs, active = totals.copy(), links["cost"].to_numpy(), np.isfinite(totals[targets])
+    while active.any():
+        before = totals.copy()
+        np.minimum.at(totals, sources[active], before[targets[active]] + costs[active])
+        active = (totals < before)[targets]
+    return pd.DataFrame({"node": nodes, "total": totals, "found_in": links["block"].iloc[0]})[totals < given]
+
+
+def _in_blocks(links: DataFrame, targets: Sized, block_links: int) -> DataFrame:
+    """Number the links by ``block``. No path runs through a target, so the parts between targets are kept together."""
+    blocks = max(math.ceil(links.count() / block_links), task_count(links.sparkSession))
+    inner = targets.like(targets.rows.selectExpr("node AS target")).attach_to(links, ["target"], "left_anti")
+    parts = sized(connected_components(inner.select("source", "target")).toDF("source", "part"))
+    ranges = parts.attach_to(links, ["source"], "left").repartitionByRange(blocks, "part", "region", "source", "target")
+    return checkpointed(ranges.select("source", "target", "cost", F.spark_partition_id().alias("block")))
 
 
 def cost_to_targets(links: DataFrame, targets: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -43,25 +52,24 @@ def cost_to_targets(links: DataFrame, targets: DataFrame, block_links: int = BLO
     ``links`` has the columns source, target, cost (not negative) and region, which is any value that nearby links
     tend to share. It affects the number of passes only. ``targets`` has the distinct nodes in one column.
     """
-    links = checkpointed(links)
-    blocks = max(math.ceil(links.count() / block_links), 1)
-    if blocks > 1:
-        ranges = links.repartitionByRange(blocks, "region", "source", "target")
-        links = checkpointed(ranges.withColumn("block", F.spark_partition_id()))
-    else:
-        links = links.withColumn("block", F.lit(0))
+    frontier = sized(targets.toDF("node").selectExpr("node", "0D AS total", "-1 AS found_in"))
+    links, reached = _in_blocks(checkpointed(links), frontier, block_links), [frontier.rows]
+
+    def best_of(tables: list[DataFrame]) -> DataFrame:
+        best = reduce(DataFrame.union, tables).groupBy("node").agg(F.min(F.struct("total", "found_in")).alias("best"))
+        return best.select("node", "best.*")
 
-    schema = f"node {targets.dtypes[0][1]}, total DOUBLE"
-    best = targets.toDF("node").selectExpr("node", "0D AS total", "true AS is_new")
-    stirred = links
-    while True:
-        reaching = stirred.join(best.withColumnRenamed("node", "target"), "target", "left")
-        found = reaching.repartitionById(blocks, "block").groupBy("block").applyInPandas(_settle_block, schema)
-        offers = found.selectExpr("*", "NULL AS before").union(best.selectExpr("node", "total", "total"))
-        is_new = F.expr("NOT min(total) <=> min(before) AS is_new")
-        best = checkpointed(offers.groupBy("node").agg(F.min("total").alias("total"), is_new))
-        improved = best.where("is_new").selectExpr("node AS target")
-        if blocks == 1 or improved.isEmpty():
-            return best.drop("is_new")
-        touched = links.join(improved, "target", "left_semi").select("block").distinct()
-        stirred = links.join(touched, "block", "left_semi")
+    while frontier.count:
+        starts = frontier.like(frontier.rows.withColumnRenamed("node", "target"))
+        # A block has already made the most of the totals that it found itself.
+        stirred = starts.attach_to(links, ["target"]).where("block != found_in").select("block").distinct()
+        # The broadcast side has at most one row per block.
+        reaching = starts.attach_to(links.join(F.broadcast(stirred), "block", "left_semi"), ["target"], "left")
+        offers = fan_out(reaching, ["block"]).groupBy("block").applyInPandas(_relax_block, frontier.rows.schema)
+        known = reduce(DataFrame.union, reached).selectExpr("node AS known_node", "total AS known_total")
+        is_no_better = F.expr("node = known_node AND known_total <= total")
+        frontier = sized(best_of([offers]).join(known, is_no_better, "left_anti"))
+        reached.append(frontier.rows)
+        if len(reached) > _FRONTIERS_PER_MERGE:
+            reached = [checkpointed(best_of(reached))]
+    return best_of(reached).drop("found_in")

@@ -3,11 +3,14 @@ from random import Random
 
 import pytest
 
+from stopwise.operators import components
 from stopwise.operators.components import connected_components
 from stopwise.operators.paths import cost_to_targets
 from stopwise.plans.network import ride_time_to_interchange
 from stopwise.plans.network_sql import SEGMENT_RUN_TIMES
 from stopwise.plans.shared_sql import SIGHTINGS
+from stopwise.plans.spatial import station_groups
+from stopwise.plans.spatial_sql import STATION_GROUPS
 from tests.brute_force import groups
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -52,3 +55,8 @@ def test_rides_to_an_interchange(spark, sample_dir, tables, source):
     stops = run_sql(statement, folder)[1]
     totals = relax(links, [stop for stop, is_interchange in stops if is_interchange])
     assert_same_rows(ride_time_to_interchange(spark, folder), [(*stop, totals.get(stop[0])) for stop in stops])
+
+
+def test_stations_are_the_same_when_their_graph_takes_several_levels(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(components, "BLOCK_EDGES", 60)
+    assert_same_rows(station_groups(spark, small_dir), run_sql(STATION_GROUPS, small_dir)[1])

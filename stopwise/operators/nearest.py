@@ -8,7 +8,8 @@ number of sites, in a crowded town centre as on the open sea.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,15 +35,40 @@ MAX_CHILDREN = 32
 _GRID_STEPS_PER_DEGREE = 5_000_000
 _RUN_BYTES = 96
 _CURVE_STRETCH = 1024
-_TO_SITE = length_sql("point_{axis} - {axis}")
-_TO_BOX = length_sql("greatest(low_{axis} - point_{axis}, point_{axis} - high_{axis}, 0)")
 
 
-def _sorted_sites(sites: DataFrame) -> Sized:
-    code = z_order(
+class Metric(NamedTuple):
+    """What "near" means. Points and sites get a ``vector`` of x, y and z, a point's with the prefix ``point_``.
+
+    ``to_site`` is SQL for how far a site's vector is, and ``to_box`` for the least that can be between ``low_x`` and
+    ``high_x`` and so on. ``exact`` orders the last few candidates alike, and is returned as the column ``name``.
+    """
+
+    vector: Callable[[], dict[str, Column]]
+    to_site: str
+    to_box: str
+    exact: Callable[[], Column]
+    name: str
+
+
+GREAT_CIRCLE = Metric(
+    unit_vector,
+    length_sql("point_{axis} - {axis}"),
+    length_sql("greatest(low_{axis} - point_{axis}, point_{axis} - high_{axis}, 0)"),
+    lambda: distance_km(*POSITION, "site.latitude", "site.longitude"),
+    "distance_km",
+)
+
+
+def curve_code() -> Column:
+    """A position's place on a Z-order curve."""
+    return z_order(
         f"floor((latitude + 90) * {_GRID_STEPS_PER_DEGREE})", f"floor((longitude + 180) * {_GRID_STEPS_PER_DEGREE})"
     )
-    located = sites.withColumns({"site": F.struct(*sites.columns), "code": code, **unit_vector()})
+
+
+def _sorted_sites(sites: DataFrame, metric: Metric = GREAT_CIRCLE) -> Sized:
+    located = sites.withColumns({"site": F.struct(*sites.columns), "code": curve_code(), **metric.vector()})
     return numbered(located.select("site", "code", *AXES), ["code", "site"], "node")
 
 
@@ -75,7 +101,12 @@ def _worth_entering(slack_share: float = 0.0, slack_km: float = 0.0) -> Column:
 
 
 def _search(
-    points: DataFrame, index: Sized, k: int, ties: Sequence[Column | str], worth_entering: Column
+    points: DataFrame,
+    index: Sized,
+    k: int,
+    ties: Sequence[Column | str],
+    worth_entering: Column,
+    metric: Metric = GREAT_CIRCLE,
 ) -> DataFrame:
     """Descend from the top level to the sites. ``points`` bring a ``bound`` within which ``k`` sites are known."""
     levels = math.ceil(math.log(max(index.count, 2), MAX_CHILDREN))
@@ -85,41 +116,35 @@ def _search(
     # A hash leads every window's key, so that the levels share one shuffle wherever their runs are broadcast.
     given = [name for name in points.columns if name != "bound"]
     point = ["point_hash", *given]
-    vector = {f"point_{axis}": value for axis, value in unit_vector().items()}
+    vector = {f"point_{axis}": value for axis, value in metric.vector().items()}
     search = fan_out(points.withColumn("point_hash", F.xxhash64(*given)), ["point_hash"]).withColumns(vector)
     search, key = search.withColumn("node", F.expr(f"explode(sequence(0L, {top_nodes - 1}))")), "node"
     for level in range(levels - 1, 0, -1):
         candidates = (
             search.join(_runs(index, children**level, children), key)
-            .selectExpr(*point, *vector, "bound", "node", f"{_TO_SITE} AS to_site", f"{_TO_BOX} AS to_box")
+            .selectExpr(*point, *vector, "bound", "node", f"{metric.to_site} AS to_site", f"{metric.to_box} AS to_box")
             .where(f"to_box <= bound + {CHORD_TOLERANCE}")
         )
         entered = _tighten_bound(candidates, point, k).where(worth_entering)
         search, key = entered.selectExpr(*point, *vector, "bound", "node AS parent"), "parent"
 
     leaves = index.join_side(index.rows.selectExpr("node", f"node DIV {children} AS parent", "site", *AXES))
-    pairs = search.join(leaves, key).where(f"{_TO_SITE} <= bound + {CHORD_TOLERANCE}")
-    pairs = pairs.select(*point, "site", distance_km(*POSITION, "site.latitude", "site.longitude").alias("distance_km"))
-    place = F.row_number().over(Window.partitionBy(*point).orderBy("distance_km", *ties))
+    pairs = search.join(leaves, key).where(f"{metric.to_site} <= bound + {CHORD_TOLERANCE}")
+    pairs = pairs.select(*point, "site", metric.exact().alias(metric.name))
+    place = F.row_number().over(Window.partitionBy(*point).orderBy(metric.name, *ties))
     return pairs.withColumn("place", place).where(F.col("place") <= k).drop("place", "point_hash")
 
 
 def nearest_sites(
-    points: DataFrame,
-    sites: DataFrame,
-    k: int = 1,
-    ties: Sequence[Column | str] = ("site",),
-    slack_share: float = 0.0,
-    slack_km: float = 0.0,
+    points: DataFrame, sites: DataFrame, k: int = 1, ties: Sequence[str] = ("site",), metric: Metric = GREAT_CIRCLE
 ) -> DataFrame:
-    """Pair each point with its ``k`` nearest sites, adding the struct ``site`` and ``distance_km``.
+    """Pair each point with its ``k`` nearest sites, adding the struct ``site`` and, by default, ``distance_km``.
 
-    The rows of ``points`` must be distinct, ``sites`` must have one row per position, and both need valid
-    coordinates. Equal distances are ordered by ``ties``. With slack, a site may be chosen that is up to
-    ``slack_share`` plus ``slack_km`` further than the nearest, which ends the search sooner.
+    The rows of ``points`` must be distinct, ``sites`` should have one row per position, and both need valid
+    coordinates. Equal distances are ordered by ``ties``.
     """
     unbounded = points.withColumn("bound", F.lit(math.inf))
-    return _search(unbounded, _sorted_sites(sites), k, ties, _worth_entering(slack_share, slack_km))
+    return _search(unbounded, _sorted_sites(sites, metric), k, ties, _worth_entering(), metric)
 
 
 def nearest_to_each_other(sites: DataFrame, k: int) -> DataFrame:
@@ -140,15 +165,28 @@ def nearest_to_each_other(sites: DataFrame, k: int) -> DataFrame:
     return _search(points, index, k, ["site"], _worth_entering())
 
 
-def nearest_cluster(points: DataFrame, clustered: DataFrame, **slack: float) -> DataFrame:
-    """Add to distinct points the ``nearest_stop`` that has a cluster, its ``cluster_id`` and ``distance_km``.
+class ClusterIndex:
+    """The stops that have a cluster and valid coordinates, sorted once for any number of searches."""
 
-    Ties go to the smallest stop id, missing ids last, and then to the smallest cluster. Points without valid
-    coordinates give no row, nor does any point if no stop qualifies.
-    """
-    best_here = F.expr("min(struct(naptan_id IS NULL AS has_no_id, naptan_id, cluster_id)) AS stop")
-    sites = points_of(clustered).where("cluster_id IS NOT NULL").groupBy(*POSITION).agg(best_here)
-    nearest = nearest_sites(points_of(points), sites, ties=["site.stop"], **slack)
-    return nearest.select(
-        *points.columns, F.expr("site.stop.naptan_id AS nearest_stop"), "site.stop.cluster_id", "distance_km"
-    )
+    def __init__(self, clustered: DataFrame):
+        best_here = F.expr("min(struct(naptan_id IS NULL AS has_no_id, naptan_id, cluster_id)) AS stop")
+        sites = points_of(clustered).where("cluster_id IS NOT NULL").groupBy(*POSITION).agg(best_here)
+        self._sites = _sorted_sites(sites)
+
+    def nearest(self, points: DataFrame, slack_share: float = 0.0, slack_km: float = 0.0) -> DataFrame:
+        """Add to distinct points the ``nearest_stop``, its ``cluster_id`` and ``distance_km``.
+
+        Ties go to the smallest stop id, missing ids last, and then to the smallest cluster. Points without valid
+        coordinates give no row, nor does any point if no stop qualifies. With slack, a stop may be chosen that is up
+        to ``slack_share`` plus ``slack_km`` further than the nearest, which ends the search sooner.
+        """
+        unbounded = points_of(points).withColumn("bound", F.lit(math.inf))
+        nearest = _search(unbounded, self._sites, 1, ["site.stop"], _worth_entering(slack_share, slack_km))
+        return nearest.select(
+            *points.columns, F.expr("site.stop.naptan_id AS nearest_stop"), "site.stop.cluster_id", "distance_km"
+        )
+
+
+def nearest_cluster(points: DataFrame, clustered: DataFrame, **slack: float) -> DataFrame:
+    """:meth:`ClusterIndex.nearest` for a single search."""
+    return ClusterIndex(clustered).nearest(points, **slack)

@@ -7,6 +7,9 @@ elsewhere, so they may as well merge now, and the result is that of always mergi
 Each pass sorts the open clusters along a Z-order curve and cuts the plane into tiles of bounded population. A tile
 makes the merges that nothing beyond its walls could undercut, and closes the clusters that can never merge again.
 What is left lies along the walls, and the next pass, on a shifted grid, takes only that.
+
+Tiles never grow. Very heavy clusters may need more room than a tile has to be sure of their partner, so a pass that
+achieves little is followed by a search across all tiles, which merges every mutual pair and so at least one.
 """
 
 import math
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geo import POSITION, z_order
 from stopwise.operators.components import follow_to_roots
-from stopwise.operators.ordering import numbered
+from stopwise.operators.nearest import Metric, nearest_sites
+from stopwise.operators.ordering import numbered, sorted_ranges
 from stopwise.operators.points import points_of, spots_of
 from stopwise.operators.sizing import Sized, sized, task_count
 from stopwise.sources.workspace import checkpointed
@@ -31,6 +35,9 @@ TILE_CLUSTERS = 2500
 
 _TILES_PER_TASK = 100
 _COST_BLOCK = 1 << 16
+_LEAST_PROGRESS = 0.1
+_PASSES_PER_PLAN = 8
+_MOVE_BYTES = 32
 # The grid is a square of 8 radians with 2**31 steps a side: room for every position under any shift below 1.
 _GRID_BITS = 31
 _GRID_STEP = 8 / 2**_GRID_BITS
@@ -40,9 +47,23 @@ _PASS_SCHEMA = (
     "cost DOUBLE, own_weight BIGINT, own_stop STRING, partner_stop STRING"
 )
 
+# A cluster's vector is its mean and its size. The lightest cluster that a box could hold is the cheapest.
+_TO_CLUSTER = "sqrt((pow(point_x - x, 2) + pow(point_y - y, 2)) / (0.5D / point_z + 0.5D / z))"
+_MERGE_COST = Metric(
+    lambda: {"x": F.col("north"), "y": F.col("east"), "z": F.col("weight")},
+    _TO_CLUSTER,
+    """sqrt((pow(greatest(low_x - point_x, point_x - high_x, 0), 2)
+           + pow(greatest(low_y - point_y, point_y - high_y, 0), 2)) / (0.5D / point_z + 0.5D / low_z))""",
+    lambda: F.expr(_TO_CLUSTER),
+    "cost",
+)
+
 
 def _tiles(codes: np.ndarray, owned: range, capacity: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Cut sorted Z-order codes into rectangles that lie wholly in the ``owned`` codes: rows, low and high corner."""
+    """Cut sorted Z-order codes into rectangles that lie wholly in the ``owned`` codes: rows, low and high corner.
+
+    Clusters that crowd a single step of the grid are dealt into tiles of no width, which can be sure of nothing.
+    """
     waiting = [(0, 2 * _GRID_BITS, np.zeros(2))]
     while waiting:
         first, bits, corner = waiting.pop()
@@ -51,7 +72,10 @@ def _tiles(codes: np.ndarray, owned: range, capacity: int) -> Iterator[tuple[sli
         extent = np.array([1 << bits // 2, 1 << (bits + 1) // 2])
         if start == stop:
             continue
-        if bits and (stop - start > capacity or first not in owned or last not in owned):
+        must_split = stop - start > capacity or first not in owned or last not in owned
+        if must_split and not bits:
+            yield from ((slice(row, min(row + capacity, stop)), corner, corner) for row in range(start, stop, capacity))
+        elif must_split:
             half = extent / 2 * ([0, 1] if bits % 2 else [1, 0])
             waiting += [(first, bits - 1, corner), (first + (1 << bits - 1), bits - 1, corner + half)]
         elif bits == 2 * _GRID_BITS:
@@ -138,35 +162,70 @@ class _Tile:
 
 
 def _merge_range(
-    batches: Iterator[pd.DataFrame], origin: np.ndarray, capacity: int, cuts: Sequence[float], is_alone: bool
+    batches: Iterator[pd.DataFrame], origin: np.ndarray, capacity: int, cuts: Sequence[float], owned: dict[int, range]
 ) -> Iterator[pd.DataFrame]:
-    """Merge within one task's range of the curve. Only a task that ``is_alone`` knows that nothing lies beyond it."""
+    """Merge within one task's range of the curve."""
     batches = list(batches)
     if not batches:
         return
     clusters = pd.concat(batches, ignore_index=True)
-    codes = clusters["code"].to_numpy()
-    owned = range(_ALL_CODES) if is_alone else range(int(codes[0]), int(codes[-1]) + 1)
     tiles = [
         _Tile(clusters[rows], origin + low * _GRID_STEP, origin + high * _GRID_STEP).merge(cuts)
-        for rows, low, high in _tiles(codes, owned, capacity)
+        for rows, low, high in _tiles(clusters["code"].to_numpy(), owned[clusters["_range"][0]], capacity)
     ]
     yield pd.concat(tiles, ignore_index=True)
 
 
-def _one_pass(clusters: DataFrame, count: int, capacity: int, cuts: Sequence[float], pass_no: int) -> DataFrame:
+def _owned_codes(ranges: DataFrame) -> dict[int, range]:
+    """Per range, all the codes between the last cluster of the range before it and the first of the one after."""
+    ends = sorted(ranges.groupBy("_range").agg(F.min("code"), F.max("code")).collect())
+    starts, stops = [0, *(last + 1 for _, _, last in ends)], [*(first for _, first, _ in ends[1:]), _ALL_CODES]
+    return {number: range(start, stop) for (number, _, _), start, stop in zip(ends, starts, stops)}
+
+
+def _pass_in_tiles(clusters: DataFrame, count: int, capacity: int, cuts: Sequence[float], pass_no: int) -> DataFrame:
     # Irrational shifts keep the walls of one pass away from those of the others.
     origin = -math.pi - np.array([math.sqrt(2), math.sqrt(3)]) * (pass_no + 1) % 1
     code = z_order(*(f"floor(({axis} - {start}D) / {_GRID_STEP}D)" for axis, start in zip(("north", "east"), origin)))
     tiles = max(math.ceil(count / capacity), 1)
     tasks = max(min(tiles, task_count(clusters.sparkSession)), math.ceil(tiles / _TILES_PER_TASK))
     coded = clusters.select("node", "north", "east", "weight", "first_stop", code.alias("code"))
-    ranges = coded.repartitionByRange(tasks, "code").sortWithinPartitions("code", "north", "east")
-    merge = partial(_merge_range, origin=origin, capacity=capacity, cuts=cuts, is_alone=tasks == 1)
+    ranges = sorted_ranges(coded, ["code", "north", "east"], tasks)
+    merge = partial(_merge_range, origin=origin, capacity=capacity, cuts=cuts, owned=_owned_codes(ranges))
     roots = "".join(f", root_{cut_no} BIGINT" for cut_no in range(len(cuts)))
     return checkpointed(ranges.mapInPandas(merge, _PASS_SCHEMA + roots))
 
 
+def _pass_across_tiles(clusters: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """Find every cluster's cheapest partner anywhere. Merge the mutual pairs, and close those that have none."""
+    position = "degrees(north) AS latitude", "degrees(east) AS longitude"
+    placed = clusters.selectExpr("node AS id", "north", "east", "weight", "first_stop", *position)
+    cheapest = F.expr(f"min(IF(site.id != id AND cost < {max(cuts)}D, struct(cost, site), NULL)) AS offer")
+    offers = nearest_sites(placed, placed, k=2, metric=_MERGE_COST).groupBy(*placed.columns).agg(cheapest)
+    offers = checkpointed(offers.selectExpr(*placed.columns, "offer.cost", "offer.site AS other"))
+    answers = offers.selectExpr("id AS answering", "other.id AS wanted")
+    paired = offers.join(answers, F.expr("id = wanted AND other.id = answering"), "left")
+
+    def joint(column: str, value: str) -> str:
+        return f"IF(answering IS NULL, {column}, {value}) AS {column}"
+
+    mean = "({0} * weight + other.{0} * other.weight) / (weight + other.weight)"
+    return checkpointed(
+        paired.selectExpr(
+            "id AS node",
+            "CASE WHEN answering < id THEN 'merged' WHEN cost IS NULL THEN 'closed' ELSE 'open' END AS state",
+            *(joint(axis, mean.format(axis)) for axis in ("north", "east")),
+            joint("weight", "weight + other.weight"),
+            joint("first_stop", "least(first_stop, other.first_stop)"),
+            "cost",
+            "weight AS own_weight",
+            "first_stop AS own_stop",
+            "other.first_stop AS partner_stop",
+            *(f"IF(answering < id AND cost < {cut}D, answering, id) AS root_{no}" for no, cut in enumerate(cuts)),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class WardTree:
     """All merges below the greatest of ``cuts``, from which the clustering at each of them can be read."""
@@ -196,10 +255,14 @@ class WardTree:
         labels = self.spots.rows.selectExpr(
             *POSITION, "weight", "node", f"explode(sequence(0, {len(self.cuts) - 1})) AS cut_no"
         )
-        for result in self.passes:
+        most_moves = self.spots.count * len(self.cuts)
+        for pass_no, result in enumerate(self.passes, start=1):
             moves = result.selectExpr("node", f"posexplode(array({each_cut})) AS (cut_no, root)").where("root != node")
-            moved = labels.join(self.spots.join_side(moves), ["node", "cut_no"], "left")
+            moves = Sized(moves, most_moves, most_moves * _MOVE_BYTES).join_side(moves)
+            moved = labels.join(moves, ["node", "cut_no"], "left")
             labels = moved.selectExpr(*POSITION, "weight", "coalesce(root, node) AS node", "cut_no")
+            if pass_no % _PASSES_PER_PLAN == 0:
+                labels = checkpointed(labels)
         return labels
 
     def labels(self) -> Sized:
@@ -216,16 +279,16 @@ def ward_tree(points: DataFrame, cuts: Sequence[float] = (THRESHOLD,), tile_clus
     spots = spots_of(points, F.min("naptan_id").alias("first_stop")).sortWithinPartitions(*POSITION)
     spots = sized(spots.withColumn("node", F.monotonically_increasing_id()))
     clusters = spots.rows.withColumns({"north": F.radians("latitude"), "east": F.radians("longitude")})
-    count, passes = spots.count, []
+    count, passes, is_stalled = spots.count, [], False
     while True:
-        passes.append(_one_pass(clusters, count, tile_clusters, tuple(cuts), len(passes)))
+        if is_stalled:
+            passes.append(_pass_across_tiles(clusters, cuts))
+        else:
+            passes.append(_pass_in_tiles(clusters, count, tile_clusters, tuple(cuts), len(passes)))
         clusters = passes[-1].where("state = 'open'")
         if not (left := clusters.count()):
             return WardTree(spots, passes, tuple(cuts))
-        # Heavy clusters need more room to be sure of their partner, so tiles grow when a pass achieves little.
-        if left > count / 2:
-            tile_clusters *= 2
-        count = left
+        is_stalled, count = not is_stalled and left > (1 - _LEAST_PROGRESS) * count, left
 
 
 def ward(stops: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from stopwise.jobs.clustering import cluster_stops_job, clustering_study_job
+from stopwise.operators import ward as ward_module
 from stopwise.operators.ward import ward, ward_tree
 from stopwise.plans.clustering import recluster_drift, ward_merge_tree, ward_threshold_sweep
 from stopwise.plans.shared_sql import STOP_TABLES
@@ -39,11 +40,21 @@ SHAPES = {
     "street": [(latitude, 0.0) for latitude, _ in scatter(3, 400, spread=0.5)],
     "crowd": scatter(4, 400, spread=1e-5) + scatter(5, 100),
     "heavy spots": scatter(6, 80, spread=0.02) * 8,
+    "widening road": [(51 + 0.002 * step * (1 + step / 1000), 0.0) for step in range(150)],
+    "within one grid step": scatter(7, 100, spread=1e-9),
 }
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_small_tiles_give_the_clusters_of_one_at_a_time_merging(spark, shape):
+def test_tiles_of_a_fixed_size_give_the_clusters_of_one_at_a_time_merging(spark, monkeypatch, shape):
+    tile = ward_module._Tile
+
+    def bounded_tile(clusters, low, high):
+        if len(clusters) > 40:
+            raise MemoryError(f"A tile of {len(clusters)} clusters")
+        return tile(clusters, low, high)
+
+    monkeypatch.setattr(ward_module, "_Tile", bounded_tile)
     positions, cuts = SHAPES[shape], (0.0003, 0.001)
     tree = ward_tree(frame(spark, named(positions), POINT), cuts, tile_clusters=40)
     roots = {(cut_no, (north, east)): node for north, east, _, node, cut_no in rows_of(tree.roots())}

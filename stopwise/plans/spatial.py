@@ -4,27 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.operators.enrich import recover_stops
 from stopwise.operators.nearest import nearest_cluster
+from stopwise.operators.nearly_nearest import nearly_nearest_cluster
 from stopwise.operators.proximity import WALKING_KM, stop_pairs
 from stopwise.operators.stations import group_stations
 from stopwise.sources.tables import Tables
 
 
-def _assign_probes(tables: Tables, **slack: float) -> DataFrame:
-    probes = tables["probe_points"]
-    nearest = nearest_cluster(probes, tables["clustered_stops"], **slack).drop("latitude", "longitude")
-    return probes.select("point_id").join(nearest, "point_id", "left")
-
-
 def nearest_cluster_for_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every position with the cluster of its nearest clustered stop, however far; nulls if it has none."""
-    return _assign_probes(Tables(spark, tables_dir))
+    tables = Tables(spark, tables_dir)
+    nearest = nearest_cluster(tables["probe_points"], tables["clustered_stops"]).drop("latitude", "longitude")
+    return tables["probe_points"].select("point_id").join(nearest, "point_id", "left")
 
 
 def approx_nearest_cluster(
     spark: SparkSession, tables_dir: str, slack_share: float = 0.1, slack_km: float = 0.02
 ) -> DataFrame:
     """Every position with the cluster of a stop that is at most a little further away than the nearest."""
-    assigned = _assign_probes(Tables(spark, tables_dir), slack_share=slack_share, slack_km=slack_km)
+    tables = Tables(spark, tables_dir)
+    assigned = nearly_nearest_cluster(tables["probe_points"], tables["clustered_stops"], slack_share, slack_km)
     return assigned.selectExpr(
         "point_id", "cluster_id IS NOT NULL AS is_assigned", "nearest_stop AS near_stop", "cluster_id", "distance_km"
     )

@@ -3,6 +3,7 @@ import pytest
 
 from stopwise.operators.dbscan import core_distances
 from stopwise.operators.nearest import nearest_cluster
+from stopwise.operators.nearly_nearest import nearly_nearest_cluster
 from stopwise.plans.spatial import approx_nearest_cluster
 from stopwise.plans.spatial_sql import NEAREST_CLUSTER_FOR_POINTS
 from tests.brute_force import distances_km
@@ -19,7 +20,9 @@ def world(seed: int, count: int) -> list[tuple]:
 
 def assign(spark, points, sites, **slack):
     clustered = frame(spark, [(*stop, number) for number, stop in enumerate(named(sites))], CLUSTERED)
-    nearest = nearest_cluster(frame(spark, named(points), POINT), clustered, **slack)
+    nearest = (nearly_nearest_cluster if slack else nearest_cluster)(
+        frame(spark, named(points), POINT), clustered, **slack
+    )
     _, chosen, distances = zip(*sorted(rows_of(nearest, "naptan_id", "cluster_id", "distance_km")))
     return np.array(chosen), np.array(distances)
 
@@ -42,7 +45,10 @@ def test_ties_go_to_the_smallest_id_then_cluster_and_unusable_stops_never_win(sp
     assert rows_of(nearest, "naptan_id", "nearest_stop", "cluster_id") == [("P", "A", 2)]
 
 
-def test_slack_stays_within_its_bound_and_is_the_same_for_equal_positions(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_slack_stays_within_its_bound_and_is_the_same_for_equal_positions(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     points, sites = world(8, 60) * 2, world(9, 400)
     chosen, distances = assign(spark, points, sites, slack_share=0.1, slack_km=0.02)
     exact = distances_km(points, sites)

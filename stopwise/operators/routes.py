@@ -2,11 +2,12 @@
 
 A stop that serves both directions has two successors, but a *leg* from one stop to the next has only one. So the
 itineraries vote on which leg follows which, legs that are each other's favourite are chained, and chains are cut
-where the bus turns back. Skipped stops and misspelt ids lose the vote. All of it is joins and aggregations: no task
-ever holds a whole line.
+where the bus turns back. Every chain is then given a direction and a role, and the main chains of a direction are
+stitched together across the stretches that no bus was seen on. All of it is joins and aggregations: no task ever
+holds a whole line.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.geo import POSITION, distance_km
@@ -18,8 +19,9 @@ from stopwise.sources.workspace import checkpointed
 
 # Stops this close face each other across a street.
 SAME_PLACE_KM = 0.1
-# A chain with less than this share of the votes of its line's best chain is noise, not a route.
-MIN_VOTE_SHARE = 0.1
+# A chain is a route rather than noise if it carries much of its line's traffic, if it is the usual way between stops
+# of its own, if it often reaches a stop that nothing serves better, or if a long stretch of it was seen repeatedly.
+IS_ROUTE = "vote_share >= 0.5 OR usual_votes >= 2 OR own_stop_votes >= 5 OR (legs >= 4 AND total >= 2 * legs)"
 
 _LEG = ["line_id", "leg"]
 _STRETCH_GROWTH = 4
@@ -53,20 +55,23 @@ def _votes(on_lines: DataFrame) -> DataFrame:
     )
 
 
-def _chained_legs(votes: DataFrame, places: Sized) -> DataFrame:
-    """Every leg with its votes and the ``prior`` leg that it continues, which is null at the head of a chain."""
-    backwards = votes.groupBy(*_LEG).agg(
-        F.expr("sum(votes) AS votes"), F.expr("max(IF(prior IS NULL, NULL, struct(votes, prior))).prior AS prior")
-    )
-    forwards = votes.groupBy("line_id", "prior").agg(F.expr("max(struct(votes, leg)).leg AS favourite"))
-    legs = backwards.join(forwards, ["line_id", "prior"], "left")
+def _with_turning(votes: DataFrame, places: Sized) -> DataFrame:
+    """Tell for each vote whether its two legs lead back to the place that they started from."""
     for end, stop in (("start", "prior.origin"), ("finish", "leg.destination")):
         described = places.join_side(places.rows.select(F.struct("naptan_id", "place", *POSITION).alias(end)))
-        legs = legs.join(described, F.expr(f"{stop} = {end}.naptan_id"), "left")
+        votes = votes.join(described, F.expr(f"{stop} = {end}.naptan_id"), "left")
     apart_km = distance_km("start.latitude", "start.longitude", "finish.latitude", "finish.longitude")
     turns_back = F.expr("prior.origin = leg.destination OR start.place = finish.place") | (apart_km <= SAME_PLACE_KM)
-    continues = F.expr("favourite = leg") & ~turns_back.eqNullSafe(True)
-    return legs.select(*_LEG, "votes", F.when(continues, F.col("prior")).alias("prior"))
+    return votes.withColumn("turns_back", turns_back.eqNullSafe(True)).drop("start", "finish")
+
+
+def _chained_legs(votes: DataFrame) -> DataFrame:
+    """Every leg with its votes and the ``prior`` leg that it continues, which is null at the head of a chain."""
+    likeliest = F.expr("max(IF(prior IS NULL, NULL, struct(votes, prior, turns_back))) AS likeliest")
+    backwards = votes.groupBy(*_LEG).agg(F.expr("sum(votes) AS votes"), likeliest)
+    forwards = votes.groupBy("line_id", "prior").agg(F.expr("max(struct(votes, leg)).leg AS favourite"))
+    legs = backwards.withColumn("prior", F.col("likeliest.prior")).join(forwards, ["line_id", "prior"], "left")
+    return legs.selectExpr(*_LEG, "votes", "IF(favourite = leg AND NOT likeliest.turns_back, prior, NULL) AS prior")
 
 
 def _look_further_back(chain: DataFrame, earlier: DataFrame, seen: int) -> DataFrame:
@@ -100,28 +105,108 @@ def _rank_along_chains(legs: DataFrame) -> DataFrame:
             return legs.rows.join(legs.join_side(chain), "leg_no").select(*_LEG, "votes", "head", "depth")
 
 
+def _weighed_chains(legs: DataFrame) -> DataFrame:
+    """One row per chain: its ends and votes, its line's best chain as ``trunk``, and whether it ``is_route``."""
+    best_out, best_in = (
+        F.col("votes") == F.max("votes").over(Window.partitionBy("line_id", F.expr(f"upper(trim(leg.{end}))")))
+        for end in ("origin", "destination")
+    )
+    chains = (
+        legs.withColumns({"best_out": best_out, "best_in": best_in})
+        .groupBy("line_id", "head")
+        .agg(
+            F.expr("count(*) AS legs"),
+            F.expr("sum(votes) AS total"),
+            F.expr("sum(IF(best_out AND best_in, votes, 0)) AS usual_votes"),
+            F.expr("max(IF(best_out OR best_in, votes, 0)) AS own_stop_votes"),
+            F.expr("min_by(leg.origin, depth) AS first_stop"),
+            F.expr("max_by(leg.destination, depth) AS last_stop"),
+        )
+    )
+    trunks = chains.groupBy("line_id").agg(F.expr("max(struct(total, head, legs)) AS trunk"))
+    share = F.expr("total / legs / (trunk.total / trunk.legs)")
+    return chains.join(trunks, "line_id").withColumn("vote_share", share).withColumn("is_route", F.expr(IS_ROUTE))
+
+
+def _along_trunk(chains: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per chain, its mean ``mark`` along the trunk and whether it ``opposes`` the trunk's direction.
+
+    A stop is marked by the trunk's stop at the same place or, failing that, by its position between the trunk's ends.
+    """
+    on_trunk = visits.join(chains.where("head = trunk.head"), "head", "left_semi")
+    by_place = on_trunk.groupBy("line_id", "place").agg(F.min("step").alias("matched"))
+    located = "IF(latitude IS NULL, NULL, struct(step, latitude AS y, longitude AS x))"
+    ends = on_trunk.groupBy("line_id").agg(F.expr(f"min({located}) AS a"), F.expr(f"max({located}) AS b"))
+    towards_end = "(({y} - a.y) * (b.y - a.y) + ({x} - a.x) * (b.x - a.x) * pow(cos(radians(a.y)), 2))"
+    share = f"try_divide({towards_end.format(y='latitude', x='longitude')}, {towards_end.format(y='b.y', x='b.x')})"
+    marked = visits.join(by_place, ["line_id", "place"], "left").join(ends, "line_id")
+    marked = marked.withColumn("mark", F.expr(f"coalesce(matched, a.step + {share} * (b.step - a.step))"))
+    trend = "IF(min(matched) < max(matched), covar_pop(step, matched), covar_pop(step, mark))"
+    return marked.groupBy("head").agg(F.avg("mark").alias("mark"), F.expr(f"coalesce({trend} < 0, false) AS opposes"))
+
+
+def _with_directions(chains: DataFrame, legs: DataFrame, votes: DataFrame) -> DataFrame:
+    """A chain that buses run straight into or out of takes the ``direction`` of the better chain on the other side."""
+    after, before = (legs.selectExpr("line_id", f"leg AS {leg}", f"head AS {leg}_head") for leg in ("leg", "prior"))
+    crossings = votes.where("NOT turns_back").join(after, _LEG).join(before, ["line_id", "prior"])
+    both_ways = "stack(2, leg_head, prior_head, prior_head, leg_head) AS (head, other)"
+    others = chains.selectExpr("head AS other", "struct(total, head, opposes) AS neighbour")
+    ties = crossings.where("leg_head != prior_head").selectExpr(both_ways).join(others, "other")
+    tied = chains.join(ties.groupBy("head").agg(F.max("neighbour").alias("neighbour")), "head", "left")
+    return tied.selectExpr(
+        *chains.columns, "1 + int(IF(neighbour.total > total, neighbour.opposes, opposes)) AS direction"
+    )
+
+
+def _with_roles(chains: DataFrame, visits: DataFrame) -> DataFrame:
+    """A route is a 'branch' if it leaves or joins a better one of its direction, else 'main'. The rest is 'noise'."""
+    routes, stop = chains.where("is_route"), ["line_id", "direction", "naptan_id"]
+    passing = visits.join(routes.drop("line_id"), "head").selectExpr(
+        *stop, "struct(total, head) AS other", "step > 0 AS enters", "step < legs AS leaves"
+    )
+    tips = routes.selectExpr("*", "stack(2, first_stop, true, last_stop, false) AS (naptan_id, is_first)")
+    rivals = tips.join(passing, stop)
+    forks = rivals.where("other > struct(total, head) AND IF(is_first, leaves, enters)").select("head").distinct()
+    role = "CASE WHEN NOT is_route THEN 'noise' WHEN is_fork THEN 'branch' ELSE 'main' END AS role"
+    return chains.join(forks.withColumn("is_fork", F.lit(True)), "head", "left").selectExpr(*chains.columns, role)
+
+
 def line_routes(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per line, direction and stop in riding order. Directions count from 1, best attested first."""
+    """One row per stop of every chain that a line's itineraries form, in riding order. No chain is left out.
+
+    ``direction`` is 1 for that of the line's best chain and 2 for the way back. Its ``route_no`` 0, with the ``role``
+    'main', is the route to draw; ``after_gap`` marks where it resumes behind a stretch that was never seen. Further
+    numbers are its 'branch' and 'noise' chains, best first: the latter come from skipped stops and misspelt ids.
+    ``vote_share`` compares the sightings per leg with those of the line's best chain.
+    """
     on_lines = calls(arrivals).where("line_id IS NOT NULL")
     places = _places(on_lines, stops)
-    legs = _rank_along_chains(_chained_legs(checkpointed(_votes(on_lines)), places))
-
-    chains = checkpointed(legs.groupBy("line_id", "head").agg(F.sum("votes").alias("total")))
-    best = chains.groupBy("line_id").agg(F.max("total").alias("best"))
-    routes = chains.join(best, "line_id").where(f"total >= {MIN_VOTE_SHARE} * best")
-    routes = Groups(routes, ["line_id"]).with_row_numbers([F.desc("total"), "head"], "direction")
+    votes = checkpointed(_with_turning(_votes(on_lines), places))
+    legs = checkpointed(_rank_along_chains(_chained_legs(votes)))
 
     # Every leg contributes its destination, and the first leg its origin too.
-    ends = legs.join(routes, ["line_id", "head"]).selectExpr(
-        "*", "posexplode(array(leg.origin, leg.destination)) AS (end_no, naptan_id)"
-    )
-    visited = ends.where("end_no = 1 OR depth = 0").join(places.join_side(), "naptan_id")
-    return visited.selectExpr(
-        "line_id",
-        "int(direction) AS direction",
-        "int(depth + end_no + 1) AS stop_no",
+    ends = legs.selectExpr("*", "posexplode(array(leg.origin, leg.destination)) AS (end_no, naptan_id)")
+    ends = ends.where("end_no = 1 OR depth = 0")
+    visits = ends.selectExpr("line_id", "head", "depth + end_no AS step", "naptan_id", "votes")
+    visits = checkpointed(places.attach_to(visits, ["naptan_id"]))
+    chains = checkpointed(_weighed_chains(legs))
+    chains = checkpointed(chains.join(_along_trunk(chains, visits), "head"))
+    chains = checkpointed(_with_roles(checkpointed(_with_directions(chains, legs, votes)), visits))
+
+    way = ["line_id", "direction"]
+    others = Groups(chains.where("role != 'main'"), way).with_row_numbers(["role", F.desc("total"), "head"], "route_no")
+    routes = chains.where("role = 'main'").withColumn("route_no", F.lit(0)).unionByName(others)
+    in_order = [F.expr("IF(direction = 1, mark, -mark)"), "head", "step"]
+    by_route = Groups(visits.join(routes, ["line_id", "head"]), [*way, "route_no"])
+    return by_route.with_row_numbers(in_order, "stop_no").selectExpr(
+        *way,
+        "int(route_no) AS route_no",
+        "role",
+        "int(stop_no) AS stop_no",
         "naptan_id",
         "common_name",
         *POSITION,
+        "step = 0 AND stop_no > 1 AS after_gap",
         "votes AS sightings",
+        "vote_share",
     )

@@ -7,22 +7,22 @@ from stopwise.sources.tables import Tables
 from tests.support import arrival, at, rows_of, run_sql
 
 
-def stop_lists(routes) -> dict[tuple, list[str]]:
-    found = defaultdict(list)
+def stop_lists(routes, role: str = "main") -> dict[tuple, list[str]]:
+    found, routes = defaultdict(list), routes.where(f"role = '{role}'")
     for line, direction, stop_no, stop in sorted(rows_of(routes, "line_id", "direction", "stop_no", "naptan_id")):
         found[line, direction].append(stop)
         assert stop_no == len(found[line, direction])
     return found
 
 
-def itineraries(line: str, tour: list[str], random: Random) -> list[tuple]:
+def itineraries(line: str, tour: list[str], random: Random, laps: int = 8, bus: str = "bus") -> list[tuple]:
     """Short stretches of an endless tour, with some stops skipped or misspelt."""
     rows = []
-    for pull in range(8 * len(tour)):
+    for pull in range(laps * len(tour)):
         for step in range(6):
             stop, luck = tour[(pull + step) % len(tour)], random.random()
             if luck > 0.04:
-                rows.append(arrival(60 * pull, f"bus {line}", stop.lower() if luck > 0.98 else stop, 90 * step, line))
+                rows.append(arrival(60 * pull, f"{bus} {line}", stop.lower() if luck > 0.98 else stop, 90 * step, line))
     return rows
 
 
@@ -38,6 +38,39 @@ def test_both_directions_and_a_circle_are_rebuilt_from_noisy_stretches(spark, ta
     assert found["2", 1] == [*circle, "C0"]
 
 
+def test_a_rarely_served_branch_survives_and_no_leg_is_dropped(spark, tables):
+    outward, homeward = [f"E{number}" for number in range(9)], [f"W{number}" for number in range(7, 0, -1)]
+    spur, random = ["N1", "N2", "N3"], Random(2)
+    tables.add("stops", [(stop, None, 51.5, 0.01 * int(stop[1]), at(0)) for stop in outward + homeward])
+    tables.add("stops", [(stop, None, 51.5 + 0.01 * int(stop[1]), 0.035, at(0)) for stop in [*spur, "S1", "S2"]])
+    rows = itineraries("1", outward + homeward, random, laps=19)
+    rows += itineraries("1", [*outward[:5], *spur, "S2", "S1", *homeward[3:]], random, laps=1, bus="other")
+    tables.add("arrivals", rows)
+    routes = line_route_reconstruction(spark, tables.path)
+    mains, branches = stop_lists(routes), stop_lists(routes, "branch")
+    out, back = sorted(mains, key=mains.get)
+    assert (mains[out], mains[back]) == (outward, ["E8", *homeward, "E0"])
+    assert branches == {out: ["E4", *spur], back: ["N3", "S2", "S1", "W4"]}
+    legs = {(one[2], other[2]) for one, other in zip(rows, rows[1:]) if one[:2] == other[:2]}
+    assert routes.where("stop_no > 1 AND NOT after_gap").count() == len(legs)
+
+
+def test_fragments_are_stitched_in_order_across_a_stretch_that_nobody_rode(spark, tables):
+    rides = [[f"E{number}" for number in range(9)], ["W3", "W2", "W1"], ["W8", "W7", "W6"]]
+    tables.add("stops", [(stop, None, 51.5, 0.01 * int(stop[1]), at(0)) for ride in rides for stop in ride])
+    tables.add("arrivals", [arrival(0, ride[0], stop, 60 * step) for ride in rides for step, stop in enumerate(ride)])
+    routes = line_route_reconstruction(spark, tables.path)
+    assert stop_lists(routes) == {("1", 1): rides[0], ("1", 2): rides[2] + rides[1]}
+    assert rows_of(routes.where("after_gap"), "naptan_id") == [("W3",)]
+
+
+def test_nearly_all_sample_lines_have_their_two_directions(spark, sample_dir):
+    found = stop_lists(line_route_reconstruction(spark, sample_dir))
+    lines = {line for line, _ in found}
+    assert {direction for _, direction in found} == {1, 2}
+    assert sum((line, 1) in found and (line, 2) in found for line in lines) >= 0.95 * len(lines)
+
+
 def test_routes_from_earlier_days_explain_the_hops_of_the_held_out_day(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     [(last_day,)] = run_sql("SELECT max(pulled_at)::DATE FROM arrivals", sample_dir)[1]
@@ -50,5 +83,3 @@ def test_routes_from_earlier_days_explain_the_hops_of_the_held_out_day(spark, sa
          AND line_id IS NOT NULL AND time_to_station BETWEEN 0 AND 1800 QUALIFY origin <> naptan_id"""
     hops = run_sql(statement, sample_dir)[1]
     assert sum(hop in legs for hop in hops) >= 0.85 * len(hops)
-    lines = {line for line, _ in found}
-    assert sum((line, 2) in found and (line, 3) not in found for line in lines) >= 0.7 * len(lines)

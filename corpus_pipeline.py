@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.llm.corpus import read_table
@@ -11,7 +13,8 @@ from stopwise.llm.mixing import cyclic_weights, mix_sources
 from stopwise.llm.near_dedup import drop_near_duplicates
 from stopwise.llm.quality_classifier import drop_rejected, fit_quality_model
 from stopwise.llm.queries import SHARDS, SOURCE_WEIGHTS
-from stopwise.llm.sharding import Topology, assign_shards
+from stopwise.llm.sharding import Topology, assign_shards, write_shards
+from stopwise.session import build_session
 from stopwise.sources.workspace import written
 
 
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()

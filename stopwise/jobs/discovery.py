@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stopwise.operators import discovery
 from stopwise.sources.collected import CollectedStops
 from stopwise.sources.feed import parse_predictions
-from stopwise.sources.lookup import Lookup, bulk_stops, landed_lookup, parse_bulk_answers
+from stopwise.sources.lookup import Lookup, bulk_stops, landed_bulk_lookup, landed_lookup, parse_bulk_answers
 from stopwise.sources.published import publish
 from stopwise.sources.stop_csv import append_flat, lines_of_texts, listed_ids
 from stopwise.sources.tables import Tables
@@ -55,6 +55,24 @@ def flat_catalogue_topup_job(
     return discovery.found_stops(answers)
 
 
+def bulk_discovery_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, lookup: Lookup | None = None
+) -> DataFrame:
+    """Clear the whole lookup backlog with bulk requests of 20 ids, and return what came of each id.
+
+    ``lookup`` is asked once per request, with the ids joined by commas, and defaults to the landed answers. Stops go
+    to the headerless ``flat_catalogue``, and the ids that failed or are missing to ``failures``. A second run on the
+    same ``output`` asks only about the latter.
+    """
+    tables = Tables(spark, tables_dir)
+    collected = CollectedStops(spark, output_folder(spark, output), flat=True)
+    backlog = discovery.new_stop_ids(tables["arrivals"], collected.known_ids(tables["stops"]))
+    backlog = discovery.with_earlier_failures(backlog, tables["lookup_failures"].union(collected.failures.read()))
+    answers = discovery.look_up_in_bulk(backlog, lookup or landed_bulk_lookup(tables["stop_responses"]))
+    collected.store(answers.withColumn("is_good", F.expr("outcome = 'stored'")), at=datetime.now(timezone.utc))
+    return answers.drop("http_status")
+
+
 def bulk_lookup_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Turn bulk lookup answers into stops, append them to ``flat_catalogue`` and list the ``rejected_requests``."""
     output = output_folder(spark, output)

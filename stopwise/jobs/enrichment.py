@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from stopwise.functions.clock import from_micros, instant, to_micros
 from stopwise.operators import enrich, health
 from stopwise.operators.sizing import Sized, side_by_side
-from stopwise.sources.feed import predictions_of
-from stopwise.sources.files import CSV_WITH_HEADER
+from stopwise.sources.feed import FeedFolder, predictions_of
+from stopwise.sources.files import CSV_WITH_HEADER, KEEP_EMPTY_TEXTS
+from stopwise.sources.fixed_place import FixedPlace
 from stopwise.sources.published import PublishedTable, publish
-from stopwise.sources.schemas import COMPACT_ENRICHED
-from stopwise.sources.snapshots import LandedHistory, latest_published, snapshot_keys, snapshot_table
+from stopwise.sources.snapshots import LandedHistory, snapshot_keys, snapshot_table
 from stopwise.sources.tables import Tables
 from stopwise.sources.workspace import output_folder, written
 
@@ -29,15 +29,8 @@ def csv_snapshots(spark: SparkSession, output: str) -> PublishedTable:
     return snapshot_table(spark, f"{output}/csv_snapshots", file_format=CSV_WITH_HEADER)
 
 
-def latest_export(spark: SparkSession, output: str) -> PublishedTable:
-    """The fixed place under ``output`` where readers find what :func:`export_latest_snapshot` last promoted."""
-    return PublishedTable(
-        spark, f"{output}/latest", COMPACT_ENRICHED, file_format=CSV_WITH_HEADER, staging=f"{output}/staging"
-    )
-
-
-def _directory_rows(tables: Tables) -> Sized:
-    return enrich.directory_rows(enrich.stop_directory(tables["clustered_stops"], tables["stops"]))
+def _directory_rows(clustered: DataFrame, stops: DataFrame) -> Sized:
+    return enrich.directory_rows(enrich.stop_directory(clustered, stops))
 
 
 def _record_outcomes(inspected: DataFrame, outcome: Column, output: str) -> None:
@@ -46,26 +39,30 @@ def _record_outcomes(inspected: DataFrame, outcome: Column, output: str) -> None
         outcome.alias("outcome"),
         instant(datetime.now(timezone.utc)).alias("finished_at"),
     )
-    outcomes = PublishedTable(inspected.sparkSession, f"{output}/outcomes", OUTCOME_SCHEMA)
-    outcomes.merge(pulls, lambda stored, new: stored.join(new, "pulled_at", "left_anti").unionByName(new))
+    PublishedTable(inspected.sparkSession, f"{output}/outcomes", OUTCOME_SCHEMA).append(pulls)
 
 
-def enrich_feed_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def enrich_feed_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, feed_folder: str | None = None
+) -> DataFrame:
     """Turn raw feed pulls into published CSV snapshots with coordinates, cluster and local pull time.
 
-    Writes ``csv_snapshots``, of which the newest is the latest, the ``outcomes`` of the pulls, and the
-    ``rejected_responses``. A pull without predictions publishes nothing, and a rerun replaces its own snapshots.
+    The pulls are those of ``feed_responses``, or the JSON files in ``feed_folder``. Writes ``csv_snapshots``, of
+    which the newest is the latest, and the ``rejected_responses``, and adds a row per pull and attempt to
+    ``outcomes``. A pull without predictions publishes nothing, and a rerun replaces its own snapshots.
     """
     tables, output = Tables(spark, tables_dir), output_folder(spark, output)
+    responses = FeedFolder(spark, feed_folder).responses() if feed_folder else tables["feed_responses"]
     inspected, directory = side_by_side(
         spark,
-        lambda: written(health.inspect_responses(tables["feed_responses"]).drop("digest")),
-        lambda: _directory_rows(tables),
+        lambda: written(health.inspect_responses(responses).drop("digest")),
+        lambda: _directory_rows(tables["clustered_stops"], tables["stops"]),
     )
     publish(health.rejected_responses(inspected), f"{output}/rejected_responses")
-    enriched = enrich.require_clusters(enrich.enrich_with(predictions_of(inspected), directory))
+    enriched = enrich.require_clusters(enrich.enrich_for_storage(predictions_of(inspected), directory))
+    snapshots, keys = csv_snapshots(spark, output), snapshot_keys(inspected.where("verdict = 'ok'"))
     try:
-        csv_snapshots(spark, output).replace_partitions(enriched, snapshot_keys(inspected.where("verdict = 'ok'")))
+        snapshots.replace_partitions(enriched, keys)
     except Exception:
         _record_outcomes(inspected, F.lit("failed"), output)
         raise
@@ -73,7 +70,7 @@ def enrich_feed_job(spark: SparkSession, tables_dir: str, output: str | None = N
                       WHEN any(verdict = 'empty') THEN 'empty'
                       ELSE 'failed' END"""
     _record_outcomes(inspected, F.expr(outcome), output)
-    return enriched
+    return snapshots.read(keys, **KEEP_EMPTY_TEXTS)
 
 
 def _stretches(keys: list[int], wanted: set[int], length: int) -> list[list[int]]:
@@ -100,14 +97,15 @@ def enrich_arrival_history(
     that are not complete yet, and replaces those whose pull instants are in ``redo``.
     """
     tables = Tables(spark, tables_dir)
-    landed = LandedHistory(tables["arrivals"])
+    landed = LandedHistory(tables, output)
+    keys = landed.keys()
     history = snapshot_table(spark, f"{output_folder(spark, output)}/history")
     again = {to_micros(datetime.fromisoformat(str(pulled_at))) for pulled_at in redo}
-    wanted = set(landed.keys).difference(history.keys()) | again
-    directory = _directory_rows(tables) if wanted else None
-    for stretch in _stretches(landed.keys, wanted, snapshots_per_commit):
+    wanted = set(keys).difference(history.keys()) | again
+    directory = _directory_rows(tables["clustered_stops"], tables["stops"]) if wanted else None
+    for stretch in _stretches(keys, wanted, snapshots_per_commit):
         first, last = from_micros(stretch[0]), from_micros(stretch[-1])
-        history.replace_partitions(enrich.enrich_with(landed.between(first, last), directory), stretch)
+        history.replace_partitions(enrich.enrich_for_storage(landed.between(first, last), directory), stretch)
         log.info("Completed %d snapshots from %s to %s", len(stretch), first, last)
     return history.read()
 
@@ -115,15 +113,16 @@ def enrich_arrival_history(
 def export_latest_snapshot(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stage the latest published snapshot as a compact CSV and promote it to ``latest``.
 
-    Promotion moves the staged files, so no copy stays behind. If it fails, the job raises and readers keep the
-    previous snapshot, as they do when nothing has been published yet.
+    That folder holds the current snapshot and nothing else, so any CSV reader can use it. If promotion fails, the job
+    raises and readers keep the previous snapshot, as they do when nothing has been published yet.
     """
     tables = Tables(spark, tables_dir)
-    latest = latest_export(spark, output_folder(spark, output))
-    snapshot = latest_published(tables["arrivals"], tables["snapshot_runs"])
+    latest = FixedPlace(spark, output_folder(spark, output))
+    snapshot = LandedHistory(tables, output).latest_published()
     if snapshot.isEmpty():
-        return latest.read([])
-    latest.replace(enrich.compact(enrich.enrich_with(snapshot, _directory_rows(tables))))
+        return latest.read().limit(0)
+    directory = _directory_rows(tables["clustered_stops"], enrich.at_stops(tables["stops"], snapshot))
+    latest.promote(enrich.compact(enrich.enrich_with(snapshot, directory)))
     return latest.read()
 
 

@@ -31,7 +31,7 @@ def _publish_newest(predictions: DataFrame, clustered: DataFrame, output: str) -
     newest = predictions.where(F.col("pulled_at").isin([instant(from_micros(key)) for key in keys]))
     snapshots = snapshot_table(predictions.sparkSession, f"{output}/snapshots")
     directory = enrich.directory_rows(enrich.stored_stops(clustered))
-    snapshots.replace_partitions(enrich.enrich_with(newest, directory), keys)
+    snapshots.replace_partitions(enrich.enrich_for_storage(newest, directory), keys)
     return snapshots.read(keys)
 
 

@@ -1,6 +1,18 @@
 """What the batch jobs return on a first run, in DuckDB SQL over views named after the input tables."""
 
-from stopwise.plans.shared_sql import ANSWERS, BACKLOG, LATEST_PUBLISHED, PREDICTIONS, STOP_TABLES, VALID, enriched
+from stopwise.plans.shared_sql import (
+    ANSWERS,
+    BACKLOG,
+    LATEST_PUBLISHED,
+    PREDICTIONS,
+    SIGHTINGS,
+    STOP_TABLES,
+    VALID,
+    density,
+    enriched,
+    local,
+    seconds,
+)
 
 ENRICH_FEED_JOB = f"WITH {PREDICTIONS}, {enriched('predictions')} SELECT * FROM enriched"
 
@@ -96,3 +108,50 @@ SELECT naptan_id, w.common_name, w.latitude, w.longitude, w.added_at AS as_of,
             WHEN w.common_name IS DISTINCT FROM h.common_name OR w.latitude <> h.latitude OR w.longitude <> h.longitude
             THEN 'updated' ELSE 'unchanged' END AS change
 FROM winners w LEFT JOIN holders h USING (naptan_id) WHERE naptan_id NOT IN ('null', 'naptanId')"""
+
+BULK_DISCOVERY_JOB = f"""
+WITH {BACKLOG}, {ANSWERS},
+queue AS (SELECT *, row_number() OVER (ORDER BY earlier_failures, naptan_id) - 1 AS place FROM backlog),
+asked AS (
+    SELECT *, bool_or(contains(naptan_id, ',') OR http_status >= 500) OVER (PARTITION BY place // 20) AS has_failed,
+           CASE WHEN has_failed THEN 'failed' WHEN is_good THEN 'stored' ELSE 'missing' END AS outcome
+    FROM queue LEFT JOIN (SELECT * FROM answers WHERE is_current) USING (naptan_id))
+SELECT naptan_id, place // 20 AS batch_no, (place % 20 + 1)::INTEGER AS item_no, outcome,
+       CASE WHEN outcome = 'stored' THEN common_name END AS common_name,
+       CASE WHEN outcome = 'stored' THEN latitude END AS latitude,
+       CASE WHEN outcome = 'stored' THEN longitude END AS longitude
+FROM asked"""
+
+REFRESH_CYCLE_JOB = f"""
+WITH {PREDICTIONS},
+as_stored AS (SELECT * REPLACE (nullif(vehicle_id, '') AS vehicle_id) FROM predictions), {density("as_stored")},
+ordered AS (
+    SELECT pulled_at, row_number() OVER (ORDER BY complete_at, pulled_at) AS cycle_no,
+           pulled_at IN (SELECT pulled_at FROM predictions) AS is_filled
+    FROM (SELECT pulled_at, max(received_at) AS complete_at FROM feed_responses GROUP BY pulled_at)),
+cycles AS (SELECT *, max(pulled_at) FILTER (is_filled) OVER (ORDER BY cycle_no) AS shown_at FROM ordered)
+SELECT cycle_no, c.pulled_at,
+       CASE WHEN NOT is_filled THEN 'empty' WHEN shown_at > c.pulled_at THEN 'late' ELSE 'published' END AS outcome,
+       cluster_id, buses_approaching, latitude, longitude, density_norm, color,
+       strftime({local("d.pulled_at")}, '%Y-%m-%d %H:%M:%S') AS last_updated
+FROM cycles c LEFT JOIN density d ON d.pulled_at = shown_at"""
+
+STOP_CALL_LOG_JOB = f"""
+WITH {SIGHTINGS},
+reports AS (
+    SELECT *, feed_ts + to_seconds(time_to_station) AS expected_at
+    FROM traceable WHERE feed_ts IS NOT NULL AND time_to_station BETWEEN -1800 AND 1800
+    QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id, naptan_id, feed_ts ORDER BY time_to_station, line_id NULLS LAST) = 1),
+compared AS (
+    SELECT *, lag(expected_at) OVER (PARTITION BY vehicle_id, naptan_id ORDER BY feed_ts) AS expected_before
+    FROM reports),
+grouped AS (
+    SELECT *, count(*) FILTER (abs({seconds("expected_before", "expected_at")}) > 120)
+              OVER (PARTITION BY vehicle_id, naptan_id ORDER BY feed_ts) AS call_no
+    FROM compared)
+SELECT vehicle_id, naptan_id, min(feed_ts) AS first_report_at, max(feed_ts) AS last_report_at, count(*) AS reports,
+       last(line_id ORDER BY feed_ts) AS line_id, arg_max(expected_at, feed_ts) AS arrival_at,
+       arg_max(time_to_station, feed_ts) AS lead_seconds,
+       {seconds("arg_min(expected_at, feed_ts)", "arg_max(expected_at, feed_ts)")} AS slip_seconds
+FROM grouped GROUP BY vehicle_id, naptan_id, call_no"""

@@ -31,6 +31,13 @@ TILE_ZOOMS = (10, 12, 14)
 _MAX_TILE_LATITUDE = 85
 
 
+def check_horizon(minutes: int) -> int:
+    """The horizon itself, if the map's slider offers it."""
+    if minutes not in SLIDER_MINUTES:
+        raise ValueError(f"The horizon must be {SLIDER_MINUTES[0]} to {SLIDER_MINUTES[-1]} minutes, not {minutes}")
+    return minutes
+
+
 def within_horizon(minutes: int = DEFAULT_MINUTES) -> Column:
     """The bus is due within ``minutes``, ends included. Overdue buses count, unknown times do not."""
     return F.col("time_to_station") <= 60 * minutes
@@ -105,6 +112,12 @@ def busiest_first(traffic: DataFrame) -> DataFrame:
     return traffic.orderBy(F.desc("buses_approaching"), "cluster_id")
 
 
+def map_table(traffic: DataFrame) -> DataFrame:
+    """One snapshot's traffic, which has its ``pull_time``, as the map shows it: shaded, stamped and busiest first."""
+    stamped = shade(traffic, ["pull_time"]).withColumn("last_updated", F.col("pull_time").cast("string"))
+    return busiest_first(stamped.drop("pulled_at", "pull_time"))
+
+
 def top_clusters(traffic: DataFrame, places: int) -> DataFrame:
     """The busiest clusters of each snapshot with their ``rank_no``. Tasks shuffle only their own best."""
     rank = F.row_number().over(Window.partitionBy(*SNAPSHOT).orderBy(F.desc("buses_approaching"), "cluster_id"))

@@ -1,17 +1,22 @@
 """Finding the stops that the feed names but the catalogue lacks, and planning their lookups."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.functions.clock import instant
 from stopwise.functions.ids import names_a_stop
 from stopwise.operators.enrich import without_stops
 from stopwise.operators.ordering import numbered
-from stopwise.sources.lookup import Lookup, newest_response_ids, parse_answers
+from stopwise.sources.lookup import Lookup, newest_response_ids, parse_answers, parse_bulk_answers, stop_fields
 from stopwise.sources.schemas import STOP_COLUMNS
 from stopwise.sources.workspace import checkpointed
 
 LOOKUPS_PER_RUN = 300
 IDS_PER_REQUEST = 20
+FIRST_PAUSE_SECONDS = 300
+LONGEST_PAUSE_SECONDS = 86_400
 
 # Ids that keep failing go to the back, or they would fill every run for ever.
 _QUEUE_ORDER = ["earlier_failures", "naptan_id"]
@@ -33,13 +38,22 @@ def next_in_queue(backlog: DataFrame, cap: int = LOOKUPS_PER_RUN) -> DataFrame:
     return backlog.orderBy(*_QUEUE_ORDER).limit(cap)
 
 
-def request_batches(backlog: DataFrame, size: int = IDS_PER_REQUEST, ids_per_run: int = LOOKUPS_PER_RUN) -> DataFrame:
-    """Cut the whole backlog, in queue order, into comma-joined bulk requests, and those into runs."""
+def is_due_again(now: datetime) -> Column:
+    """The pause after an id's failed ``attempts``, of which the last was at ``asked_at``, is over."""
+    pause = f"least({FIRST_PAUSE_SECONDS} * pow(2, attempts - 1), {LONGEST_PAUSE_SECONDS})"
+    return F.expr(f"asked_at + {pause} * INTERVAL 1 SECOND") <= instant(now)
+
+
+def _batched_ids(backlog: DataFrame, size: int) -> DataFrame:
     queue = numbered(backlog, _QUEUE_ORDER, "place").rows
-    batches = queue.groupBy(F.expr(f"place DIV {size} AS batch_no")).agg(
+    return queue.groupBy(F.expr(f"place DIV {size} AS batch_no")).agg(
         F.expr("sort_array(collect_list(struct(place, naptan_id))).naptan_id AS ids")
     )
-    return batches.selectExpr(
+
+
+def request_batches(backlog: DataFrame, size: int = IDS_PER_REQUEST, ids_per_run: int = LOOKUPS_PER_RUN) -> DataFrame:
+    """Cut the whole backlog, in queue order, into comma-joined bulk requests, and those into runs."""
+    return _batched_ids(backlog, size).selectExpr(
         "batch_no",
         f"batch_no DIV {max(ids_per_run // size, 1)} AS run_no",
         "array_join(ids, ',') AS naptan_ids",
@@ -56,6 +70,26 @@ def look_up(ids: DataFrame, lookup: Lookup) -> DataFrame:
     return checkpointed(parse_answers(ids.join(lookup(ids.select("naptan_id")), "naptan_id", "left")))
 
 
+def look_up_in_bulk(backlog: DataFrame, lookup: Lookup, size: int = IDS_PER_REQUEST) -> DataFrame:
+    """Ask about the whole backlog, once per batch of comma-joined ids, and give every id its place and ``outcome``.
+
+    That is 'failed' unless the request is answered by an array with one element per id. Then it is 'stored' for an
+    object, whose details are added, and else 'missing'. Reading the result again never asks the service again.
+    """
+    batches = checkpointed(_batched_ids(backlog, size).withColumn("naptan_ids", F.array_join("ids", ",")))
+    requests = batches.selectExpr("naptan_ids AS naptan_id").distinct()
+    answers = lookup(requests).withColumnRenamed("naptan_id", "naptan_ids")
+    parsed = checkpointed(parse_bulk_answers(batches.join(answers, "naptan_ids", "left")))
+    fits = "is_accepted AND size(items) = size(ids)"
+    each = parsed.selectExpr(
+        "batch_no", "http_status", f"IF({fits}, items, NULL) AS items", "posexplode(ids) AS (place, naptan_id)"
+    ).withColumn("stop", F.expr("items[place]"))
+    outcome = "CASE WHEN items IS NULL THEN 'failed' WHEN stop IS NULL THEN 'missing' ELSE 'stored' END AS outcome"
+    return each.select(
+        "naptan_id", "batch_no", F.expr("place + 1 AS item_no"), F.expr(outcome), *stop_fields("stop"), "http_status"
+    )
+
+
 def found_stops(answers: DataFrame) -> DataFrame:
     """The catalogue rows that the good answers give."""
     return answers.where("is_good").select(*STOP_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.clock import LOCAL_ZONE, local_time
 from stopwise.functions.geo import POSITION
 from stopwise.functions.ids import names_a_stop
-from stopwise.operators.nearest import nearest_cluster
+from stopwise.operators.nearest import ClusterIndex
 from stopwise.operators.ordering import repeated
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import Sized, sized
@@ -65,9 +65,9 @@ def _unclustered(stops: DataFrame, clustered: DataFrame) -> DataFrame:
     return without_stops(places, labelled(clustered))
 
 
-def recover_stops(stops: DataFrame, clustered: DataFrame) -> DataFrame:
+def recover_stops(stops: DataFrame, clustered: DataFrame, index: ClusterIndex | None = None) -> DataFrame:
     """Give each catalogued stop without a cluster that of its nearest clustered stop. It keeps its own position."""
-    return nearest_cluster(_unclustered(stops, clustered), clustered)
+    return (index or ClusterIndex(clustered)).nearest(_unclustered(stops, clustered))
 
 
 def stored_stops(clustered: DataFrame) -> DataFrame:
@@ -75,10 +75,13 @@ def stored_stops(clustered: DataFrame) -> DataFrame:
     return labelled(clustered).where("naptan_id IS NOT NULL").selectExpr("naptan_id", *PLACE_COLUMNS, "1L AS copies")
 
 
-def stop_directory(clustered: DataFrame, stops: DataFrame) -> DataFrame:
-    """Every stop that has or can be given a cluster. A row stands for ``copies`` equal rows of the stop tables."""
+def stop_directory(clustered: DataFrame, stops: DataFrame, index: ClusterIndex | None = None) -> DataFrame:
+    """Every stop that has or can be given a cluster. A row stands for ``copies`` equal rows of the stop tables.
+
+    A caller that builds several directories on one cluster table can pass that table's ``index``.
+    """
     stored = stored_stops(clustered)
-    return stored.unionByName(recover_stops(stops, clustered).select(stored.columns))
+    return stored.unionByName(recover_stops(stops, clustered, index).select(stored.columns))
 
 
 def directory_rows(directory: DataFrame) -> Sized:
@@ -92,6 +95,16 @@ def enrich_with(arrivals: DataFrame, directory: Sized) -> DataFrame:
     return with_pull_time(placed.select(*ARRIVAL_COLUMNS, *PLACE_COLUMNS))
 
 
+def enrich_for_storage(arrivals: DataFrame, directory: Sized) -> DataFrame:
+    """:func:`enrich_with`, for rows that are to be written by snapshot.
+
+    A shuffled join leaves every snapshot in every task, each of which would write a file for it. The rows are then
+    gathered again, so that the number of files follows the size of the data.
+    """
+    enriched = enrich_with(arrivals, directory)
+    return enriched if directory.is_small else enriched.hint("rebalance", "pulled_at")
+
+
 def enrich_arrivals(arrivals: DataFrame, clustered: DataFrame, stops: DataFrame) -> DataFrame:
     """Predictions with coordinates, cluster and local pull time. Repeated stop rows multiply their predictions."""
     return enrich_with(arrivals, directory_rows(stop_directory(clustered, stops)))
@@ -103,7 +116,7 @@ def cluster_membership(clustered: DataFrame) -> DataFrame:
 
 
 def in_clusters(arrivals: DataFrame, clustered: DataFrame, how: str = "inner") -> DataFrame:
-    """Each prediction once per distinct stored cluster of its stop. ``arrivals`` may be a stream."""
+    """Each prediction once per distinct stored cluster of its stop."""
     return sized(cluster_membership(clustered)).attach_to(arrivals, ["naptan_id"], how)
 
 

@@ -3,6 +3,7 @@
 The two predictive models are backtested: they learn from the days before the last UTC day and are applied to that.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, time
 
@@ -35,6 +36,8 @@ MIN_BASELINE_SNAPSHOTS = 5
 _RIDGE = 1e-4
 _QUARTILES_PER_DEVIATION = 1.349
 
+log = logging.getLogger(__name__)
+
 
 def _last_day_start(arrivals: DataFrame) -> Column:
     last = arrivals.agg(F.max("pulled_at")).first()[0] or datetime(1970, 1, 1)
@@ -49,6 +52,7 @@ def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Colu
     names = [f"feature_{place}" for place in range(len(features))]
     rows = training.selectExpr(*(f"double({value})" for value in (label, *features))).toDF("label", *names)
     if len(rows.take(len(features) + 2)) < len(features) + 2:
+        log.warning("Too few rows to learn %s from, so the model is 0", label)
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors)
@@ -64,7 +68,7 @@ def forecast_density(arrivals: DataFrame, clustered: DataFrame, minutes: int = D
     horizon = 60 * minutes
     timeline = Timeline(arrivals)
     steps = timeline.pulls().withColumn("step", seconds_between("previous_at", "pulled_at"))
-    steps = sized(steps.where(F.col("step") <= MAX_STEP_SECONDS).select("snapshot_no", "step"))
+    steps = sized(steps.where(F.col("step") <= MAX_STEP_SECONDS).select("snapshot_no", "pulled_at", "step"))
     next_step = steps.join_side(steps.rows.selectExpr("snapshot_no - 1 AS snapshot_no", "step"))
 
     reach = horizon + MAX_STEP_SECONDS + TIMING_SPREAD_SECONDS
@@ -87,9 +91,9 @@ def forecast_density(arrivals: DataFrame, clustered: DataFrame, minutes: int = D
 
     area = ["snapshot_no", "cluster_id"]
     before = areas.withColumn("snapshot_no", F.expr("snapshot_no + 1")).withColumnRenamed("buses", "previous_buses")
+    frame = Timeline(steps.rows).throughout(labelled(clustered).select("cluster_id").distinct())
     cases = checkpointed(
-        timeline.throughout(labelled(clustered).select("cluster_id").distinct())
-        .join(steps.join_side(), "snapshot_no", "left_semi")
+        timeline.with_numbers(frame.drop("snapshot_no"))
         .join(before, area, "left")
         .join(areas.selectExpr(*area, "buses AS actual_buses"), area, "left")
         .fillna(0)
@@ -123,27 +127,23 @@ def correct_arrival_times(arrivals: DataFrame) -> DataFrame:
     return held_out.select(*trip, "naptan_id", "feed_seconds", "actual_seconds", corrected)
 
 
-def score_anomalies(arrivals: DataFrame, clustered: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
-    """Compare every cluster in every snapshot with its usual traffic at that local hour, and give a ``verdict``.
-
-    Usual traffic is the median, and its spread comes from the quartiles, so the anomalies themselves do not distort
-    it. The spread is never taken as less than counting noise. A ``score`` beyond 3 spreads is a 'surge' or a
-    'shortfall' in that area. When the whole network falls below half its usual traffic, the feed is the likelier
-    cause, and the snapshot is a 'feed_fault'. Hours with too few snapshots are 'unrated', and the rest 'normal'.
-    """
+def _traffic_series(arrivals: DataFrame, clustered: DataFrame, minutes: int) -> DataFrame:
+    """The ``buses`` of every cluster in every snapshot, zeros included, with the snapshot's ``local_hour``."""
     frame = Timeline(arrivals).throughout(labelled(clustered).select("cluster_id").distinct())
-    counts = bus_counts(arrivals, clustered, minutes)
-    series = frame.join(counts, ["pulled_at", "cluster_id"], "left").fillna({"buses": 0})
-    series = checkpointed(series.withColumn("local_hour", F.hour(local_time("pulled_at"))))
-    baselines = series.groupBy("cluster_id", "local_hour").agg(
+    series = frame.join(bus_counts(arrivals, clustered, minutes), ["pulled_at", "cluster_id"], "left")
+    return checkpointed(series.fillna({"buses": 0}).withColumn("local_hour", F.hour(local_time("pulled_at"))))
+
+
+def _judge(series: DataFrame, normal: DataFrame) -> DataFrame:
+    baselines = normal.groupBy("cluster_id", "local_hour").agg(
         F.expr("count(*) AS snapshots"), F.expr("percentile(buses, array(0.25, 0.5, 0.75)) AS quartiles")
     )
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILES_PER_DEVIATION}D, sqrt(quartiles[1]), 1)"
-    scored = series.join(baselines, ["cluster_id", "local_hour"]).withColumns(
+    scored = series.join(baselines, ["cluster_id", "local_hour"], "left").withColumns(
         {"usual_buses": F.expr("quartiles[1]"), "score": F.expr(f"(buses - quartiles[1]) / {spread}")}
     )
     network = scored.groupBy("pulled_at").agg(F.expr("try_divide(sum(buses), sum(usual_buses)) AS network_share"))
-    verdict = f"""CASE WHEN snapshots < {MIN_BASELINE_SNAPSHOTS} THEN 'unrated'
+    verdict = f"""CASE WHEN coalesce(snapshots, 0) < {MIN_BASELINE_SNAPSHOTS} THEN 'unrated'
                        WHEN network_share < {FAULT_SHARE} THEN 'feed_fault'
                        WHEN score >= {ANOMALY_SCORE} THEN 'surge'
                        WHEN score <= -{ANOMALY_SCORE} THEN 'shortfall'
@@ -151,3 +151,28 @@ def score_anomalies(arrivals: DataFrame, clustered: DataFrame, minutes: int = DE
     return scored.join(network, "pulled_at").selectExpr(
         "pulled_at", "cluster_id", "buses", "usual_buses", "score", "network_share", verdict
     )
+
+
+def score_anomalies(arrivals: DataFrame, clustered: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """Compare every cluster in every snapshot with its usual traffic at that local hour, and give a ``verdict``.
+
+    Usual traffic is the median, and its spread comes from the quartiles, so the anomalies themselves do not distort
+    it. The spread is never taken as less than counting noise. A ``score`` beyond 3 spreads is a 'surge' or a
+    'shortfall' in that area. When the whole network falls below half its usual traffic, the feed is the likelier
+    cause, and the snapshot is a 'feed_fault'. Hours with too few snapshots are 'unrated', and the rest 'normal'.
+    """
+    series = _traffic_series(arrivals, clustered, minutes)
+    return _judge(series, series)
+
+
+def score_against_history(
+    arrivals: DataFrame, history: DataFrame, clustered: DataFrame, minutes: int = DEFAULT_MINUTES
+) -> DataFrame:
+    """:func:`score_anomalies` for new snapshots, whose usual traffic is learnt from a ``history`` alone.
+
+    A disruption that lasts a whole session thus cannot pass for normal. The history may not cover the same hours, so
+    the hour before and the hour after count as well.
+    """
+    normal = _traffic_series(history, clustered, minutes)
+    around = F.expr("explode(transform(array(23, 24, 25), shift -> (local_hour + shift) % 24))")
+    return _judge(_traffic_series(arrivals, clustered, minutes), normal.withColumn("local_hour", around))

@@ -30,7 +30,7 @@ def initial_placement(clustered: DataFrame) -> DataFrame:
     return undated.selectExpr(*_STOP, "cluster_id", "'stored' AS origin")
 
 
-def _news(placed: DataFrame, stops: DataFrame) -> DataFrame:
+def stop_news(placed: DataFrame, stops: DataFrame) -> DataFrame:
     """Each id's newest row, unless ``placed`` has a newer one. It has a cluster only if the stop has not moved."""
     newest = stops.where(is_usable()).groupBy("naptan_id").agg(F.expr(f"max({_DATED_POSITION}) AS offered"))
     compared = newest.join(placed, "naptan_id", "left").where(f"offered > {_DATED_POSITION}")
@@ -38,15 +38,22 @@ def _news(placed: DataFrame, stops: DataFrame) -> DataFrame:
     return compared.selectExpr("naptan_id", "offered.*", f"IF({stays}, cluster_id, NULL) AS cluster_id", "origin")
 
 
-def place_stops(placed: DataFrame, stops: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Bring a placement up to date with further catalogue rows.
+def next_label(placed: DataFrame, earlier: DataFrame) -> int:
+    """The first label above all those in a placement and in any rows of an ``earlier`` table, usable or not."""
+    labels = placed.select("cluster_id").union(earlier.select("cluster_id"))
+    return labels.agg(F.expr("coalesce(max(cluster_id) + 1, 0)")).first()[0]
+
+
+def place_stops(placed: DataFrame, news: DataFrame, first_label: int, threshold: float = THRESHOLD) -> DataFrame:
+    """Bring a placement up to date with its :func:`stop_news`. New areas are numbered from ``first_label``.
 
     A new or moved stop has 'joined' the area of its nearest placed stop if Ward's cost for that is below the
     threshold. The stops that no area takes are clustered among themselves and have 'founded' areas with new labels.
     """
-    news = checkpointed(_news(placed, stops))
     settled = checkpointed(without_stops(placed, news).unionByName(labelled(news)))
     homeless = news.where("cluster_id IS NULL").select(*_STOP)
+    if homeless.isEmpty():
+        return settled
 
     offers = nearest_cluster(homeless, settled).join(centres(settled), "cluster_id")
     cost = "sqrt(2 * points / (points + 1)) * radians(hypot(latitude - centre_latitude, longitude - centre_longitude))"
@@ -55,7 +62,6 @@ def place_stops(placed: DataFrame, stops: DataFrame, threshold: float = THRESHOL
     founders = checkpointed(without_stops(homeless, joined))
     if founders.isEmpty():
         return settled.unionByName(joined)
-    next_label = placed.agg(F.expr("coalesce(max(cluster_id) + 1, 0)")).first()[0]
-    new_label = f"cluster_id + {next_label} AS cluster_id"
+    new_label = f"cluster_id + {first_label} AS cluster_id"
     founded = ward(founders, threshold).selectExpr(*_STOP, new_label, "'founded' AS origin")
     return settled.unionByName(joined).unionByName(founded)

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.functions.clock import local_time
 from stopwise.operators import density, models, sightings, sketches
-from stopwise.operators.density import DEFAULT_MINUTES, SLIDER_MINUTES
-from stopwise.operators.enrich import stop_directory
+from stopwise.operators.density import DEFAULT_MINUTES
+from stopwise.operators.enrich import at_stops, project_arrivals, stop_directory, with_pull_time
+from stopwise.operators.nearest import ClusterIndex
 from stopwise.operators.sizing import side_by_side
-from stopwise.sources.snapshots import latest_published
+from stopwise.sources.files import KEEP_EMPTY_TEXTS
+from stopwise.sources.published import open_published
+from stopwise.sources.snapshots import LandedHistory, read_latest
 from stopwise.sources.tables import Tables
+from stopwise.sources.workspace import checkpointed
 
 # Long enough to take in every bus that is on its way at all.
 LONG_HORIZON_MINUTES = 1000
@@ -22,17 +25,31 @@ def _traffic_history(tables: Tables, minutes: int) -> DataFrame:
     return density.feed_traffic(tables["arrivals"], _directory(tables), minutes)
 
 
-def density_dashboard_job(spark: SparkSession, tables_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
-    """The map's table, busiest first: buses reaching each cluster soon, in the latest published snapshot."""
-    if minutes not in SLIDER_MINUTES:
-        raise ValueError(f"The horizon must be {SLIDER_MINUTES[0]} to {SLIDER_MINUTES[-1]} minutes, not {minutes}")
+def density_dashboard_job(
+    spark: SparkSession,
+    tables_dir: str,
+    minutes: int = DEFAULT_MINUTES,
+    output: str | None = None,
+    snapshots: str | None = None,
+) -> DataFrame:
+    """The map's table, busiest first: buses reaching each cluster soon, in the latest published snapshot.
+
+    The snapshot is taken from the landed arrivals, and only the unclustered stops that it names are recovered. With
+    ``output``, an index of the landed files is kept there, so that a repeated run opens no old file. Alternatively,
+    ``snapshots`` names a table that enrichment has published, and then nothing but its newest snapshot is read.
+    """
+    density.check_horizon(minutes)
+    if snapshots:
+        enriched = read_latest(open_published(spark, snapshots), **KEEP_EMPTY_TEXTS)
+        return density.map_table(density.area_traffic(enriched, minutes, by=["pull_time"]))
     tables = Tables(spark, tables_dir)
-    snapshot, directory = side_by_side(
-        spark, lambda: latest_published(tables["arrivals"], tables["snapshot_runs"]), lambda: _directory(tables)
+    snapshot, index = side_by_side(
+        spark,
+        lambda: checkpointed(project_arrivals(LandedHistory(tables, output).latest_published())),
+        lambda: ClusterIndex(tables["clustered_stops"]),
     )
-    shaded = density.shade(density.feed_traffic(snapshot, directory, minutes))
-    stamped = shaded.withColumn("last_updated", local_time("pulled_at").cast("string"))
-    return density.busiest_first(stamped.drop("pulled_at"))
+    directory = stop_directory(tables["clustered_stops"], at_stops(tables["stops"], snapshot), index)
+    return density.map_table(with_pull_time(density.feed_traffic(snapshot, directory, minutes)))
 
 
 def density_history(spark: SparkSession, tables_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
@@ -90,7 +107,7 @@ def cluster_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_density_history(spark: SparkSession, tables_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
-    """An estimate of the approaching buses per cluster and snapshot, in one shuffle of bounded summaries."""
+    """An estimate of the approaching buses per cluster and snapshot, from bit sets of bounded size."""
     tables = Tables(spark, tables_dir)
     return sketches.estimate_density(tables["arrivals"], tables["clustered_stops"], minutes)
 
@@ -111,3 +128,11 @@ def density_anomaly_detection(spark: SparkSession, tables_dir: str, minutes: int
     """Every cluster and snapshot scored against normal traffic, with surges, shortfalls and feed faults flagged."""
     tables = Tables(spark, tables_dir)
     return models.score_anomalies(tables["arrivals"], tables["clustered_stops"], minutes)
+
+
+def later_session_anomalies(spark: SparkSession, tables_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """A later session of the feed scored against the history, with surges, shortfalls and cut-off pulls flagged."""
+    tables = Tables(spark, tables_dir)
+    return models.score_against_history(
+        tables["later_arrivals"], tables["arrivals"], tables["clustered_stops"], minutes
+    )

@@ -5,14 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.operators import enrich, health, listings, sightings
-from stopwise.sources.feed import parse_predictions
+from stopwise.sources.feed import FeedFolder, parse_predictions
 from stopwise.sources.tables import Tables
 
 MAIN_INTERCHANGE = "Quillmoor Cross Interchange"
 
 
-def parse_feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw feed pulls as typed prediction rows, before any enrichment."""
+def parse_feed_responses(spark: SparkSession, tables_dir: str, feed_folder: str | None = None) -> DataFrame:
+    """Raw feed pulls as typed prediction rows, before any enrichment.
+
+    With ``feed_folder``, its JSON files take the place of the table ``feed_responses``.
+    """
+    if feed_folder:
+        return parse_predictions(FeedFolder(spark, feed_folder).responses())
     return parse_predictions(Tables(spark, tables_dir)["feed_responses"])
 
 

@@ -43,11 +43,11 @@ class CollectedStops:
         """The ids that need no lookup: those of ``catalogue`` and those found so far."""
         return catalogue.select("naptan_id").union(self.stops().select("naptan_id"))
 
-    def store(self, answers: DataFrame, at: datetime, batch_id: int | None = None) -> None:
+    def store(self, answers: DataFrame, at: datetime) -> None:
         """Log the failed answers and append the good ones. Where there is nothing to add, nothing is written."""
         failed, found = answers.where("NOT is_good"), answers.where("is_good")
         if not failed.isEmpty():
-            self.failures.append(failed.withColumn("failed_at", instant(at)), batch_id)
+            self.failures.append(failed.withColumn("failed_at", instant(at)))
         if found.isEmpty():
             return
         if self.flat:

@@ -1,14 +1,25 @@
 """Raw answers of the arrivals feed, turned into typed predictions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from datetime import datetime
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from stopwise.functions.clock import parse_iso_time
+from stopwise.functions.clock import parse_iso_time, to_micros
 from stopwise.functions.parsing import json_objects, whole_number
+from stopwise.sources.files import Location, no_rows
+from stopwise.sources.schemas import INPUT_TABLES
 
 # The feed's names for the fields of a prediction.
 FEED_FIELDS = ("vehicleId", "naptanId", "lineId", "timestamp", "timeToStation", "stationName")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+# Spark's text writer chooses its own file names.
+_PAGE_FILES = "{*.json,part-*.txt}"
+
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``items``, the elements of each body; null unless the status is 200 and the body a well-formed array."""
@@ -51,16 +62,46 @@ def parse_predictions(responses: DataFrame) -> DataFrame:
     return predictions_of(parse_bodies(responses.where("http_status = 200")))
 
 
-def read_feed_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Landed files ``snapshot_id=<UTC epoch seconds>/<page>.json``, each a JSON array, as feed responses."""
-    reader = spark.readStream if streaming else spark.read
-    pages = reader.text(f"{folder.rstrip('/')}/snapshot_id=*/*.json", wholetext=True)
-    epoch = "TIMESTAMP_NTZ '1970-01-01'"
-    snapshot_id = r"bigint(regexp_extract(_metadata.file_path, r'snapshot_id=(\d+)/[^/]+$', 1))"
-    return pages.selectExpr(
-        f"xxhash64({snapshot_id}, _metadata.file_name) AS response_id",
-        f"{epoch} + {snapshot_id} * INTERVAL 1 SECOND AS pulled_at",
-        f"{epoch} + unix_millis(_metadata.file_modification_time) * INTERVAL '0.001' SECOND AS received_at",
-        "200 AS http_status",
-        "value AS body",
-    )
+@dataclass(frozen=True)
+class FeedFolder:
+    """Pages of the feed as files ``snapshot_id=<UTC epoch seconds>/<page>.json``, each of which is one JSON array.
+
+    The seconds have a fraction only if the pull has one, and then without trailing zeros.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def _read(self, reader: DataFrameReader | DataStreamReader, snapshot: str) -> DataFrame:
+        path = f"{self.folder.rstrip('/')}/snapshot_id={snapshot}"
+        pages = reader.text(path, wholetext=True, pathGlobFilter=_PAGE_FILES, recursiveFileLookup=True)
+        seconds = r"CAST(regexp_extract(_metadata.file_path, r'snapshot_id=(-?[\d.]+)/', 1) AS DECIMAL(18, 6))"
+        return pages.selectExpr(
+            f"xxhash64({seconds}, _metadata.file_name) AS response_id",
+            f"{_EPOCH} + make_dt_interval(0, 0, 0, {seconds}) AS pulled_at",
+            f"{_EPOCH} + unix_millis(_metadata.file_modification_time) * INTERVAL '0.001' SECOND AS received_at",
+            "200 AS http_status",
+            "value AS body",
+        )
+
+    def responses(self) -> DataFrame:
+        """All pages as feed responses, received when their file was written."""
+        return self._read(self.spark.read, "*")
+
+    def stream(self) -> DataFrame:
+        """The same as a stream of the files as they land."""
+        return self._read(self.spark.readStream, "*")
+
+    def pull(self, pulled_at: datetime) -> DataFrame:
+        """The pages of one pull, found without listing the others."""
+        snapshot = f"{Decimal(to_micros(pulled_at)).scaleb(-6).normalize():f}"
+        if not Location(self.spark, f"{self.folder}/snapshot_id={snapshot}").exists():
+            return no_rows(self.spark, INPUT_TABLES["feed_responses"])
+        return self._read(self.spark.read, snapshot)
+
+    def land(self, responses: DataFrame) -> None:
+        """Write the body of every status-200 response, sound or not, as a file of its own. The folder must be new."""
+        seconds = f"string(CAST(pulled_at - {_EPOCH} AS DECIMAL(18, 6)))"
+        pages = responses.where("http_status = 200 AND body IS NOT NULL").hint("rebalance")
+        pages = pages.selectExpr("body", rf"regexp_replace({seconds}, r'\.?0{{1,6}}$', '') AS snapshot_id")
+        pages.write.option("maxRecordsPerFile", 1).partitionBy("snapshot_id").text(self.folder)

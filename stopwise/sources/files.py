@@ -72,11 +72,6 @@ class Location:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
-    def last_match(self) -> str | None:
-        """The last in alphabetical order of the paths that match this one as a pattern."""
-        matches = self._files.globStatus(self._path)
-        return matches[-1].getPath().toString() if matches else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -84,9 +79,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create this file, which must not exist yet."""
-        stream = self._files.create(self._path, False)
+    def write_text(self, text: str, replace: bool = False) -> None:
+        """Create this file, which must not exist yet unless it is to be replaced."""
+        stream = self._files.create(self._path, replace)
         try:
             stream.write(text.encode())
         finally:

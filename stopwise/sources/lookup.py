@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.parsing import json_object, json_objects, number
 
-# Takes distinct ``naptan_id`` values and gives at most one (naptan_id, http_status, body) row for each.
+# Takes distinct ``naptan_id`` values and gives at most one (naptan_id, http_status, body) row for each. For a bulk
+# service, such a value is several ids joined by commas.
 Lookup = Callable[[DataFrame], DataFrame]
 # Takes a URL and gives the status and the body.
 Transport = Callable[[str], tuple[int | None, str | None]]
@@ -40,6 +41,30 @@ def landed_lookup(responses: DataFrame) -> Lookup:
     return look_up
 
 
+def landed_bulk_lookup(responses: DataFrame) -> Lookup:
+    """A bulk lookup that puts its arrays together from the newest earlier response about each id.
+
+    An id without a good answer gives a null element, and a server error about any id fails the whole request.
+    """
+
+    def look_up(requests: DataFrame) -> DataFrame:
+        asked = requests.selectExpr("naptan_id AS request", "posexplode(split(naptan_id, ',')) AS (place, id)")
+        answers = landed_lookup(responses)(asked.selectExpr("id AS naptan_id").distinct())
+        is_good = (F.col("http_status") == 200) & json_object("body", STOP_FIELDS).isNotNull()
+        elements = answers.withColumn("body", F.when(is_good, F.col("body"))).withColumnRenamed("naptan_id", "id")
+        listed = "array_join(sort_array(collect_list(struct(place, body))).body, ',', 'null')"
+        return (
+            asked.join(elements, "id", "left")
+            .groupBy(F.col("request").alias("naptan_id"))
+            .agg(
+                F.expr("IF(max(http_status) >= 500, max(http_status), 200) AS http_status"),
+                F.expr(f"'[' || {listed} || ']' AS body"),
+            )
+        )
+
+    return look_up
+
+
 def http_get(url: str) -> tuple[int | None, str | None]:
     """The default transport."""
     try:
@@ -79,7 +104,8 @@ def http_lookup(
     return look_up
 
 
-def _stop_details(stop: str) -> list[Column]:
+def stop_fields(stop: str) -> list[Column]:
+    """The catalogue's columns from a parsed object of the service."""
     return [
         F.expr(f"{stop}.commonName AS common_name"),
         number(f"{stop}.lat").alias("latitude"),
@@ -97,7 +123,7 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     stop = F.when(F.col("http_status") == 200, json_object("body", STOP_FIELDS))
     # Filters do not pass through a generator, so the body is parsed once however the result is filtered.
     parsed = responses.select(*others, F.explode(F.array(stop)).alias("stop"))
-    return parsed.select(*others, F.expr("stop IS NOT NULL AS is_good"), *_stop_details("stop"))
+    return parsed.select(*others, F.expr("stop IS NOT NULL AS is_good"), *stop_fields("stop"))
 
 
 def parse_bulk_answers(responses: DataFrame) -> DataFrame:
@@ -116,5 +142,5 @@ def bulk_stops(parsed: DataFrame) -> DataFrame:
         "request_id", "split(naptan_ids, ',') AS ids", "posexplode(items) AS (place, stop)"
     )
     return pairs.where("stop IS NOT NULL").select(
-        "request_id", F.expr("place + 1 AS item_no"), F.expr("ids[place] AS naptan_id"), *_stop_details("stop")
+        "request_id", F.expr("place + 1 AS item_no"), F.expr("ids[place] AS naptan_id"), *stop_fields("stop")
     )

@@ -1,13 +1,15 @@
 """Output tables that readers see whole or not at all.
 
 Spark's own overwrite deletes the old files before the new ones exist, and its append repeats itself on a rerun.
-Here each write goes to a new folder, and a small commit record, created last, lists the folders that make up the
-table. Nothing is overwritten or deleted, so a reader that started earlier finishes undisturbed::
+Here each write goes to a new folder, and a small commit record, created last, says which folders make up the
+table. No data is overwritten or deleted, so a reader that started earlier finishes undisturbed::
 
     <root>/data/<write>/[part=<key>/]...
     <root>/commits/<version>.json
+    <root>/version
 
-A table has one writer at a time.
+The cost of a write does not grow with the table's age. ``version`` points at the newest record, and a record spells
+out only the pages of partitions that it changes. A table has one writer at a time.
 """
 
 import json
@@ -15,6 +17,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -26,6 +29,9 @@ from stopwise.sources.workspace import checkpointed
 
 PUBLISH_ATTEMPTS = 5
 FIRST_RETRY_SECONDS = 0.1
+APPENDS_PER_MERGE = 16
+
+STORAGE_ERRORS = (OSError, Py4JJavaError)
 
 _PART = "part"
 _ONLY_PART = 0
@@ -37,29 +43,48 @@ class PublishError(RuntimeError):
     """Fully written data could not be made visible. The table is as it was."""
 
 
+def publish_with_retries(promote: Callable[[], None], place: str) -> None:
+    """Run a step that makes data visible at ``place`` and is safe to repeat, until it works or has failed too often."""
+    for attempt in range(1, PUBLISH_ATTEMPTS + 1):
+        try:
+            return promote()
+        except STORAGE_ERRORS as error:
+            log.warning("Attempt %d to publish %s failed: %s", attempt, place, error)
+            if attempt == PUBLISH_ATTEMPTS:
+                raise PublishError(f"Gave up publishing {place} after {attempt} attempts") from error
+            time.sleep(FIRST_RETRY_SECONDS * 2 ** (attempt - 1))
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: the folders of each partition, and which partitions this version changed."""
+    """One version of a table.
+
+    Partitions are grouped into pages of ``keys_per_page`` keys. ``pages`` names the version whose record lists each
+    page, and ``folders`` is that list for the pages which this version changed. ``writes`` counts the appends that
+    the table is made of.
+    """
 
     version: int = 0
+    pages: dict[int, int] = field(default_factory=dict)
     folders: dict[int, list[str]] = field(default_factory=dict)
     changed: list[int] = field(default_factory=list)
     batch_id: int = -1
+    writes: int = 0
+    keys_per_page: int = 1
     schema: str = ""
     file_format: FileFormat = PARQUET
 
-    @property
-    def name(self) -> str:
-        return f"{self.version:012d}.json"
+
+def _record_name(version: int) -> str:
+    return f"{version:012d}.json"
 
 
 @dataclass(frozen=True, eq=False)
 class PublishedTable:
     """A table under ``root`` with a declared ``schema``.
 
-    ``partition`` gives each row a whole-number key, such as its snapshot or time slot. The commit record lists the
-    keys, so they should follow the calendar rather than the row count. With ``staging``, files are written under
-    that folder and moved to ``root`` on publication.
+    ``partition`` gives each row a whole-number key, such as its snapshot or time slot. The commit records list the
+    keys, so they should follow the calendar rather than the row count, and ``keys_per_page`` should span about a day.
 
     Every write takes an optional ``batch_id`` from a stream and does nothing if that batch is already in the table.
     """
@@ -69,55 +94,92 @@ class PublishedTable:
     schema: str
     partition: Column | None = None
     file_format: FileFormat = PARQUET
-    staging: str | None = None
+    keys_per_page: int = 96
 
     def last_commit(self) -> Commit:
         """The version that readers see now; version 0 if nothing has been published."""
-        return _last_commit(self.spark, self.root)
+        version = self._noted_version()
+        while self._record(version + 1).exists():
+            version += 1
+        return self._commit(version) if version else Commit()
+
+    def folders(self) -> dict[int, list[str]]:
+        """The folders of every published partition."""
+        commit = self.last_commit()
+        return self._folders(commit, commit.pages)
+
+    def keys(self, since: int | None = None) -> list[int]:
+        """The published partitions in ascending order, with or without rows: all, or those from ``since`` on."""
+        commit = self.last_commit()
+        pages = (page for page in commit.pages if since is None or page >= since // self.keys_per_page)
+        return sorted(key for key in self._folders(commit, pages) if since is None or key >= since)
 
-    def keys(self) -> list[int]:
-        """The published partitions in ascending order, including those published without rows."""
-        return sorted(self.last_commit().folders)
+    def last_key(self, before: int | None = None) -> int | None:
+        """The greatest published partition, or the greatest below ``before``; None if there is none."""
+        commit = self.last_commit()
+        for page in sorted(commit.pages, reverse=True):
+            if before is None or page * self.keys_per_page < before:
+                if keys := [key for key in self._folders(commit, [page]) if before is None or key < before]:
+                    return max(keys)
+        return None
 
-    def read(self, keys: Iterable[int] | None = None) -> DataFrame:
+    def read(self, keys: Iterable[int] | None = None, **options: str) -> DataFrame:
         """The published rows, or only those of some partitions."""
-        folders = self.last_commit().folders
-        chosen = folders if keys is None else keys
-        paths = [f"{self.root}/data/{folder}" for key in chosen for folder in folders.get(key, [])]
-        return self.file_format.read(self.spark, self.schema, paths)
+        if keys is None:
+            chosen = self.folders().values()
+        else:
+            keys = list(keys)
+            folders = self._folders(self.last_commit(), self._pages_of(keys))
+            chosen = (folders.get(key, []) for key in keys)
+        return self._read_folders((folder for own in chosen for folder in own), **options)
 
     def holds_batch(self, batch_id: int | None) -> bool:
         """Whether this batch is a replay. Spark replays only the last one, so an earlier id is an error."""
-        if batch_id is None:
-            return False
-        if batch_id < (last := self.last_commit().batch_id):
-            raise RuntimeError(f"{self.root} holds batch {last} but was given {batch_id}: was the checkpoint lost?")
-        return batch_id == last
+        return self._is_replay(self.last_commit(), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table."""
-        self._write(rows, batch_id, dropped=self.keys())
+        before = self.last_commit()
+        self._write(Commit(before.version, batch_id=before.batch_id), rows, batch_id)
 
     def replace_partitions(self, rows: DataFrame, keys: Iterable[int], batch_id: int | None = None) -> None:
         """Empty the partitions ``keys``, add ``rows`` and leave every other partition as it is."""
-        keys = list(keys)
-        self._write(rows, batch_id, dropped=keys, declared=keys)
+        before, keys = self.last_commit(), list(keys)
+        stored = self._folders(before, self._pages_of(keys))
+        self._write(before, rows, batch_id, keys, {folder for key in keys for folder in stored.get(key, [])})
 
     def append(self, rows: DataFrame, batch_id: int | None = None, keys: Iterable[int] = ()) -> None:
-        """Add ``rows``. The partitions ``keys`` count as published even if no row falls into them."""
-        self._write(rows, batch_id, declared=keys)
+        """Add ``rows``. The partitions ``keys`` count as published even if no row falls into them.
+
+        A table without partitions merges its folders the way digits carry, so that their number and the times that a
+        row is rewritten both grow with the logarithm of the appends.
+        """
+        before, carries, merged = self.last_commit(), 0, []
+        while self.partition is None and (before.writes + 1) % APPENDS_PER_MERGE ** (carries + 1) == 0:
+            carries += 1
+        if carries:
+            merged = before.folders[_ONLY_PART][-carries * (APPENDS_PER_MERGE - 1) :]
+            rows = self._read_folders(merged).union(rows.to(StructType.fromDDL(self.schema))).hint("rebalance")
+        self._write(before, rows, batch_id, keys, set(merged))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``."""
-        if self.holds_batch(batch_id):
+        before = self.last_commit()
+        if self._is_replay(before, batch_id):
             return
-        keys = self.keys()
-        if keys and self.partition is not None:
+        if self.partition is None:
+            return self.replace(combine(self.read(), rows), batch_id)
+        keys = []
+        if before.pages:
             rows = checkpointed(rows)
             keys = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        self.replace_partitions(combine(self.read(keys), rows), keys, batch_id)
+        self.replace_partitions(self.regrouped(combine(self.read(keys), rows)), keys, batch_id)
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Gather shuffled rows by partition before a write, or else every task would put a file into each of them."""
+        return rows.withColumn(_PART, self.partition).hint("rebalance", _PART).drop(_PART)
 
     def unused_paths(self) -> list[str]:
         """What superseded and abandoned writes left behind.
@@ -125,53 +187,96 @@ class PublishedTable:
         A retention policy may clear these paths once they are older than any running read or write.
         """
         commit = self.last_commit()
-        used = {folder.partition("/")[0] for folders in commit.folders.values() for folder in folders} | {commit.name}
+        used = {folder.partition("/")[0] for own in self._folders(commit, commit.pages).values() for folder in own}
+        used |= {_record_name(version) for version in (commit.version, *commit.pages.values())}
         folders = (f"{self.root}/data", f"{self.root}/commits")
         return [f"{at}/{name}" for at in folders for name in Location(self.spark, at).children() if name not in used]
 
+    def _record(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/commits/{_record_name(version)}")
+
+    def _noted_version(self) -> int:
+        """Where to start looking for the newest record. The note may lag, and only without it are records listed."""
+        note = Location(self.spark, f"{self.root}/version")
+        if note.exists():
+            with suppress(ValueError, *STORAGE_ERRORS):
+                return int(note.read_text())
+        names = Location(self.spark, f"{self.root}/commits").children()
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+    def _commit(self, version: int) -> Commit:
+        record = json.loads(self._record(version).read_text())
+        by_number = {name: {int(key): value for key, value in record[name].items()} for name in ("pages", "folders")}
+        return Commit(**record | by_number | {"file_format": FileFormat(**record["file_format"])})
+
+    def _pages_of(self, keys: Iterable[int]) -> set[int]:
+        return {key // self.keys_per_page for key in keys}
+
+    def _folders(self, commit: Commit, pages: Iterable[int]) -> dict[int, list[str]]:
+        """The folders of all partitions on the given pages."""
+        wanted = {page: commit.pages[page] for page in pages if page in commit.pages}
+        return {
+            key: folders
+            for version in set(wanted.values())
+            for key, folders in (commit if version == commit.version else self._commit(version)).folders.items()
+            if wanted.get(key // self.keys_per_page) == version
+        }
+
+    def _read_folders(self, folders: Iterable[str], **options: str) -> DataFrame:
+        paths = [f"{self.root}/data/{folder}" for folder in folders]
+        return self.file_format.read(self.spark, self.schema, paths, **options)
+
+    def _is_replay(self, commit: Commit, batch_id: int | None) -> bool:
+        if batch_id is not None and batch_id < commit.batch_id:
+            raise RuntimeError(f"{self.root} holds batch {commit.batch_id}, not {batch_id}: was the checkpoint lost?")
+        return batch_id == commit.batch_id
+
     def _write(
-        self, rows: DataFrame, batch_id: int | None, dropped: Iterable[int] = (), declared: Iterable[int] = ()
+        self,
+        before: Commit,
+        rows: DataFrame,
+        batch_id: int | None,
+        declared: Iterable[int] = (),
+        superseded: set[str] = frozenset(),
     ) -> None:
-        if self.holds_batch(batch_id):
+        if self._is_replay(before, batch_id):
             return
-        before = self.last_commit()
-        name = uuid.uuid4().hex
-        added = {**{key: [] for key in declared}, **self._stage(rows, name)}
-        kept = {key: before.folders[key] for key in before.folders.keys() - set(dropped)}
-        folders = {key: kept.get(key, []) + added.get(key, []) for key in sorted(kept.keys() | added.keys())}
-        last_batch = before.batch_id if batch_id is None else batch_id
-        commit = Commit(before.version + 1, folders, sorted(added), last_batch, self.schema, self.file_format)
-        self._publish(name, commit)
-
-    def _stage(self, rows: DataFrame, name: str) -> dict[int, list[str]]:
+        added = {**{key: [] for key in declared}, **self._stage(rows)}
+        pages, version = self._pages_of(added), before.version + 1
+        stored = self._folders(before, pages)
+        commit = Commit(
+            version,
+            pages=before.pages | dict.fromkeys(pages, version),
+            folders={
+                key: [folder for folder in stored.get(key, []) if folder not in superseded] + added.get(key, [])
+                for key in sorted(stored.keys() | added.keys())
+            },
+            changed=sorted(added),
+            batch_id=before.batch_id if batch_id is None else batch_id,
+            writes=before.writes + 1,
+            keys_per_page=self.keys_per_page,
+            schema=self.schema,
+            file_format=self.file_format,
+        )
+        publish_with_retries(lambda: self._promote(commit), self.root)
+        with suppress(*STORAGE_ERRORS):
+            Location(self.spark, f"{self.root}/version").write_text(str(version), replace=True)
+
+    def _stage(self, rows: DataFrame) -> dict[int, list[str]]:
         """Write files that no reader sees yet, and return their folders by partition."""
-        folder = f"{self.staging or self.root + '/data'}/{name}"
-        rows = rows.to(StructType.fromDDL(self.schema))
+        name = uuid.uuid4().hex
+        folder = f"{self.root}/data/{name}"
         if self.partition is None:
-            self.file_format.writer(rows).save(folder)
+            self.file_format.writer(rows.to(StructType.fromDDL(self.schema))).save(folder)
             return {_ONLY_PART: [name]}
-        self.file_format.writer(rows.withColumn(_PART, self.partition)).partitionBy(_PART).save(folder)
+        keyed = rows.withColumn(_PART, self.partition).to(StructType.fromDDL(f"{self.schema}, {_PART} BIGINT"))
+        self.file_format.writer(keyed).partitionBy(_PART).save(folder)
         parts = [child for child in Location(self.spark, folder).children() if child.startswith(f"{_PART}=")]
         return {int(part.partition("=")[2]): [f"{name}/{part}"] for part in parts}
 
-    def _publish(self, name: str, commit: Commit) -> None:
-        for attempt in range(1, PUBLISH_ATTEMPTS + 1):
-            try:
-                self._promote(name, commit)
-                return
-            except (OSError, Py4JJavaError) as error:
-                log.warning("Attempt %d to publish %s failed: %s", attempt, self.root, error)
-                if attempt == PUBLISH_ATTEMPTS:
-                    raise PublishError(f"Gave up publishing {self.root} after {attempt} attempts") from error
-                time.sleep(FIRST_RETRY_SECONDS * 2 ** (attempt - 1))
-
-    def _promote(self, name: str, commit: Commit) -> None:
+    def _promote(self, commit: Commit) -> None:
         """Make a staged write visible. Safe to repeat after a failure at any point."""
-        home = Location(self.spark, f"{self.root}/data/{name}")
-        if self.staging and not home.exists():
-            Location(self.spark, f"{self.staging}/{name}").move_to(home)
-        text = json.dumps(asdict(commit))
-        record = Location(self.spark, f"{self.root}/commits/{commit.name}")
+        text, record = json.dumps(asdict(commit)), self._record(commit.version)
         if record.exists() and record.read_text() == text:
             return
         draft = Location(self.spark, f"{self.root}/commits/{uuid.uuid4().hex}.draft")
@@ -179,16 +284,6 @@ class PublishedTable:
         draft.move_to(record)
 
 
-def _last_commit(spark: SparkSession, root: str) -> Commit:
-    newest = Location(spark, f"{root}/commits/*.json").last_match()
-    if newest is None:
-        return Commit()
-    record = json.loads(Location(spark, newest).read_text())
-    record["folders"] = {int(key): folders for key, folders in record["folders"].items()}
-    record["file_format"] = FileFormat(**record["file_format"])
-    return Commit(**record)
-
-
 def publish(rows: DataFrame, root: str) -> PublishedTable:
     """Replace the Parquet table under ``root`` with ``rows``, under their own schema."""
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
@@ -197,9 +292,14 @@ def publish(rows: DataFrame, root: str) -> PublishedTable:
     return table
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """Read any table that a job or stream has published, in the schema and format that it was published with."""
-    commit = _last_commit(spark, root)
+def open_published(spark: SparkSession, root: str) -> PublishedTable:
+    """Any table that a job or stream has published, for reading in the schema and format that it was published with."""
+    commit = PublishedTable(spark, root, schema="").last_commit()
     if not commit.version:
         raise FileNotFoundError(f"Nothing has been published under {root}")
-    return PublishedTable(spark, root, commit.schema, file_format=commit.file_format).read()
+    return PublishedTable(spark, root, commit.schema, None, commit.file_format, commit.keys_per_page)
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a table that a job or stream has published."""
+    return open_published(spark, root).read()

@@ -20,6 +20,7 @@ INPUT_TABLES = {
     "probe_points": "point_id BIGINT, latitude DOUBLE, longitude DOUBLE",
     "run_messages": "message_id BIGINT, topic STRING, published_at TIMESTAMP_NTZ, payload BINARY",
 }
+INPUT_TABLES |= {"later_arrivals": INPUT_TABLES["arrivals"], "later_stops": INPUT_TABLES["stops"]}
 
 # Stored column names, and what the library calls them once they are read.
 STANDARD_NAMES = {"longitud": "longitude", "cluster_agglomerative": "cluster_id"}

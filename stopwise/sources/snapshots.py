@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +10,17 @@ from stopwise.functions.clock import epoch_micros, instant
 from stopwise.sources.files import PARQUET, FileFormat
 from stopwise.sources.published import PublishedTable
 from stopwise.sources.schemas import ENRICHED
+from stopwise.sources.tables import Tables
 from stopwise.sources.workspace import checkpointed
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 def snapshot_table(
     spark: SparkSession, root: str, schema: str = ENRICHED, file_format: FileFormat = PARQUET
 ) -> PublishedTable:
     """A table with one partition per snapshot, keyed by the pull instant in microseconds."""
-    return PublishedTable(spark, root, schema, epoch_micros("pulled_at"), file_format)
+    return PublishedTable(spark, root, schema, epoch_micros("pulled_at"), file_format, _MICROS_PER_DAY)
 
 
 def snapshot_keys(rows: DataFrame) -> list[int]:
@@ -24,44 +28,49 @@ def snapshot_keys(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select("pulled_at").distinct().select(epoch_micros("pulled_at")).collect())
 
 
-def read_latest(snapshots: PublishedTable) -> DataFrame:
+def read_latest(snapshots: PublishedTable, **options: str) -> DataFrame:
     """The newest fully written snapshot. An older one never displaces it, however late that one is stored."""
-    return snapshots.read(snapshots.keys()[-1:])
+    newest = snapshots.last_key()
+    return snapshots.read([] if newest is None else [newest], **options)
 
 
 def _pulls_by_file(arrivals: DataFrame) -> DataFrame:
-    return arrivals.select("pulled_at", "_metadata.file_path").distinct()
-
-
-def _from_files(arrivals: DataFrame, files: list[str], first: datetime, last: datetime) -> DataFrame:
-    """Spark does not push filters on zone-less timestamps into Parquet, so the scan is told which files to open."""
-    opened = arrivals.where(F.col("_metadata.file_path").isin(files))
-    return opened.where(F.col("pulled_at").between(instant(first), instant(last)))
+    return arrivals.select(F.input_file_name().alias("file"), "pulled_at").distinct()
 
 
 class LandedHistory:
-    """A file-based arrivals table whose snapshots can be read a stretch at a time, without scanning the rest.
+    """The landed arrivals with an index of which files hold which snapshots, so that only those files are opened.
 
-    It costs one scan of ``pulled_at`` and holds one entry per file and per pull, like Spark's own file listing.
+    Spark does not push filters on zone-less timestamps into Parquet, so the index costs a scan of ``pulled_at``. With
+    an ``output`` folder it is kept there as ``arrival_files``, and later runs scan only the files that have landed
+    since. A landed file must not change.
     """
 
-    def __init__(self, arrivals: DataFrame):
-        pulls = checkpointed(_pulls_by_file(arrivals))
-        self.keys = snapshot_keys(pulls)
-        self._arrivals = arrivals
-        self._spans = pulls.groupBy("file_path").agg(F.min("pulled_at"), F.max("pulled_at")).collect()
+    def __init__(self, tables: Tables, output: str | None = None):
+        self._tables = tables
+        self._pulls = self._stored_index(output) if output else checkpointed(_pulls_by_file(tables["arrivals"]))
+
+    def _stored_index(self, output: str) -> DataFrame:
+        spark = self._tables.spark
+        index = PublishedTable(spark, f"{output}/arrival_files", "file STRING, pulled_at TIMESTAMP_NTZ")
+        listed = spark.createDataFrame(pa.table({"file": pa.array(self._tables["arrivals"].inputFiles(), pa.string())}))
+        unseen = listed.join(index.read(), "file", "left_anti")
+        if files := [row.file for row in unseen.collect()]:
+            index.append(unseen.join(_pulls_by_file(self._tables.from_files("arrivals", files)), "file", "left"))
+        return index.read().where("pulled_at IS NOT NULL").join(listed, "file", "left_semi")
+
+    def keys(self) -> list[int]:
+        """The partition keys of all landed snapshots, oldest first."""
+        return snapshot_keys(self._pulls)
 
     def between(self, first: datetime, last: datetime) -> DataFrame:
         """The rows pulled from ``first`` to ``last``, both included."""
-        files = [path for path, oldest, newest in self._spans if oldest <= last and newest >= first]
-        return _from_files(self._arrivals, files, first, last)
-
-
-def latest_published(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
-    """The newest snapshot of a file-based arrivals table that has both rows and a run with the outcome 'published'."""
-    published = _pulls_by_file(arrivals).join(runs.where("outcome = 'published'"), "pulled_at", "left_semi")
-    newest_in_file = dict(published.groupBy("file_path").agg(F.max("pulled_at")).collect())
-    if not newest_in_file:
-        return arrivals.limit(0)
-    newest = max(newest_in_file.values())
-    return _from_files(arrivals, [path for path, last in newest_in_file.items() if last == newest], newest, newest)
+        in_stretch = F.col("pulled_at").between(instant(first), instant(last))
+        files = [row.file for row in self._pulls.where(in_stretch).select("file").distinct().collect()]
+        return self._tables.from_files("arrivals", files).where(in_stretch)
+
+    def latest_published(self) -> DataFrame:
+        """The newest snapshot that has both rows and a run with the outcome 'published'."""
+        runs = self._tables["snapshot_runs"].where("outcome = 'published'")
+        newest = self._pulls.join(runs, "pulled_at", "left_semi").agg(F.max("pulled_at")).first()[0]
+        return self._tables.from_files("arrivals", []) if newest is None else self.between(newest, newest)

@@ -1,6 +1,8 @@
 """The input tables, as batches or as streams, under their declared schemas and standard column names."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,11 @@ class Tables:
             return landed.unionByName(discovered.stops())
         return landed
 
+    def from_files(self, name: str, files: Iterable[str]) -> DataFrame:
+        """The rows in some of a landed table's files, which are given by URL as Spark lists them."""
+        rows = self.file_format.read(self.spark, INPUT_TABLES[name], [unquote(file) for file in files])
+        return rows.withColumnsRenamed(STANDARD_NAMES)
+
     def version(self, name: str) -> tuple:
         """A value that changes when the table gains or loses files or is replaced. No data is read for it."""
         landed = Location(self.spark, self._path(name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopwise.sources.published import PublishedTable
-from stopwise.sources.workspace import output_folder
+from stopwise.sources.workspace import checkpointed, output_folder
 
 REFRESH_INTERVAL = "30 seconds"
 SLOT_SECONDS = 900
@@ -63,7 +63,7 @@ def _add_copies(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy(*keys).agg(F.sum("copies").alias("copies"))
 
 
-class RollupStream(Stream):
+class FactStream(Stream):
     """Counts distinct *facts* in one table and derives a result table from them, slot by slot.
 
     Counts merge in any order, so batching cannot change the result. Subclasses declare both schemas and the time
@@ -83,11 +83,15 @@ class RollupStream(Stream):
 
     @abstractmethod
     def to_facts(self, source: DataFrame) -> DataFrame:
-        """Reduce the streaming rows to the columns of a fact."""
+        """Reduce the streaming rows to what a fact is made from."""
+
+    def complete(self, batch: DataFrame) -> DataFrame:
+        """Finish the facts of one batch, with the joins that must count their keys first in order to salt hot ones."""
+        return batch
 
     @abstractmethod
-    def derive(self, facts: DataFrame) -> DataFrame:
-        """The result rows for the counted facts of whole slots."""
+    def revise(self, slots: list[int], batch_id: int) -> None:
+        """Bring the results up to date with the facts of the changed ``slots``."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return self.to_facts(source).writeStream.foreachBatch(self.absorb)
@@ -97,28 +101,48 @@ class RollupStream(Stream):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. If it is replayed, each table takes it only if it has not already."""
-        self.facts.merge(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")), _add_copies, batch_id)
+        facts = self.complete(batch)
+        self.facts.merge(facts.groupBy(*facts.columns).agg(F.count("*").alias("copies")), _add_copies, batch_id)
         if slots := self.facts.last_commit().changed:
             self.revise(slots, batch_id)
 
+
+class RollupStream(FactStream):
+    """Its results for a slot depend on the facts of that slot alone."""
+
+    @abstractmethod
+    def derive(self, facts: DataFrame) -> DataFrame:
+        """The result rows for the counted facts of whole slots."""
+
     def revise(self, slots: list[int], batch_id: int) -> None:
-        """Bring the results up to date with the facts of the changed ``slots``."""
-        self.results.replace_partitions(self.derive(self.facts.read(slots)), slots, batch_id)
+        self.results.replace_partitions(self.results.regrouped(self.derive(self.facts.read(slots))), slots, batch_id)
 
 
-class SpellStream(RollupStream):
-    """A rollup whose results are spells of time, which may span slots. A spell is stored in the slot where it ends.
+class SpellStream(FactStream):
+    """Its results are spells of time, which may span slots. A spell is stored in the slot where it was last seen.
 
-    New facts cannot touch a spell that ended more than a slot before them. The others are reopened, and facts are
-    read back only as far as the earliest start among those.
+    The table ``progress`` holds every spell as it stood at the end of each of its slots. A batch takes up the spells
+    of the slot before its oldest row and reads facts only from there on, however long ago those spells began.
     """
 
-    result_start: str
+    progress_schema: str
+    result_time = "last_at"
+
+    def __init__(self, spark: SparkSession, output: str | None = None):
+        super().__init__(spark, output)
+        self.progress = PublishedTable(spark, f"{self.root}_progress", self.progress_schema, time_slot("last_at"))
+
+    @abstractmethod
+    def extend(self, begun: DataFrame, earlier_facts: DataFrame, facts: DataFrame) -> DataFrame:
+        """Carry the spells that have ``begun`` by the slot of ``earlier_facts`` on through all later ``facts``.
+
+        Gives one row per spell and slot, with the columns of both tables and with whether it ``goes_on`` after it.
+        """
 
     def revise(self, slots: list[int], batch_id: int) -> None:
-        since = min(slots) - 1
-        reopened = [slot for slot in self.results.keys() if slot >= since]
-        earliest = F.least(F.min(time_slot(self.result_start)), F.lit(since))
-        first = self.results.read(reopened).agg(earliest).first()[0] if reopened else since
-        spells = self.derive(self.facts.read(slot for slot in self.facts.keys() if slot >= first))
-        self.results.replace_partitions(spells.where(time_slot(self.result_time) >= since), reopened, batch_id)
+        later = self.facts.keys(since=min(slots))
+        earlier = [slot for slot in [self.facts.last_key(before=min(slots))] if slot is not None]
+        spells = self.extend(self.progress.read(earlier), self.facts.read(earlier), self.facts.read(later))
+        spells = checkpointed(self.progress.regrouped(spells))
+        self.progress.replace_partitions(spells.where(time_slot("last_at") >= min(slots)), later, batch_id)
+        self.results.replace_partitions(spells.where("NOT goes_on"), earlier + later, batch_id)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stopwise.operators.discovery import look_up, new_stop_ids
-from stopwise.operators.placement import PLACED_STOP, initial_placement, place_stops
+from stopwise.functions.clock import instant
+from stopwise.operators.discovery import is_due_again, look_up, new_stop_ids
+from stopwise.operators.placement import PLACED_STOP, initial_placement, next_label, place_stops, stop_news
 from stopwise.operators.ward import THRESHOLD
 from stopwise.sources.collected import CollectedStops
 from stopwise.sources.lookup import Lookup, landed_lookup
@@ -15,11 +16,17 @@ from stopwise.sources.workspace import checkpointed
 from stopwise.streaming.base import Stream
 
 
+def _per_id(lookups: DataFrame) -> DataFrame:
+    totals = F.max("is_good"), F.sum("attempts"), F.max("asked_at")
+    return checkpointed(lookups.groupBy("naptan_id").agg(*totals).toDF(*lookups.columns))
+
+
 class StopDiscovery(Stream):
     """Looks up the stops that arrivals name and ``stops`` lacks, into ``discovered_stops`` and ``failures``.
 
     The catalogue itself is the state: an id that is in it is never asked about again, not even in a replayed batch.
-    An id whose lookup failed is tried again when the feed next names it.
+    Every new id is asked about at once. Ids whose lookup failed come after those, when the feed names them again
+    and a pause has passed that doubles with each failure. Catalogue and failure log are read once per start.
     """
 
     name = "discovered_stops"
@@ -29,21 +36,37 @@ class StopDiscovery(Stream):
         self.stops = stops
         self.lookup = lookup
         self.collected = CollectedStops(self.spark, self.output)
+        self._asked = None
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
+        found = self.collected.stops().selectExpr(
+            "naptan_id", "true AS is_good", "1L AS attempts", "added_at AS asked_at"
+        )
+        failed = self.collected.failures.read().selectExpr("naptan_id", "false", "1L", "failed_at")
+        self._asked = _per_id(found.union(failed))
         return source.select("naptan_id", "pulled_at").writeStream.foreachBatch(self.absorb)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         seen = checkpointed(batch.groupBy("naptan_id").agg(F.max("pulled_at").alias("pulled_at")))
-        answers = look_up(new_stop_ids(seen, self.collected.known_ids(self.stops)), self.lookup)
-        self.collected.store(answers, seen.agg(F.max("pulled_at")).first()[0], batch_id)
+        if (now := seen.agg(F.max("pulled_at")).first()[0]) is None:
+            return
+        missing = checkpointed(new_stop_ids(seen, self.stops).join(self._asked, "naptan_id", "left"))
+        for ids in (missing.where("is_good IS NULL"), missing.where(~F.col("is_good") & is_due_again(now))):
+            if not ids.isEmpty():
+                answers = look_up(ids.select("naptan_id"), self.lookup)
+                self.collected.store(answers, now)
+                self._asked = _per_id(self._asked.union(answers.select("naptan_id", "is_good", F.lit(1), instant(now))))
 
     def result(self) -> DataFrame:
         return self.collected.stops().drop("added_at")
 
 
 class AreaUpkeep(Stream):
-    """Keeps every stop's current position and area, starting from a stored cluster table."""
+    """Keeps every stop's current position and area, starting from a stored cluster table.
+
+    A label is never given twice, not even after its area has lost all its stops: ``areas_labels`` remembers the
+    highest one so far. A batch without news writes nothing.
+    """
 
     name = "areas"
 
@@ -52,13 +75,21 @@ class AreaUpkeep(Stream):
         self.clustered = clustered
         self.threshold = threshold
         self.areas = PublishedTable(self.spark, self.root, PLACED_STOP)
+        self.labels = PublishedTable(self.spark, f"{self.root}_labels", "cluster_id BIGINT")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.areas.holds_batch(batch_id):
-            self.areas.replace(place_stops(self.result(), batch, self.threshold), batch_id)
+        if self.areas.holds_batch(batch_id):
+            return
+        placed = self.result()
+        news = checkpointed(stop_news(placed, batch))
+        if news.isEmpty():
+            return
+        unused = next_label(placed, self.labels.read() if self.labels.keys() else self.clustered)
+        self.labels.replace(self.spark.range(unused - 1, unused, numPartitions=1).toDF("cluster_id"))
+        self.areas.replace(place_stops(placed, news, unused, self.threshold), batch_id)
 
     def result(self) -> DataFrame:
         return self.areas.read() if self.areas.keys() else initial_placement(self.clustered)
@@ -79,3 +110,11 @@ def incremental_recluster_stream(
     """Keep the areas and their labels up to date as catalogue rows stream in, without clustering everything again."""
     tables = Tables(spark, tables_dir)
     return AreaUpkeep(tables["clustered_stops"], output, threshold).run(tables.stream("stops"), live)
+
+
+def later_stops_placement_stream(
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Fit the stops of later catalogue runs into the stored areas, founding new areas along new roads."""
+    tables = Tables(spark, tables_dir)
+    return AreaUpkeep(tables["clustered_stops"], output, threshold).run(tables.stream("later_stops"), live)

@@ -8,9 +8,9 @@ from stopwise.functions.clock import epoch_micros
 from stopwise.functions.ids import names_a_stop, names_a_vehicle
 from stopwise.sources.published import PublishedTable
 from stopwise.sources.tables import Tables
-from stopwise.streaming.base import SpellStream, Stream
+from stopwise.streaming.base import SpellStream, Stream, time_slot
 
-# Must not exceed the length of a time slot, which is how far back a late row reopens sessions.
+# Must not exceed the length of a time slot, which is how far back a batch looks for sessions to extend.
 SESSION_GAP_SECONDS = 120
 
 
@@ -76,28 +76,40 @@ class VehicleSessions(SpellStream):
         "vehicle_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, snapshots BIGINT, predictions BIGINT, "
         "line_count BIGINT"
     )
-    result_start, result_time = "started_at", "ended_at"
+    progress_schema = (
+        "vehicle_id STRING, started_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, snapshots BIGINT, predictions BIGINT, "
+        "lines ARRAY<STRING>"
+    )
 
     def to_facts(self, source: DataFrame) -> DataFrame:
         return source.where(names_a_vehicle()).select("vehicle_id", "pulled_at", "line_id")
 
-    def derive(self, facts: DataFrame) -> DataFrame:
-        # The window sees one row per pull, however many rows and lines a vehicle reports.
-        presence = ["vehicle_id", "pulled_at"]
-        in_time = Window.partitionBy("vehicle_id").orderBy("pulled_at")
-        pulls = facts.select(*presence).distinct().withColumn("previous_at", F.lag("pulled_at").over(in_time))
-        start = F.expr(f"IF(pulled_at <= previous_at + INTERVAL {SESSION_GAP_SECONDS} SECONDS, NULL, pulled_at)")
-        sessions = pulls.withColumn("started_at", F.max(start).over(in_time))
-        return (
-            facts.join(sessions, presence)
-            .groupBy("vehicle_id", "started_at")
+    def extend(self, begun: DataFrame, earlier_facts: DataFrame, facts: DataFrame) -> DataFrame:
+        # The windows see one row per pull, however many rows and lines a vehicle reports.
+        pulls = facts.groupBy("vehicle_id", "pulled_at").agg(
+            F.sum("copies").alias("predictions"), F.collect_list("line_id").alias("lines")
+        )
+        parts = begun.union(
+            pulls.selectExpr("vehicle_id", "pulled_at AS since", "pulled_at", "1L", "predictions", "lines")
+        )
+        in_time = Window.partitionBy("vehicle_id").orderBy("last_at")
+        start = F.expr(f"IF(started_at <= previous_at + INTERVAL {SESSION_GAP_SECONDS} SECONDS, NULL, started_at)")
+        by_slot = (
+            parts.withColumn("previous_at", F.lag("last_at").over(in_time))
+            .withColumn("started_at", F.max(start).over(in_time))
+            .groupBy("vehicle_id", "started_at", time_slot("last_at").alias("slot"))
             .agg(
-                F.max("pulled_at").alias("ended_at"),
-                F.count_distinct("pulled_at").alias("snapshots"),
-                F.sum("copies").alias("predictions"),
-                F.count_distinct("line_id").alias("line_count"),
+                F.max("last_at").alias("last_at"),
+                F.sum("snapshots").alias("snapshots"),
+                F.sum("predictions").alias("predictions"),
+                F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"),
             )
         )
+        in_session = Window.partitionBy("vehicle_id", "started_at").orderBy("slot")
+        so_far = {name: F.sum(name).over(in_session) for name in ("snapshots", "predictions")}
+        so_far["lines"] = F.array_distinct(F.flatten(F.collect_set("lines").over(in_session)))
+        so_far["goes_on"] = F.lead("slot").over(in_session).isNotNull()
+        return by_slot.withColumns(so_far).selectExpr("*", "last_at AS ended_at", "size(lines) AS line_count")
 
 
 def vehicle_last_seen_stream(

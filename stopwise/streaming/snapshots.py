@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stopwise.functions.clock import instant, to_micros
 from stopwise.operators import enrich
 from stopwise.operators.density import DEFAULT_MINUTES, feed_traffic, shade
-from stopwise.sources.feed import parse_predictions
+from stopwise.sources.feed import FeedFolder, parse_predictions
 from stopwise.sources.published import PublishedTable
 from stopwise.sources.schemas import DENSITY
 from stopwise.sources.snapshots import read_latest, snapshot_keys, snapshot_table
@@ -61,7 +61,7 @@ class FeedEnrichment(Stream):
         predictions = checkpointed(batch)
         if not (keys := snapshot_keys(predictions)):
             return
-        enriched = enrich.enrich_with(predictions, enrich.directory_rows(self.directory.get()))
+        enriched = enrich.enrich_for_storage(predictions, enrich.directory_rows(self.directory.get()))
         self.snapshots.append(enriched, batch_id, keys)
         completed = predictions.groupBy("pulled_at").agg(
             F.lit(batch_id).alias("batch_id"),
@@ -109,11 +109,15 @@ class DensityRefresh(Stream):
 
 
 def enrich_feed_stream(
-    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False
+    spark: SparkSession, tables_dir: str, output: str | None = None, live: bool = False, feed_folder: str | None = None
 ) -> DataFrame:
-    """Enrich feed pulls as they land, and return the newest snapshot, which is what readers of the latest see."""
+    """Enrich feed pulls as they land, and return the newest snapshot, which is what readers of the latest see.
+
+    With ``feed_folder``, its JSON files take the place of the table ``feed_responses``.
+    """
     tables = Tables(spark, tables_dir)
-    return FeedEnrichment(tables, output).run(tables.stream("feed_responses"), live)
+    source = FeedFolder(spark, feed_folder).stream() if feed_folder else tables.stream("feed_responses")
+    return FeedEnrichment(tables, output).run(source, live)
 
 
 def density_refresh_stream(

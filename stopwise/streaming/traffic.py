@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.clock import period_start
 from stopwise.operators.density import within_horizon
-from stopwise.operators.enrich import in_clusters, labelled
+from stopwise.operators.enrich import cluster_membership, labelled
+from stopwise.operators.sizing import sized
 from stopwise.operators.timeline import Timeline
 from stopwise.sources.tables import Tables
-from stopwise.streaming.base import RollupStream, SpellStream
+from stopwise.streaming.base import RollupStream, SpellStream, time_slot
 
 WINDOW_MINUTES = 5
 CROWDED_BUSES = 5
@@ -24,13 +25,16 @@ class TrafficWindows(RollupStream):
 
     def __init__(self, clustered: DataFrame, output: str | None = None, window_minutes: int = WINDOW_MINUTES):
         super().__init__(clustered.sparkSession, output)
-        self.clustered = clustered
+        self.membership = sized(cluster_membership(clustered))
         self.window_minutes = window_minutes
 
     def to_facts(self, source: DataFrame) -> DataFrame:
-        placed = in_clusters(source.where(within_horizon()).where("feed_ts IS NOT NULL"), self.clustered)
         window_start = period_start("feed_ts", self.window_minutes).alias("window_start")
-        return placed.select(window_start, "cluster_id", "vehicle_id")
+        due = source.where(within_horizon()).where("feed_ts IS NOT NULL")
+        return due.select(window_start, "naptan_id", "vehicle_id")
+
+    def complete(self, batch: DataFrame) -> DataFrame:
+        return self.membership.attach_to(batch, ["naptan_id"]).select("window_start", "cluster_id", "vehicle_id")
 
     def derive(self, facts: DataFrame) -> DataFrame:
         return facts.groupBy("window_start", "cluster_id").agg(
@@ -48,35 +52,48 @@ class CrowdingAlerts(SpellStream):
     result_schema = (
         "cluster_id BIGINT, raised_at TIMESTAMP_NTZ, cleared_at TIMESTAMP_NTZ, snapshots BIGINT, peak_buses BIGINT"
     )
-    result_start, result_time = "raised_at", "cleared_at"
+    progress_schema = (
+        "cluster_id BIGINT, raised_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, snapshots BIGINT, peak_buses BIGINT"
+    )
 
     def __init__(self, clustered: DataFrame, output: str | None = None, threshold: int = CROWDED_BUSES):
         super().__init__(clustered.sparkSession, output)
-        self.clustered = clustered
+        self.membership = sized(cluster_membership(clustered))
         self.threshold = threshold
 
     def to_facts(self, source: DataFrame) -> DataFrame:
-        counts = within_horizon() & F.expr("vehicle_id IS NOT NULL AND cluster_id IS NOT NULL")
-        kept = (F.when(counts, F.col(name)).alias(name) for name in ("cluster_id", "vehicle_id"))
-        return in_clusters(source, self.clustered, "left").select("pulled_at", *kept)
+        approaching = F.when(within_horizon(), F.col("vehicle_id"))
+        return source.select("pulled_at", "naptan_id", approaching.alias("vehicle_id"))
 
-    def derive(self, facts: DataFrame) -> DataFrame:
-        timeline = Timeline(facts)
-        counts = labelled(facts).groupBy("pulled_at", "cluster_id").agg(F.count("*").alias("buses"))
-        crowded = timeline.with_numbers(counts.where(F.col("buses") >= self.threshold))
+    def complete(self, batch: DataFrame) -> DataFrame:
+        counts = F.expr("vehicle_id IS NOT NULL AND cluster_id IS NOT NULL")
+        kept = (F.when(counts, F.col(name)).alias(name) for name in ("cluster_id", "vehicle_id"))
+        return self.membership.attach_to(batch, ["naptan_id"], "left").select("pulled_at", *kept)
+
+    def extend(self, begun: DataFrame, earlier_facts: DataFrame, facts: DataFrame) -> DataFrame:
+        timeline = Timeline(earlier_facts.union(facts))
+        counts = labelled(facts).groupBy("cluster_id", "pulled_at").agg(F.count("*").alias("buses"))
+        crowded = counts.where(F.col("buses") >= self.threshold)
+        parts = timeline.with_numbers(
+            begun.withColumnRenamed("last_at", "pulled_at").union(
+                crowded.selectExpr("cluster_id", "pulled_at AS raised_at", "pulled_at", "1L", "buses")
+            )
+        )
         # Along an unbroken run, the snapshot's number and the row's rise together.
         run = F.col("snapshot_no") - F.row_number().over(Window.partitionBy("cluster_id").orderBy("snapshot_no"))
-        alerts = (
-            crowded.withColumn("run", run)
-            .groupBy("cluster_id", "run")
-            .agg(
-                F.expr("min(pulled_at) AS raised_at"),
-                F.expr("max(snapshot_no) + 1 AS snapshot_no"),
-                F.expr("count(*) AS snapshots"),
-                F.expr("max(buses) AS peak_buses"),
-            )
+        in_run = Window.partitionBy("cluster_id", "run").orderBy("snapshot_no")
+        so_far = parts.withColumn("run", run).select(
+            "cluster_id",
+            F.min("raised_at").over(in_run).alias("raised_at"),
+            F.col("pulled_at").alias("last_at"),
+            F.sum("snapshots").over(in_run).alias("snapshots"),
+            F.max("peak_buses").over(in_run).alias("peak_buses"),
+            F.lead("pulled_at").over(in_run).alias("next_at"),
+            F.expr("snapshot_no + 1 AS snapshot_no"),
         )
-        return timeline.with_times(alerts).withColumnRenamed("pulled_at", "cleared_at")
+        slot_ends = so_far.where(time_slot("next_at") != time_slot("last_at"))
+        cleared = timeline.with_times(slot_ends).withColumnRenamed("pulled_at", "cleared_at")
+        return cleared.withColumn("goes_on", F.col("next_at").isNotNull())
 
 
 def cluster_traffic_windows_stream(

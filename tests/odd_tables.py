@@ -128,6 +128,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     return {
         "arrivals": arrivals,
         "stops": stops,
+        "later_arrivals": arrivals[::3],
+        "later_stops": stops[::2],
         "clustered_stops": _clustered(stops, random),
         "feed_responses": _feed_responses(arrivals, random),
         "snapshot_runs": [

@@ -2,18 +2,26 @@
 
 import json
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
+from stopwise.functions.clock import to_micros
 from stopwise.jobs import catalogue, discovery, enrichment
 from stopwise.jobs.clustering import cluster_stops_job
 from stopwise.jobs.feed_to_map import feed_to_map_job
-from stopwise.plans.density import density_history
+from stopwise.jobs.network import stop_call_log_job, stop_position_check_job
+from stopwise.jobs.refresh import current_map, refresh_cycle_job
+from stopwise.operators.sizing import BROADCAST_SETTING
+from stopwise.plans.density import density_dashboard_job, density_history
+from stopwise.plans.feed import parse_feed_responses
 from stopwise.sources import published
 from stopwise.sources.files import Location
+from stopwise.sources.lookup import http_lookup
 from stopwise.sources.published import PublishedTable, PublishError, read_published
 from stopwise.sources.snapshots import read_latest
 from stopwise.sources.tables import Tables
+from tests.brute_force import distances_km
 from tests.support import arrival, assert_same_rows, at, feed_page, rows_of, stop_answer
 
 HEADER = "naptanId,commonName,latitude,longitud"
@@ -28,15 +36,34 @@ def block_publication(monkeypatch, table: str, from_version: int = 1) -> None:
     """Let the storage refuse to commit the table of this name."""
     promote = PublishedTable._promote
 
-    def refusing(self, name, commit):
+    def refusing(self, commit):
         if self.root.endswith(table) and commit.version >= from_version:
             raise OSError("storage is away")
-        promote(self, name, commit)
+        promote(self, commit)
 
     monkeypatch.setattr(PublishedTable, "_promote", refusing)
     monkeypatch.setattr(published, "FIRST_RETRY_SECONDS", 0)
 
 
+def block_promotion(monkeypatch) -> None:
+    """Let the storage refuse to move a staged snapshot into its fixed place."""
+    move = Location.move_to
+
+    def refusing(source, target):
+        if "/staging/" in str(source._path):
+            raise OSError("storage is away")
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", refusing)
+    monkeypatch.setattr(published, "FIRST_RETRY_SECONDS", 0)
+
+
+def land_page(folder: Path, pulled: int, *calls: tuple) -> None:
+    page = folder / f"snapshot_id={to_micros(at(pulled)) // 10**6}" / "page.json"
+    page.parent.mkdir(parents=True)
+    page.write_text(feed_page(0, pulled, *calls)[-1])
+
+
 @pytest.fixture
 def town(tables):
     tables.add("clustered_stops", [("A", "Mill", 51.5, -0.1, 7)])
@@ -53,7 +80,7 @@ def test_failed_and_empty_pulls_leave_the_latest_snapshot_in_place(spark, town,
     assert snapshots.read().count() == 2
     assert rows_of(read_latest(snapshots)) == [(at(60), "V2", "A", "1", at(60), 5, 51.5, -0.1, 7, at(3660))]
     outcomes = read_published(spark, f"{output}/outcomes").orderBy("pulled_at")
-    assert rows_of(outcomes, "outcome") == [("published",), ("published",), ("empty",), ("failed",)]
+    assert rows_of(outcomes, "outcome") == [("published",)] * 4 + [("empty",)] * 2 + [("failed",)] * 2
     rejected = read_published(spark, f"{output}/rejected_responses").select("verdict", "body")
     assert_same_rows(rejected, [("failed", "resting"), ("malformed", "[{")])
 
@@ -90,10 +117,122 @@ def test_the_export_moves_its_staged_files_and_survives_a_failed_promotion(spark
     assert Location(spark, f"{output}/staging").children() == []
 
     town.add("snapshot_runs", [(2, at(60), "published", None)])
-    block_publication(monkeypatch, "latest")
-    with pytest.raises(PublishError):
+    plain_reader = spark.read.options(header=True, recursiveFileLookup=True)
+    with monkeypatch.context() as outage, pytest.raises(PublishError):
+        block_promotion(outage)
         enrichment.export_latest_snapshot(spark, town.path, output)
-    assert rows_of(read_published(spark, f"{output}/latest"), "vehicle_id") == [("V1",)]
+    assert rows_of(plain_reader.csv(f"{output}/latest"), "vehicle_id") == [("V1",)]
+    enrichment.export_latest_snapshot(spark, town.path, output)
+    assert rows_of(plain_reader.csv(f"{output}/latest"), "vehicle_id") == [("V2",)]
+
+
+def test_a_shuffled_backfill_writes_one_file_per_small_snapshot(spark, tables, output):
+    tables.add("clustered_stops", [(f"S{stop}", None, 51.5, 0.0, 1) for stop in range(50)])
+    for stops in (range(25), range(25, 50)):
+        tables.add("arrivals", [arrival(60 * pull, "V", f"S{stop}", 5) for pull in range(6) for stop in stops])
+    spark.conf.set(BROADCAST_SETTING, "0")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        history = enrichment.enrich_arrival_history(spark, tables.path, output)
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (history.count(), len(history.inputFiles())) == (300, 6)
+
+
+def test_feed_files_are_parsed_enriched_and_shown_from_what_was_published(spark, town, output, tmp_path):
+    land_page(tmp_path / "feed", 0, ("V1", "A", 5))
+    land_page(tmp_path / "feed", 60, ("V2", "A", 5), ("", "A", 5))
+    assert parse_feed_responses(spark, town.path, str(tmp_path / "feed")).count() == 3
+    enrichment.enrich_feed_job(spark, town.path, output, str(tmp_path / "feed"))
+    shown = density_dashboard_job(spark, "no tables", snapshots=f"{output}/csv_snapshots")
+    assert rows_of(shown) == [(7, 2, 51.5, -0.1, 0.0, [0, 0, 255, 180], "2025-10-23 08:01:00")]
+
+
+def test_the_refresh_loop_survives_a_failed_promotion_and_doubles_nothing(spark, town, output, tmp_path, monkeypatch):
+    feed = tmp_path / "feed"
+    land_page(feed, 60, ("V1", "A", 60), ("V2", "A", 61), ("", "A", 5))
+    refresh_cycle_job(spark, town.path, output, str(feed))
+    land_page(feed, 0, ("late", "A", 5))
+    land_page(feed, 120, ("V3", "A", 601))
+    with monkeypatch.context() as outage, pytest.raises(PublishError):
+        block_promotion(outage)
+        refresh_cycle_job(spark, town.path, output, str(feed))
+    assert rows_of(current_map(spark, output, minutes=1), "buses_approaching") == [(1,)]
+
+    maps = refresh_cycle_job(spark, town.path, output, str(feed))
+    first = (2, "2025-10-23 08:01:00")
+    expected = [(1, at(60), "published", *first), (2, at(0), "late", *first), (3, at(120), "published", None, None)]
+    assert_same_rows(maps.select("cycle_no", "pulled_at", "outcome", "buses_approaching", "last_updated"), expected)
+    cycles = read_published(spark, f"{output}/cycles").select("cycle_no", "outcome")
+    assert_same_rows(cycles, [(1, "published"), (2, "late"), (3, "failed"), (3, "published")])
+    assert rows_of(spark.read.csv(f"{output}/latest", header=True), "vehicle_id") == [("V3",)]
+
+
+def test_bulk_discovery_asks_once_per_batch_and_goes_on_after_a_failure(spark, tables, output, tmp_path):
+    tables.add("arrivals", [arrival(0, "V", f"S{stop:02d}", 5) for stop in range(45)])
+    journal = tmp_path / "requests.log"
+
+    # A made-up service that does not know S41, and cuts short the answer that starts with S20.
+    def transport(url):
+        ids = unquote(url.rpartition("/")[2]).split(",")
+        with journal.open("a") as requests:
+            requests.write(f"{len(ids)}\n")
+        return 200, json.dumps([None if stop == "S41" else {"commonName": stop} for stop in ids[ids[0] == "S20" :]])
+
+    lookup = http_lookup("https://stops.invalid/{id}", transport, seconds_per_request=0)
+    outcomes = ["stored"] * 20 + ["failed"] * 20 + ["stored", "missing"] + ["stored"] * 3
+    expected = [
+        (
+            f"S{stop:02d}",
+            stop // 20,
+            stop % 20 + 1,
+            outcome,
+            f"S{stop:02d}" if outcome == "stored" else None,
+            None,
+            None,
+        )
+        for stop, outcome in enumerate(outcomes)
+    ]
+    assert_same_rows(discovery.bulk_discovery_job(spark, tables.path, output, lookup), expected)
+    assert sorted(journal.read_text().split()) == ["20", "20", "5"]
+    assert read_published(spark, f"{output}/failures").count() == 21
+    assert discovery.bulk_discovery_job(spark, tables.path, output, lookup).count() == 21
+    assert sum(map(len, csv_files(output).values())) == 24
+
+
+def test_calls_split_where_expectations_jump_and_a_rerun_doubles_none(spark, tables, output):
+    reports = [(3480, 300), (3480, 400), (3540.5, 299), (3660, 299), (3720, 119), (3780, 180), (3800, 39), (3840, 1801)]
+    tables.add("arrivals", [arrival(pulled, "V", "A", due, line=str(due)) for pulled, due in reports] * 2)
+    stop_call_log_job(spark, tables.path, output)
+    expected = [
+        ("V", "A", at(3480), at(3720), 4, "119", at(3839), 119, 59.0),
+        ("V", "A", at(3780), at(3780), 1, "180", at(3960), 180, 0.0),
+        ("V", "A", at(3800), at(3800), 1, "39", at(3839), 39, 0.0),
+    ]
+    assert_same_rows(stop_call_log_job(spark, tables.path, output), expected)
+
+
+def test_misplaced_and_unplaced_stops_get_a_position_between_their_neighbours(spark, tables, output):
+    latitudes = {"A": 51.500, "B": 51.502, "C": 40.0, "D": 51.508, "E": 51.510, "G": 51.514, "Y": 52.0}
+    tables.add("stops", [(stop, None, latitude, 0.0, at(0)) for stop, latitude in latitudes.items()])
+    ride = zip("ABCDEFG", (0, 60, 120, 240, 300, 360, 420))
+    tables.add(
+        "arrivals", [*(arrival(0, "V", *call) for call in ride), arrival(0, "W", "X", 1), arrival(0, "W", "Y", 2)]
+    )
+    verdicts = dict(rows_of(stop_position_check_job(spark, tables.path, output), "naptan_id", "verdict"))
+    assert [stop for stop in sorted(verdicts) if verdicts[stop] == "plausible"] == [*"ABDE"]
+    assert verdicts["G"] == verdicts["Y"] == "unchecked"
+    review = read_published(spark, f"{output}/positions_to_review")
+    expected = [("C", 2, "suspect", 51.504), ("F", 2, "unplaced", 51.512), ("X", 1, "unplaced", 52.0)]
+    assert_same_rows(review.select("naptan_id", "neighbours", "verdict", "estimated_latitude"), expected)
+
+
+def test_most_plausible_stops_of_the_sample_lie_near_their_estimate(spark, sample_dir):
+    rows = stop_position_check_job(spark, sample_dir).collect()
+    assert all((row.neighbours == 0) == (row.estimated_latitude is None) for row in rows)
+    misses = [distances_km([row[1:3]], [row[-2:]]).item() for row in rows if row.verdict == "plausible"]
+    assert sum(miss <= 0.35 for miss in misses) >= 0.8 * len(misses)
 
 
 def test_the_audit_quarantines_bad_responses_with_their_bodies(spark, tables, output):

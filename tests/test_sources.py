@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.clock import instant
 from stopwise.operators.discovery import look_up
+from stopwise.plans.density import density_dashboard_job
 from stopwise.sources import published, stop_csv
-from stopwise.sources.feed import parse_predictions, read_feed_files
+from stopwise.sources.feed import FeedFolder, parse_predictions
 from stopwise.sources.files import CSV_WITH_HEADER, FileFormat, Location
 from stopwise.sources.lookup import http_lookup
 from stopwise.sources.published import PublishedTable, PublishError, publish, read_published
 from stopwise.sources.schemas import INPUT_TABLES, STOP, STOP_COLUMNS
-from stopwise.sources.snapshots import LandedHistory, latest_published
+from stopwise.sources.snapshots import LandedHistory
 from stopwise.sources.tables import Tables
 from stopwise.sources.workspace import output_folder, shared_folder
 from tests.support import TableFolder, arrival, assert_same_rows, at, frame, rows_of
@@ -35,6 +36,29 @@ def test_partitions_are_replaced_appended_and_emptied_independently(spark, outpu
     assert rows_of(table.read([2, 3, 9])) == [(2, "B")]
 
 
+def test_a_write_neither_lists_nor_repeats_the_history(spark, output, monkeypatch):
+    table = PublishedTable(spark, output, PAIR, F.col("k"), keys_per_page=2)
+    table.replace(frame(spark, [(key, "old") for key in range(9)], PAIR))
+    children, listed = Location.children, []
+    monkeypatch.setattr(Location, "children", lambda folder: listed.append(str(folder._path)) or children(folder))
+    table.append(frame(spark, [(9, "new")], PAIR))
+    assert list(table.last_commit().folders) == [8, 9] and not any(path.endswith("commits") for path in listed)
+    assert (table.keys(since=7), table.last_key(), table.last_key(before=8)) == ([7, 8, 9], 9, 7)
+    assert table.read().count() == 10 and table.unused_paths() == []
+    for stale_note in ("1", ""):
+        Location(spark, f"{output}/version").write_text(stale_note, replace=True)
+        assert table.last_commit().version == 2
+
+
+def test_many_appends_leave_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(published, "APPENDS_PER_MERGE", 2)
+    table, folders = PublishedTable(spark, output, PAIR), []
+    for key in range(8):
+        table.append(frame(spark, [(key, "x")], PAIR))
+        folders.append(len(table.folders()[0]))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1] and sorted(rows_of(table.read(), "k")) == [(key,) for key in range(8)]
+
+
 def test_a_reader_keeps_the_version_that_it_opened(spark, output):
     earlier = publish(frame(spark, [(1, "old")], PAIR), output).read()
     table = publish(frame(spark, [(1, "new")], PAIR), output)
@@ -134,7 +158,7 @@ def test_feed_files_in_one_folder_per_snapshot(spark, tmp_path):
         page = tmp_path / f"snapshot_id={name}.json"
         page.parent.mkdir(exist_ok=True)
         page.write_text(text)
-    predictions = parse_predictions(read_feed_files(spark, str(tmp_path)))
+    predictions = parse_predictions(FeedFolder(spark, str(tmp_path)).responses())
     first, second = datetime(1970, 1, 1, 0, 1), datetime(1970, 1, 1, 0, 2)
     expected = [(first, 1, "V1"), (first, 2, "V2"), (second, 1, None)]
     assert_same_rows(predictions.select("pulled_at", "item_no", "vehicle_id"), expected)
@@ -143,18 +167,31 @@ def test_feed_files_in_one_folder_per_snapshot(spark, tmp_path):
 def test_the_latest_snapshot_is_found_behind_many_runs_without_rows(spark, tables):
     tables.add("arrivals", [arrival(pulled, "V", "A", 1) for pulled in (0, 60, 9999)])
     tables.add("snapshot_runs", [(n, at(60 * n), "published", None) for n in range(40)])
-    inputs = Tables(spark, tables.path)
-    assert rows_of(latest_published(inputs["arrivals"], inputs["snapshot_runs"]), "pulled_at") == [(at(60),)]
+    assert rows_of(LandedHistory(Tables(spark, tables.path)).latest_published(), "pulled_at") == [(at(60),)]
 
 
-def test_a_stretch_of_history_opens_only_its_own_files(spark, tmp_path):
+def test_history_opens_only_the_files_that_it_needs_and_indexes_each_once(spark, tmp_path, output):
     tables = TableFolder(tmp_path / "with space")
     for pulls in ([0, 60], [60, 120], [180]):
         tables.add("arrivals", [arrival(pulled, "V", "A", 1) for pulled in pulls])
-    landed = LandedHistory(Tables(spark, tables.path)["arrivals"])
+    landed = LandedHistory(Tables(spark, tables.path), output)
     # Deliberately corrupted, so that opening it would fail the read.
     (Path(tables.path) / "arrivals.parquet" / "3.parquet").write_text("not Parquet")
     assert_same_rows(landed.between(at(60), at(120)).select("pulled_at"), [(at(60),), (at(60),), (at(120),)])
+    tables.add("arrivals", [arrival(240, "V", "A", 1)])
+    tables.add("clustered_stops", [("A", None, 0.0, 0.0, 1)])
+    tables.add("snapshot_runs", [(1, at(240), "published", None)])
+    assert rows_of(
+        density_dashboard_job(spark, tables.path, output=output), "last_updated"
+    ) == [("2025-10-23 08:04:00",)]
+
+
+def test_landed_responses_come_back_pull_by_pull(spark, output):
+    responses = [(1, at(0), at(1), 200, "[{},\n{}]"), (2, at(0), at(1), 200, "[{}]"), (3, at(0.25), at(1), 200, "[{}]")]
+    feed = FeedFolder(spark, output)
+    feed.land(frame(spark, [*responses, (4, at(9), at(9), 503, "[{}]")], INPUT_TABLES["feed_responses"]))
+    for pulled, count in ((0, 3), (0.25, 1), (9, 0)):
+        assert rows_of(parse_predictions(feed.pull(at(pulled))), "pulled_at") == [(at(pulled),)] * count
 
 
 def test_a_live_lookup_asks_once_per_id_within_its_quota_and_survives_failures(spark, tmp_path):

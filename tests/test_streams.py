@@ -6,18 +6,19 @@ from random import Random
 
 import pytest
 
+from stopwise.operators import sizing
 from stopwise.registry import entry_points
-from stopwise.sources.feed import read_feed_files
 from stopwise.sources.lookup import landed_lookup
-from stopwise.sources.published import read_published
+from stopwise.sources.published import PublishedTable, read_published
 from stopwise.sources.tables import Tables
 from stopwise.streaming import results_sql
 from stopwise.streaming.archive import PredictionArchive
 from stopwise.streaming.catalogue import discover_stops_stream, incremental_recluster_stream
 from stopwise.streaming.messages import MessageLog
-from stopwise.streaming.snapshots import DensityRefresh, FeedEnrichment
+from stopwise.streaming.snapshots import DensityRefresh, FeedEnrichment, enrich_feed_stream
+from stopwise.streaming.traffic import CrowdingAlerts, TrafficWindows
 from tests.odd_tables import fill, odd_rows
-from tests.support import arrival, assert_same_rows, at, feed_page, rows_of, run_sql, stop_answer
+from tests.support import arrival, assert_same_rows, at, feed_page, plan_of, rows_of, run_sql, stop_answer
 
 SOURCES = {
     "message_log_stream": "run_messages",
@@ -73,13 +74,49 @@ def test_late_rows_extend_join_and_split_spells_that_span_time_slots(spark, tabl
         assert_same_rows(entry_points()[name](spark, tables.path, output), batch_result(name, tables.path))
 
 
+@pytest.mark.parametrize("name", ["crowding_alerts_stream", "vehicle_sessions_stream"])
+def test_a_new_snapshot_reads_two_slots_although_a_spell_has_been_open_all_along(
+    spark, tables, output, monkeypatch, name
+):
+    tables.add("clustered_stops", [("A", None, 0.0, 0.0, 1)])
+    tables.add(
+        "arrivals", [arrival(100 * pull, f"V{bus}", "A", 5, str(pull // 20)) for pull in range(90) for bus in range(5)]
+    )
+    entry_points()[name](spark, tables.path, output)
+    read, slots_read = PublishedTable._read_folders, set()
+
+    def watched(table, folders, **options):
+        folders = list(folders)
+        if table.root.endswith(("_facts", "_progress")):
+            slots_read.update(folder.partition("=")[2] for folder in folders)
+        return read(table, folders, **options)
+
+    monkeypatch.setattr(PublishedTable, "_read_folders", watched)
+    tables.add("arrivals", [arrival(9000, f"V{bus}", "A", 5) for bus in range(6)])
+    assert_same_rows(entry_points()[name](spark, tables.path, output), batch_result(name, tables.path))
+    assert len(slots_read) == 2
+
+
+@pytest.mark.parametrize("stream_type", [TrafficWindows, CrowdingAlerts])
+def test_traffic_streams_salt_a_hub_when_the_cluster_table_is_large(
+    spark, tables, as_if_large, monkeypatch, stream_type
+):
+    monkeypatch.setattr(sizing, "JOIN_PIECE_ROWS", 10)
+    tables.add("clustered_stops", [("hub", None, 0.0, 0.0, 1)])
+    tables.add("arrivals", [arrival(0, f"V{bus}", "hub", 5) for bus in range(50)])
+    inputs = Tables(spark, tables.path)
+    stream = stream_type(inputs["clustered_stops"])
+    facts = stream.complete(stream.to_facts(inputs["arrivals"]))
+    assert "_piece" in plan_of(facts) and facts.where("cluster_id = 1").count() == 50
+
+
 def test_a_batch_rewrites_only_the_time_slots_that_it_touches(spark, tables, output):
     stream = PredictionArchive(spark, output)
     versions = []
     for pulls in ([0, 3600, 7200], [3600]):
         tables.add("arrivals", [arrival(pulled, "V", "A", 5) for pulled in pulls])
         stream.run(Tables(spark, tables.path).stream("arrivals"))
-        versions.append(stream.archive.last_commit().folders)
+        versions.append(stream.archive.folders())
     before, after = versions
     assert [before[slot] == after[slot] for slot in sorted(after)] == [True, False, True]
 
@@ -106,8 +143,7 @@ def test_landed_json_files_can_be_enriched_as_a_stream(spark, tables, output, tm
     page = tmp_path / "feed" / "snapshot_id=60" / "page.json"
     page.parent.mkdir(parents=True)
     page.write_text(feed_page(1, 0, ("V", "A", 5))[-1])
-    source = read_feed_files(spark, str(tmp_path / "feed"), streaming=True)
-    latest = FeedEnrichment(Tables(spark, tables.path), output).run(source)
+    latest = enrich_feed_stream(spark, tables.path, output, feed_folder=str(tmp_path / "feed"))
     assert rows_of(latest, "pulled_at", "vehicle_id", "cluster_id") == [(datetime(1970, 1, 1, 0, 1), "V", 1)]
 
 
@@ -136,19 +172,20 @@ def test_a_live_log_keeps_running_and_keeps_the_bytes_of_a_bad_payload(spark, ta
         query.stop()
 
 
-def test_an_added_stop_is_never_looked_up_again(spark, tables, output):
+def test_an_added_stop_is_never_looked_up_again_and_a_failing_one_backs_off(spark, tables, output):
     tables.add("stop_responses", [stop_answer(1, "B"), (2, "C", at(0), 429, None)])
     asked = []
 
     def lookup(ids):
-        asked.extend(stop for stop, in ids.collect())
+        asked.append(sorted(stop for stop, in ids.collect()))
         return landed_lookup(Tables(spark, tables.path)["stop_responses"])(ids)
 
-    for pulled in (0, 60):
-        tables.add("arrivals", [arrival(pulled, "V", stop, 5) for stop in "BBC"])
+    for pulled, stops in ((0, "BBC"), (299, "BC"), (300, "CD"), (899, "C"), (900, "BC")):
+        tables.add("arrivals", [arrival(pulled, "V", stop, 5) for stop in stops])
         added = discover_stops_stream(spark, tables.path, output, lookup=lookup)
-    assert sorted(asked) == ["B", "C", "C"] and rows_of(added, "naptan_id") == [("B",)]
-    assert rows_of(read_published(spark, f"{output}/failures"), "naptan_id", "http_status") == [("C", 429)] * 2
+    assert asked == [["B", "C"], ["D"], ["C"], ["C"]] and rows_of(added, "naptan_id") == [("B",)]
+    failures = [("C", at(0), 429), ("D", at(300), None), ("C", at(300), 429), ("C", at(900), 429)]
+    assert_same_rows(read_published(spark, f"{output}/failures"), failures)
 
 
 def test_new_stops_join_or_found_areas_and_labels_stay(spark, tables, output):
@@ -164,3 +201,14 @@ def test_new_stops_join_or_found_areas_and_labels_stay(spark, tables, output):
     expected = [("A", 4, "stored"), ("near", 4, "joined"), ("B", 9, "joined"), ("C", 9, "stored")]
     expected += [("far1", 10, "founded"), ("far2", 10, "founded"), ("far3", 10, "joined"), ("further", 11, "founded")]
     assert_same_rows(areas.select("naptan_id", "cluster_id", "origin"), expected)
+
+
+def test_no_label_is_used_twice_and_a_batch_without_news_writes_nothing(spark, tables, output):
+    tables.add("clustered_stops", [("A", None, 51.5, 0.0, 4), ("lost", None, None, None, 5)])
+    batches = [("B", 57.0, 10), ("B", 51.501, 20), ("B", 57.0, 15), ("C", 60.0, 30)]
+    labels = []
+    for stop, latitude, added in batches:
+        tables.add("stops", [(stop, None, latitude, 0.0, at(added))])
+        areas = incremental_recluster_stream(spark, tables.path, output)
+        labels.append(dict(rows_of(areas, "naptan_id", "cluster_id"))[stop])
+    assert labels == [6, 4, 4, 7] and len(list(Path(output, "areas", "data").iterdir())) == 3

@@ -172,7 +172,8 @@ def _run_machine(batches: Iterator[pa.RecordBatch], moves: list[list[int]], entr
             state = moves[role][state]
             steps[:, index] = turn_no, state
             turn_no += 1
-        yield batch.select(["conv_id", "role", "text"]).append_column("turn_no", steps[0]).append_column("state", steps[1])
+        turns = batch.select(["conv_id", "role", "text"])
+        yield turns.append_column("turn_no", steps[0]).append_column("state", steps[1])
 
 
 def _segments(template: ChatTemplate) -> Column:
@@ -224,8 +225,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         F.make_valid_utf8(text).alias("text"),
         role_code.alias("role_code"),
     )
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", F.substring("text", 1, _ORDER_PREFIX_CHARS), F.xxhash64("text")]
-    ranges = sorted_ranges(cleaned, order)
+    ties = "role", F.substring("text", 1, _ORDER_PREFIX_CHARS), F.xxhash64("text")
+    ranges = sorted_ranges(cleaned, ["conv_id", F.asc_nulls_last("turn"), *ties])
     stepped = ranges.select("_range", "conv_id", "role_code", "role", "text").mapInArrow(
         partial(_run_machine, moves=moves, entries=_range_entries(ranges, moves)),
         "conv_id BIGINT, role STRING, text STRING, turn_no BIGINT, state BIGINT",

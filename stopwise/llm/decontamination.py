@@ -140,7 +140,8 @@ def mark_contamination(
 
     text_key = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     parts = (items.where(F.pmod(F.xxhash64("text", "item_id"), passes) == index) for index in range(passes))
-    searched = (docs.select(text_key.alias("text_key"), _search_for(part, window_words).alias("hits")) for part in parts)
+    texts = docs.select("text", text_key.alias("text_key"))
+    searched = (texts.withColumn("hits", _search_for(part, window_words)) for part in parts)
     found = reduce(DataFrame.union, (written(rows.select("text_key", "hits.*")) for rows in searched))
     merged = found.distinct().groupBy("text_key", "n_words").agg(
         F.expr("sort_array(array_distinct(flatten(collect_list(positions)))) AS positions"),

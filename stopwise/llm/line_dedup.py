@@ -36,8 +36,12 @@ def _windows(text: Column, window_lines: int) -> Column:
 
 def _merged(starts: Column, window_lines: int) -> Column:
     """The ranges of lines, end exclusive, that windows at the sorted ``starts`` cover."""
-    firsts = F.filter(starts, lambda start, index: (index == 0) | (start > F.get(starts, index - 1) + window_lines))
-    lasts = F.filter(starts, lambda start, index: F.ifnull(F.get(starts, index + 1) > start + window_lines, F.lit(True)))
+
+    def lie_apart(earlier: Column, later: Column) -> Column:
+        return F.ifnull(later - earlier > window_lines, F.lit(True))
+
+    firsts = F.filter(starts, lambda start, index: lie_apart(F.get(starts, index - 1), start))
+    lasts = F.filter(starts, lambda start, index: lie_apart(start, F.get(starts, index + 1)))
     return F.zip_with(
         firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + window_lines).alias("end"))
     )

@@ -145,9 +145,10 @@ def _link_buckets(members: DataFrame, linker: _Linker, crowd_documents: int) ->
         buckets = _open_buckets(members)
         crowded = buckets.rows.where(F.col("outsiders") > crowd_documents).select("bucket")
         if buckets.count and not crowded.isEmpty():
-            in_crowd, elsewhere = (buckets.like(crowded).attach_to(members, ["bucket"], how) for how in ("semi", "anti"))
+            in_crowd = buckets.like(crowded).attach_to(members, ["bucket"], "left_semi")
+            elsewhere = buckets.like(crowded).attach_to(members, ["bucket"], "left_anti")
             loners = sized(linker.loners(sized(in_crowd.select("doc_id").distinct())))
-            members = written(elsewhere.unionByName(loners.attach_to(in_crowd, ["doc_id"], "anti")))
+            members = written(elsewhere.unionByName(loners.attach_to(in_crowd, ["doc_id"], "left_anti")))
             buckets = _open_buckets(members)
         if not buckets.count:
             return
@@ -204,14 +205,16 @@ def duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The documents that :func:`duplicate_groups` keeps, unchanged.
 
     Of rows that share a kept id only one stays, chosen by the hash of its text. Rows without an id all stay.
     """
     verdicts = duplicate_groups(docs, threshold, shingle_words).where("doc_id IS NOT NULL")
     unusual = sized(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    plain = unusual.like(unusual.rows.select("doc_id")).attach_to(docs, ["doc_id"], "left_anti").select(columns_of(docs))
+    plain = unusual.attach_to(docs, ["doc_id"], "left_anti").select(columns_of(docs))
     repeated_ids = unusual.rows.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
         return plain

@@ -48,7 +48,7 @@ _SCORES = ("text_score", "metadata_score", "quality_score", "toxic_score")
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A co-trained classifier per target, over the shape and telling ``words`` of a text and over metadata ``values``."""
+    """A co-trained classifier per target, over a text's shape and telling ``words``, and metadata ``values``."""
 
     metadata: Sequence[str]
     words: np.ndarray
@@ -171,7 +171,8 @@ def fit_quality_model(
     frequent = sample.select(F.explode("values").alias("value")).groupBy("value").count()
     values = [row.value for row in frequent.orderBy(F.desc("count"), "value").take(_MAX_METADATA_VALUES)]
     narrowed = sample.withColumn("words", F.array_intersect(F.lit(words).cast("array<bigint>"), "words"))
-    table = written(narrowed).orderBy(F.desc("is_labelled"), "lot").limit(max_labelled + exchanges * pool_rows).toArrow()
+    labelled_first = written(narrowed).orderBy(F.desc("is_labelled"), "lot")
+    table = labelled_first.limit(max_labelled + exchanges * pool_rows).toArrow()
 
     words, values = np.array(words, dtype=np.int64), np.array(values, dtype=np.int64)
     lists = {name: _flat(table[name].combine_chunks()) for name in ("shape", "words", "values")}

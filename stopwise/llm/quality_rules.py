@@ -101,8 +101,8 @@ def remove_boilerplate(
     keys = {"host_key": F.xxhash64(host), "text_key": F.xxhash64("text"), "text_bytes": F.octet_length("text")}
     each = docs.select(*(value.alias(name) for name, value in keys.items()), "text")
     each = each.select(*keys, F.posexplode(lines_of("text")).alias("position", "line"))
-    letters = F.regexp_replace(F.lower("line"), r"\P{L}+", "")
-    lines = written(each.select(*keys, "position", F.xxhash64(letters).alias("line_key"), F.length("line").alias("chars")))
+    line_key = F.xxhash64(F.regexp_replace(F.lower("line"), r"\P{L}+", ""))
+    lines = written(each.select(*keys, "position", line_key.alias("line_key"), F.length("line").alias("chars")))
 
     def documents_per(rows: DataFrame, *group: str) -> DataFrame:
         return rows.groupBy(*group).agg(F.count_distinct("text_key").alias("documents"))

@@ -65,7 +65,13 @@ def test_a_hot_source_is_refined_to_the_word_and_smaller_budgets_nest(spark, as_
 
 
 def test_the_mix_repeats_rows_unchanged(spark):
-    rows = [(1, "w " * 10, "a"), (2, "w " * 20, None), (None, "w " * 5, "b"), (None, "w " * 5, "b"), (3, "w " * 30, "c")]
+    rows = [
+        (1, "w " * 10, "a"),
+        (2, "w " * 20, None),
+        (None, "w " * 5, "b"),
+        (None, "w " * 5, "b"),
+        (3, "w " * 30, "c"),
+    ]
     docs = with_clashing_columns(documents(spark, rows + [(9, text, "blank") for text in ODD_TEXTS[:3]]))
     mixed = mix_sources(docs, named_weights({"a": 100, "b": 1, None: 1, "blank": 1}))
     taken = mixed.collect()

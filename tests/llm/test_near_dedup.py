@@ -35,7 +35,9 @@ def brute_force(docs, percent: int) -> list[tuple]:
         if 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
             merged = groups[docs[one][0]] | groups[docs[other][0]]
             groups |= dict.fromkeys(merged, merged)
-    return [(doc_id, len(own), min(groups[doc_id]), doc_id == min(groups[doc_id])) for (doc_id, _), own in zip(docs, sets)]
+    return [
+        (doc_id, len(own), min(groups[doc_id]), doc_id == min(groups[doc_id])) for (doc_id, _), own in zip(docs, sets)
+    ]
 
 
 def distinct_words(name: str, count: int) -> list[str]:
@@ -57,7 +59,9 @@ def test_every_bin_fills_and_agreement_is_concentrated_around_the_similarity(siz
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    assert_same_rows(near_duplicates(spark, sample_dir), brute_force(stored(sample_dir, "documents", "doc_id", "text"), 85))
+    assert_same_rows(
+        near_duplicates(spark, sample_dir), brute_force(stored(sample_dir, "documents", "doc_id", "text"), 85)
+    )
 
 
 def test_pairs_at_the_threshold_chains_and_odd_rows(spark):

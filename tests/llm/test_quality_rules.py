@@ -44,7 +44,10 @@ def test_statistics_of_odd_texts_and_at_the_limits(spark):
 def test_lines_go_where_a_host_repeats_them_and_copies_count_once(spark, as_if_large):
     body = {name: f"the own story of {name} is told here at length" for name in "abcdefgh"}
     cases = [
-        *((f"Page {page}: Sign in!\n{body[name]}\n---", None, f"{body[name]}\n---", False) for page, name in enumerate("abc")),
+        *(
+            (f"Page {page}: Sign in!\n{body[name]}\n---", None, f"{body[name]}\n---", False)
+            for page, name in enumerate("abc")
+        ),
         ("PAGE sign-in\nshort\npage 9 sign in", None, "short", True),
         *((f"Page 1: Sign in!\n{body[name]}", "elsewhere", ..., False) for name in "def"),
         *[(body["g"], None, ..., False)] * 9,
@@ -52,7 +55,9 @@ def test_lines_go_where_a_host_repeats_them_and_copies_count_once(spark, as_if_l
     ]
     docs = with_clashing_columns(documents(spark, [(number, *case[:2]) for number, case in enumerate(cases)] * 2))
     rows = remove_boilerplate(docs).collect()
-    expected = [(number, text if left is ... else left, depleted) for number, (text, _, left, depleted) in enumerate(cases)]
+    expected = [
+        (number, text if left is ... else left, depleted) for number, (text, _, left, depleted) in enumerate(cases)
+    ]
     assert_same_rows([(row.doc_id, row.text, row.depleted) for row in rows], expected * 2)
     assert_clashing_columns_survive(rows)
 

@@ -47,7 +47,20 @@ def test_the_sample_equals_the_plain_patterns(spark, sample_dir):
 
 def test_shapes_at_their_limits_among_odd_texts(spark):
     random = Random(11)
-    pieces = ["Api_Key", "TOKEN", "to\u212aen", "secret=", "\": '", " = ", "AKIA", "ABCDEFG", "0123abcd", "a", "😀", "\n"]
+    pieces = [
+        "Api_Key",
+        "TOKEN",
+        "to\u212aen",
+        "secret=",
+        "\": '",
+        " = ",
+        "AKIA",
+        "ABCDEFG",
+        "0123abcd",
+        "a",
+        "😀",
+        "\n",
+    ]
     texts = [*ODD_TEXTS, "é " * 300_000 + "f" * 16, *("".join(random.choices(pieces, k=14)) for _ in range(1500))]
     rows = find_secrets(with_clashing_columns(documents(spark, [(None, text) for text in texts]))).collect()
     found = [(row.text, [span[:3] for span in row.secrets if span.kind != "novel"]) for row in rows]

@@ -13,6 +13,7 @@ from stopwise.llm.quality_classifier import fit_quality_model, score_quality
 from stopwise.llm.quality_rules import STATISTICS, remove_boilerplate, with_text_statistics
 from stopwise.llm.secret_scan import find_secrets
 from stopwise.llm.sharding import Topology, assign_shards
+from stopwise.llm.vocabulary import count_vocabulary, encode_documents
 from stopwise.sources.workspace import written
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -54,7 +55,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's probabilities of being good and of being toxic, learnt from the labels, and whether it is kept."""
+    """Each document's probabilities of being good and toxic, learnt from the labels, and whether it is kept."""
     docs = read_table(spark, tables_dir, "documents")
     scored = score_quality(docs, fit_quality_model(docs, read_table(spark, tables_dir, "labels")))
     return scored.select("doc_id", "kept", "quality_score", "text_score", "metadata_score", "toxic_score")
@@ -88,7 +89,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str, tokenizer_file:
     """Each document's log probability under a model of the corpus, of which a seventh is held out from training."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    scores = score_documents(docs, fit_language_model(docs.where(~held_out), tokenizer_file))
+    vocabulary = count_vocabulary(docs.where(~held_out), tokenizer_file)
+    encoded = encode_documents(docs, vocabulary)
+    scores = score_documents(encoded, fit_language_model(encoded.where(~held_out), vocabulary))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

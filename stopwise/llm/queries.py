@@ -96,10 +96,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str, tokenizer_file:
 
 
 def shard_layout(spark: SparkSession, tables_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Each document's shard and slot, and the shard that it would go to if there were one more.
-
-    Sixteen shards fill two regions. The next one opens a third, and so takes documents only into itself.
-    """
+    """Each document's shard and slot, and the shard that it would go to if there were one more."""
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, tables_dir, "documents")
     digests = docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("crc"))

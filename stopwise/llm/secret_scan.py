@@ -40,7 +40,7 @@ _NAME_PARTS = """
 
 
 def common_identifiers() -> list[str]:
-    """Pairs of everyday name parts, spelt in snake case, in upper case and in camel case."""
+    """A spread of pairs of everyday name parts, spelt in snake case, in upper case and in camel case."""
     pairs = [pair for index, pair in enumerate(permutations(_NAME_PARTS, 2)) if index % 7 == 0]
     snake = [f"{first}_{second}" for first, second in pairs]
     return [*snake, *(name.upper() for name in snake), *(first + second.title() for first, second in pairs)]

@@ -1,15 +1,17 @@
 """Placing documents on shards by a weighted hash tree, with DataFrame functions only.
 
-A document descends from the root through a region and a rack to a shard. At each level every child draws
-``ln(hash) / weight`` and the highest draw wins, which it does in proportion to its weight. A child's draw does not
+A document descends from the root through a region and a rack to a shard. At each level every child draws a time,
+``-ln(hash) / weight``, and the earliest wins, which it does in proportion to its weight. A child's draw does not
 depend on its siblings, so documents only ever move into or out of a subtree whose weight has changed. The scheme
 follows Weil et al., "CRUSH: controlled, scalable, decentralized placement of replicated data" (2006).
 """
 
 import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,7 @@ from stopwise.operators.ordering import Groups
 from stopwise.operators.sizing import sized
 
 _LEVELS = ("region", "rack", "shard")
-_CHOICES = "array<array<struct<place: int, path: string, weight: double>>>"
+_CHILDREN = "array<array<struct<place: int, path: string, weight: double, has_vacancy: boolean>>>"
 _FRACTION_BITS = 52
 _LANE_ROWS = 10_000
 _LANE_BITS = range(6, 21)
@@ -33,58 +35,76 @@ class Shard(NamedTuple):
     rack: str
     shard: int
     weight: float = 1.0
+    vacant: bool = False
 
 
 @dataclass(frozen=True)
 class Topology:
-    """The shards and the tree above them.
+    """The shards and the tree above them. A region or rack weighs as much as its shards together.
 
-    A region or rack weighs as much as its shards together, unless ``pinned`` gives its path, ``(region,)`` or
-    ``(region, rack)``, a fixed weight. A new shard takes documents only into itself if no existing node changes its
-    weight: when it opens a region, or when the nodes above it are pinned. Otherwise documents also enter the rest of
-    its region, while the shards elsewhere only give some up. A shard of weight 0 is drained.
+    Adding a shard or raising its weight draws documents into its region and rack, while shards elsewhere only give
+    some up. A ``vacant`` shard holds its place in the tree but no documents. Filling it moves documents only into it,
+    emptying it moves only its own, and the other shards fill by weight either way.
     """
 
     shards: Sequence[Shard]
-    pinned: Mapping[tuple[str, ...], float] = field(default_factory=dict)
 
     def __post_init__(self):
-        weights = [shard.weight for shard in self.shards]
-        if len({shard.shard for shard in self.shards}) < len(weights):
+        if len({shard.shard for shard in self.shards}) < len(self.shards):
             raise ValueError("Shard numbers must be distinct")
-        if not any(weights) or min(weights) < 0 or min(self.pinned.values(), default=1) <= 0:
-            raise ValueError("Some shard must have weight, none may be negative, and pinned weights must be positive")
+        if all(shard.vacant for shard in self.shards) or min(shard.weight for shard in self.shards) <= 0:
+            raise ValueError("Some shard must be in use, and all weights must be positive")
 
     @classmethod
     def regular(cls, shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> "Topology":
-        """Equal shards from 0 that fill one rack after the other, and one region after the other."""
-        racks = (divmod(shard // shards_per_rack, racks_per_region) for shard in range(shards))
-        return cls([Shard(f"region-{region}", f"rack-{rack}", shard) for shard, (region, rack) in enumerate(racks)])
-
-    def _weights(self, depth: int) -> dict[tuple, float]:
-        """The weight of every node at a depth that has a shard to offer, by its path."""
-        totals = {}
-        for shard in sorted(self.shards):
-            if shard.weight:
-                totals[shard[:depth]] = totals.get(shard[:depth], 0) + shard.weight
-        return {path: self.pinned.get(path, total) for path, total in totals.items()}
+        """Equal shards from 0 that fill one rack after the other, and one region after the other.
+
+        The rest of the last region is vacant, so that one more shard always takes documents only into itself.
+        """
+        per_region = shards_per_rack * racks_per_region
+        planned = []
+        for number in range(math.ceil(shards / per_region) * per_region):
+            region, rack = divmod(number // shards_per_rack, racks_per_region)
+            planned.append(Shard(f"region-{region}", f"rack-{rack}", number, vacant=number >= shards))
+        return cls(planned)
+
+    def _levels(self) -> list[Column]:
+        """Per level, the children of each node above it. A node's ``place`` is its number within its level."""
+        levels = []
+        for depth in range(1, len(_LEVELS) + 1):
+            children = {}
+            for place, (path, below) in enumerate(groupby(sorted(self.shards), itemgetter(slice(depth)))):
+                *_, weights, vacancies = zip(*below)
+                node = {"place": place, "path": json.dumps(path), "weight": sum(weights), "has_vacancy": any(vacancies)}
+                children.setdefault(path[:-1], []).append(node)
+            levels.append(F.from_json(F.lit(json.dumps(list(children.values()))), _CHILDREN))
+        return levels
 
     def place(self, key: Column) -> Column:
         """The ``region``, ``rack`` and ``shard`` of a key. It costs one draw per child along the way."""
+        levels = self._levels()
 
-        def draw(child: Column) -> Column:
-            bits = F.shiftrightunsigned(F.xxhash64(key, child.path), 64 - _FRACTION_BITS)
-            length = F.log((bits + 0.5) / (1 << _FRACTION_BITS)) / child.weight
-            return F.struct(length.alias("length"), child.place.alias("place"))
+        def draw(node: Column) -> Column:
+            bits = F.shiftrightunsigned(F.xxhash64(key, node.path), 64 - _FRACTION_BITS)
+            return -F.log((bits + 0.5) / (1 << _FRACTION_BITS)) / node.weight
 
-        chosen, nodes = F.lit(0), [()]
-        for depth in range(1, len(_LEVELS) + 1):
-            children, nodes = {parent: [] for parent in nodes}, self._weights(depth)
-            for place, (path, weight) in enumerate(nodes.items()):
-                children[path[:-1]].append({"place": place, "path": json.dumps(path), "weight": weight})
-            choices = F.from_json(F.lit(json.dumps(list(children.values()))), _CHOICES)
-            chosen = F.array_max(F.transform(choices[chosen], draw)).place
-        leaves = json.dumps([dict(zip(_LEVELS, path)) for path in nodes])
+        def winner(depth: int, parent: Column) -> Column:
+            def entry(node: Column) -> Column:
+                time = draw(node) + F.when(node.has_vacancy, delay(depth + 1, node.place)).otherwise(0)
+                return F.struct(time.alias("time"), node.place.alias("place"))
+
+            return F.array_min(F.transform(levels[depth][parent], entry))
+
+        def delay(depth: int, parent: Column) -> Column:
+            """How long the first shard in use comes after the first of all. Draws have no memory, so this is fair."""
+            if depth == len(levels):
+                return F.lit(math.inf)
+            return winner(depth, parent).time - F.array_min(F.transform(levels[depth][parent], draw))
+
+        chosen = F.lit(0)
+        for depth in range(len(levels)):
+            chosen = winner(depth, chosen).place
+        leaves = json.dumps([dict(zip(_LEVELS, shard)) for shard in sorted(self.shards)])
         return F.from_json(F.lit(leaves), "array<struct<region: string, rack: string, shard: int>>")[chosen]
 
 

@@ -43,20 +43,24 @@ def test_the_sample_is_laid_out_natively_and_one_more_shard_only_takes(spark, sa
     assert_runs_no_python(result)
 
 
-def test_shards_fill_by_weight(spark):
+def test_shards_fill_by_weight_whatever_is_vacant_beside_them(spark):
     shards = [Shard("a", "x", 0, 1), Shard("a", "x", 1, 3), Shard("a", "y", 2, 2), Shard("b", "x", 3, 4)]
-    placed = spark.range(KEYS).select(Topology([*shards, Shard("c", "x", 4, 0)]).place(F.col("id")).alias("place"))
+    vacant = [Shard(*path, weight=5, vacant=True) for path in (("a", "y", 4), ("a", "z", 5), ("c", "x", 6))]
+    placed = spark.range(KEYS).select(Topology(shards + vacant).place(F.col("id")).alias("place"))
     counts = dict(rows_of(placed.groupBy("place").count()))
     assert counts == {shard[:3]: pytest.approx(KEYS * shard.weight / 10, rel=0.05) for shard in shards}
 
 
 def test_movement_is_confined_to_the_subtrees_whose_weights_change(spark):
     shards = Topology.regular(24).shards
-    grown = [*shards, Shard("region-0", "rack-0", 24)]
-    free = moves(spark, Topology(shards), Topology(grown))
-    assert all(new in (*range(8), 24) and (old >= 8 or new == 24 or new < 4 <= old) for old, new in free)
-    pinned = Topology(grown, pinned={("region-0",): 8, ("region-0", "rack-0"): 4})
-    assert moves(spark, Topology(shards), pinned) == {(old, 24) for old in range(4)}
+    moved = moves(spark, Topology(shards), Topology([*shards, Shard("region-0", "rack-0", 24)]))
+    assert all(new in (*range(8), 24) and (old >= 8 or new == 24 or new < 4 <= old) for old, new in moved)
+
+
+@pytest.mark.parametrize("shards", [1, 4, 8, 13, 15])
+def test_one_more_regular_shard_takes_documents_only_into_itself(spark, shards):
+    moved = moves(spark, Topology.regular(shards), Topology.regular(shards + 1))
+    assert moved == {(old, shards) for old in range(shards)}
 
 
 def test_odd_and_massively_repeated_rows_get_slots_and_are_written_by_node(spark, as_if_large, monkeypatch, output):

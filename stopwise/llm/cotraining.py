@@ -1,6 +1,6 @@
-"""Co-training two logistic regressions on a bounded sample (Blum and Mitchell, 1998)."""
+"""Co-training two logistic regressions (Blum and Mitchell, 1998) on bounded numbers of labels and pseudo-labels."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -86,17 +86,21 @@ def _fit_view(
 
 
 def co_train(
-    labelled: Sequence[np.ndarray], labels: np.ndarray, pools: Sequence[Sequence[np.ndarray]], confidence: float
+    labelled: Sequence[np.ndarray],
+    labels: np.ndarray,
+    searches: Sequence[Callable[[list[Linear]], Sequence[np.ndarray]]],
+    confidence: float,
 ) -> CoTrained:
-    """Fit two views of the same rows, and let them teach each other on one unlabelled pool after the other.
+    """Fit two views of the same rows, and let them teach each other once per search.
 
-    Each view labels the rows of a pool that it is at least ``confidence`` sure about, and the other view learns them.
-    Calibration and the final combination rest on true labels only, so a view that knows nothing neither teaches nor
-    counts.
+    A search is given the two models as they stand and finds a pool of unlabelled rows. Each view labels those that it
+    is at least ``confidence`` sure about, and the other view learns them. Calibration and the final combination rest
+    on true labels only, so a view that knows nothing neither teaches nor counts.
     """
     taught = [(view[:0], labels[:0]) for view in labelled]
     fits = [_fit_view(view, labels, *lessons) for view, lessons in zip(labelled, taught)]
-    for pool in pools:
+    for search in searches:
+        pool = search([model for model, _ in fits])
         beliefs = [probability(model.logits(view)) for (model, _), view in zip(fits, pool)]
         for pupil, belief in enumerate(reversed(beliefs)):
             if (sure := np.maximum(belief, 1 - belief) >= confidence).any():

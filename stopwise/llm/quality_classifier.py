@@ -1,8 +1,10 @@
 """Learning which documents are worth keeping from a few labels, by co-training on their text and their metadata."""
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from stopwise.functions.names import quoted
 from stopwise.llm.corpus import columns_of, with_findings
-from stopwise.llm.cotraining import CoTrained, co_train
+from stopwise.llm.cotraining import CoTrained, Linear, co_train
 from stopwise.llm.words import (
     ALPHANUMERIC_LOWER,
     as_lists,
@@ -28,12 +30,12 @@ from stopwise.llm.words import (
     text_bytes,
     window_starts,
 )
-from stopwise.sources.workspace import written
+from stopwise.sources.workspace import checkpointed, written
 
 TARGETS = ("quality", "toxic")
 METADATA = ("source", "lang", "n_chars")
 MAX_LABELLED = 10_000
-POOL_ROWS = 1_500
+PSEUDO_LABELS = 1_500
 
 _MAX_TELLING_WORDS = 96
 _MAX_METADATA_VALUES = 64
@@ -78,12 +80,21 @@ def _read_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack(shape), distinct.view(np.int64), distinct_bounds
 
 
-def _text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        for rows in slices(texts):
-            shape, words, bounds = _read_texts(texts[rows])
-            shape_bounds = np.arange(len(shape) + 1) * _SHAPE_FEATURES
-            yield as_struct(shape=as_lists(shape.ravel(), shape_bounds), words=as_lists(words, bounds))
+def _text_features(only: np.ndarray | None = None) -> Column:
+    """The ``shape`` and the distinct ``words`` of ``text``: all of them, or ``only`` some."""
+
+    @F.arrow_udf("struct<shape: array<double>, words: array<bigint>>")
+    def text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in slices(texts):
+                shape, words, bounds = _read_texts(texts[rows])
+                if only is not None:
+                    wanted = np.flatnonzero(pd.Index(only).get_indexer(words) >= 0)
+                    words, bounds = words[wanted], np.searchsorted(wanted, bounds)
+                shape_bounds = np.arange(len(shape) + 1) * _SHAPE_FEATURES
+                yield as_struct(shape=as_lists(shape.ravel(), shape_bounds), words=as_lists(words, bounds))
+
+    return text_features("text")
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,23 +139,65 @@ def _telling_words(sample: DataFrame, target: str) -> list[int]:
     return [row.word for row in ranked.orderBy(F.desc("evidence"), "word").take(_MAX_TELLING_WORDS)]
 
 
-def _training_sample(
-    docs: DataFrame, labels: DataFrame, metadata: Sequence[str], max_labelled: int, unlabelled: int
-) -> DataFrame:
-    """The features and labels of up to ``max_labelled`` documents and of about ``unlabelled`` others, drawn by hash."""
-    docs = docs.select("doc_id", "text", _metadata_values(docs, metadata).alias("values"))
+def _chosen_labels(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """The agreed labels of up to ``max_labelled`` of the documents, drawn by hash and marked for broadcast."""
     votes = [F.avg(F.col(name).cast("int")) if name in labels.columns else F.lit(None) for name in TARGETS]
     agreed = (F.when(vote > 0.5, 1).when(vote < 0.5, 0).alias(name) for vote, name in zip(votes, TARGETS))
     usable = labels.groupBy("doc_id").agg(*agreed).dropna("all", subset=list(TARGETS))
     usable = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(usable.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    return F.broadcast(checkpointed(usable.orderBy(F.xxhash64("doc_id")).limit(max_labelled)))
 
-    lot = F.pmod(F.xxhash64(F.lit("pool"), "doc_id"), max(docs.count(), 1))
-    drawn = docs.where(F.col("text").rlike(r"\S")).join(chosen, "doc_id", "left")
-    drawn = drawn.withColumn("is_labelled", F.coalesce(*TARGETS).isNotNull())
-    features = F.arrow_udf(_text_features, "struct<shape: array<double>, words: array<bigint>>")
-    drawn = drawn.where(F.col("is_labelled") | (lot < unlabelled)).distinct().withColumn("of", features("text"))
-    return written(drawn.select(F.xxhash64("doc_id", "text").alias("lot"), "is_labelled", *TARGETS, "values", "of.*"))
+
+@dataclass(frozen=True)
+class _Corpus:
+    """The features of all documents, which are few per row, and the ``words`` and metadata ``values`` that count."""
+
+    features: DataFrame
+    words: np.ndarray
+    values: np.ndarray
+
+    def _views(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        lists = {name: _flat(rows[name].combine_chunks()) for name in ("shape", "words", "values")}
+        shape = lists["shape"][0].reshape(-1, _SHAPE_FEATURES)
+        text_view = np.column_stack([shape, _presence(*lists["words"], self.words)])
+        return text_view, _presence(*lists["values"], self.values)
+
+    def _logits(self, text: Linear, metadata: Linear) -> list[Column]:
+        def weight_of(column: str, keys: np.ndarray, weights: np.ndarray) -> Column:
+            table = F.map_from_arrays(F.lit(keys), F.lit(weights))
+            return F.aggregate(column, F.lit(0.0), lambda total, key: total + F.zeroifnull(table[key]))
+
+        of_shape, of_words = np.split(text.weights, [_SHAPE_FEATURES])
+        by_shape = sum(F.col("shape")[place] * weight for place, weight in enumerate(of_shape.tolist()))
+        return [
+            by_shape + weight_of("words", self.words, of_words) + text.bias,
+            weight_of("values", self.values, metadata.weights) + metadata.bias,
+        ]
+
+    def labelled(self, target: str, most: int) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """The two views and the labels of the rows that have one."""
+        rows = self.features.where(F.col(target).isNotNull()).distinct().orderBy("lot").limit(most).toArrow()
+        return self._views(rows), rows[target].to_numpy()
+
+    def confident(self, among: Column, confidence: float, most: int, models: list[Linear]) -> tuple[np.ndarray, ...]:
+        """Score all rows ``among`` some by both models, and draw for each up to ``most`` that it is sure of."""
+        least_logit = math.log(confidence / (1 - confidence))
+        sure = (self.features.where(among & (F.abs(logit) >= least_logit)) for logit in self._logits(*models))
+        by_text, by_metadata = (rows.orderBy("lot").limit(most) for rows in sure)
+        return self._views(by_text.union(by_metadata).distinct().toArrow().sort_by("lot"))
+
+
+def _read_corpus(docs: DataFrame, chosen_labels: DataFrame, metadata: Sequence[str]) -> _Corpus:
+    described = docs.select("doc_id", "text", _metadata_values(docs, metadata).alias("values"))
+    described = described.where(F.col("text").rlike(r"\S")).join(chosen_labels, "doc_id", "left")
+    labelled = described.dropna("all", subset=list(TARGETS)).distinct()
+    sample = written(labelled.select(*TARGETS, _text_features().words.alias("words")))
+    words = np.array(sorted({word for target in TARGETS for word in _telling_words(sample, target)}), dtype=np.int64)
+    featured = described.withColumns({"of": _text_features(words), "lot": F.xxhash64("doc_id", "text")})
+    features = written(featured.select("lot", *TARGETS, "values", "of.*"))
+    frequent = features.select(F.explode("values").alias("value")).groupBy("value").count()
+    values = [row.value for row in frequent.orderBy(F.desc("count"), "value").take(_MAX_METADATA_VALUES)]
+    return _Corpus(features, words, np.array(values, dtype=np.int64))
 
 
 def fit_quality_model(
@@ -153,37 +206,26 @@ def fit_quality_model(
     metadata: Sequence[str] = METADATA,
     max_labelled: int = MAX_LABELLED,
     exchanges: int = 3,
-    pool_rows: int = POOL_ROWS,
+    pseudo_labels: int = PSEUDO_LABELS,
     confidence: float = 0.98,
 ) -> QualityModel:
     """Co-train a text classifier and a metadata classifier for the ``labels`` ``quality`` and, if present, ``toxic``.
 
     The text view sees the make-up of the whole text (kinds of characters, repetition, word length) and its most
-    telling words. The metadata view sees the columns named in ``metadata``. In each of the ``exchanges`` the two give
-    each other their confident labels for a fresh pool of about ``pool_rows`` documents. At most ``max_labelled``
-    labelled documents are used, drawn by hash, and a fixed number of features per sampled row is all that is collected.
+    telling words. The metadata view sees the columns named in ``metadata``. Both start from at most ``max_labelled``
+    labelled documents, drawn by hash. All other documents are dealt among the ``exchanges``. In each, both views
+    score its documents on the cluster and hand each other up to ``pseudo_labels`` that they are confident about. A
+    fixed number of features for each of these rows is all that is collected.
 
     Null labels, labels of unknown documents and blank texts are skipped. Repeated labels vote, and a tie is no label.
     Without any labels, every probability is one half.
     """
-    sample = _training_sample(docs, labels, metadata, max_labelled, exchanges * pool_rows)
-    words = sorted({word for target in TARGETS for word in _telling_words(sample, target)})
-    frequent = sample.select(F.explode("values").alias("value")).groupBy("value").count()
-    values = [row.value for row in frequent.orderBy(F.desc("count"), "value").take(_MAX_METADATA_VALUES)]
-    narrowed = sample.withColumn("words", F.array_intersect(F.lit(words).cast("array<bigint>"), "words"))
-    labelled_first = written(narrowed).orderBy(F.desc("is_labelled"), "lot")
-    table = labelled_first.limit(max_labelled + exchanges * pool_rows).toArrow()
-
-    words, values = np.array(words, dtype=np.int64), np.array(values, dtype=np.int64)
-    lists = {name: _flat(table[name].combine_chunks()) for name in ("shape", "words", "values")}
-    shape = lists["shape"][0].reshape(-1, _SHAPE_FEATURES)
-    views = np.column_stack([shape, _presence(*lists["words"], words)]), _presence(*lists["values"], values)
-    classifiers = {}
+    corpus, classifiers = _read_corpus(docs, _chosen_labels(docs, labels, max_labelled), metadata), {}
     for target in TARGETS:
-        known = table[target].fill_null(-1).to_numpy()
-        pools = [[view[known < 0][first::exchanges] for view in views] for first in range(exchanges)]
-        classifiers[target] = co_train([view[known >= 0] for view in views], known[known >= 0], pools, confidence)
-    return QualityModel(tuple(metadata), words, values, classifiers)
+        shares = (F.col(target).isNull() & (F.pmod("lot", exchanges) == share) for share in range(exchanges))
+        searches = [partial(corpus.confident, among, confidence, pseudo_labels) for among in shares]
+        classifiers[target] = co_train(*corpus.labelled(target, max_labelled), searches, confidence)
+    return QualityModel(tuple(metadata), corpus.words, corpus.values, classifiers)
 
 
 def _scores(texts: pa.Array, values: pa.Array, model: QualityModel) -> pa.StructArray:

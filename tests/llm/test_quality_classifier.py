@@ -30,7 +30,8 @@ def views(random, labels, signals) -> list[np.ndarray]:
 def test_a_view_learns_from_the_pseudo_labels_of_the_other():
     random, few, many = np.random.default_rng(6), np.arange(40) % 2, np.arange(2000) % 2
     labelled, unseen, *pools = (views(random, labels, (0.8, 0.15)) for labels in (few, many, many, many))
-    alone, taught = (co_train(labelled, few, own, confidence=0.9) for own in ([], pools))
+    searches = [lambda _: pools.pop()] * 2
+    alone, taught = (co_train(labelled, few, own, confidence=0.9) for own in ([], searches))
     before, after = (np.mean((model.probabilities(unseen)[:, 1] > 0.5) == many) for model in (alone, taught))
     assert taught.pseudo_labels[1] > 2000 and after > before + 0.05
 
@@ -38,12 +39,24 @@ def test_a_view_learns_from_the_pseudo_labels_of_the_other():
 def test_a_view_that_knows_nothing_neither_teaches_nor_spoils_the_calibration():
     random, labels = np.random.default_rng(7), np.arange(3000) % 2
     labelled, unseen, pool = (views(random, labels, (0.15, 0)) for _ in range(3))
-    model = co_train(labelled, labels, [pool], confidence=0.9)
+    model = co_train(labelled, labels, [lambda _: pool], confidence=0.9)
     combined = model.probabilities(unseen)[:, -1]
     likely = (combined > 0.6) & (combined < 0.9)
     assert model.pseudo_labels[0] == 0 and abs(combined[likely].mean() - labels[likely].mean()) < 0.05
 
 
+def test_metadata_teaches_the_text_view_a_kind_of_junk_that_no_label_shows(spark):
+    random = Random(18)
+    # Two kinds of deliberately corrupted prose, made up for the test, come from one source. Only one has labels.
+    kinds = [(" ", "press", str), ("### ", "farm", str), (" ", "farm", str.upper)]
+    rows = [(case(glue.join(prose(random, 60))), source) for glue, source, case in kinds * 400]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+    labels = frame(spark, [(doc_id, 1 - doc_id % 3) for doc_id in range(450) if doc_id % 3 < 2], LABEL)
+    models = (fit_quality_model(docs, labels, ["source"], exchanges=exchanges) for exchanges in (0, 2))
+    alone, taught = (rows_of(score_quality(docs.where("doc_id % 3 = 2"), model), "text_score") for model in models)
+    assert np.mean(alone) > 0.9 and np.mean(taught) < 0.1
+
+
 def test_odd_rows_and_labels(spark):
     random = Random(8)
     # The shouting texts are deliberately corrupted prose, made up for the test.

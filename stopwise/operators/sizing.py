@@ -67,14 +67,17 @@ class Sized:
         """A table that is known to be no larger than this one, but for some numeric ``extra_columns``."""
         return Sized(derived, self.count, self.size_bytes + self.count * extra_columns * _SLOT_BYTES)
 
-    def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def attach_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", piece_rows: int | None = None
+    ) -> DataFrame:
         """Join ``rows``, in which a key may be hot, to this table: by broadcast if it is small, and else salted.
 
-        Salting counts the keys first, so a stream has to be joined batch by batch.
+        Salting counts the keys first, so a stream has to be joined batch by batch. Rows that are wide, or cause much
+        work each, call for fewer ``piece_rows`` per task than the default.
         """
         if self.is_small:
             return rows.join(self.join_side(), list(keys), how)
-        return salted_join(rows, self.rows, keys, F.spark_partition_id(), JOIN_PIECE_ROWS, how)
+        return salted_join(rows, self.rows, keys, F.spark_partition_id(), piece_rows or JOIN_PIECE_ROWS, how)
 
 
 def sized(rows: DataFrame) -> Sized:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from stopwise.functions.names import quoted, spare_name
 from stopwise.operators.sizing import sized
 
+# How many whole documents of one hot key a task takes in a shuffled join.
+PIECE_DOCUMENTS = 20_000
+
 Outputs = Callable[[Column], Mapping[str, Column]]
 
 
@@ -38,7 +41,7 @@ def with_looked_up(docs: DataFrame, keys: Mapping[str, Column], table: DataFrame
     values = F.struct(*(name for name in table.columns if name not in keys))
     partners = sized(table.select(*(F.col(key).alias(name) for key, name in names.items()), values.alias(found)))
     keyed = docs.withColumns({names[key]: value for key, value in keys.items()})
-    joined = partners.attach_to(keyed, list(names.values()), "left")
+    joined = partners.attach_to(keyed, list(names.values()), "left", PIECE_DOCUMENTS)
     return joined.withColumns(dict(outputs(F.col(found)))).drop(found, *names.values())
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from stopwise.llm import attention
-from stopwise.llm.attention import Adam, Network, Shape, batched_windows, initial_parameters
+from stopwise.llm.attention import Adam, Network, Shape, cut_windows, initial_parameters
 from stopwise.llm.lm_scoring import fit_language_model, score_documents
 from stopwise.llm.queries import language_model_scores
 from stopwise.llm.vocabulary import count_vocabulary, encode_documents, read_ranks
@@ -78,7 +78,7 @@ def test_overlapping_windows_score_each_token_once():
     sizes = [0, 1, 3, 4, 5, 0, 5000]
     bounds = np.cumsum([0, *sizes])
     scored = []
-    for windows in batched_windows(np.split(np.arange(bounds[-1]), bounds[1:-1]), -1, SMALL):
+    for windows in cut_windows(np.split(np.arange(bounds[-1]), bounds[1:-1]), -1, SMALL).batches():
         for text, inputs, targets, mask in zip(*windows):
             scored += [(text, *inputs[place : place + 3], targets[place]) for place in np.flatnonzero(mask)]
     padded = [[-1, -1, -1, *range(start, end), -1] for start, end in zip(bounds, bounds[1:])]

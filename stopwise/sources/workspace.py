@@ -43,8 +43,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Like :func:`checkpointed` but as Parquet, for feed-sized results whose readers each need a few columns."""
     folder = output_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.options(**parquet_options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -24,8 +24,11 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 MAX_MISS = 5e-6
 CROWD_DOCUMENTS = 20_000
+# How many members of one bucket, or partners of one pivot, a task takes in a shuffled join.
+PIECE_MEMBERS = 5_000
 
 _PIVOT_GROWTH = 64
+_COMPARED = ("n_shingles", "parity", "bits")
 _SUMMARY = """struct<n_shingles: bigint, set_high: bigint, set_low: bigint,
                      parity: array<bigint>, buckets: array<bigint>, bits: array<bigint>>"""
 
@@ -66,7 +69,7 @@ class _Linker:
         The tests are part of the join, so a pair that fails them never becomes a row. Sizes and parities bound the
         difference of the sets exactly, which settles the near misses. For long texts the sketches say more.
         """
-        of_pivot = (f"{name} AS pivot_{name}" for name in ("leader", "n_shingles", "parity", "bits"))
+        of_pivot = (f"{name} AS pivot_{name}" for name in ("leader", *_COMPARED))
         pivots = members.where("is_pivot").selectExpr("bucket", "doc_id AS pivot", *of_pivot)
         differing_bins = " + ".join(
             f"bit_count((bits[{low}] ^ pivot_bits[{low}]) | (bits[{high}] ^ pivot_bits[{high}]))"
@@ -77,7 +80,7 @@ class _Linker:
         above, below = self._threshold.as_integer_ratio()
         return (
             sized(pivots)
-            .attach_to(members, ["bucket"])
+            .attach_to(members, ["bucket"], piece_rows=PIECE_MEMBERS)
             .where("leader != pivot_leader AND (NOT is_pivot OR pivot < doc_id)")
             .where(f"{differing_bins} <= {self._banding.max_differing}")
             .where(least_difference * (below + above) <= F.expr("n_shingles + pivot_n_shingles") * (below - above))
@@ -92,7 +95,8 @@ class _Linker:
             return
         pivot_sets = self._sets.toDF("pivot", "pivot_shingles")
         pivot_sets = pairs.like(pairs.rows.select("pivot").distinct()).attach_to(pivot_sets, ["pivot"], "left_semi")
-        both = sized(pivot_sets).attach_to(pairs.attach_to(self._sets, ["doc_id"]), ["pivot"])
+        partners = pairs.attach_to(self._sets, ["doc_id"])
+        both = sized(pivot_sets).attach_to(partners, ["pivot"], piece_rows=PIECE_MEMBERS)
         shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
         together = F.size("shingles").cast("bigint") + F.size("pivot_shingles")
         # This is shared / (together - shared) >= threshold, with the intersection named only once.
@@ -125,6 +129,18 @@ class _Linker:
         return own.join(sizes, "doc_id").where(~could_link).select("doc_id")
 
 
+def _shared_buckets(sketches: DataFrame) -> Sized:
+    """Per document, its ``memberships`` in buckets that hold another. A bucket's lowest id is its first pivot.
+
+    Most buckets hold a single document, so nothing but the id goes with a bucket into these shuffles.
+    """
+    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    extremes = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
+    shared = sized(extremes.where("lowest < highest").drop("highest")).attach_to(entries, ["bucket"])
+    membership = F.expr("struct(bucket, doc_id = lowest AS is_pivot)")
+    return sized(shared.groupBy("doc_id").agg(F.collect_set(membership).alias("memberships")))
+
+
 def _open_buckets(members: DataFrame) -> Sized:
     """The buckets that hold several groups, with their size, their largest group and how many stand outside it."""
     parts = members.groupBy("bucket", "leader").agg(F.count("*").alias("members"))
@@ -188,14 +204,12 @@ def duplicate_groups(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal_sets = linkable.groupBy(*set_key).agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     tagged = sized(equal_sets.where("copies > 1")).attach_to(linkable, set_key, "left")
-    entries = tagged.where("original IS NULL OR original = doc_id").select(
-        F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", "parity", "bits"
-    )
-    extremes = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
-    members = sized(extremes.where("lowest < highest").drop("highest")).attach_to(entries, ["bucket"])
-    members = written(members.selectExpr(*entries.columns, "doc_id AS leader", "doc_id = lowest AS is_pivot"))
+    originals = tagged.where("original IS NULL OR original = doc_id")
+    sharing = _shared_buckets(originals)
+    described = sharing.attach_to(originals.select("doc_id", *_COMPARED), ["doc_id"]).distinct()
+    members = written(described.selectExpr("doc_id", *_COMPARED, "doc_id AS leader", "inline(memberships)"))
 
-    involved = sized(members.select("doc_id").distinct()).attach_to(texts, ["doc_id"], "left_semi")
+    involved = sharing.like(sharing.rows.select("doc_id")).attach_to(texts, ["doc_id"], "left_semi")
     sets = written(involved.distinct().select("doc_id", _shingles(shingle_words).alias("shingles")))
     copies = tagged.where("original != doc_id").select("original", "doc_id")
     linker = _Linker(sets.where(F.size("shingles") > 0), copies, Fraction(threshold).limit_denominator(), banding)

@@ -9,7 +9,6 @@ from stopwise.llm import near_dedup
 from stopwise.llm.near_dedup import drop_near_duplicates, duplicate_groups
 from stopwise.llm.queries import near_duplicates
 from stopwise.llm.sketching import BINS, similarity_sketches
-from stopwise.operators import sizing
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -85,7 +84,7 @@ def test_crowded_buckets_lose_no_link_and_are_not_verified_pair_by_pair(spark, a
         return pairs
 
     monkeypatch.setattr(near_dedup._Linker, "_candidates", counted)
-    monkeypatch.setattr(sizing, "JOIN_PIECE_ROWS", 100)
+    monkeypatch.setattr(near_dedup, "PIECE_MEMBERS", 100)
     assert_same_rows(duplicate_groups(documents(spark, docs), crowd_documents=10), brute_force(docs, 80))
     assert sum(verified) < 5 * len(docs)
 

@@ -98,7 +98,8 @@ def remove_boilerplate(
 
     Only hashes are shuffled for the counts, and a hot host or line is aggregated before it is.
     """
-    keys = {"host_key": F.xxhash64(host), "text_key": F.xxhash64("text"), "text_bytes": F.octet_length("text")}
+    in_lines = F.length(F.replace("text", F.lit("\n")))
+    keys = {"host_key": F.xxhash64(host), "text_key": F.xxhash64("text"), "all_chars": in_lines}
     each = docs.select(*(value.alias(name) for name, value in keys.items()), "text")
     each = each.select(*keys, F.posexplode(lines_of("text")).alias("position", "line"))
     line_key = F.xxhash64(F.regexp_replace(F.lower("line"), r"\P{L}+", ""))
@@ -112,17 +113,17 @@ def remove_boilerplate(
     shared = documents_per(worded, "host_key", "line_key").where(F.col("documents") > max_documents)
     frequent = hosts.attach_to(shared, ["host_key"]).where(F.col("documents") > max_share * F.col("on_host"))
     removed = sized(frequent.select("host_key", "line_key")).attach_to(worded, ["host_key", "line_key"], "left_semi")
+    depleted = F.col("all_chars") - F.sum("chars") < min_left * F.col("all_chars")
     losses = removed.distinct().groupBy(*keys).agg(
-        F.collect_list("position").alias("positions"), F.sum("chars").alias("chars")
+        F.collect_list("position").alias("positions"), F.sum("chars").alias("chars"), depleted.alias("depleted")
     )
 
     def outputs(lost: Column) -> dict[str, Column]:
-        all_chars = F.length("text") - F.size(lines_of("text")) + 1
         return {
             "text": without_lines(F.col("text"), lost.positions),
             "boilerplate_lines": F.coalesce(F.array_size(lost.positions), F.lit(0)).cast("bigint"),
             "boilerplate_chars": F.coalesce(lost.chars, F.lit(0)),
-            "depleted": F.when(lost.isNull(), False).otherwise(all_chars - lost.chars < min_left * all_chars),
+            "depleted": F.coalesce(lost.depleted, F.lit(False)),
         }
 
     return with_looked_up(docs, keys, losses, outputs)

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from random import Random
 
@@ -12,7 +13,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def statistics(doc_id, text) -> tuple:
@@ -33,6 +34,11 @@ def test_the_sample_equals_brute_force_and_keeps_nearly_all_sound_documents(spar
     assert not verdicts[True, True] and verdicts[False, False] < 0.02 * verdicts[False, True]
 
 
+def test_verdicts_shuffle_no_text_even_without_broadcasts(spark, small_dir, as_if_large):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(quality_verdicts(spark, small_dir)))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_statistics_of_odd_texts_and_at_the_limits(spark):
     distinct = [f"w{number}" for number in range(60)]
     at_limits = [distinct[:49], distinct[:50], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]]

@@ -74,21 +74,17 @@ class _Scanner:
             if self._cue.search(text[max(start - _CUE_REACH, 0) : start].rpartition("\n")[2]):
                 yield match.span()
 
-    def secrets(self, encoded: bytes) -> list[dict]:
+    def secrets(self, encoded: bytes) -> list[tuple[str, int, int, float]]:
         text = encoded.decode(errors="replace")
         spans = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span(), self._novelty(text, *match.span(match.lastindex)))
             for kind, (pattern, least) in self._shapes.items()
             for match in pattern.finditer(text)
             if len(match[match.lastindex]) >= least
         ]
-        spans += [("novel", start, end) for start, end in self._candidates(text)]
-        novelty = {span: self._novelty(text, *span) for span in {span[1:] for span in spans}}
-        return [
-            {"kind": kind, "start": start, "end": end, "novelty": novelty[start, end]}
-            for kind, start, end in sorted(spans, key=lambda span: span[1])
-            if kind != "novel" or novelty[start, end] >= self._min_novelty
-        ]
+        candidates = (("novel", *span, self._novelty(text, *span)) for span in self._candidates(text))
+        spans += [span for span in candidates if span[-1] >= self._min_novelty]
+        return sorted(spans, key=lambda span: span[1])
 
 
 def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY) -> DataFrame:
@@ -99,9 +95,10 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty:
     caller's own ``identifiers``. Random strings come near 1, while names that the code around them or the
     dictionary already holds stay far below.
 
-    Three kinds go by shape and are always reported: the value that is assigned to a password, secret, token or API
-    key (``assign``), an access key id (``access``) and a long hexadecimal run (``hex``). ``novel`` is any token
-    shortly after a sensitive word whose novelty reaches ``min_novelty``. Spans of different kinds may overlap.
+    Three kinds go by shape and are always reported: an access key id (``access``), a long hexadecimal run (``hex``)
+    and an assignment to a password, secret, token or API key (``assign``), which spans name and value and has the
+    value's novelty. ``novel`` is any token shortly after a sensitive word whose novelty reaches ``min_novelty``.
+    Spans of different kinds may overlap.
 
     A null or empty text has no secrets. Rows are scanned one by one, and nothing is shuffled.
     """

@@ -57,26 +57,24 @@ class _RefreshLoop:
         self.published_at = pulled_at
         return "published"
 
-    def _described(self, pulled_at: datetime, outcome: str) -> DataFrame:
-        values = F.lit(self.cycle_no), instant(pulled_at), F.lit(outcome), instant(datetime.now(timezone.utc))
-        one_row = self.tables.spark.range(1, numPartitions=1)
-        return one_row.select(*values).toDF("cycle_no", "pulled_at", "outcome", "finished_at")
+    def _stamped(self, rows: DataFrame, pulled_at: datetime, outcome: str) -> DataFrame:
+        cycle = {"cycle_no": F.lit(self.cycle_no), "pulled_at": instant(pulled_at), "outcome": F.lit(outcome)}
+        return rows.withColumns(cycle | {"finished_at": instant(datetime.now(timezone.utc))})
 
     def run_cycle(self, pulled_at: datetime) -> None:
         """Every step before the completion can be repeated without effect."""
         self.cycle_no += 1
+        one_row = self.tables.spark.range(1, numPartitions=1)
         try:
-            cycle = self._described(pulled_at, self._publish(pulled_at))
+            outcome = self._publish(pulled_at)
         except PublishError:
-            self.completions.append(self._described(pulled_at, "failed"))
+            self.completions.append(self._stamped(one_row, pulled_at, "failed"))
             raise
         drawn = current_map(self.tables.spark, self.output, self.minutes)
         if drawn.isEmpty():
-            rows = cycle.unionByName(drawn, allowMissingColumns=True)
-        else:
-            rows = drawn.withColumns({name: cycle.select(name).scalar() for name in cycle.columns})
-        self.maps.replace_partitions(rows, [self.cycle_no])
-        self.completions.append(cycle)
+            drawn = drawn.unionByName(one_row, allowMissingColumns=True)
+        self.maps.replace_partitions(self._stamped(drawn, pulled_at, outcome), [self.cycle_no])
+        self.completions.append(self._stamped(one_row, pulled_at, outcome))
 
 
 def _in_order_of_arrival(responses: DataFrame) -> Iterator[datetime]:

@@ -13,7 +13,7 @@ from stopwise.functions.names import quoted, spare_name
 from stopwise.sources.workspace import checkpointed, is_single_machine
 
 # The most bytes that are broadcast, unless the session setting says otherwise.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 BROADCAST_SETTING = "spark.stopwise.broadcastBytes"
 JOIN_PIECE_ROWS = 500_000
 MAX_HOT_GROUPS = 20_000

@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.ordering import sorted_ranges
+from stopwise.operators.ordering import join_groups, sorted_ranges
+from stopwise.operators.sizing import group_sizes, hot_groups
+
+TURNS_PER_TASK = 10_000
 
 _ESCAPE = "\\"
 _ORDER_PREFIX_CHARS = 64
@@ -211,8 +214,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     hash beyond the first 64 characters, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
     conversation. Other columns are ignored.
 
-    Turns are sorted by range, so a conversation may span many tasks. Each range reports where its last turns take
-    every state, and chaining these few numbers gives the next range the state to start from.
+    Turns are shuffled once. A conversation of more than ``TURNS_PER_TASK`` is sorted by range and spans many tasks.
+    Each range reports where its last turns take every state, and chaining these few numbers gives the next range the
+    state to start from.
     """
     roles = sorted({role for moves in template.transitions.values() for role in moves})
     moves = _moves(template, roles)
@@ -226,11 +230,20 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         role_code.alias("role_code"),
     )
     ties = "role", F.substring("text", 1, _ORDER_PREFIX_CHARS), F.xxhash64("text")
-    ranges = sorted_ranges(cleaned, ["conv_id", F.asc_nulls_last("turn"), *ties])
-    stepped = ranges.select("_range", "conv_id", "role_code", "role", "text").mapInArrow(
-        partial(_run_machine, moves=moves, entries=_range_entries(ranges, moves)),
-        "conv_id BIGINT, role STRING, text STRING, turn_no BIGINT, state BIGINT",
-    )
+    order = ["conv_id", F.asc_nulls_last("turn"), *ties]
+
+    def step_through(ordered: DataFrame, entries: dict) -> DataFrame:
+        return ordered.select("_range", "conv_id", "role_code", "role", "text").mapInArrow(
+            partial(_run_machine, moves=moves, entries=entries),
+            "conv_id BIGINT, role STRING, text STRING, turn_no BIGINT, state BIGINT",
+        )
+
+    long = hot_groups(group_sizes(cleaned, ["conv_id"]), TURNS_PER_TASK)
+    short = cleaned if long is None else join_groups(cleaned, long, ["conv_id"], "left_anti")
+    stepped = step_through(short.repartition("conv_id").sortWithinPartitions(order).withColumn("_range", F.lit(0)), {})
+    if long is not None:
+        ranges = sorted_ranges(join_groups(cleaned, long, ["conv_id"], "left_semi"), order)
+        stepped = stepped.union(step_through(ranges, _range_entries(ranges, moves)))
     state = F.get(F.lit(list(template.transitions)), F.col("state").cast("int"))
     return stepped.select("conv_id", "turn_no", "role", state.alias("state"), F.inline(_segments(template)))
 

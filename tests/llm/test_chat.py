@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from stopwise.llm import chat
 from stopwise.llm.chat import ChatTemplate, Markers, audit_formatting, format_conversations
 from tests.llm.support import ODD_TEXTS, stored, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -57,7 +58,9 @@ def test_sample_and_hostile_turns_are_read_back_exactly(spark, sample_dir):
     assert not any(control in text for control in controls for text, in bodies)
 
 
-def test_the_machine_keeps_its_state_when_a_conversation_spans_many_tasks(spark, as_if_large):
+def test_the_machine_keeps_its_state_when_a_conversation_spans_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_TASK", 2)
+
     def talk(conv_id, length, broken_at=None):
         roles = ["user" if turn % 2 == 0 or turn == broken_at else "assistant" for turn in range(length)]
         return [(conv_id, turn, role, "same") for turn, role in enumerate(roles)]

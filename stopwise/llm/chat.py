@@ -202,22 +202,8 @@ def _segments(template: ChatTemplate) -> Column:
     return F.array(*segments)
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Write ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as text segments, three rows per turn.
-
-    Joined in the order of ``segment_no``, the ``text`` of a conversation's segments is its training text, and
-    ``loss`` says which of them the model learns. Each row also has the ``turn_no`` from 0, the ``role``, the ``part``
-    of the turn and the machine's ``state`` after it. From the first turn that is out of order, ``state`` is null.
-    Nothing is dropped for that: filter on ``state`` to train on the valid start of each conversation only.
-
-    A null text or role is empty. Null turns come last. Rows with one ``turn`` go by role and then by text, or by its
-    hash beyond the first 64 characters, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored.
-
-    Turns are shuffled once. A conversation of more than ``TURNS_PER_TASK`` is sorted by range and spans many tasks.
-    Each range reports where its last turns take every state, and chaining these few numbers gives the next range the
-    state to start from.
-    """
+def _format(turns: DataFrame, template: ChatTemplate) -> tuple[DataFrame, DataFrame | None]:
+    """The segments of the conversations that lie whole and in order in one task, and of any that span several."""
     roles = sorted({role for moves in template.transitions.values() for role in moves})
     moves = _moves(template, roles)
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
@@ -232,20 +218,41 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     ties = "role", F.substring("text", 1, _ORDER_PREFIX_CHARS), F.xxhash64("text")
     order = ["conv_id", F.asc_nulls_last("turn"), *ties]
 
-    def step_through(ordered: DataFrame, entries: dict) -> DataFrame:
-        return ordered.select("_range", "conv_id", "role_code", "role", "text").mapInArrow(
+    def format_in_order(ordered: DataFrame, entries: dict) -> DataFrame:
+        stepped = ordered.select("_range", "conv_id", "role_code", "role", "text").mapInArrow(
             partial(_run_machine, moves=moves, entries=entries),
             "conv_id BIGINT, role STRING, text STRING, turn_no BIGINT, state BIGINT",
         )
+        state = F.get(F.lit(list(template.transitions)), F.col("state").cast("int"))
+        return stepped.select("conv_id", "turn_no", "role", state.alias("state"), F.inline(_segments(template)))
 
     long = hot_groups(group_sizes(cleaned, ["conv_id"]), TURNS_PER_TASK)
     short = cleaned if long is None else join_groups(cleaned, long, ["conv_id"], "left_anti")
-    stepped = step_through(short.repartition("conv_id").sortWithinPartitions(order).withColumn("_range", F.lit(0)), {})
-    if long is not None:
-        ranges = sorted_ranges(join_groups(cleaned, long, ["conv_id"], "left_semi"), order)
-        stepped = stepped.union(step_through(ranges, _range_entries(ranges, moves)))
-    state = F.get(F.lit(list(template.transitions)), F.col("state").cast("int"))
-    return stepped.select("conv_id", "turn_no", "role", state.alias("state"), F.inline(_segments(template)))
+    whole = format_in_order(short.repartition("conv_id").sortWithinPartitions(order).withColumn("_range", F.lit(0)), {})
+    if long is None:
+        return whole, None
+    ranges = sorted_ranges(join_groups(cleaned, long, ["conv_id"], "left_semi"), order)
+    return whole, format_in_order(ranges, _range_entries(ranges, moves))
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Write ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as text segments, three rows per turn.
+
+    Joined in the order of ``segment_no``, the ``text`` of a conversation's segments is its training text, and
+    ``loss`` says which of them the model learns. Each row also has the ``turn_no`` from 0, the ``role``, the ``part``
+    of the turn and the machine's ``state`` after it. From the first turn that is out of order, ``state`` is null.
+    Nothing is dropped for that: filter on ``state`` to train on the valid start of each conversation only.
+
+    A null text or role is empty. Null turns come last. Rows with one ``turn`` go by role and then by text, or by its
+    hash beyond the first 64 characters, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
+    conversation. Other columns are ignored.
+
+    Turns are shuffled once. A conversation of more than ``TURNS_PER_TASK`` is sorted by range and spans many tasks.
+    Each range reports where its last turns take every state, and chaining these few numbers gives the next range the
+    state to start from.
+    """
+    whole, spanning = _format(turns, template)
+    return whole if spanning is None else whole.union(spanning)
 
 
 def _digest(conv_id: int | None, segments: Iterator[tuple], template: ChatTemplate) -> dict:
@@ -274,6 +281,14 @@ def _digests(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Itera
         yield pa.RecordBatch.from_pylist(some, _DIGESTS)
 
 
+def _read_back(ordered: DataFrame, template: ChatTemplate) -> DataFrame:
+    return ordered.select("conv_id", "text", "loss", "state").mapInArrow(
+        partial(_digests, template=template),
+        "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
+        "formatted_chars BIGINT, well_formed BOOLEAN",
+    )
+
+
 def audit_formatting(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse formatted conversations back from their text, and give each one row of digests to check against its source.
 
@@ -283,9 +298,14 @@ def audit_formatting(segments: DataFrame, template: ChatTemplate = ChatTemplate(
 
     A digest has to be fed in order, so one task streams through each conversation, holding one turn at a time.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment_no")
-    return ordered.select("conv_id", "text", "loss", "state").mapInArrow(
-        partial(_digests, template=template),
-        "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
-        "formatted_chars BIGINT, well_formed BOOLEAN",
-    )
+    return _read_back(segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment_no"), template)
+
+
+def format_and_audit(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """:func:`audit_formatting` of :func:`format_conversations`, for trying a template out before storing any segments.
+
+    A conversation is parsed back by the task that formatted it, so only those that span tasks are shuffled again.
+    """
+    whole, spanning = _format(turns, template)
+    digests = _read_back(whole, template)
+    return digests if spanning is None else digests.union(audit_formatting(spanning, template))

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from stopwise.llm import chat
-from stopwise.llm.chat import ChatTemplate, Markers, audit_formatting, format_conversations
+from stopwise.llm.chat import ChatTemplate, Markers, audit_formatting, format_and_audit, format_conversations
 from tests.llm.support import ODD_TEXTS, stored, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -77,6 +77,21 @@ def test_the_machine_keeps_its_state_when_a_conversation_spans_many_tasks(spark,
     assert segments.where("conv_id = 2").selectExpr("spark_partition_id()").distinct().count() > 2
 
 
+@pytest.mark.parametrize("turns_per_task", [8, 10_000])
+def test_auditing_while_formatting_reads_short_and_long_conversations_back(
+    spark, as_if_large, monkeypatch, turns_per_task
+):
+    monkeypatch.setattr(chat, "TURNS_PER_TASK", turns_per_task)
+    random, texts = Random(2), [*ODD_TEXTS, *ChatTemplate().control_strings()]
+    turns = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], random.choice(texts))
+        for conv_id, length in [(None, 5), (-1, 400), *enumerate(range(1, 12))]
+        for turn in range(length)
+    ]
+    audited = format_and_audit(frame(spark, random.sample(turns, len(turns)), TURN).repartition(4))
+    assert_same_rows(audited.drop("formatted_chars", "well_formed"), digests(turns))
+
+
 def test_another_template_sets_markers_loss_and_order(spark):
     template = ChatTemplate(
         begin="",
@@ -100,3 +115,4 @@ def test_an_ambiguous_template_is_refused(change):
 
 def test_no_turns(spark):
     assert audit_formatting(format_conversations(frame(spark, [], TURN))).isEmpty()
+    assert format_and_audit(frame(spark, [], TURN)).isEmpty()

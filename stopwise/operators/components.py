@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopwise.operators.sizing import sized
 from stopwise.sources.workspace import checkpointed
 
 BLOCK_EDGES = 100_000
@@ -45,17 +46,17 @@ def connected_components(edges: DataFrame, block_edges: int | None = None) -> Da
     node_type = edges.dtypes[0][1]
     schema = f"node {node_type}, component {node_type}"
     levels = []
-    edges = checkpointed(edges.toDF("a", "b"))
-    while (blocks := math.ceil(edges.count() / (block_edges or BLOCK_EDGES))) > 1:
+    left = sized(edges.toDF("a", "b"))
+    while (blocks := math.ceil(left.count / (block_edges or BLOCK_EDGES))) > 1:
         collapse = partial(_collapse_block, level=len(levels))
-        local = edges.repartitionByRange(blocks, "a", "b").mapInPandas(collapse, schema)
+        local = left.rows.repartitionByRange(blocks, "a", "b").mapInPandas(collapse, schema)
         # A node has at most one row per block, whatever its degree.
         local = checkpointed(local.withColumn("chosen", F.min("component").over(Window.partitionBy("node"))))
         levels.append(local.selectExpr("node", "chosen AS component").distinct())
-        edges = checkpointed(local.where("chosen != component").selectExpr("chosen AS a", "component AS b").distinct())
+        left = sized(local.where("chosen != component").selectExpr("chosen AS a", "component AS b").distinct())
 
     # The edges that are left have just been counted and fill one block at most.
-    labels = checkpointed(edges.coalesce(1).mapInPandas(partial(_collapse_block, level=len(levels)), schema))
+    labels = checkpointed(left.rows.coalesce(1).mapInPandas(partial(_collapse_block, level=len(levels)), schema))
     for level in reversed(levels):
         resolved = level.join(labels.toDF("component", "final"), "component", "left")
         labels = checkpointed(resolved.selectExpr("node", "coalesce(final, component) AS component"))

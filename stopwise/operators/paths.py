@@ -37,9 +37,10 @@ def _relax_block(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "total": totals, "found_in": links["block"].iloc[0]})[totals < given]
 
 
-def _in_blocks(links: DataFrame, targets: Sized, block_links: int) -> DataFrame:
+def _in_blocks(measured: Sized, targets: Sized, block_links: int) -> DataFrame:
     """Number the links by ``block``. No path runs through a target, so the parts between targets are kept together."""
-    blocks = max(math.ceil(links.count() / block_links), task_count(links.sparkSession))
+    links = measured.rows
+    blocks = max(math.ceil(measured.count / block_links), task_count(links.sparkSession))
     inner = targets.like(targets.rows.selectExpr("node AS target")).attach_to(links, ["target"], "left_anti")
     parts = sized(connected_components(inner.select("source", "target")).toDF("source", "part"))
     ranges = parts.attach_to(links, ["source"], "left").repartitionByRange(blocks, "part", "region", "source", "target")
@@ -53,7 +54,7 @@ def cost_to_targets(links: DataFrame, targets: DataFrame, block_links: int = BLO
     tend to share. It affects the number of passes only. ``targets`` has the distinct nodes in one column.
     """
     frontier = sized(targets.toDF("node").selectExpr("node", "0D AS total", "-1 AS found_in"))
-    links, reached = _in_blocks(checkpointed(links), frontier, block_links), [frontier.rows]
+    links, reached = _in_blocks(sized(links), frontier, block_links), [frontier.rows]
 
     def best_of(tables: list[DataFrame]) -> DataFrame:
         best = reduce(DataFrame.union, tables).groupBy("node").agg(F.min(F.struct("total", "found_in")).alias("best"))

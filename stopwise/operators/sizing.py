@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stopwise.functions.names import quoted, spare_name
-from stopwise.sources.workspace import checkpointed, is_single_machine
+from stopwise.sources.workspace import checkpointed_with, is_single_machine
 
 # The most bytes that are broadcast, unless the session setting says otherwise.
 BROADCAST_BYTES = 32 << 20
@@ -81,13 +81,12 @@ class Sized:
 
 
 def sized(rows: DataFrame) -> Sized:
-    """Checkpoint and measure ``rows``.
+    """Checkpoint and measure ``rows``, in one pass.
 
     Spark overestimates whatever comes out of a join. Without a measured size it would shuffle the whole feed before
     finding out that the stop table on the other side is tiny.
     """
-    stored = checkpointed(rows)
-    return Sized(stored, *stored.agg(F.count("*"), total_bytes(stored)).collect()[0])
+    return Sized(*checkpointed_with(rows, F.count("*"), total_bytes(rows)))
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,8 +100,8 @@ def hot_groups(sizes: DataFrame, above: int) -> DataFrame | None:
     Their number is bounded, and a group that is left to the ordinary path for that reason holds less than one
     ``MAX_HOT_GROUPS``-th of the rows.
     """
-    hot = checkpointed(sizes.where(F.col("group_rows") > above).orderBy(F.desc("group_rows")).limit(MAX_HOT_GROUPS))
-    return None if hot.isEmpty() else F.broadcast(hot)
+    hot = sized(sizes.where(F.col("group_rows") > above).orderBy(F.desc("group_rows")).limit(MAX_HOT_GROUPS))
+    return F.broadcast(hot.rows) if hot.count else None
 
 
 def salted_join(

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,6 +43,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, *totals: Column) -> tuple:
+    """The :func:`checkpointed` rows, followed by numeric aggregates over them that are taken in the same pass."""
+    name = f"totals-{uuid.uuid4().hex}"
+    observed = rows.observe(name, *totals)
+    stored = checkpointed(observed)
+    # An Observation would wait for a listener event, which a busy session may drop. The plan has the values at once.
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, *(values.get(index) for index in range(len(totals)))
+
+
 def written(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Like :func:`checkpointed` but as Parquet, for feed-sized results whose readers each need a few columns."""
     folder = output_folder(rows.sparkSession)

@@ -19,6 +19,7 @@ JOIN_PIECE_ROWS = 500_000
 MAX_HOT_GROUPS = 20_000
 
 _SLOT_BYTES = 8
+_DRAWS_PER_PIECE = 400
 
 
 def _bytes_sql(name: str, kind: DataType) -> str:
@@ -104,15 +105,24 @@ def hot_groups(sizes: DataFrame, above: int) -> DataFrame | None:
     return F.broadcast(hot.rows) if hot.count else None
 
 
+def _rough_group_sizes(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """Estimated :func:`group_sizes`, whose standard error is at most 5% for a group of ``piece_rows`` or more."""
+    one_in = max(piece_rows // _DRAWS_PER_PIECE, 1)
+    drawn = rows.select(*keys).sample(1 / one_in, seed=0)
+    return group_sizes(drawn, keys).withColumn("group_rows", F.col("group_rows") * one_in)
+
+
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: Column, piece_rows: int, how: str = "inner"
 ) -> DataFrame:
     """A shuffle join in which the rows of a hot key are dealt by ``salt`` into pieces of about ``piece_rows``.
 
     Only the partners of hot keys are repeated, once per piece. Rows without a key match nothing and are dealt freely.
+    Hot keys are found from estimated sizes, which spares a second shuffle of all keys. The estimate only sets the
+    number of pieces: every row is joined whatever it says.
     """
     keys = list(keys)
-    hot = hot_groups(group_sizes(rows, keys), piece_rows)
+    hot = hot_groups(_rough_group_sizes(rows, keys, piece_rows), piece_rows)
     if hot is None:
         return rows.join(partners.hint("merge"), keys, how)
     size, piece = (spare_name(name, rows, partners) for name in ("_group_rows", "_piece"))

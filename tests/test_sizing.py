@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stopwise.operators.sizing import sized
-from tests.support import assert_same_rows, frame
+from stopwise.operators.sizing import salted_join, sized
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def test_rows_are_measured_by_the_job_that_stores_them(spark):
@@ -25,3 +25,13 @@ def test_no_rows_measure_nothing_however_early_spark_finds_that_out(spark, condi
 
 def test_rows_that_a_sort_reads_twice_are_measured_once(spark):
     assert sized(spark.range(1000).repartitionByRange(4, F.desc("id"))).count == 1000
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large):
+    rows = spark.range(300_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    partners = spark.range(150_000).selectExpr("id AS key", "id + 1 AS partner")
+    joined = salted_join(rows, partners, ["key"], F.xxhash64("id"), 4000, "left")
+    totals = joined.selectExpr("count(*)", "count(DISTINCT id)", "count_if(partner = key + 1)", "count(partner)")
+    assert rows_of(totals) == [(300_000, 300_000, 150_000, 150_000)]
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(partner = 1) AS hot"))
+    assert max(hot for hot, in rows_of(per_task, "hot")) < 40_000

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stopwise.functions.clock import instant
 from stopwise.operators.discovery import is_due_again, look_up, new_stop_ids
 from stopwise.operators.placement import PLACED_STOP, initial_placement, next_label, place_stops, stop_news
+from stopwise.operators.sizing import sized
 from stopwise.operators.ward import THRESHOLD
 from stopwise.sources.collected import CollectedStops
 from stopwise.sources.lookup import Lookup, landed_lookup
@@ -15,6 +16,9 @@ from stopwise.sources.tables import Tables
 from stopwise.sources.workspace import checkpointed
 from stopwise.streaming.base import Stream
 
+AREAS_PER_PARTITION = 1000
+MAX_AREA_PARTITIONS = 1024
+
 
 def _per_id(lookups: DataFrame) -> DataFrame:
     totals = F.max("is_good"), F.sum("attempts"), F.max("asked_at")
@@ -65,7 +69,8 @@ class AreaUpkeep(Stream):
     """Keeps every stop's current position and area, starting from a stored cluster table.
 
     A label is never given twice, not even after its area has lost all its stops: ``areas_labels`` remembers the
-    highest one so far. A batch without news writes nothing.
+    highest one so far. The table is partitioned by ranges of labels, and a batch rewrites only the ranges that its
+    stops leave or enter. A batch without news writes nothing.
     """
 
     name = "areas"
@@ -74,7 +79,8 @@ class AreaUpkeep(Stream):
         super().__init__(clustered.sparkSession, output)
         self.clustered = clustered
         self.threshold = threshold
-        self.areas = PublishedTable(self.spark, self.root, PLACED_STOP)
+        label_range = F.expr(f"pmod(cluster_id div {AREAS_PER_PARTITION}, {MAX_AREA_PARTITIONS})")
+        self.areas = PublishedTable(self.spark, self.root, PLACED_STOP, label_range)
         self.labels = PublishedTable(self.spark, f"{self.root}_labels", "cluster_id BIGINT")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -84,12 +90,17 @@ class AreaUpkeep(Stream):
         if self.areas.holds_batch(batch_id):
             return
         placed = self.result()
-        news = checkpointed(stop_news(placed, batch))
-        if news.isEmpty():
+        news = sized(stop_news(placed, batch))
+        if not news.count:
             return
         unused = next_label(placed, self.labels.read() if self.labels.keys() else self.clustered)
         self.labels.replace(self.spark.range(unused - 1, unused, numPartitions=1).toDF("cluster_id"))
-        self.areas.replace(place_stops(placed, news, unused, self.threshold), batch_id)
+        updated, touched = place_stops(placed, news.rows, unused, self.threshold), []
+        if self.areas.keys():
+            concerned = news.attach_to(placed.unionByName(updated), ["naptan_id"], "left_semi")
+            touched = [row[0] for row in concerned.select(self.areas.partition).distinct().collect()]
+            updated = updated.where(self.areas.partition.isin(touched))
+        self.areas.replace_partitions(self.areas.regrouped(updated), touched, batch_id)
 
     def result(self) -> DataFrame:
         return self.areas.read() if self.areas.keys() else initial_placement(self.clustered)

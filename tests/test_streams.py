@@ -212,3 +212,16 @@ def test_no_label_is_used_twice_and_a_batch_without_news_writes_nothing(spark, t
         areas = incremental_recluster_stream(spark, tables.path, output)
         labels.append(dict(rows_of(areas, "naptan_id", "cluster_id"))[stop])
     assert labels == [6, 4, 4, 7] and len(list(Path(output, "areas", "data").iterdir())) == 3
+
+
+def test_a_batch_rewrites_only_the_label_ranges_that_its_stops_leave_or_enter(spark, tables, output):
+    stored = [("A", 51.0, 4), ("mover", 52.0, 1004), ("C", 53.0, 2004), ("D", 54.0, 3004)]
+    tables.add("clustered_stops", [(stop, None, latitude, 0.0, label) for stop, latitude, label in stored])
+    files = []
+    for stop, latitude, added in [("new", 51.001, 10), ("mover", 53.001, 20)]:
+        tables.add("stops", [(stop, None, latitude, 0.0, at(added))])
+        areas = incremental_recluster_stream(spark, tables.path, output)
+        files.append(set(areas.inputFiles()))
+    expected = [("A", 4), ("new", 4), ("mover", 2004), ("C", 2004), ("D", 3004)]
+    assert_same_rows(areas.select("naptan_id", "cluster_id"), expected)
+    assert [len(files[0]), len(files[0] & files[1]), len(files[1] - files[0])] == [4, 2, 1]

@@ -5,14 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from stopwise.llm.sparse_logistic import LEAST_SPREAD, Features, SparseLinear, fit_sparse, probability
+
 _FOLDS = 3
 _NEWTON_STEPS = 30
 _PSEUDO_LABEL_WEIGHT = 0.25
-_LEAST_SPREAD = 0.05
-
-
-def probability(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
 class Linear(NamedTuple):
@@ -26,11 +23,11 @@ class Linear(NamedTuple):
 class CoTrained(NamedTuple):
     """A calibrated model per view, the model that combines their logits, and how many pseudo-labels each view got."""
 
-    views: list[Linear]
+    views: list[SparseLinear]
     combination: Linear
     pseudo_labels: list[int]
 
-    def probabilities(self, views: Sequence[np.ndarray]) -> np.ndarray:
+    def probabilities(self, views: Sequence[Features | np.ndarray]) -> np.ndarray:
         """Per row: the probability by each view alone, and then by both."""
         logits = np.column_stack([model.logits(view) for model, view in zip(self.views, views)])
         return probability(np.column_stack([logits, self.combination.logits(logits)]))
@@ -40,7 +37,7 @@ def _fit(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge:
     """Ridge logistic regression on standardised features, by Newton steps that are halved until the loss falls."""
     if not len(targets):
         return Linear(np.zeros(features.shape[1]), 0.0)
-    centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
+    centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), LEAST_SPREAD)
     design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
 
     def loss(of: np.ndarray) -> float:
@@ -68,27 +65,24 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> Linear:
     return _fit(logits, softened, np.ones(len(labels)), ridge=0.01)
 
 
-def _fit_view(
-    labelled: np.ndarray, labels: np.ndarray, taught: np.ndarray, pseudo_labels: np.ndarray
-) -> tuple[Linear, np.ndarray]:
+def _fit_view(features: Features, labels: np.ndarray, pseudo_labels: np.ndarray) -> tuple[SparseLinear, np.ndarray]:
     """A calibrated model of one view, and its logits for the labelled rows from folds that did not learn them."""
-    features, targets = np.concatenate([labelled, taught]), np.concatenate([labels, pseudo_labels])
+    targets = np.concatenate([labels, pseudo_labels])
     weights = np.where(np.arange(len(targets)) < len(labels), 1, _PSEUDO_LABEL_WEIGHT)
     folds = np.full(len(targets), -1)
     folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
-    unseen = np.zeros((len(labels), 1))
+    model, unseen = fit_sparse(features, targets, weights), np.zeros((len(labels), 1))
     for fold in range(_FOLDS):
         rest, held_out = folds != fold, np.flatnonzero(folds == fold)
-        unseen[held_out, 0] = _fit(features[rest], targets[rest], weights[rest], ridge=1).logits(features[held_out])
-    model, scale = _fit(features, targets, weights, ridge=1), _calibrate(unseen, labels)
-    slope = float(scale.weights[0])
-    return Linear(model.weights * slope, model.bias * slope + scale.bias), scale.logits(unseen)
+        unseen[held_out, 0] = fit_sparse(features, targets, weights * rest, model).logits(features)[held_out]
+    scale = _calibrate(unseen, labels)
+    return model.rescaled(float(scale.weights[0]), scale.bias), scale.logits(unseen)
 
 
 def co_train(
-    labelled: Sequence[np.ndarray],
+    labelled: Sequence[Features | np.ndarray],
     labels: np.ndarray,
-    searches: Sequence[Callable[[list[Linear]], Sequence[np.ndarray]]],
+    searches: Sequence[Callable[[list[SparseLinear]], Sequence[Features | np.ndarray]]],
     confidence: float,
 ) -> CoTrained:
     """Fit two views of the same rows, and let them teach each other once per search.
@@ -97,15 +91,15 @@ def co_train(
     is at least ``confidence`` sure about, and the other view learns them. Calibration and the final combination rest
     on true labels only, so a view that knows nothing neither teaches nor counts.
     """
-    taught = [(view[:0], labels[:0]) for view in labelled]
-    fits = [_fit_view(view, labels, *lessons) for view, lessons in zip(labelled, taught)]
+    views, taught = [Features.of(view) for view in labelled], [labels[:0] for _ in labelled]
+    fits = [_fit_view(view, labels, lessons) for view, lessons in zip(views, taught)]
     for search in searches:
         pool = search([model for model, _ in fits])
         beliefs = [probability(model.logits(view)) for (model, _), view in zip(fits, pool)]
         for pupil, belief in enumerate(reversed(beliefs)):
             if (sure := np.maximum(belief, 1 - belief) >= confidence).any():
-                rows, pseudo_labels = taught[pupil]
-                taught[pupil] = np.concatenate([rows, pool[pupil][sure]]), np.append(pseudo_labels, belief[sure] > 0.5)
-                fits[pupil] = _fit_view(labelled[pupil], labels, *taught[pupil])
+                views[pupil] = Features.stacked([views[pupil], Features.of(pool[pupil]).where(sure)])
+                taught[pupil] = np.append(taught[pupil], belief[sure] > 0.5)
+                fits[pupil] = _fit_view(views[pupil], labels, taught[pupil])
     combination = _calibrate(np.column_stack([unseen for _, unseen in fits]), labels)
-    return CoTrained([model for model, _ in fits], combination, [len(lessons) for _, lessons in taught])
+    return CoTrained([model for model, _ in fits], combination, [len(lessons) for lessons in taught])

@@ -15,9 +15,12 @@ from pyspark.sql.types import NumericType
 
 from stopwise.functions.names import quoted
 from stopwise.llm.corpus import columns_of, with_findings
-from stopwise.llm.cotraining import CoTrained, Linear, co_train
+from stopwise.llm.cotraining import CoTrained, co_train
+from stopwise.llm.sparse_logistic import BUCKETS, Features, SparseLinear
 from stopwise.llm.words import (
     ALPHANUMERIC_LOWER,
+    GOLDEN_RATIO,
+    Words,
     as_lists,
     as_struct,
     bounds_of,
@@ -37,12 +40,13 @@ METADATA = ("source", "lang", "n_chars")
 MAX_LABELLED = 10_000
 PSEUDO_LABELS = 1_500
 
-_MAX_TELLING_WORDS = 96
 _MAX_METADATA_VALUES = 64
-# A G statistic that chance reaches about once in two million words.
-_LEAST_EVIDENCE = 25
+_GRAM_BYTES = (4, 6)
+_BUCKET_SHIFT = np.uint64(64 - (BUCKETS - 1).bit_length())
 # Added below each ratio, so that a text of a few words does not look extreme.
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 8
+# Words and n-grams are counted per so many bytes, and a text counts as that much longer than it is.
+_RATE_BYTES = 400
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " ", "\n", ".,;:", "!?", "|/\\<>[]{}", "#*$%&@^~=+_")
 _SHAPE_FEATURES = len(_CHARACTER_KINDS) + 5
 _SCORES = ("text_score", "metadata_score", "quality_score", "toxic_score")
@@ -50,21 +54,54 @@ _SCORES = ("text_score", "metadata_score", "quality_score", "toxic_score")
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A co-trained classifier per target, over a text's shape and telling ``words``, and metadata ``values``."""
+    """A co-trained classifier per target, over a text's shape, words and n-grams, and metadata ``values``."""
 
     metadata: Sequence[str]
-    words: np.ndarray
     values: np.ndarray
     classifiers: dict[str, CoTrained]
 
 
-def _read_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text a row of shape features, and the distinct words of one text after the other with their bounds."""
+def _grams(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every ``length`` bytes of a word between its two spaces, and the bounds of each text's hashes."""
+    chunk_at = np.ndarray((len(words.data) - 7,), "<u8", words.data, strides=(1,))
+    in_word = words.data != ord(" ")
+    starts = np.flatnonzero(np.logical_and.reduce([in_word[at:][: len(chunk_at)] for at in range(1, length - 1)]))
+    hashes = chunk_at[starts]
+    hashes &= np.uint64((1 << 8 * length) - 1)
+    hashes *= GOLDEN_RATIO
+    return hashes, np.searchsorted(starts, words.byte_bounds - 1)
+
+
+def _bucket_counts(words: Words, hashes: np.ndarray, only: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The distinct buckets of the words and n-grams of one text after the other, their counts and their bounds."""
+    pairs = []
+    for values, bounds in [(hashes, words.bounds), *(_grams(words, length) for length in _GRAM_BYTES)]:
+        keys = (values >> _BUCKET_SHIFT).view(np.int64)
+        if only is not None:
+            wanted = np.flatnonzero(only.take(keys))
+            keys, bounds = keys[wanted], np.searchsorted(wanted, bounds)
+        pairs.append(owners_of(bounds) * BUCKETS + keys)
+    ordered = np.sort(np.concatenate(pairs))
+    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    distinct, counts = ordered[firsts], np.diff(firsts, append=len(ordered))
+    bounds = np.searchsorted(distinct, np.arange(len(words.bounds)) * BUCKETS)
+    return (distinct % BUCKETS).astype(np.int32), counts, bounds
+
+
+def _weighted_buckets(*models: SparseLinear) -> np.ndarray:
+    """A mask of the buckets that have a weight. All others add nothing to a score, so scoring can skip them."""
+    weighted = np.zeros(BUCKETS, dtype=bool)
+    weighted[np.concatenate([model.keys for model in models])] = True
+    return weighted
+
+
+def _read_texts(texts: pa.Array, only: np.ndarray | None = None) -> tuple[Features, np.ndarray]:
+    """The text view, with all buckets or ``only`` those of a mask, and the number of words per text."""
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in text_bytes(texts)])
     kinds = np.column_stack([byte_counts[:, list(kind.encode())].sum(axis=1) for kind in _CHARACTER_KINDS])
     words = split_words(texts, ALPHANUMERIC_LOWER)
     hashes, counts = words.hashes(), words.counts()
-    distinct, distinct_bounds = distinct_in_segments(hashes, words.bounds)
+    distinct_bounds = distinct_in_segments(hashes, words.bounds)[1]
     starts, bounds = window_starts(words.bounds, 3)
     repeats = [
         counts - np.diff(distinct_bounds),
@@ -77,24 +114,26 @@ def _read_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         np.log((segment_sums(words.lengths, words.bounds) + _PRIOR_BYTES) / (counts + _PRIOR_WORDS)),
         1 / np.sqrt(counts + _PRIOR_WORDS),
     ]
-    return np.column_stack(shape), distinct.view(np.int64), distinct_bounds
+    keys, uses, key_bounds = _bucket_counts(words, hashes, only)
+    rates = uses * np.repeat(_RATE_BYTES / (np.diff(words.byte_bounds) + _RATE_BYTES), np.diff(key_bounds))
+    return Features(np.column_stack(shape), keys, rates.astype(np.float16), key_bounds), counts
 
 
-def _text_features(only: np.ndarray | None = None) -> Column:
-    """The ``shape`` and the distinct ``words`` of ``text``: all of them, or ``only`` some."""
+def _text_view(texts: pa.ChunkedArray) -> Features:
+    """The shape and all words and n-grams of any number of texts."""
+    parts = [_read_texts(chunk[rows])[0] for chunk in texts.chunks for rows in slices(chunk)]
+    return Features.stacked(parts or [Features.of(np.zeros((0, _SHAPE_FEATURES)))])
 
-    @F.arrow_udf("struct<shape: array<double>, words: array<bigint>>")
-    def text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _text_logit(model: SparseLinear) -> Column:
+    @F.arrow_udf("double")
+    def text_logit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weighted = _weighted_buckets(model)
         for texts in batches:
             for rows in slices(texts):
-                shape, words, bounds = _read_texts(texts[rows])
-                if only is not None:
-                    wanted = np.flatnonzero(pd.Index(only).get_indexer(words) >= 0)
-                    words, bounds = words[wanted], np.searchsorted(wanted, bounds)
-                shape_bounds = np.arange(len(shape) + 1) * _SHAPE_FEATURES
-                yield as_struct(shape=as_lists(shape.ravel(), shape_bounds), words=as_lists(words, bounds))
+                yield pa.array(model.logits(_read_texts(texts[rows], weighted)[0]))
 
-    return text_features("text")
+    return text_logit("text")
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,25 +159,6 @@ def _metadata_values(docs: DataFrame, names: Sequence[str]) -> Column:
     return F.array(*map(value, names)).cast("array<bigint>")
 
 
-def _telling_words(sample: DataFrame, target: str) -> list[int]:
-    """The words whose presence says most about a label, by the G test of independence."""
-    labelled = sample.where(F.col(target).isNotNull())
-    rows, positives = labelled.agg(F.count("*"), F.sum(target)).first()
-    if positives in (None, 0, rows):
-        return []
-    having, hits = F.count("*"), F.sum(target)
-    cells = [
-        (hits, having, positives),
-        (having - hits, having, rows - positives),
-        (positives - hits, rows - having, positives),
-        (rows - positives - having + hits, rows - having, rows - positives),
-    ]
-    terms = (F.when(seen > 0, seen * F.log(seen * rows / (side * total))).otherwise(0) for seen, side, total in cells)
-    uses = labelled.select(target, F.explode("words").alias("word"))
-    ranked = uses.groupBy("word").agg((2 * sum(terms)).alias("evidence")).where(F.col("evidence") > _LEAST_EVIDENCE)
-    return [row.word for row in ranked.orderBy(F.desc("evidence"), "word").take(_MAX_TELLING_WORDS)]
-
-
 def _chosen_labels(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """The agreed labels of up to ``max_labelled`` of the documents, drawn by hash and marked for broadcast."""
     votes = [F.avg(F.col(name).cast("int")) if name in labels.columns else F.lit(None) for name in TARGETS]
@@ -150,54 +170,47 @@ def _chosen_labels(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
 
 @dataclass(frozen=True)
 class _Corpus:
-    """The features of all documents, which are few per row, and the ``words`` and metadata ``values`` that count."""
+    """All ``documents`` with their lot, labels and metadata, a stored ``index`` without texts, and the ``values``."""
 
-    features: DataFrame
-    words: np.ndarray
+    documents: DataFrame
+    index: DataFrame
     values: np.ndarray
 
-    def _views(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        lists = {name: _flat(rows[name].combine_chunks()) for name in ("shape", "words", "values")}
-        shape = lists["shape"][0].reshape(-1, _SHAPE_FEATURES)
-        text_view = np.column_stack([shape, _presence(*lists["words"], self.words)])
-        return text_view, _presence(*lists["values"], self.values)
-
-    def _logits(self, text: Linear, metadata: Linear) -> list[Column]:
-        def weight_of(column: str, keys: np.ndarray, weights: np.ndarray) -> Column:
-            table = F.map_from_arrays(F.lit(keys), F.lit(weights))
-            return F.aggregate(column, F.lit(0.0), lambda total, key: total + F.zeroifnull(table[key]))
-
-        of_shape, of_words = np.split(text.weights, [_SHAPE_FEATURES])
-        by_shape = sum(F.col("shape")[place] * weight for place, weight in enumerate(of_shape.tolist()))
-        return [
-            by_shape + weight_of("words", self.words, of_words) + text.bias,
-            weight_of("values", self.values, metadata.weights) + metadata.bias,
-        ]
-
-    def labelled(self, target: str, most: int) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-        """The two views and the labels of the rows that have one."""
-        rows = self.features.where(F.col(target).isNotNull()).distinct().orderBy("lot").limit(most).toArrow()
-        return self._views(rows), rows[target].to_numpy()
-
-    def confident(self, among: Column, confidence: float, most: int, models: list[Linear]) -> tuple[np.ndarray, ...]:
+    def _fetch(self, drawn: DataFrame) -> tuple[tuple[Features, Features], pa.Table]:
+        """The two views of some ``drawn`` rows of the index, and their labels. Texts are smaller than their views."""
+        rows = self.documents.join(F.broadcast(drawn), ["lot", "values"], "left_semi").distinct().toArrow()
+        rows = rows.sort_by("lot")
+        metadata = Features.of(_presence(*_flat(rows["values"].combine_chunks()), self.values))
+        return (_text_view(rows["text"]), metadata), rows.select(TARGETS)
+
+    def _metadata_logit(self, model: SparseLinear) -> Column:
+        table = F.map_from_arrays(F.lit(self.values), F.lit(model.weights))
+        return F.aggregate("values", F.lit(model.bias), lambda total, key: total + F.zeroifnull(table[key]))
+
+    def labelled(self, most: int) -> tuple[tuple[Features, Features], pa.Table]:
+        """The two views and the labels of the rows that have any."""
+        rows = self.index.dropna("all", subset=list(TARGETS)).select("lot", "values")
+        return self._fetch(rows.distinct().orderBy("lot").limit(most))
+
+    def confident(
+        self, among: Column, confidence: float, most: int, models: list[SparseLinear]
+    ) -> tuple[Features, Features]:
         """Score all rows ``among`` some by both models, and draw for each up to ``most`` that it is sure of."""
         least_logit = math.log(confidence / (1 - confidence))
-        sure = (self.features.where(among & (F.abs(logit) >= least_logit)) for logit in self._logits(*models))
-        by_text, by_metadata = (rows.orderBy("lot").limit(most) for rows in sure)
-        return self._views(by_text.union(by_metadata).distinct().toArrow().sort_by("lot"))
+        scored = (self.documents, _text_logit(models[0])), (self.index, self._metadata_logit(models[1]))
+        sure = (rows.where(among).where(F.abs(logit) >= least_logit) for rows, logit in scored)
+        by_text, by_metadata = (rows.select("lot", "values").orderBy("lot").limit(most) for rows in sure)
+        return self._fetch(by_text.union(by_metadata))[0]
 
 
 def _read_corpus(docs: DataFrame, chosen_labels: DataFrame, metadata: Sequence[str]) -> _Corpus:
     described = docs.select("doc_id", "text", _metadata_values(docs, metadata).alias("values"))
     described = described.where(F.col("text").rlike(r"\S")).join(chosen_labels, "doc_id", "left")
-    labelled = described.dropna("all", subset=list(TARGETS)).distinct()
-    sample = written(labelled.select(*TARGETS, _text_features().words.alias("words")))
-    words = np.array(sorted({word for target in TARGETS for word in _telling_words(sample, target)}), dtype=np.int64)
-    featured = described.withColumns({"of": _text_features(words), "lot": F.xxhash64("doc_id", "text")})
-    features = written(featured.select("lot", *TARGETS, "values", "of.*"))
-    frequent = features.select(F.explode("values").alias("value")).groupBy("value").count()
+    documents = described.select(F.xxhash64("doc_id", "text").alias("lot"), *TARGETS, "values", "text")
+    index = written(documents.drop("text"))
+    frequent = index.select(F.explode("values").alias("value")).groupBy("value").count()
     values = [row.value for row in frequent.orderBy(F.desc("count"), "value").take(_MAX_METADATA_VALUES)]
-    return _Corpus(features, words, np.array(values, dtype=np.int64))
+    return _Corpus(documents, index, np.array(values, dtype=np.int64))
 
 
 def fit_quality_model(
@@ -211,37 +224,41 @@ def fit_quality_model(
 ) -> QualityModel:
     """Co-train a text classifier and a metadata classifier for the ``labels`` ``quality`` and, if present, ``toxic``.
 
-    The text view sees the make-up of the whole text (kinds of characters, repetition, word length) and its most
-    telling words. The metadata view sees the columns named in ``metadata``. Both start from at most ``max_labelled``
-    labelled documents, drawn by hash. All other documents are dealt among the ``exchanges``. In each, both views
-    score its documents on the cluster and hand each other up to ``pseudo_labels`` that they are confident about. A
-    fixed number of features for each of these rows is all that is collected.
+    The text view sees the make-up of the whole text (kinds of characters, repetition, word length) and all its words
+    and their character n-grams, hashed and regularised, so that related words share their evidence. The metadata view
+    sees the columns named in ``metadata``. Both start from at most ``max_labelled`` labelled documents, drawn by hash.
+    All other documents are dealt among the ``exchanges``. In each, both views score its documents on the cluster, hand
+    each other up to ``pseudo_labels`` that they are confident about, and are refitted over all features of what they
+    were handed. These rows are all that is collected.
 
     Null labels, labels of unknown documents and blank texts are skipped. Repeated labels vote, and a tie is no label.
     Without any labels, every probability is one half.
     """
     corpus, classifiers = _read_corpus(docs, _chosen_labels(docs, labels, max_labelled), metadata), {}
+    views, labels = corpus.labelled(max_labelled)
     for target in TARGETS:
         shares = (F.col(target).isNull() & (F.pmod("lot", exchanges) == share) for share in range(exchanges))
         searches = [partial(corpus.confident, among, confidence, pseudo_labels) for among in shares]
-        classifiers[target] = co_train(*corpus.labelled(target, max_labelled), searches, confidence)
-    return QualityModel(tuple(metadata), corpus.words, corpus.values, classifiers)
+        labelled = [view.where(labels[target].is_valid().to_numpy()) for view in views]
+        classifiers[target] = co_train(labelled, labels[target].drop_null().to_numpy(), searches, confidence)
+    return QualityModel(tuple(metadata), corpus.values, classifiers)
 
 
-def _scores(texts: pa.Array, values: pa.Array, model: QualityModel) -> pa.StructArray:
-    shape, words, bounds = _read_texts(texts)
-    views = np.column_stack([shape, _presence(words, bounds, model.words)]), _presence(*_flat(values), model.values)
+def _scores(texts: pa.Array, values: pa.Array, model: QualityModel, weighted: np.ndarray) -> pa.StructArray:
+    text_view, word_counts = _read_texts(texts, weighted)
+    views = text_view, _presence(*_flat(values), model.values)
     quality, toxic = (model.classifiers[target].probabilities(views) for target in TARGETS)
-    scores = np.column_stack([quality, toxic[:, -1]]) * (np.diff(bounds) > 0)[:, None]
+    scores = np.column_stack([quality, toxic[:, -1]]) * (word_counts > 0)[:, None]
     return as_struct(**dict(zip(_SCORES, np.ascontiguousarray(scores.T))))
 
 
 def _scored(docs: DataFrame, model: QualityModel) -> Column:
     @F.arrow_udf(f"struct<{', '.join(f'{name}: double' for name in _SCORES)}>")
     def quality_scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        weighted = _weighted_buckets(*(classifier.views[0] for classifier in model.classifiers.values()))
         for texts, values in batches:
             for rows in slices(texts):
-                yield _scores(texts[rows], values[rows], model)
+                yield _scores(texts[rows], values[rows], model, weighted)
 
     return quality_scores("text", _metadata_values(docs, model.metadata))
 

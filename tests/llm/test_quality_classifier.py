@@ -1,3 +1,6 @@
+import re
+import string
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -6,7 +9,15 @@ import numpy as np
 from stopwise.llm.corpus import read_table
 from stopwise.llm.cotraining import co_train
 from stopwise.llm.quality_classifier import drop_rejected, fit_quality_model, score_quality
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from stopwise.llm.queries import quality_scores
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 
 LABEL = "doc_id BIGINT, quality INT"
@@ -23,6 +34,43 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     assert np.mean([row.kept for row in rows if row.toxic]) <= 0.1
 
 
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"\w+", (text or "").lower())
+
+
+def toxic_lexicon(folder: Path) -> set[str]:
+    texts, uses = dict(stored(folder, "documents", "doc_id", "text")), (Counter(), Counter())
+    for doc_id, toxic in stored(folder, "labels", "doc_id", "toxic"):
+        uses[toxic].update(set(plain_words(texts[doc_id])))
+    return {word for word, count in uses[1].items() if count >= max(4, 0.85 * (count + uses[0][word]))}
+
+
+def test_toxic_documents_are_found_in_every_language_from_few_labels(spark, sample_dir):
+    # Where a label is missing, three uses of words that the larger sample shows to be toxic stand in for it.
+    lexicon = toxic_lexicon(Path(sample_dir).with_name("sf0.1"))
+    labels = dict(stored(sample_dir, "labels", "doc_id", "toxic"))
+    scores = dict(rows_of(quality_scores(spark, sample_dir), "doc_id", "toxic_score"))
+    flagged = {group: [] for group in ("clean", "en", "fr", "de", "es")}
+    for doc_id, text, lang in stored(sample_dir, "documents", "doc_id", "text", "lang"):
+        toxic = labels.get(doc_id, sum(word in lexicon for word in plain_words(text)) >= 3)
+        flagged[lang if toxic else "clean"].append(scores[doc_id] > 0.5)
+    shares = {group: np.mean(flags) for group, flags in flagged.items()}
+    assert shares.pop("clean") <= 0.01 and min(shares.values()) >= 0.9, shares
+
+
+def test_pseudo_labels_give_weight_to_words_that_no_label_shows(spark):
+    random = Random(19)
+    # Two kinds of spam words, made up for the test, come from one source. Only one kind has labels.
+    harmless, known, unknown = ("".join(random.choices(string.ascii_lowercase, k=8)) for _ in range(3))
+    kinds = [(harmless, "press"), (known, "farm"), (unknown, "farm"), ("ordinary", "press")]
+    rows = [(" ".join(random.sample(prose(random, 56) + [word] * 4, 60)), source) for word, source in kinds * 300]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+    labels = frame(spark, [(doc_id, int(doc_id % 4 != 1)) for doc_id in range(600) if doc_id % 4 != 2], LABEL)
+    scored = score_quality(docs, fit_quality_model(docs, labels, ["source"], exchanges=1))
+    assert np.mean(rows_of(scored.where("doc_id % 4 = 2"), "text_score")) < 0.1
+    assert np.mean(rows_of(scored.where("source = 'press'"), "text_score")) > 0.9
+
+
 def views(random, labels, signals) -> list[np.ndarray]:
     return [random.normal(size=(len(labels), 40)) + signal * (2 * labels[:, None] - 1) for signal in signals]
 

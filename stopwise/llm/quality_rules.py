@@ -85,11 +85,13 @@ def remove_boilerplate(
     max_documents: int = 3,
     max_share: float = 0.005,
     min_left: float = 0.5,
+    always_above: int = 100,
 ) -> DataFrame:
     """Remove the lines that many documents of one ``host`` share, and flag the documents that little is left of.
 
     Lines are compared by their letters in lower case, so numbers, punctuation and spacing do not set them apart. A
-    line goes if it occurs in more than ``max_documents`` and in more than ``max_share`` of its host's documents.
+    line goes if it occurs in more than ``max_documents`` and in more than ``max_share`` of its host's documents. In
+    more than ``always_above`` of them it goes whatever its share, so that a large host cannot hide its templates.
     Rewrites ``text``, and adds ``boilerplate_lines``, ``boilerplate_chars`` and ``depleted``, which is true when
     less than ``min_left`` of the characters in its lines remain.
 
@@ -110,8 +112,9 @@ def remove_boilerplate(
 
     hosts = sized(documents_per(lines.where("position = 0"), "host_key").withColumnRenamed("documents", "on_host"))
     worded = lines.where(F.col("line_key") != F.xxhash64(F.lit("")))
-    shared = documents_per(worded, "host_key", "line_key").where(F.col("documents") > max_documents)
-    frequent = hosts.attach_to(shared, ["host_key"]).where(F.col("documents") > max_share * F.col("on_host"))
+    over_count, over_share = F.col("documents") > always_above, F.col("documents") > max_share * F.col("on_host")
+    shared = documents_per(worded, "host_key", "line_key").where(over_count | (F.col("documents") > max_documents))
+    frequent = hosts.attach_to(shared, ["host_key"]).where(over_count | over_share)
     removed = sized(frequent.select("host_key", "line_key")).attach_to(worded, ["host_key", "line_key"], "left_semi")
     depleted = F.col("all_chars") - F.sum("chars") < min_left * F.col("all_chars")
     losses = removed.distinct().groupBy(*keys).agg(

@@ -74,5 +74,13 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert remove_boilerplate(docs, max_share=0.4).where("boilerplate_lines > 0").count() == 5
 
 
+def test_a_large_host_does_not_hide_a_template_below_its_share(spark):
+    as_letters = str.maketrans("0123456789", "abcdefghij")
+    shared = ["a template that fills most of the page"] * 101 + ["a notice right at the limit"] * 100 + [""] * 30_000
+    rows = [(number, f"{line}\n{str(number).translate(as_letters)}") for number, line in enumerate(shared)]
+    changed = remove_boilerplate(documents(spark, rows)).where("boilerplate_lines > 0")
+    assert_same_rows(changed.select("doc_id", "depleted"), [(number, True) for number in range(101)])
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(with_text_statistics(documents(spark, []))).isEmpty()

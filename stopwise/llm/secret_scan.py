@@ -26,7 +26,18 @@ _SHAPES = {
 # What announces a secret: a telling word, or the user name in a URL.
 _CUE = r"(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|cookie)|://[A-Za-z0-9_.-]{1,64}:"
 _CANDIDATE = rf"[A-Za-z0-9+/_-]{{{MIN_SECRET_CHARS},}}={{0,2}}"
-_CUE_REACH = 48
+# Values that may hold any punctuation: in quotes after an assignment, in quotes without spaces, or bare.
+_VALUE = (
+    r"""[:=]\s*(["'`])(?P<assigned>(?:\\.|(?!\1)[^\\\n])*)\1"""
+    r"""|(["'`])(?![:=,])(?P<quoted>(?:(?!\3)\S)*)\3"""
+    r"""|[\w.-]+(?=[:=])|(?P<bare>[^\s"'`:=](?:[^\s"'`]*[^\s"'`.,;:=])?)"""
+)
+# What sets a bare value apart from an expression in code.
+_DIGIT_OR_SYMBOL = r"[0-9!#$%&*?@^~]"
+# A line that ends like this leaves its value to the lines below.
+_OPEN_ENDS = tuple(":=|>([{\\") + ("|-", ">-", '"""', "'''")
+_KEY_BLOCK = r"-----BEGIN [A-Z0-9 ]*KEY[A-Z ]*-----"
+_NEXT_LINE = r"\s*\n([ \t]*)(\S[^\n]*)"
 _CONTEXT_CHARS = 256
 _COMPRESSION_LEVEL = 19
 
@@ -52,6 +63,8 @@ class _Scanner:
     def __init__(self, identifiers: bytes, min_novelty: float):
         self._shapes = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in _SHAPES.items()}
         self._cue, self._candidate = re.compile(_CUE, re.ASCII), re.compile(_CANDIDATE)
+        self._value, self._digit_or_symbol = re.compile(_VALUE), re.compile(_DIGIT_OR_SYMBOL)
+        self._key_block, self._next_line = re.compile(_KEY_BLOCK), re.compile(_NEXT_LINE)
         dictionary = zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
         self._compress = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress
@@ -65,14 +78,43 @@ class _Scanner:
         with_it, without = (len(self._compress((before + middle + after).encode())) for middle in (candidate, ""))
         return (with_it - without) / len(candidate)
 
-    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        """Tokens that follow a cue on their line and hold a digit or an inner change of case, unlike plain words."""
-        for match in self._candidate.finditer(text):
-            token, start = match[0], match.start()
-            if token.isalpha() and (token[1:].islower() or token.isupper()):
-                continue
-            if self._cue.search(text[max(start - _CUE_REACH, 0) : start].rpartition("\n")[2]):
-                yield match.span()
+    def _reach(self, text: str, start: int, end: int) -> int:
+        """Where the lines end that belong to the cue on the line from ``start`` to ``end``."""
+        line = text[start:end]
+        if (block := self._key_block.search(line)) and "-----END" not in line[block.end() :]:
+            closed = text.find("-----END", end)
+            return closed if closed >= 0 else len(text)
+        is_open, depth, own_end = line.rstrip().endswith(_OPEN_ENDS), len(line) - len(line.lstrip()), end
+        while below := self._next_line.match(text, end):
+            indent, content = below.groups()
+            continues = is_open and (end == own_end or len(indent) > depth or content.startswith("- "))
+            if not continues and len(content.split(maxsplit=1)) > 1:
+                break
+            end = below.end()
+        return end
+
+    def _cued(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The stretches where a secret is expected: the start of the cue's line, the cue's end and the reach."""
+        at = 0
+        while cue := self._cue.search(text, at):
+            start, end = text.rfind("\n", 0, cue.start()) + 1, text.find("\n", cue.end())
+            end = end if end >= 0 else len(text)
+            reach = self._reach(text, start, end)
+            yield start, cue.end(), reach
+            # A cue on the last line of a stretch may reach further.
+            at = max(end, text.rfind("\n", start, reach))
+
+    def _candidates(self, text: str) -> list[tuple[int, int]]:
+        """The tokens, quoted values and bare values with punctuation that are in reach of a cue."""
+        spans = set()
+        for start, after, end in self._cued(text):
+            spans.update(token.span() for token in self._candidate.finditer(text, start, end) if token.start() >= after)
+            for value in self._value.finditer(text, after, end):
+                if (bare := value["bare"]) and (self._candidate.search(bare) or not self._digit_or_symbol.search(bare)):
+                    continue
+                if value.lastgroup and len(value[value.lastgroup]) >= MIN_SECRET_CHARS:
+                    spans.add(value.span(value.lastgroup))
+        return sorted(spans)
 
     def secrets(self, encoded: bytes) -> list[tuple[str, int, int, float]]:
         text = encoded.decode(errors="replace")
@@ -97,8 +139,9 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty:
 
     Three kinds go by shape and are always reported: an access key id (``access``), a long hexadecimal run (``hex``)
     and an assignment to a password, secret, token or API key (``assign``), which spans name and value and has the
-    value's novelty. ``novel`` is any token shortly after a sensitive word whose novelty reaches ``min_novelty``.
-    Spans of different kinds may overlap.
+    value's novelty. ``novel`` is any token or value, of whatever case and punctuation, that follows a sensitive word
+    and whose novelty reaches ``min_novelty``. Such a word covers the rest of its line, the block that this line opens,
+    values that stand alone on the lines below, and the body of an armoured key. Spans may overlap.
 
     A null or empty text has no secrets. Rows are scanned one by one, and nothing is shuffled.
     """

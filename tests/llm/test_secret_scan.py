@@ -1,5 +1,6 @@
 """All credentials here are made up for the tests and open nothing."""
 
+import base64
 import hashlib
 import re
 import string
@@ -76,6 +77,29 @@ def test_random_strings_are_novel_only_where_a_secret_is_expected(spark):
     assert novel_ids(spark, placed + [f"the key is lost\nimage {token}" for token in tokens]) == set(range(len(placed)))
 
 
+def test_secrets_below_their_cue_with_punctuation_or_of_one_case_are_novel(spark):
+    random = Random(21)
+    # The key, the tokens and the password are made up for the test.
+    body = [base64.b64encode(random.randbytes(48)).decode() for _ in range(12)]
+    token, lower, password = body[0][:32], "".join(random.choices(string.ascii_lowercase, k=32)), "x7!Kq#9z@Lm2$Pw4"
+    armoured = ["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "", *body, "-----END RSA PRIVATE KEY-----"]
+    cases = {
+        "\n".join([*armoured, f"image {token[::-1]}"]): body,
+        f"credentials:\r\n\r\n{token}": [token],
+        f"credentials:\n  user: bob\n  value: {token}\nimage: {body[1]}": [token],
+        f"the key, {'as was said, ' * 8}is {token}": [token],
+        f'{{"password":"{password}"}}': [password],
+        f"password = '{password} 8%'": [f"{password} 8%"],
+        f"password={password}": [password],
+        f"the password is {password}.": [password],
+        f"Authorization: Bearer {lower}": [lower],
+        f"Authorization: Bearer {lower.upper()}": [lower.upper()],
+        f"Authorization: Bearer {'x' * 32}": [],
+    }
+    rows = rows_of(find_secrets(documents(spark, enumerate(cases))), "text", "secrets")
+    assert {text: [text[span[1] : span[2]] for span in spans if span[0] == "novel"] for text, spans in rows} == cases
+
+
 def test_names_that_the_code_or_a_dictionary_holds_are_not_novel(spark):
     names = ["retry_with_backoff", "YOUR_ACCESS_TOKEN_HERE", "defaultCredentialsProvider", "Qz7vTx2_Wk9pLm4_handle"]
     texts = [CODE.format(name) for name in names]

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,6 @@ METADATA = ("source", "lang", "n_chars")
 MAX_LABELLED = 10_000
 PSEUDO_LABELS = 1_500
 
-_MAX_METADATA_VALUES = 64
 _GRAM_BYTES = (4, 6)
 _BUCKET_SHIFT = np.uint64(64 - (BUCKETS - 1).bit_length())
 # Added below each ratio, so that a text of a few words does not look extreme.
@@ -54,10 +52,9 @@ _SCORES = ("text_score", "metadata_score", "quality_score", "toxic_score")
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A co-trained classifier per target, over a text's shape, words and n-grams, and metadata ``values``."""
+    """A co-trained classifier per target, over a text's shape, words and n-grams, and its ``metadata`` columns."""
 
     metadata: Sequence[str]
-    values: np.ndarray
     classifiers: dict[str, CoTrained]
 
 
@@ -136,27 +133,30 @@ def _text_logit(model: SparseLinear) -> Column:
     return text_logit("text")
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+def _metadata_view(values: pa.ListArray) -> Features:
+    """A sparse feature for each of the metadata ``values`` of every row."""
+    keys, bounds = values.flatten().to_numpy(), bounds_of(values.value_lengths().to_numpy())
+    return Features(np.zeros((len(values), 0)), keys, np.ones(len(keys)), bounds)
 
 
-def _presence(keys: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Per segment of ``keys``, a row that is 1 for each of the ``known`` keys that it holds."""
-    columns = pd.Index(known).get_indexer(keys)
-    present = np.zeros((len(bounds) - 1, len(known)))
-    present[owners_of(bounds)[columns >= 0], columns[columns >= 0]] = 1
-    return present
+def _metadata_logit(model: SparseLinear) -> Column:
+    @F.arrow_udf("double")
+    def metadata_logit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield pa.array(model.logits(_metadata_view(values)))
+
+    return metadata_logit("values")
 
 
 def _metadata_values(docs: DataFrame, names: Sequence[str]) -> Column:
-    """A hash per metadata column. Numbers count by their power of two, and null is a value of its own."""
+    """A hash bucket per metadata column. Numbers count by their power of two, and null is a value of its own."""
 
     def value(name: str) -> Column:
         column = F.col(quoted(name))
         is_number = isinstance(docs.schema[name].dataType, NumericType)
         return F.xxhash64(F.lit(name), (F.floor(F.log2(column + 1.0)) if is_number else column).cast("string"))
 
-    return F.array(*map(value, names)).cast("array<bigint>")
+    return F.array(*(F.pmod(value(name), BUCKETS) for name in names)).cast("array<int>")
 
 
 def _chosen_labels(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
@@ -170,22 +170,16 @@ def _chosen_labels(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
 
 @dataclass(frozen=True)
 class _Corpus:
-    """All ``documents`` with their lot, labels and metadata, a stored ``index`` without texts, and the ``values``."""
+    """All ``documents`` with their lot, labels and metadata values, and a stored ``index`` of them without texts."""
 
     documents: DataFrame
     index: DataFrame
-    values: np.ndarray
 
     def _fetch(self, drawn: DataFrame) -> tuple[tuple[Features, Features], pa.Table]:
         """The two views of some ``drawn`` rows of the index, and their labels. Texts are smaller than their views."""
         rows = self.documents.join(F.broadcast(drawn), ["lot", "values"], "left_semi").distinct().toArrow()
         rows = rows.sort_by("lot")
-        metadata = Features.of(_presence(*_flat(rows["values"].combine_chunks()), self.values))
-        return (_text_view(rows["text"]), metadata), rows.select(TARGETS)
-
-    def _metadata_logit(self, model: SparseLinear) -> Column:
-        table = F.map_from_arrays(F.lit(self.values), F.lit(model.weights))
-        return F.aggregate("values", F.lit(model.bias), lambda total, key: total + F.zeroifnull(table[key]))
+        return (_text_view(rows["text"]), _metadata_view(rows["values"].combine_chunks())), rows.select(TARGETS)
 
     def labelled(self, most: int) -> tuple[tuple[Features, Features], pa.Table]:
         """The two views and the labels of the rows that have any."""
@@ -197,7 +191,7 @@ class _Corpus:
     ) -> tuple[Features, Features]:
         """Score all rows ``among`` some by both models, and draw for each up to ``most`` that it is sure of."""
         least_logit = math.log(confidence / (1 - confidence))
-        scored = (self.documents, _text_logit(models[0])), (self.index, self._metadata_logit(models[1]))
+        scored = (self.documents, _text_logit(models[0])), (self.index, _metadata_logit(models[1]))
         sure = (rows.where(among).where(F.abs(logit) >= least_logit) for rows, logit in scored)
         by_text, by_metadata = (rows.select("lot", "values").orderBy("lot").limit(most) for rows in sure)
         return self._fetch(by_text.union(by_metadata))[0]
@@ -207,10 +201,7 @@ def _read_corpus(docs: DataFrame, chosen_labels: DataFrame, metadata: Sequence[s
     described = docs.select("doc_id", "text", _metadata_values(docs, metadata).alias("values"))
     described = described.where(F.col("text").rlike(r"\S")).join(chosen_labels, "doc_id", "left")
     documents = described.select(F.xxhash64("doc_id", "text").alias("lot"), *TARGETS, "values", "text")
-    index = written(documents.drop("text"))
-    frequent = index.select(F.explode("values").alias("value")).groupBy("value").count()
-    values = [row.value for row in frequent.orderBy(F.desc("count"), "value").take(_MAX_METADATA_VALUES)]
-    return _Corpus(documents, index, np.array(values, dtype=np.int64))
+    return _Corpus(documents, written(documents.drop("text")))
 
 
 def fit_quality_model(
@@ -226,10 +217,10 @@ def fit_quality_model(
 
     The text view sees the make-up of the whole text (kinds of characters, repetition, word length) and all its words
     and their character n-grams, hashed and regularised, so that related words share their evidence. The metadata view
-    sees the columns named in ``metadata``. Both start from at most ``max_labelled`` labelled documents, drawn by hash.
-    All other documents are dealt among the ``exchanges``. In each, both views score its documents on the cluster, hand
-    each other up to ``pseudo_labels`` that they are confident about, and are refitted over all features of what they
-    were handed. These rows are all that is collected.
+    sees every value of the columns named in ``metadata``, hashed too. Both start from at most ``max_labelled`` labelled
+    documents, drawn by hash. All other documents are dealt among the ``exchanges``. In each, both views score its
+    documents on the cluster, hand each other up to ``pseudo_labels`` that they are confident about, and are refitted
+    over all features of what they were handed. These rows are all that is collected.
 
     Null labels, labels of unknown documents and blank texts are skipped. Repeated labels vote, and a tie is no label.
     Without any labels, every probability is one half.
@@ -241,12 +232,12 @@ def fit_quality_model(
         searches = [partial(corpus.confident, among, confidence, pseudo_labels) for among in shares]
         labelled = [view.where(labels[target].is_valid().to_numpy()) for view in views]
         classifiers[target] = co_train(labelled, labels[target].drop_null().to_numpy(), searches, confidence)
-    return QualityModel(tuple(metadata), corpus.values, classifiers)
+    return QualityModel(tuple(metadata), classifiers)
 
 
 def _scores(texts: pa.Array, values: pa.Array, model: QualityModel, weighted: np.ndarray) -> pa.StructArray:
     text_view, word_counts = _read_texts(texts, weighted)
-    views = text_view, _presence(*_flat(values), model.values)
+    views = text_view, _metadata_view(values)
     quality, toxic = (model.classifiers[target].probabilities(views) for target in TARGETS)
     scores = np.column_stack([quality, toxic[:, -1]]) * (word_counts > 0)[:, None]
     return as_struct(**dict(zip(_SCORES, np.ascontiguousarray(scores.T))))

@@ -105,6 +105,18 @@ def test_metadata_teaches_the_text_view_a_kind_of_junk_that_no_label_shows(spark
     assert np.mean(alone) > 0.9 and np.mean(taught) < 0.1
 
 
+def test_metadata_tells_small_sources_apart_among_many_larger_ones(spark):
+    random = Random(20)
+    sources = [f"press{number}" for number in range(70)] * 15 + ["labelled farm", "unlabelled farm"] * 12
+    # The texts of the two small sources are deliberately corrupted prose, made up for the test.
+    texts = [("### " if "farm" in source else " ").join(prose(random, 40)) for source in sources]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(zip(texts, sources))])
+    labels = [(doc_id, 1) for doc_id in range(210)] + [(doc_id, 0) for doc_id in range(1050, len(sources), 2)]
+    model = fit_quality_model(docs, frame(spark, labels, LABEL), ["source"], exchanges=1, confidence=0.8)
+    scores = dict(rows_of(score_quality(docs, model), "source", "metadata_score"))
+    assert {source for source, score in scores.items() if score < 0.5} == {"labelled farm", "unlabelled farm"}
+
+
 def test_odd_rows_and_labels(spark):
     random = Random(8)
     # The shouting texts are deliberately corrupted prose, made up for the test.

@@ -1,8 +1,11 @@
-"""A one-layer causal self-attention network in NumPy, small enough to run over a whole corpus on CPUs.
+"""A one-block causal transformer in NumPy, small enough to run over a whole corpus on CPUs.
 
-A token's embedding attends to itself and the tokens before it in a window, with a learned bias per distance. The
-embedding plus what it gathered gives a softmax over the classes of the next token. With a single head, the query and
-key projections act only through their product, so one matrix stands for both.
+A token's embedding attends to itself and the tokens before it in a window, with a learned bias per distance. A
+feed-forward layer follows, and each of the two is added to its input and layer-normalised. With a single head, the
+query and key projections act only through their product, so one matrix stands for both.
+
+The result predicts the next token by two softmaxes: one over classes of tokens, and one over the members of its class
+(Goodman, "Classes for fast maximum entropy training", 2001). Their product is a distribution over all tokens.
 """
 
 import math
@@ -20,6 +23,10 @@ _MASKED_TOGETHER = 15
 _LEARNING_RATE = 0.03
 _DECAY_STEPS = 100
 _ADAM_DECAYS = (0.9, 0.99)
+# The sums of rare tokens would decay into denormal floats, which are slow, so they are cleared now and then.
+_CLEARING_STEPS, _NEGLIGIBLE = 64, 1e-30
+_VARIANCE_FLOOR = 1e-3
+_MAX_MEMBER_LOGITS = 1 << 20
 
 # Logits are scaled and shifted such that, as whole numbers, they are the bits of their own exponential as a float.
 LOGIT_SCALE = 2**23 / math.log(2)
@@ -28,13 +35,23 @@ _LOGIT_LIMIT = 48 * 2**23
 
 
 class Shape(NamedTuple):
-    """The size of the network. A window has ``context`` tokens, and all but its last ``stride`` are only context."""
+    """The size of the network. A window has ``context`` tokens, and all but its last ``stride`` are only context.
+
+    Tokens are numbered class by class; without ``class_sizes`` each class is one token. Fitting a model to a corpus
+    sets these sizes and the ``embeddings``, of which there is one per token.
+    """
 
-    embeddings: int = 2048
+    embeddings: int = 0
     width: int = 8
     classes: int = 32
     context: int = 16
     stride: int = 12
+    feed_forward: int = 32
+    class_sizes: tuple[int, ...] = ()
+
+    def class_bounds(self) -> np.ndarray:
+        """The first token of each class, and then the number of tokens."""
+        return bounds_of(np.array(self.class_sizes or [1] * self.classes))
 
 
 class Windows(NamedTuple):
@@ -99,6 +116,23 @@ def _sum_by_row(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
         np.add.at(own_sums, rows, own_values)
 
 
+def _normalise(columns: np.ndarray) -> np.ndarray:
+    """Give each column mean 0 and variance 1 in place, and return the factors by which they were scaled."""
+    mean = np.full(len(columns), 1 / len(columns), columns.dtype)
+    columns -= mean @ columns
+    factors = 1 / np.sqrt(mean @ np.square(columns) + _VARIANCE_FLOOR)
+    columns *= factors
+    return factors
+
+
+def _back_through_normalising(slopes: np.ndarray, normalised: np.ndarray, factors: np.ndarray) -> None:
+    """Turn the ``slopes`` of what :func:`_normalise` gave into those of what it was given."""
+    mean = np.full(len(slopes), 1 / len(slopes), slopes.dtype)
+    slopes -= normalised * (mean @ (slopes * normalised))
+    slopes -= mean @ slopes
+    slopes *= factors
+
+
 def _layout(shape: Shape) -> dict[str, tuple[int, ...]]:
     square = (shape.width, shape.width)
     return {
@@ -106,7 +140,10 @@ def _layout(shape: Shape) -> dict[str, tuple[int, ...]]:
         "query_key": square,
         "value": square,
         "distance_bias": (shape.context,),
+        "widen": (shape.feed_forward, shape.width + 1),
+        "narrow": (shape.width, shape.feed_forward),
         "output": (shape.classes, shape.width + 1),
+        "members": (int(shape.class_bounds()[-1]), shape.width + 1),
     }
 
 
@@ -116,18 +153,21 @@ def _named(flat: np.ndarray, shape: Shape) -> dict[str, np.ndarray]:
     return {name: part.reshape(size) for (name, size), part in zip(layout.items(), parts)}
 
 
-def initial_parameters(shape: Shape, class_shares: np.ndarray, seed: int) -> np.ndarray:
-    """Small random weights as one vector, with which the network predicts about the ``class_shares``."""
+def initial_parameters(shape: Shape, shares: np.ndarray, seed: int) -> np.ndarray:
+    """Small random weights as one vector, with which the network predicts about the tokens' ``shares``."""
     count = sum(np.prod(size) for size in _layout(shape).values())
     flat = np.random.default_rng(seed).normal(0, 0.1, count).astype(np.float32)
-    _named(flat, shape)["output"][:, -1] = np.log(class_shares)
+    weights, bounds = _named(flat, shape), shape.class_bounds()
+    class_shares = np.add.reduceat(shares, bounds[:-1])
+    weights["output"][:, -1] = np.log(class_shares)
+    weights["members"][:, -1] = np.log(shares / class_shares[owners_of(bounds)])
     return flat
 
 
 class Network:
     """The network over its own copy of a parameter vector.
 
-    ``inputs`` are embedding rows, ``context`` per window. ``targets`` are classes, ``stride`` per window.
+    ``inputs`` are ``context`` tokens per window, and ``targets`` are ``stride`` tokens per window.
     """
 
     def __init__(self, shape: Shape, parameters: np.ndarray):
@@ -135,6 +175,9 @@ class Network:
         self._weights, self._slopes = _named(self.parameters, shape), _named(self._gradient, shape)
         distances = np.arange(shape.context - shape.stride, shape.context) - np.arange(shape.context)[:, None]
         self._causal_mask, self._distances = distances >= 0, np.maximum(distances, 0)
+        self._class_bounds = shape.class_bounds()
+        self._class_of = owners_of(self._class_bounds).astype(np.min_scalar_type(shape.classes))
+        self._ones = np.ones(len(self._class_of), parameters.dtype)
 
     def _by_window(self, columns: np.ndarray) -> np.ndarray:
         """View an array with a column per token as one matrix per window."""
@@ -152,13 +195,13 @@ class Network:
         matrix[self.shape.width :] = self._weights["query_key"] * (scale * self.shape.width**-0.5)
         return matrix
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The odds of the classes after masked attention over a batch of windows, and what their gradient needs.
+    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The states after masked attention over a batch of windows, and what their gradient needs.
 
-        Arrays have a column per scored token, so that NumPy works along long rows. Neither softmax is normalised,
-        because it is cheaper to scale the narrow arrays next to it.
+        Arrays have a column per scored token, so that NumPy works along long rows, and states end in a row of ones
+        for the biases. No softmax is normalised, because it is cheaper to scale the narrow arrays next to it.
         """
-        weights, (_, width, _, context, stride) = self._weights, self.shape
+        weights, (_, width, _, context, stride, *_) = self._weights, self.shape
         embedded = weights["embedding"].take(inputs, axis=0)
         scored_rows = embedded[:, -stride:].reshape(-1, width)
         asking, queries = (self._with_queries(LOGIT_SCALE) @ scored_rows.T).reshape(2, width, -1)
@@ -177,31 +220,100 @@ class Network:
         np.matmul(weights["value"], mixed, out=hidden[:width])
         hidden[:width] += asking
         hidden[width] = 1
-        output = weights["output"] * LOGIT_SCALE
+        factors = _normalise(hidden[:width])
+        return hidden, factors, mixed, per_total, attention, queries, asking, embedded
+
+    def _feed_forward(self, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The final states, and what their gradient needs."""
+        active = self._weights["widen"] @ hidden
+        active.clip(0, np.inf, out=active)
+        final = hidden.copy()
+        final[:-1] += self._weights["narrow"] @ active
+        return final, _normalise(final[:-1]), active
+
+    def _class_odds(self, final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of every class, and their sums."""
+        output = self._weights["output"] * LOGIT_SCALE
         output[:, -1] += LOGIT_SHIFT
-        odds = exponentials(output @ hidden)
-        sums = np.ones(len(odds), odds.dtype) @ odds
-        return odds, sums, hidden, mixed, per_total, attention, queries, asking, embedded
+        odds = exponentials(output @ final)
+        return odds, self._ones[: len(odds)] @ odds
+
+    def _member_odds(self, final: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
+        """For targets in the order of their classes, a bounded run of one class at a time.
+
+        Yields the run, the class's members, their odds, the sums of those, and where the targets lie among the odds.
+        """
+        classes, scaled = self._class_of.take(targets), final * LOGIT_SCALE
+        runs = np.searchsorted(classes, np.arange(self.shape.classes + 1, dtype=classes.dtype))
+        places, columns = targets - self._class_bounds.take(classes), np.arange(len(targets))
+        for (low, high), (first, last) in zip(pairwise(self._class_bounds.tolist()), pairwise(runs.tolist())):
+            if high - low == 1:
+                continue
+            most = max(_MAX_MEMBER_LOGITS // (high - low), 1)
+            for start in range(first, last, most):
+                count = min(most, last - start)
+                run, members = slice(start, start + count), slice(low, high)
+                logits = self._weights["members"][members] @ scaled[:, run]
+                logits += LOGIT_SHIFT
+                odds = exponentials(logits)
+                yield run, members, odds, self._ones[members] @ odds, places[run] * count + columns[:count]
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given the inputs up to the one before it."""
-        odds, sums, *_ = self._forward(inputs)
-        return np.log(odds.take(_cells(targets)) / sums).reshape(targets.shape)
+        final, classes = self._feed_forward(self._attend(inputs)[0])[0], self._class_of.take(targets).ravel()
+        odds, sums = self._class_odds(final)
+        logs = np.log(odds.take(_cells(classes)) / sums)
+        order, within_class = np.argsort(classes, kind="stable"), np.ones_like(logs)
+        for run, _, odds, sums, cells in self._member_odds(final.take(order, axis=1), targets.take(order)):
+            within_class[run] = odds.take(cells) / sums
+        logs[order] += np.log(within_class)
+        return logs.reshape(targets.shape)
+
+    def _back_through_softmaxes(self, final: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """Set the slopes of both output layers, and return those of the ``final`` states."""
+        weights, of, classes = self._weights, self._slopes, self._class_of.take(targets).ravel()
+        shares = scored.ravel().astype(final.dtype) / int(np.count_nonzero(scored))
+        order = np.argsort(classes, kind="stable")
+        by_class, shares_by_class = final.take(order, axis=1), shares.take(order)
+        to_by_class = np.zeros_like(by_class)
+        of["members"][:] = 0
+        for run, members, odds, sums, cells in self._member_odds(by_class, targets.take(order)):
+            odds.ravel()[cells] -= sums
+            odds *= shares_by_class[run] / sums
+            of["members"][members] += odds @ by_class[:, run].T
+            np.matmul(weights["members"][members].T, odds, out=to_by_class[:, run])
+
+        odds, sums = self._class_odds(final)
+        np.subtract.at(odds.ravel(), _cells(classes), sums)
+        shares /= sums
+        of["output"][:] = odds @ (final * shares).T
+        to_final = weights["output"][:, :-1].T @ odds
+        to_final *= shares
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        to_final += to_by_class[:-1].take(places, axis=1)
+        return to_final
+
+    def _back_through_feed_forward(self, hidden: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """Set the slopes of all layers above attention, and return those of its ``hidden`` states."""
+        final, factors, active = self._feed_forward(hidden)
+        to_final = self._back_through_softmaxes(final, targets, scored)
+        _back_through_normalising(to_final, final[:-1], factors)
+        self._slopes["narrow"][:] = to_final @ active.T
+        to_active = self._weights["narrow"].T @ to_final
+        to_active *= active > 0
+        self._slopes["widen"][:] = to_active @ hidden.T
+        to_final += self._weights["widen"][:, :-1].T @ to_active
+        return to_final
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the ``scored`` targets, valid until the next call."""
-        weights, of, (_, width, _, context, stride) = self._weights, self._slopes, self.shape
-        odds, sums, hidden, mixed, per_total, attention, queries, asking, embedded = self._forward(inputs)
-
-        np.subtract.at(odds.ravel(), _cells(targets), sums)
-        scale = scored.ravel() / (sums * int(np.count_nonzero(scored)))
-        hidden *= scale
-        of["output"][:, :width], of["output"][:, width] = odds @ hidden[:width].T, odds @ scale
-        to_both = np.empty((2 * width, len(scale)), odds.dtype)
-        to_hidden = np.matmul(weights["output"][:, :width].T, odds, out=to_both[:width])
-        to_hidden *= scale
-        # The arrays below then take over memory that is still in the cache.
-        del odds, hidden
+        weights, of, (_, width, _, context, stride, *_) = self._weights, self._slopes, self.shape
+        hidden, factors, mixed, per_total, attention, queries, asking, embedded = self._attend(inputs)
+        to_both = np.empty((2 * width, len(factors)), hidden.dtype)
+        to_hidden = to_both[:width]
+        to_hidden[:] = self._back_through_feed_forward(hidden, targets, scored)
+        _back_through_normalising(to_hidden, hidden[:width], factors)
 
         of["value"][:] = to_hidden @ mixed.T
         to_mixed = weights["value"].T @ to_hidden
@@ -241,4 +353,11 @@ class Adam:
         self._squares += np.square(gradient, out=gradient)
         rate = _LEARNING_RATE * (1 + (self._steps_before + self.steps) / _DECAY_STEPS) ** -0.5
         rate *= (1 - first) / (1 - first**self.steps) * ((1 - second**self.steps) / (1 - second)) ** 0.5
-        self._network.parameters -= rate * self._sum / (np.sqrt(self._squares) + 1e-5)
+        change = np.sqrt(self._squares, out=gradient)
+        change += 1e-5
+        np.divide(self._sum, change, out=change)
+        change *= rate
+        self._network.parameters -= change
+        if self.steps % _CLEARING_STEPS == 0:
+            for sums in (self._sum, self._squares):
+                sums[np.abs(sums) < _NEGLIGIBLE] = 0

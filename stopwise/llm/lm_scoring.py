@@ -1,8 +1,8 @@
 """Training a causal self-attention language model on a whole corpus, and scoring documents with it.
 
-The model is a distribution over sequences of subword ids. The network predicts the class of the next subword, and
-the subword's share of its class comes from the corpus counts, which spares a softmax over the whole vocabulary
-(Goodman, "Classes for fast maximum entropy training", 2001).
+The model is a distribution over sequences of subword ids. Every subword of the training texts has its own embedding
+and its own output weights, so the network predicts the next subword itself. Those that training never saw are one
+token, whose probability they share equally.
 """
 
 import math
@@ -24,21 +24,20 @@ from stopwise.llm.words import slices
 PHASE_SHARES = (1, 7, 56)
 
 _UNSEEN_SUBWORD_COUNT = 0.01
+# Copies of the network are averaged in blocks of this many parameters.
+_BLOCK_VALUES = 512
 
 
 class Subwords(NamedTuple):
-    """Per subword id: its embedding row, its class, and the log of its share in that class. The last id ends a text."""
+    """Per subword id: its token in the network, and the log of its share in that token. The last id ends a text."""
 
-    rows: np.ndarray
-    classes: np.ndarray
+    tokens: np.ndarray
     log_shares: np.ndarray
     id_type: np.dtype
 
     def batches(self, texts: list[np.ndarray], shape: Shape) -> Iterator[Windows]:
-        """The windows of texts, with embedding rows as their inputs and classes as their targets."""
-        windows = cut_windows(texts, len(self.rows) - 1, shape)
-        inputs, targets = self.rows.take(windows.inputs), self.classes.take(windows.targets)
-        return windows._replace(inputs=inputs, targets=targets).batches()
+        """The windows of texts, in the network's tokens."""
+        return cut_windows([self.tokens.take(ids) for ids in texts], self.tokens[-1], shape).batches()
 
 
 @dataclass(frozen=True)
@@ -65,26 +64,25 @@ def _count_subwords(batches: Iterator[pa.RecordBatch], id_type: np.dtype, size:
     yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _classify(encoded: DataFrame, vocabulary: Vocabulary, shape: Shape) -> tuple[Subwords, np.ndarray]:
-    """Cut the subwords, in alphabetical order, into classes of equal weight. Also gives each class's share.
+def _classify(encoded: DataFrame, vocabulary: Vocabulary, shape: Shape) -> tuple[Subwords, Shape, np.ndarray]:
+    """Number the subwords by falling frequency and cut them into classes. Also gives each token's share.
 
-    A class thus says how the next subword begins, and the end of a text is a class by itself. Subwords take the
-    embedding rows in turn, the most frequent first.
+    The classes have equal sums of the square roots of their counts, which makes the mean softmax smallest.
     """
     size = max(vocabulary.ranks.values()) + 2
     count = partial(_count_subwords, id_type=vocabulary.id_type, size=size)
     uses = encoded.select("ids").mapInArrow(count, "id BIGINT, count BIGINT").groupBy("id").sum("count").toArrow()
-    counts = np.bincount(uses[0].to_numpy(), uses[1].to_numpy(), size) + _UNSEEN_SUBWORD_COUNT
+    counts = np.bincount(uses[0].to_numpy(), uses[1].to_numpy(), size)
 
-    alphabetical = np.array([rank for _, rank in sorted(vocabulary.ranks.items())])
-    middles = (np.cumsum(counts[alphabetical]) - counts[alphabetical] / 2) / counts[alphabetical].sum()
-    cut = np.full(len(counts), shape.classes - 1)
-    cut[alphabetical] = middles * (shape.classes - 1)
-    classes = np.unique(cut, return_inverse=True)[1]
-    totals = np.bincount(classes, counts)
-    rows = np.argsort(np.argsort(-counts, kind="stable")) % shape.embeddings
-    rows, classes = (table.astype(np.min_scalar_type(table.max())) for table in (rows, classes))
-    return Subwords(rows, classes, np.log(counts / totals[classes]), vocabulary.id_type), totals / totals.sum()
+    counts[-1] = max(counts[-1], 1)
+    ranked, seen = np.argsort(-counts, kind="stable"), int(np.count_nonzero(counts))
+    tokens = np.minimum(np.argsort(ranked), seen).astype(np.min_scalar_type(seen))
+    totals = np.bincount(tokens, counts + _UNSEEN_SUBWORD_COUNT)
+    roots = np.sqrt(totals)
+    cut = ((np.cumsum(roots) - roots / 2) / roots.sum() * shape.classes).astype(int)
+    sizes = tuple(np.unique(cut, return_counts=True)[1].tolist())
+    shape = shape._replace(embeddings=len(totals), classes=len(sizes), class_sizes=sizes)
+    return Subwords(tokens, -np.log(np.bincount(tokens))[tokens], vocabulary.id_type), shape, totals / totals.sum()
 
 
 def _train_copy(
@@ -99,9 +97,15 @@ def _train_copy(
                 optimiser.step(windows.inputs, windows.targets, windows.scored)
                 tokens += np.count_nonzero(windows.scored)
     if tokens:
-        values = np.append(network.parameters.astype(np.float64), optimiser.steps)
-        weights = np.full(len(values), tokens)
-        yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "value": values, "weight": weights})
+        values = np.append(network.parameters, np.float32(optimiser.steps))
+        blocks = np.split(values, range(_BLOCK_VALUES, len(values), _BLOCK_VALUES))
+        weights = np.full(len(blocks), tokens)
+        yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "values": blocks, "weight": weights})
+
+
+def _mean_block(copies: pa.Table) -> pa.Table:
+    mean = np.average(np.stack(copies["values"].to_numpy()), axis=0, weights=copies["weight"].to_numpy())
+    return pa.table({"block": copies["block"][:1], "values": [mean]})
 
 
 def fit_language_model(
@@ -122,17 +126,16 @@ def fit_language_model(
     """
     if not 0 < shape.stride <= shape.context or shape.classes < 2 or shape.width % 2:
         raise ValueError("The stride must lie within the context, the width be even, and the classes at least two")
-    subwords, class_shares = _classify(encoded, vocabulary, shape)
-    shape = shape._replace(classes=len(class_shares))
-    parameters, steps = initial_parameters(shape, class_shares, seed), 0.0
+    subwords, shape, shares = _classify(encoded, vocabulary, shape)
+    parameters, steps = initial_parameters(shape, shares, seed), 0.0
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), sum(phase_shares))
     for low, high in list(pairwise(accumulate(phase_shares, initial=0))) * epochs:
         train = partial(_train_copy, subwords=subwords, shape=shape, parameters=parameters, steps_before=steps)
         phase = encoded.where(lot.between(low, high - 1)).select("ids")
-        copies = phase.mapInArrow(train, "place BIGINT, value DOUBLE, weight BIGINT")
-        mean = copies.groupBy("place").agg(F.expr("sum(value * weight) / sum(weight) AS value")).toArrow()
+        copies = phase.mapInArrow(train, "block BIGINT, values ARRAY<FLOAT>, weight BIGINT")
+        mean = copies.groupBy("block").applyInArrow(_mean_block, "block BIGINT, values ARRAY<DOUBLE>").toArrow()
         if len(mean):
-            values = mean.sort_by("place")["value"].to_numpy()
+            values = np.concatenate(mean.sort_by("block")["values"].to_numpy())
             parameters, steps = values[:-1].astype(np.float32), steps + float(values[-1])
     return LanguageModel(shape, parameters, subwords, vocabulary)
 

@@ -118,6 +118,46 @@ def test_copies_trained_apart_average_into_a_model_of_word_order(spark):
     assert 0 > scores[0] > 0.8 * scores[1]
 
 
+def test_the_context_decides_between_subwords_that_begin_alike(spark):
+    random = Random(18)
+    pairs = [f"{cue} {word}" for cue, word in zip("abcdefghijklmnopqrstuvwxyz", "zyxwvutsrqponmlkjihgfedcba")]
+    pairs += ["red thing", "blue things"]
+    texts = [" ".join(random.choices(pairs, k=400)) for _ in range(2000)]
+    probes = documents(spark, [(0, "red thing blue things " * 20), (1, "red things blue thing " * 20)])
+    training = documents(spark, enumerate(texts)).coalesce(1)
+    scores = dict(rows_of(scores_after_training(training, probes), "doc_id", "score"))
+    assert scores[0] > scores[1] + 40
+
+
+def test_every_subword_of_the_training_texts_is_a_token_of_its_own(spark):
+    words = [piece.decode() for piece in read_ranks() if piece[:1] == b" " and piece[1:].isalpha() and piece.islower()]
+    docs = documents(spark, [(0, "".join(words[:5000]))])
+    vocabulary = count_vocabulary(docs)
+    model = fit_language_model(encode_documents(docs, vocabulary), vocabulary)
+    assert model.shape.embeddings == sum(model.shape.class_sizes) == 5002
+    assert np.bincount(model.subwords.tokens, np.exp(model.subwords.log_shares)) == pytest.approx(1)
+
+
+def test_members_of_a_class_get_a_distribution_and_every_layer_its_true_gradient(monkeypatch):
+    def true_exponentials(scaled):
+        return np.exp((scaled - attention.LOGIT_SHIFT) / attention.LOGIT_SCALE)
+
+    monkeypatch.setattr(attention, "exponentials", true_exponentials)
+    monkeypatch.setattr(attention, "_MAX_MEMBER_LOGITS", 20)
+    shape, random = SMALL._replace(classes=3, class_sizes=(1, 2, 4), feed_forward=6), np.random.default_rng(19)
+    parameters = 5 * initial_parameters(shape, np.full(7, 1 / 7), seed=3).astype(np.float64)
+    inputs, targets = random.integers(7, size=(9, 6)), random.integers(7, size=(9, 4))
+    network, scored = Network(shape, parameters), random.random((9, 4)) < 0.8
+    each = [network.log_probabilities(inputs, np.full((9, 4), token)) for token in range(7)]
+    assert np.exp(each).sum(axis=0) == pytest.approx(1)
+
+    def loss(change):
+        return -Network(shape, parameters + change).log_probabilities(inputs, targets)[scored].mean()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-5 for step in np.eye(len(parameters)) * 1e-5]
+    assert network.gradient(inputs, targets, scored) == pytest.approx(slopes, abs=1e-7)
+
+
 @pytest.mark.parametrize("common_bytes", [0, 2000])
 def test_odd_rows_when_few_or_no_words_are_broadcast(spark, common_bytes):
     random = Random(16)

@@ -113,7 +113,7 @@ def _read_texts(texts: pa.Array, only: np.ndarray | None = None) -> tuple[Featur
     ]
     keys, uses, key_bounds = _bucket_counts(words, hashes, only)
     rates = uses * np.repeat(_RATE_BYTES / (np.diff(words.byte_bounds) + _RATE_BYTES), np.diff(key_bounds))
-    return Features(np.column_stack(shape), keys, rates.astype(np.float16), key_bounds), counts
+    return Features.keyed(np.column_stack(shape), keys, rates.astype(np.float16), key_bounds), counts
 
 
 def _text_view(texts: pa.ChunkedArray) -> Features:
@@ -136,7 +136,7 @@ def _text_logit(model: SparseLinear) -> Column:
 def _metadata_view(values: pa.ListArray) -> Features:
     """A sparse feature for each of the metadata ``values`` of every row."""
     keys, bounds = values.flatten().to_numpy(), bounds_of(values.value_lengths().to_numpy())
-    return Features(np.zeros((len(values), 0)), keys, np.ones(len(keys)), bounds)
+    return Features.keyed(np.zeros((len(values), 0)), keys, np.ones(len(keys)), bounds)
 
 
 def _metadata_logit(model: SparseLinear) -> Column:

@@ -4,6 +4,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,47 +25,64 @@ def probability(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-@dataclass(frozen=True)
-class Features:
-    """Per row some ``dense`` numbers, and between its ``bounds`` distinct ``keys`` below ``BUCKETS`` with values."""
+class _Block(NamedTuple):
+    """Consecutive rows, each with the ``keys`` and ``values`` between its ``bounds``."""
 
-    dense: np.ndarray
     keys: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "_Block":
+        if chosen.all():
+            return self
+        sizes = np.diff(self.bounds)
+        entries = np.repeat(chosen, sizes)
+        return _Block(self.keys[entries], self.values[entries], bounds_of(sizes[chosen]))
+
+
+@dataclass(frozen=True)
+class Features:
+    """Per row some ``dense`` numbers, and distinct keys below ``BUCKETS`` with values.
+
+    The keys take up nearly all the memory, so they lie in ``blocks`` that are shared rather than copied.
+    """
+
+    dense: np.ndarray
+    blocks: tuple[_Block, ...]
+
+    @staticmethod
+    def keyed(dense: np.ndarray, keys: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> "Features":
+        """Rows that have the ``keys`` and ``values`` between their ``bounds``."""
+        parts = (bounds[first : first + _BLOCK_ROWS + 1] for first in range(0, len(dense), _BLOCK_ROWS))
+        blocks = (_Block(keys[own[0] : own[-1]], values[own[0] : own[-1]], own - own[0]) for own in parts)
+        return Features(dense, tuple(blocks))
+
     @staticmethod
     def of(rows: "Features | np.ndarray") -> "Features":
         """A plain matrix stands for rows without keys."""
         if isinstance(rows, Features):
             return rows
-        return Features(rows, np.zeros(0, np.int32), np.zeros(0), np.zeros(len(rows) + 1, np.int64))
+        return Features.keyed(rows, np.zeros(0, np.int32), np.zeros(0), np.zeros(len(rows) + 1, np.int64))
 
     @staticmethod
     def stacked(parts: "list[Features]") -> "Features":
         """The rows of one part after the other."""
-        columns = zip(*((part.dense, part.keys, part.values, np.diff(part.bounds)) for part in parts))
-        dense, keys, values, sizes = map(np.concatenate, columns)
-        return Features(dense, keys, values, bounds_of(sizes))
+        blocks = tuple(block for part in parts for block in part.blocks)
+        return Features(np.concatenate([part.dense for part in parts]), blocks)
 
     def where(self, chosen: np.ndarray) -> "Features":
-        if chosen.all():
-            return self
-        sizes = np.diff(self.bounds)
-        entries = np.repeat(chosen, sizes)
-        return Features(self.dense[chosen], self.keys[entries], self.values[entries], bounds_of(sizes[chosen]))
+        blocks = (block.where(chosen[first : first + len(block.bounds) - 1]) for first, block in self._blocks())
+        return Features(self.dense[chosen], tuple(blocks))
 
-    def _blocks(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        for first in range(0, len(self.dense), _BLOCK_ROWS):
-            bounds = self.bounds[first : first + _BLOCK_ROWS + 1]
-            entries = slice(bounds[0], bounds[-1])
-            yield first, self.keys[entries], self.values[entries], bounds - bounds[0]
+    def _blocks(self) -> Iterator[tuple[int, _Block]]:
+        """Each block with the number of its first row."""
+        return zip(accumulate((len(block.bounds) - 1 for block in self.blocks), initial=0), self.blocks)
 
     def totals(self, factors: np.ndarray, squared: bool = False) -> np.ndarray:
         """Per key, the sum of its values or their squares, each times the factor of its row."""
         totals = np.zeros(BUCKETS)
-        for first, keys, values, bounds in self._blocks():
-            terms = np.repeat(factors[first : first + _BLOCK_ROWS], np.diff(bounds)) * values
+        for first, (keys, values, bounds) in self._blocks():
+            terms = np.repeat(factors[first : first + len(bounds) - 1], np.diff(bounds)) * values
             np.add.at(totals, keys, terms * values if squared else terms)
         return totals
 
@@ -73,7 +91,7 @@ class Features:
         is_wanted = np.zeros(BUCKETS, dtype=bool)
         is_wanted[wanted] = True
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for first, keys, values, bounds in self._blocks():
+        for first, (keys, values, bounds) in self._blocks():
             found = np.flatnonzero(is_wanted.take(keys))
             rows = first + owners_of(np.searchsorted(found, bounds))
             parts.append((rows, np.searchsorted(wanted, keys[found]), values[found]))

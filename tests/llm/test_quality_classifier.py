@@ -1,15 +1,18 @@
 import re
 import string
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 
 from stopwise.llm.corpus import read_table
 from stopwise.llm.cotraining import co_train
-from stopwise.llm.quality_classifier import drop_rejected, fit_quality_model, score_quality
+from stopwise.llm.quality_classifier import _text_view, drop_rejected, fit_quality_model, score_quality
 from stopwise.llm.queries import quality_scores
+from stopwise.llm.sparse_logistic import Features
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -138,3 +141,16 @@ def test_without_labels_or_documents_nothing_is_learnt_or_rejected(spark):
     model = fit_quality_model(documents(spark, []), frame(spark, [], LABEL))
     assert score_quality(documents(spark, []), model).isEmpty()
     assert rows_of(score_quality(documents(spark, [(1, "text")]), model), "quality_score", "kept") == [(0.5, True)]
+
+
+def test_adding_rows_to_a_view_does_not_copy_its_features():
+    random = Random(20)
+    view = _text_view(pa.chunked_array([[" ".join(prose(random, 2000)) for _ in range(300)]]))
+    tracemalloc.start()
+    twice = Features.stacked([view, view])
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak_bytes < 2 * twice.dense.nbytes
+    chosen = np.arange(600) % 7 == 0
+    expected = view.totals(1.0 * chosen[:300] + chosen[300:])
+    assert np.allclose(twice.where(chosen).totals(np.ones(chosen.sum())), expected)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stopwise.operators.ordering import Groups
 from stopwise.operators.paths import cost_to_targets
 from stopwise.operators.sightings import traceable
+from stopwise.operators.sizing import Dealer, rough_group_sizes
 from stopwise.sources.workspace import checkpointed
 
 ITINERARY_SECONDS = 1800
@@ -46,7 +47,7 @@ def headways(arrivals: DataFrame) -> DataFrame:
 
 def hops(arrivals: DataFrame) -> DataFrame:
     """Each step from one stop to the next in the itinerary that a snapshot gives for a vehicle."""
-    steps = Groups(calls(arrivals), ["pulled_at", "vehicle_id"]).with_previous(["time_to_station", "naptan_id"])
+    steps = Groups(calls(arrivals), ["vehicle_id", "pulled_at"]).with_previous(["time_to_station", "naptan_id"])
     return steps.where("previous_1.naptan_id != naptan_id").selectExpr(
         "vehicle_id",
         "previous_1.naptan_id AS from_stop",
@@ -55,8 +56,13 @@ def hops(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _by_destination(arrivals: DataFrame) -> Dealer:
+    """Deals hops by the stop that they lead to, which has at least as many calls."""
+    return Dealer(rough_group_sizes(calls(arrivals).selectExpr("naptan_id AS to_stop"), ["to_stop"]))
+
+
 def _running_times(histogram: DataFrame, *extra: Column) -> DataFrame:
-    """Exact statistics per link from its ``hops`` per duration. The seconds of a half hour bound the window."""
+    """Exact statistics per link from its ``hops`` per piece and duration, of which a half hour has few."""
     ascending = Window.partitionBy(*_LINK).orderBy("seconds")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     past_half = 2 * F.sum("hops").over(ascending) - F.sum("hops").over(whole)
@@ -77,14 +83,16 @@ def _running_times(histogram: DataFrame, *extra: Column) -> DataFrame:
 def segments(arrivals: DataFrame) -> DataFrame:
     """The one-way links between stops, with their vehicles and running times."""
     # One pass tallies each link by duration and by vehicle. The latter collapse into one row without a duration.
-    both_ways = [[*_LINK, "seconds"], [*_LINK, "vehicle_id"]]
-    tallies = hops(arrivals).groupingSets(both_ways, *_LINK, "seconds", "vehicle_id")
+    both_ways = "stack(2, seconds, NULL, NULL, vehicle_id) AS (seconds, vehicle_id)"
+    dealer = _by_destination(arrivals)
+    gathered = dealer.gather(hops(arrivals), F.xxhash64("vehicle_id")).selectExpr(*_LINK, "piece", both_ways)
     histogram = (
-        tallies.agg(F.count("*").alias("tally"))
-        .groupBy(*_LINK, "seconds")
+        gathered.groupBy(*gathered.columns)
+        .agg(F.count("*").alias("tally"))
+        .groupBy(*_LINK, "piece", "seconds")
         .agg(F.expr("sum(IF(seconds IS NULL, 0, tally)) AS hops"), F.expr("count(vehicle_id) AS vehicles"))
     )
-    return _running_times(histogram, F.sum("vehicles").alias("vehicles"))
+    return _running_times(histogram.repartition(dealer.tasks, *_LINK), F.sum("vehicles").alias("vehicles"))
 
 
 def rides_to_interchange(arrivals: DataFrame, lines: int = INTERCHANGE_LINES) -> DataFrame:

@@ -11,8 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.sizing import Sized, group_sizes, hot_groups, sized, total_bytes
-from stopwise.sources.workspace import checkpointed
+from stopwise.operators.sizing import Sized, group_sizes, hot_groups, sized, tasks_for, total_bytes
+from stopwise.sources.workspace import checkpointed, checkpointed_with
 
 HOT_GROUP_ROWS = 100_000
 
@@ -79,7 +79,7 @@ class Groups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self.sizes = checkpointed(group_sizes(rows, keys))
+        self.sizes, self._count = checkpointed_with(group_sizes(rows, keys), F.expr("nvl(sum(group_rows), 0)"))
         self._ordinary, self._hot = rows, None
         if (hot := hot_groups(self.sizes, HOT_GROUP_ROWS)) is not None:
             self._ordinary, self._hot = (join_groups(rows, hot, keys, how) for how in ("left_anti", "left_semi"))
@@ -108,11 +108,15 @@ class Groups:
         return result.unionByName(restarted.drop("_first"))
 
     def with_previous(self, order: Sequence[str], steps: int = 1) -> DataFrame:
-        """The distinct values of ``order`` in each group, with the values before them as ``previous_1`` and so on."""
+        """The distinct values of ``order`` in each group, with the values before them as ``previous_1`` and so on.
+
+        Each task takes a bounded range of groups, so those that share their first key mostly stay together.
+        """
         columns = [*self._keys, *order]
         in_order = Window.partitionBy(*self._keys).orderBy(*order)
         lags = {f"previous_{step}": F.lag(F.struct(*order), step).over(in_order) for step in range(1, steps + 1)}
-        result = self._ordinary.select(columns).repartition(*self._keys).distinct().withColumns(lags)
+        tasks = tasks_for(self.sizes.sparkSession, self._count)
+        result = self._ordinary.select(columns).repartitionByRange(tasks, *self._keys).distinct().withColumns(lags)
         if self._hot is None:
             return result
         places = lagged = numbered(self._hot.select(columns).distinct(), columns, "_place").rows

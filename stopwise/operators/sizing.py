@@ -1,5 +1,6 @@
 """Measured sizes, and the broadcast, salting and partitioning decisions that rest on them."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -17,9 +18,12 @@ BROADCAST_BYTES = 32 << 20
 BROADCAST_SETTING = "spark.stopwise.broadcastBytes"
 JOIN_PIECE_ROWS = 500_000
 MAX_HOT_GROUPS = 20_000
+# The rows that one task sorts or aggregates. Spark sizes tasks by compressed bytes, of which a feed has very few.
+TASK_ROWS = 500_000
 
 _SLOT_BYTES = 8
 _DRAWS_PER_PIECE = 400
+_LEAST_TASK_ROWS = 20_000
 
 
 def _bytes_sql(name: str, kind: DataType) -> str:
@@ -105,13 +109,52 @@ def hot_groups(sizes: DataFrame, above: int) -> DataFrame | None:
     return F.broadcast(hot.rows) if hot.count else None
 
 
-def _rough_group_sizes(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+def rough_group_sizes(rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame:
     """Estimated :func:`group_sizes`, whose standard error is at most 5% for a group of ``piece_rows`` or more."""
-    one_in = max(piece_rows // _DRAWS_PER_PIECE, 1)
+    one_in = max((piece_rows or TASK_ROWS) // _DRAWS_PER_PIECE, 1)
     drawn = rows.select(*keys).sample(1 / one_in, seed=0)
     return group_sizes(drawn, keys).withColumn("group_rows", F.col("group_rows") * one_in)
 
 
+class Dealer:
+    """Deals groups of known ``sizes`` to tasks: ordinary ones whole, and ``hot`` ones in pieces of ``piece_rows``.
+
+    The sizes may be estimates. They only set the number of pieces and ``tasks``: no row is lost whatever they say.
+    """
+
+    def __init__(self, sizes: DataFrame, piece_rows: int | None = None):
+        self.keys, self._piece_rows = sizes.drop("group_rows").columns, piece_rows or TASK_ROWS
+        hot_key = F.when(F.col("group_rows") > self._piece_rows, F.struct(*self.keys)).alias("hot")
+        summary = sizes.groupBy(hot_key).agg(F.sum("group_rows").alias("group_rows"))
+        summary, self.count, hot_count = checkpointed_with(summary, F.expr("nvl(sum(group_rows), 0)"), F.count("hot"))
+        self.tasks, self.hot = tasks_for(sizes.sparkSession, self.count), None
+        if hot_count:
+            hot = summary.where("hot IS NOT NULL").select("hot.*", "group_rows")
+            self.hot = F.broadcast(hot) if hot_count <= MAX_HOT_GROUPS else hot_groups(hot, self._piece_rows)
+
+    def _with_piece(self, rows: DataFrame, name: str, choose: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is None:
+            return rows.withColumn(name, F.lit(0))
+        size = spare_name("_group_rows", rows)
+        pieces = F.expr(f"coalesce(ceil({size} / {self._piece_rows}), 1)")
+        measured = rows.join(self.hot.withColumnRenamed("group_rows", size), self.keys, "left")
+        return measured.withColumn(name, choose(pieces)).drop(size)
+
+    def in_one_piece(self, rows: DataFrame, salt: Column, name: str = "piece") -> DataFrame:
+        """Add the piece of its group that ``salt`` puts each row in. Rows without a key are dealt freely."""
+        has_no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
+        return self._with_piece(rows, name, lambda pieces: F.when(has_no_key, salt).otherwise(F.pmod(salt, pieces)))
+
+    def in_every_piece(self, rows: DataFrame, name: str = "piece") -> DataFrame:
+        """Repeat each row for every piece of its group."""
+        return self._with_piece(rows, name, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def gather(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Shuffle ``rows`` to tasks of bounded size, in which they can be aggregated by the keys and ``piece``."""
+        together = self.keys if self.hot is None else [*self.keys, "piece"]
+        return self.in_one_piece(rows, salt).repartition(self.tasks, *together)
+
+
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: Column, piece_rows: int, how: str = "inner"
 ) -> DataFrame:
@@ -121,20 +164,12 @@ def salted_join(
     Hot keys are found from estimated sizes, which spares a second shuffle of all keys. The estimate only sets the
     number of pieces: every row is joined whatever it says.
     """
-    keys = list(keys)
-    hot = hot_groups(_rough_group_sizes(rows, keys, piece_rows), piece_rows)
-    if hot is None:
-        return rows.join(partners.hint("merge"), keys, how)
-    size, piece = (spare_name(name, rows, partners) for name in ("_group_rows", "_piece"))
-    has_no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    pieces = f"coalesce(ceil({size} / {piece_rows}), 1)"
-    one_piece = F.when(has_no_key, salt).otherwise(F.pmod(salt, F.expr(pieces)))
-    every_piece = F.expr(f"explode(sequence(0L, {pieces} - 1))")
-    dealt, repeats = (
-        side.join(hot.withColumnRenamed("group_rows", size), keys, "left").withColumn(piece, choice).drop(size)
-        for side, choice in ((rows, one_piece), (partners, every_piece))
-    )
-    return dealt.join(repeats.hint("merge"), [*keys, piece], how).drop(piece)
+    dealer, keys = Dealer(rough_group_sizes(rows, keys, piece_rows), piece_rows), list(keys)
+    piece = spare_name("_piece", rows, partners)
+    if dealer.hot is not None:
+        rows, partners = dealer.in_one_piece(rows, salt, piece), dealer.in_every_piece(partners, piece)
+        keys.append(piece)
+    return rows.join(partners.hint("merge"), keys, how).drop(piece)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -143,6 +178,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """Enough tasks that none gets much more than ``TASK_ROWS`` of ``count`` rows, and more while cores are idle."""
+    return max(math.ceil(count / TASK_ROWS), min(count // _LEAST_TASK_ROWS, task_count(spark)), 2)
+
+
 def fan_out(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Spread rows that are few in bytes but cause much work, which adaptive execution would merge into one task."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

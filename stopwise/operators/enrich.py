@@ -4,19 +4,25 @@ The feed is by far the largest table, so everything is first worked out per stop
 meets that directory in a single join.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.clock import LOCAL_ZONE, local_time
+from stopwise.functions.clock import LOCAL_ZONE, epoch_micros, local_time
 from stopwise.functions.geo import POSITION
 from stopwise.functions.ids import names_a_stop
 from stopwise.operators.nearest import ClusterIndex
 from stopwise.operators.ordering import repeated
 from stopwise.operators.points import points_of
-from stopwise.operators.sizing import Sized, sized
+from stopwise.operators.sizing import Dealer, Sized, group_sizes, rough_group_sizes, sized, task_count
 
 ARRIVAL_COLUMNS = ["pulled_at", "vehicle_id", "naptan_id", "line_id", "feed_ts", "time_to_station"]
 PLACE_COLUMNS = [*POSITION, "cluster_id"]
+# When the directory is too large to broadcast, a task writes about so many snapshots and so many rows of each.
+TASK_SNAPSHOTS, FILE_ROWS = 16, 100_000
+
+_PIECES_PER_BLOCK = 4
 
 
 def project_arrivals(feed: DataFrame) -> DataFrame:
@@ -98,11 +104,30 @@ def enrich_with(arrivals: DataFrame, directory: Sized) -> DataFrame:
 def enrich_for_storage(arrivals: DataFrame, directory: Sized) -> DataFrame:
     """:func:`enrich_with`, for rows that are to be written by snapshot.
 
-    A shuffled join leaves every snapshot in every task, each of which would write a file for it. The rows are then
-    gathered again, so that the number of files follows the size of the data.
+    A join shuffled by stop would leave every snapshot in every task, and need a second shuffle to keep the files few.
+    So the feed goes straight to the tasks that write it, each a block of lines in some of the snapshots, and a task
+    is sent the directory's entries for the stops that its block names.
     """
-    enriched = enrich_with(arrivals, directory)
-    return enriched if directory.is_small else enriched.hint("rebalance", "pulled_at")
+    if directory.is_small:
+        return enrich_with(arrivals, directory)
+    feed = project_arrivals(arrivals).where("naptan_id IS NOT NULL")
+    totals = (f"greatest({total}(group_rows), 1)" for total in ("count", "max", "sum"))
+    snapshots, largest, count = group_sizes(feed, ["pulled_at"]).selectExpr(*totals).first()
+    blocks = math.ceil(largest / FILE_ROWS)
+    shifts = max(math.ceil(snapshots / TASK_SNAPSHOTS), min(snapshots, task_count(feed.sparkSession) // blocks))
+    piece_rows, tasks = math.ceil(count / blocks / _PIECES_PER_BLOCK), blocks * shifts
+
+    lines = Dealer(rough_group_sizes(feed, ["line_id"], piece_rows), piece_rows)
+    dealt = lines.in_one_piece(feed, F.xxhash64(*ARRIVAL_COLUMNS))
+    dealt = dealt.withColumn("block", F.pmod(F.hash("line_id", "piece"), blocks))
+    entries = dealt.select("block", "naptan_id").distinct().join(directory.join_side(), "naptan_id")
+    entries = entries.withColumn("task", F.expr(f"explode(sequence(block, {tasks - 1}, {blocks}))"))
+    dealt = dealt.withColumn("task", F.expr(f"block + {blocks} * pmod(hash(pulled_at), {shifts})"))
+    dealt, entries = (side.repartitionById(tasks, "task") for side in (dealt, entries))
+    placed = dealt.join(entries.hint("shuffle_hash"), ["task", "naptan_id"])
+    # The write needs its rows by snapshot anyway, and whole itineraries compress best.
+    placed = placed.sortWithinPartitions(epoch_micros("pulled_at"), "line_id", "vehicle_id", "time_to_station")
+    return with_pull_time(placed.select(*ARRIVAL_COLUMNS, *PLACE_COLUMNS))
 
 
 def enrich_arrivals(arrivals: DataFrame, clustered: DataFrame, stops: DataFrame) -> DataFrame:

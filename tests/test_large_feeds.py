@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from stopwise.operators import sizing
+from stopwise.jobs import results_sql as job_sql
+from stopwise.operators import enrich, sizing
 from stopwise.plans import network_sql
 from stopwise.registry import entry_points
 from tests.support import arrival, assert_same_rows, at, plan_of, run_sql
@@ -51,3 +52,10 @@ def test_itineraries_and_links_get_tasks_in_proportion_to_the_feed(run, tables):
     result, shuffles = run("segment_run_times")
     assert set(tasks_with(shuffles, "time_to_station") + tasks_with(shuffles, "seconds")) == {FEED_TASKS}
     assert_same_rows(result, run_sql(network_sql.SEGMENT_RUN_TIMES, tables.path)[1])
+
+
+def test_the_history_is_shuffled_once_and_written_in_few_files(run, tables, monkeypatch):
+    monkeypatch.setattr(enrich, "FILE_ROWS", VEHICLES * CALLS // 3, raising=False)
+    result, shuffles = run("enrich_arrival_history")
+    assert len(tasks_with(shuffles, "feed_ts")) == 1 and len(result.inputFiles()) <= 3 * PULLS
+    assert_same_rows(result, run_sql(job_sql.ENRICH_ARRIVAL_HISTORY, tables.path)[1])

@@ -39,7 +39,7 @@ def _places(on_lines: DataFrame, stops: DataFrame) -> Sized:
 
 def _votes(on_lines: DataFrame) -> DataFrame:
     """How often each ``leg`` was seen after each ``prior`` leg, which is null at the start of an itinerary."""
-    itinerary = ["pulled_at", "vehicle_id", "line_id"]
+    itinerary = ["line_id", "vehicle_id", "pulled_at"]
     steps = Groups(on_lines, itinerary).with_previous(["time_to_station", "naptan_id"], steps=2)
     turns = steps.selectExpr("line_id", "previous_2.naptan_id AS a", "previous_1.naptan_id AS b", "naptan_id AS c")
     return (

@@ -8,7 +8,7 @@ from stopwise.jobs import results_sql as job_sql
 from stopwise.operators import enrich, sizing
 from stopwise.plans import network_sql
 from stopwise.registry import entry_points
-from tests.support import arrival, assert_same_rows, at, plan_of, run_sql
+from tests.support import arrival, assert_same_rows, at, plan_of, rows_of, run_sql
 
 PULLS, VEHICLES, CALLS = 4, 60, 5
 TASK_ROWS = 100
@@ -59,3 +59,10 @@ def test_the_history_is_shuffled_once_and_written_in_few_files(run, tables, monk
     result, shuffles = run("enrich_arrival_history")
     assert len(tasks_with(shuffles, "feed_ts")) == 1 and len(result.inputFiles()) <= 3 * PULLS
     assert_same_rows(result, run_sql(job_sql.ENRICH_ARRIVAL_HISTORY, tables.path)[1])
+
+
+def test_routes_are_voted_on_in_tasks_of_bounded_size(run):
+    result, shuffles = run("line_route_reconstruction")
+    assert set(tasks_with(shuffles, "time_to_station")) == {FEED_TASKS}
+    stops = rows_of(result.where("line_id = 'L1'"), "stop_no", "naptan_id")
+    assert sorted(stops) == list(enumerate(["A1", "B1", "HUB", "C1", "D1"], start=1))

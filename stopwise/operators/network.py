@@ -102,7 +102,9 @@ def rides_to_interchange(arrivals: DataFrame, lines: int = INTERCHANGE_LINES) ->
     served = checkpointed(served.agg(is_interchange, F.min("line_id").alias("line")))
     # A ride ends at the first interchange, and until then mostly keeps to one line, which makes a good region.
     starts = served.where("NOT is_interchange").selectExpr("naptan_id AS source", "line AS region")
-    times = _running_times(hops(arrivals).groupBy(*_LINK, "seconds").agg(F.count("*").alias("hops")))
+    dealer = _by_destination(arrivals)
+    durations = dealer.gather(hops(arrivals), F.xxhash64("vehicle_id")).groupBy(*_LINK, "piece", "seconds")
+    times = _running_times(durations.agg(F.count("*").alias("hops")).repartition(dealer.tasks, *_LINK))
     links = times.selectExpr("from_stop AS source", "to_stop AS target", "median_seconds AS cost")
     rides = cost_to_targets(links.join(starts, "source"), served.where("is_interchange").select("naptan_id"))
     return served.drop("line").join(rides.toDF("naptan_id", "ride_seconds"), "naptan_id", "left")

@@ -66,3 +66,11 @@ def test_routes_are_voted_on_in_tasks_of_bounded_size(run):
     assert set(tasks_with(shuffles, "time_to_station")) == {FEED_TASKS}
     stops = rows_of(result.where("line_id = 'L1'"), "stop_no", "naptan_id")
     assert sorted(stops) == list(enumerate(["A1", "B1", "HUB", "C1", "D1"], start=1))
+
+
+def test_ride_times_are_tallied_in_tasks_of_bounded_size(run, tables):
+    result, shuffles = run("ride_time_to_interchange")
+    assert set(tasks_with(shuffles, "time_to_station") + tasks_with(shuffles, "seconds")) == {FEED_TASKS}
+    to_hub = f"SELECT from_stop, median_seconds FROM ({network_sql.SEGMENT_RUN_TIMES}) WHERE to_stop = 'HUB'"
+    rides = result.where("naptan_id LIKE 'B%'").select("naptan_id", "ride_seconds")
+    assert_same_rows(rides, run_sql(to_hub, tables.path)[1])

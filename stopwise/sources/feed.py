@@ -10,15 +10,23 @@ from pyspark.sql.streaming import DataStreamReader
 
 from stopwise.functions.clock import parse_iso_time, to_micros
 from stopwise.functions.parsing import json_objects, whole_number
+from stopwise.operators.sizing import task_count
 from stopwise.sources.files import Location, no_rows
 from stopwise.sources.schemas import INPUT_TABLES
+from stopwise.sources.workspace import checkpointed_with
 
 # The feed's names for the fields of a prediction.
 FEED_FIELDS = ("vehicleId", "naptanId", "lineId", "timestamp", "timeToStation", "stationName")
+# A pull of more pages than this is landed in bundles of about so many bytes, because every file costs time.
+MAX_LOOSE_PAGES, BUNDLE_BYTES = 100, 2 << 20
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 # Spark's text writer chooses its own file names.
 _PAGE_FILES = "{*.json,part-*.txt}"
+_BUNDLES_PER_TASK = 16
+_BODIES = """IF(_metadata.file_path RLIKE 'snapshot_id=[^/]+/pages=bundled/[^/]+$',
+                from_json(value, 'bodies ARRAY<STRING>', map('maxStringLen', '2147483647')).bodies,
+                array(value))"""
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
@@ -66,7 +74,8 @@ def parse_predictions(responses: DataFrame) -> DataFrame:
 class FeedFolder:
     """Pages of the feed as files ``snapshot_id=<UTC epoch seconds>/<page>.json``, each of which is one JSON array.
 
-    The seconds have a fraction only if the pull has one, and then without trailing zeros.
+    The seconds have a fraction only if the pull has one, and then without trailing zeros. Many pages can share
+    a file in the pull's subfolder ``pages=bundled``, which is a JSON object that lists their texts as ``bodies``.
     """
 
     spark: SparkSession
@@ -76,13 +85,14 @@ class FeedFolder:
         path = f"{self.folder.rstrip('/')}/snapshot_id={snapshot}"
         pages = reader.text(path, wholetext=True, pathGlobFilter=_PAGE_FILES, recursiveFileLookup=True)
         seconds = r"CAST(regexp_extract(_metadata.file_path, r'snapshot_id=(-?[\d.]+)/', 1) AS DECIMAL(18, 6))"
-        return pages.selectExpr(
-            f"xxhash64({seconds}, _metadata.file_name) AS response_id",
+        bodies = pages.selectExpr(
+            f"xxhash64({seconds}, _metadata.file_name) AS file_id",
             f"{_EPOCH} + make_dt_interval(0, 0, 0, {seconds}) AS pulled_at",
             f"{_EPOCH} + unix_millis(_metadata.file_modification_time) * INTERVAL '0.001' SECOND AS received_at",
-            "200 AS http_status",
-            "value AS body",
+            f"posexplode_outer({_BODIES}) AS (place, body)",
         )
+        response_id = "IF(place > 0, xxhash64(file_id, place), file_id) AS response_id"
+        return bodies.selectExpr(response_id, "pulled_at", "received_at", "200 AS http_status", "body")
 
     def responses(self) -> DataFrame:
         """All pages as feed responses, received when their file was written."""
@@ -100,8 +110,22 @@ class FeedFolder:
         return self._read(self.spark.read, snapshot)
 
     def land(self, responses: DataFrame) -> None:
-        """Write the body of every status-200 response, sound or not, as a file of its own. The folder must be new."""
+        """Write the body of every status-200 response, sound or not, under its pull. The folder must be new."""
         seconds = f"string(CAST(pulled_at - {_EPOCH} AS DECIMAL(18, 6)))"
-        pages = responses.where("http_status = 200 AND body IS NOT NULL").hint("rebalance")
-        pages = pages.selectExpr("body", rf"regexp_replace({seconds}, r'\.?0{{1,6}}$', '') AS snapshot_id")
-        pages.write.option("maxRecordsPerFile", 1).partitionBy("snapshot_id").text(self.folder)
+        pages = responses.where("http_status = 200 AND body IS NOT NULL")
+        pages = pages.withColumn("snapshot_id", F.expr(rf"regexp_replace({seconds}, r'\.?0{{1,6}}$', '')"))
+        needed = f"IF(count(*) > {MAX_LOOSE_PAGES}, ceil(sum(octet_length(body) + 1) / {BUNDLE_BYTES}), 0) AS bundles"
+        totals = F.expr("count_if(bundles = 0)"), F.sum("bundles")
+        pulls, loose_pulls, bundles = checkpointed_with(pages.groupBy("snapshot_id").agg(F.expr(needed)), *totals)
+        # The broadcast side has one row per pull.
+        pages, mode = pages.join(F.broadcast(pulls), "snapshot_id"), "error"
+        if bundles:
+            bundle, tasks = ["snapshot_id", "bundle"], max(bundles // _BUNDLES_PER_TASK, task_count(self.spark))
+            dealt = pages.where("bundles > 0").withColumn("bundle", F.expr("pmod(xxhash64(response_id), bundles)"))
+            files = dealt.repartition(tasks, *bundle).groupBy(*bundle).agg(F.collect_list("body").alias("bodies"))
+            files = files.selectExpr("bodies", "snapshot_id", "'bundled' AS pages")
+            files.write.option("maxRecordsPerFile", 1).partitionBy("snapshot_id", "pages").json(self.folder)
+            mode = "append"
+        if loose_pulls or not bundles:
+            files = pages.where("bundles = 0").select("body", "snapshot_id").hint("rebalance")
+            files.write.mode(mode).option("maxRecordsPerFile", 1).partitionBy("snapshot_id").text(self.folder)

@@ -194,6 +194,18 @@ def test_landed_responses_come_back_pull_by_pull(spark, output):
         assert rows_of(parse_predictions(feed.pull(at(pulled))), "pulled_at") == [(at(pulled),)] * count
 
 
+def test_a_pull_of_many_pages_lands_in_few_files_and_every_body_comes_back(spark, output):
+    # The cut-off and blank bodies are made up for the test.
+    bodies = ["", " ", '[{"a": ', '[{},\r\n{"é": "\\"\x00"}]', "[{}]", "[{}]", *(f"[{n}]" for n in range(200))]
+    pages = [*((at(0), body) for body in bodies), (at(60), "[{}]")]
+    responses = [(number, pulled, pulled, 200, body) for number, (pulled, body) in enumerate(pages)]
+    feed = FeedFolder(spark, output)
+    feed.land(frame(spark, responses, INPUT_TABLES["feed_responses"]))
+    assert len(feed.pull(at(0)).inputFiles()) == 1
+    assert_same_rows(feed.responses().select("pulled_at", "body"), [*pages[:-1], (at(60), "[{}]\n")])
+    assert feed.responses().select("response_id").distinct().count() == len(pages)
+
+
 def test_a_live_lookup_asks_once_per_id_within_its_quota_and_survives_failures(spark, tmp_path):
     journal = tmp_path / "requests.log"
 

@@ -74,3 +74,10 @@ def test_ride_times_are_tallied_in_tasks_of_bounded_size(run, tables):
     to_hub = f"SELECT from_stop, median_seconds FROM ({network_sql.SEGMENT_RUN_TIMES}) WHERE to_stop = 'HUB'"
     rides = result.where("naptan_id LIKE 'B%'").select("naptan_id", "ride_seconds")
     assert_same_rows(rides, run_sql(to_hub, tables.path)[1])
+
+
+def test_positions_are_checked_against_itineraries_in_tasks_of_bounded_size(run):
+    result, shuffles = run("stop_position_check_job")
+    assert set(tasks_with(shuffles, "time_to_station")) == {FEED_TASKS}
+    checked = rows_of(result.where("naptan_id IN ('A0', 'HUB')"), "naptan_id", "neighbours", "verdict")
+    assert sorted(checked) == [("A0", 1, "unplaced"), ("HUB", 8, "plausible")]

@@ -146,9 +146,18 @@ def in_clusters(arrivals: DataFrame, clustered: DataFrame, how: str = "inner") -
 
 
 def unmatched_arrivals(arrivals: DataFrame, clustered: DataFrame) -> DataFrame:
-    """The predictions that name a stop for which the cluster table has no cluster."""
-    known = sized(labelled(clustered).select("naptan_id").distinct())
-    return project_arrivals(known.attach_to(arrivals.where(names_a_stop()), ["naptan_id"], "left_anti"))
+    """The predictions that name a stop for which the cluster table has no cluster.
+
+    They are a small part of the feed. So a large cluster table meets only the feed's distinct ids, and those that it
+    lacks then pick their rows.
+    """
+    known, named = sized(labelled(clustered).select("naptan_id").distinct()), arrivals.where(names_a_stop())
+    if known.is_small:
+        return project_arrivals(known.attach_to(named, ["naptan_id"], "left_anti"))
+    ids = named.selectExpr("naptan_id", "false AS is_known").union(known.rows.selectExpr("naptan_id", "true"))
+    ids = ids.groupBy("naptan_id").agg(F.expr("any(is_known) AS is_known"))
+    unknown = sized(ids.where("NOT is_known").select("naptan_id"))
+    return project_arrivals(unknown.attach_to(unknown.sift(named, ["naptan_id"]), ["naptan_id"]))
 
 
 def backfill_clusters(unmatched: DataFrame, clustered: DataFrame, stops: DataFrame) -> DataFrame:

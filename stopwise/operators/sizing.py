@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stopwise.functions.names import quoted, spare_name
-from stopwise.sources.workspace import checkpointed_with, is_single_machine
+from stopwise.sources.workspace import checkpointed, checkpointed_with, is_single_machine
 
 # The most bytes that are broadcast, unless the session setting says otherwise.
 BROADCAST_BYTES = 32 << 20
@@ -24,6 +24,7 @@ TASK_ROWS = 500_000
 _SLOT_BYTES = 8
 _DRAWS_PER_PIECE = 400
 _LEAST_TASK_ROWS = 20_000
+_SIEVE_WORDS = 1 << 20
 
 
 def _bytes_sql(name: str, kind: DataType) -> str:
@@ -84,6 +85,19 @@ class Sized:
             return rows.join(self.join_side(), list(keys), how)
         return salted_join(rows, self.rows, keys, F.spark_partition_id(), piece_rows or JOIN_PIECE_ROWS, how)
 
+    def sift(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Ahead of a shuffled join, drop most of the ``rows`` that have no partner here, and none that has one.
+
+        The sieve is a bit set of hashed keys, whose size is fixed however large this table is.
+        """
+        if self.is_small:
+            return rows
+        word = F.pmod(F.xxhash64(*keys), _SIEVE_WORDS)
+        bit = F.call_function("shiftleft", F.expr("1L"), F.pmod(F.hash(*keys), 64))
+        sieve = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(F.broadcast(checkpointed(sieve)), is_set, "left_semi")
+
 
 def sized(rows: DataFrame) -> Sized:
     """Checkpoint and measure ``rows``, in one pass.

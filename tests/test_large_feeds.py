@@ -6,7 +6,7 @@ import pytest
 
 from stopwise.jobs import results_sql as job_sql
 from stopwise.operators import enrich, sizing
-from stopwise.plans import network_sql
+from stopwise.plans import feed_sql, network_sql
 from stopwise.registry import entry_points
 from tests.support import arrival, assert_same_rows, at, plan_of, rows_of, run_sql
 
@@ -81,3 +81,11 @@ def test_positions_are_checked_against_itineraries_in_tasks_of_bounded_size(run)
     assert set(tasks_with(shuffles, "time_to_station")) == {FEED_TASKS}
     checked = rows_of(result.where("naptan_id IN ('A0', 'HUB')"), "naptan_id", "neighbours", "verdict")
     assert sorted(checked) == [("A0", 1, "unplaced"), ("HUB", 8, "plausible")]
+
+
+def test_matched_predictions_are_sifted_out_before_any_shuffle(run, tables, monkeypatch):
+    joined, join = [], sizing.salted_join
+    monkeypatch.setattr(sizing, "salted_join", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
+    expected = run_sql(feed_sql.UNMATCHED_ARRIVALS, tables.path)[1]
+    assert_same_rows(run("unmatched_arrivals")[0], expected)
+    assert max(joined) == len(expected) == 2 * PULLS * VEHICLES // 4

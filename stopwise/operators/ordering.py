@@ -11,7 +11,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.sizing import Sized, group_sizes, hot_groups, sized, tasks_for, total_bytes
+from stopwise.operators.sizing import (
+    Dealer,
+    Sized,
+    group_sizes,
+    hot_groups,
+    rough_group_sizes,
+    sized,
+    tasks_for,
+    total_bytes,
+)
 from stopwise.sources.workspace import checkpointed, checkpointed_with
 
 HOT_GROUP_ROWS = 100_000
@@ -57,6 +66,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def fold_copies(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Aggregate by ``keys`` that are nearly all distinct, such that each task holds a bounded range of them.
+
+    Spark would first aggregate each input file, which here fills the memory and saves nothing. Only keys with a mass
+    of copies take that way, so that they do not meet in one task.
+    """
+    dealer = Dealer(rough_group_sizes(rows, keys))
+    ordinary = rows if dealer.hot is None else join_groups(rows, dealer.hot, keys, "left_anti")
+    folded = ordinary.repartitionByRange(dealer.tasks, *keys).groupBy(*keys).agg(*totals)
+    if dealer.hot is None:
+        return folded
+    return folded.union(join_groups(rows, dealer.hot, keys, "left_semi").groupBy(*keys).agg(*totals))
+
+
 def with_running(rows: DataFrame, order: Sequence[Column | str], statistic: str, value: str, name: str) -> DataFrame:
     """Add the column ``name``: the 'sum' or 'min' of ``value`` over all earlier rows, and null for the first.
 

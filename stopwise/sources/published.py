@@ -163,9 +163,16 @@ class PublishedTable:
         self._write(before, rows, batch_id, keys, set(merged))
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+        regroup: bool = True,
     ) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``."""
+        """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``.
+
+        There is no need to ``regroup`` if ``combine`` already leaves few partitions in each task.
+        """
         before = self.last_commit()
         if self._is_replay(before, batch_id):
             return
@@ -175,7 +182,8 @@ class PublishedTable:
         if before.pages:
             rows = checkpointed(rows)
             keys = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        self.replace_partitions(self.regrouped(combine(self.read(keys), rows)), keys, batch_id)
+        combined = combine(self.read(keys), rows)
+        self.replace_partitions(self.regrouped(combined) if regroup else combined, keys, batch_id)
 
     def regrouped(self, rows: DataFrame) -> DataFrame:
         """Gather shuffled rows by partition before a write, or else every task would put a file into each of them."""

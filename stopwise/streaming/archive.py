@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stopwise.operators.ordering import fold_copies
 from stopwise.sources.published import PublishedTable
 from stopwise.sources.tables import Tables
 from stopwise.streaming.base import Stream, time_slot
@@ -12,14 +13,13 @@ PREDICTION = ["vehicle_id", "naptan_id", "line_id", "feed_ts", "time_to_station"
 
 
 def _fold_repeats(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy(*PREDICTION)
-        .agg(
-            F.min("first_pulled_at").alias("first_pulled_at"),
-            F.max("last_pulled_at").alias("last_pulled_at"),
-            F.sum("copies").alias("copies"),
-        )
+    """One row per prediction. Tasks hold ranges of the feed's time, and so write to few slots each."""
+    return fold_copies(
+        stored.unionByName(new),
+        ["feed_ts", *(name for name in PREDICTION if name != "feed_ts")],
+        F.min("first_pulled_at").alias("first_pulled_at"),
+        F.max("last_pulled_at").alias("last_pulled_at"),
+        F.sum("copies").alias("copies"),
     )
 
 
@@ -49,7 +49,7 @@ class PredictionArchive(Stream):
         return rows.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.merge(batch, _fold_repeats, batch_id)
+        self.archive.merge(batch, _fold_repeats, batch_id, regroup=False)
 
     def result(self) -> DataFrame:
         return self.archive.read()

@@ -8,6 +8,7 @@ from stopwise.jobs import results_sql as job_sql
 from stopwise.operators import enrich, sizing
 from stopwise.plans import feed_sql, network_sql
 from stopwise.registry import entry_points
+from stopwise.streaming import results_sql as stream_sql
 from tests.support import arrival, assert_same_rows, at, plan_of, rows_of, run_sql
 
 PULLS, VEHICLES, CALLS = 4, 60, 5
@@ -89,3 +90,12 @@ def test_matched_predictions_are_sifted_out_before_any_shuffle(run, tables, monk
     expected = run_sql(feed_sql.UNMATCHED_ARRIVALS, tables.path)[1]
     assert_same_rows(run("unmatched_arrivals")[0], expected)
     assert max(joined) == len(expected) == 2 * PULLS * VEHICLES // 4
+
+
+@pytest.mark.parametrize("copies", [2, 3 * TASK_ROWS])
+def test_the_archive_is_shuffled_once_and_a_mass_of_copies_is_folded_apart(run, tables, copies):
+    tables.add("arrivals", [(at(second), None, None, None, None, None, None) for second in range(copies)])
+    result, shuffles = run("dedupe_predictions_stream")
+    ordinary, *hot = tasks_with(shuffles, "feed_ts", "copies") + tasks_with(shuffles, "feed_ts", "min")
+    assert ordinary > FEED_TASKS and len(hot) == (copies > TASK_ROWS)
+    assert_same_rows(result, run_sql(stream_sql.DEDUPE_PREDICTIONS_STREAM, tables.path)[1])

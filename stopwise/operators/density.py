@@ -1,7 +1,7 @@
 """Bus density: how many distinct buses will reach each area within the next minutes.
 
 A bus counts once in every area that it approaches, so counts do not add up across areas. Distinct counts are exact;
-Spark computes them by shuffling on the vehicle as well, so a busy area does not end up in one task.
+a busy area is shuffled by vehicle as well, so that it does not end up in one task.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from stopwise.functions.colors import density_color
 from stopwise.functions.geo import POSITION, map_tile
 from stopwise.operators.enrich import in_clusters, labelled
 from stopwise.operators.points import points_of
-from stopwise.operators.sizing import sized
+from stopwise.operators.sizing import Dealer, sized
 from stopwise.operators.timeline import Timeline
 from stopwise.sources.workspace import checkpointed
 
@@ -29,6 +29,7 @@ TOOLTIP_ENDING = " buses approaching this area"
 
 TILE_ZOOMS = (10, 12, 14)
 _MAX_TILE_LATITUDE = 85
+_WEIGHTS = [f"{axis}_{part}" for axis in POSITION for part in ("sum", "rows")]
 
 
 def check_horizon(minutes: int) -> int:
@@ -54,22 +55,32 @@ def bus_counts(arrivals: DataFrame, clustered: DataFrame, minutes: int = DEFAULT
     return buses.groupBy("pulled_at", "cluster_id").agg(F.count_distinct("vehicle_id").alias("buses"))
 
 
-def _summarise_areas(weighted: DataFrame, minutes: int, by: Sequence[str]) -> DataFrame:
-    """Count and locate in one aggregation. The position averages all predictions, inside the horizon or not."""
+def _with_bus(predictions: DataFrame, minutes: int) -> DataFrame:
+    """Add whether a prediction ``is_due`` within the horizon, and its vehicle as ``bus`` if so."""
     inside = within_horizon(minutes)
-    areas = weighted.groupBy(*by, "cluster_id").agg(
-        F.count_distinct(F.when(inside, F.col("vehicle_id"))).alias("buses_approaching"),
-        *(F.expr(f"try_divide(sum({axis}_sum), sum({axis}_rows)) AS {axis}") for axis in POSITION),
-        F.bool_or(inside).alias("is_reached"),
+    return predictions.withColumns({"is_due": inside, "bus": F.when(inside, F.col("vehicle_id"))})
+
+
+def _tally_areas(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count buses and add up positions in one aggregation."""
+    return weighted.groupBy(*by, "cluster_id").agg(
+        F.count_distinct("bus").alias("buses_approaching"),
+        F.count_if("is_due").alias("due_rows"),
+        *(F.sum(name).alias(name) for name in _WEIGHTS),
     )
-    return areas.where("is_reached").drop("is_reached")
+
+
+def _summarise_areas(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The areas that are reached. Their position averages all predictions, inside the horizon or not."""
+    position = (f"try_divide({axis}_sum, {axis}_rows) AS {axis}" for axis in POSITION)
+    return tallies.where("due_rows > 0").selectExpr(*by, "cluster_id", "buses_approaching", *position)
 
 
 def area_traffic(enriched: DataFrame, minutes: int = DEFAULT_MINUTES, by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """``buses_approaching`` and the mean position for each cluster with an enriched prediction in the horizon."""
     weights = {f"{axis}_sum": F.col(axis) for axis in POSITION}
     weights |= {f"{axis}_rows": F.expr(f"int({axis} IS NOT NULL)") for axis in POSITION}
-    return _summarise_areas(labelled(enriched).withColumns(weights), minutes, by)
+    return _summarise_areas(_tally_areas(_with_bus(labelled(enriched), minutes).withColumns(weights), by), by)
 
 
 def feed_traffic(arrivals: DataFrame, directory: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
@@ -81,7 +92,16 @@ def feed_traffic(arrivals: DataFrame, directory: DataFrame, minutes: int = DEFAU
         *(F.expr(f"sum({axis} * copies) AS {axis}_sum") for axis in POSITION),
         *(F.expr(f"sum(IF({axis} IS NULL, 0, copies)) AS {axis}_rows") for axis in POSITION),
     )
-    return _summarise_areas(sized(weights).attach_to(arrivals, ["naptan_id"]), minutes, SNAPSHOT)
+    weights = sized(weights)
+    placed = weights.attach_to(_with_bus(arrivals, minutes), ["naptan_id"])
+    if weights.is_small:
+        return _summarise_areas(_tally_areas(placed, SNAPSHOT), SNAPSHOT)
+    # A shuffled join scatters the stops of an area, so that tallying before they meet again would save nothing.
+    areas = Dealer(weights.joined_sizes(arrivals, ["naptan_id"], ["cluster_id"]))
+    salt = F.expr("xxhash64(pulled_at, bus, IF(bus IS NULL, spark_partition_id(), NULL))")
+    pieces = _tally_areas(areas.gather(placed, salt), [*SNAPSHOT, "piece"])
+    totals = (F.sum(name).alias(name) for name in ("buses_approaching", "due_rows", *_WEIGHTS))
+    return _summarise_areas(pieces.groupBy(*SNAPSHOT, "cluster_id").agg(*totals), SNAPSHOT)
 
 
 def with_density_norm(traffic: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:

@@ -24,6 +24,7 @@ TASK_ROWS = 500_000
 _SLOT_BYTES = 8
 _DRAWS_PER_PIECE = 400
 _LEAST_TASK_ROWS = 20_000
+_TASKS_LEFT_TO_SPARK = 8
 _SIEVE_WORDS = 1 << 20
 
 
@@ -85,6 +86,11 @@ class Sized:
             return rows.join(self.join_side(), list(keys), how)
         return salted_join(rows, self.rows, keys, F.spark_partition_id(), piece_rows or JOIN_PIECE_ROWS, how)
 
+    def joined_sizes(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """Estimated :func:`group_sizes` of ``rows`` once joined to this table, ``by`` some of its columns."""
+        joined = rough_group_sizes(rows, keys).join(self.join_side(), list(keys))
+        return joined.groupBy(*by).agg(F.sum("group_rows").alias("group_rows"))
+
     def sift(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Ahead of a shuffled join, drop most of the ``rows`` that have no partner here, and none that has one.
 
@@ -176,13 +182,16 @@ def salted_join(
 
     Only the partners of hot keys are repeated, once per piece. Rows without a key match nothing and are dealt freely.
     Hot keys are found from estimated sizes, which spares a second shuffle of all keys. The estimate only sets the
-    number of pieces: every row is joined whatever it says.
+    number of pieces and tasks: every row is joined whatever it says.
     """
     dealer, keys = Dealer(rough_group_sizes(rows, keys, piece_rows), piece_rows), list(keys)
     piece = spare_name("_piece", rows, partners)
     if dealer.hot is not None:
         rows, partners = dealer.in_one_piece(rows, salt, piece), dealer.in_every_piece(partners, piece)
         keys.append(piece)
+    # Spark would move a semi or anti join ahead of this shuffle, and so shuffle twice.
+    if how in ("inner", "left") and dealer.count > TASK_ROWS * _TASKS_LEFT_TO_SPARK:
+        rows, partners = (side.repartition(dealer.tasks, *keys) for side in (rows, partners))
     return rows.join(partners.hint("merge"), keys, how).drop(piece)
 
 

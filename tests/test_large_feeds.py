@@ -6,7 +6,7 @@ import pytest
 
 from stopwise.jobs import results_sql as job_sql
 from stopwise.operators import enrich, sizing
-from stopwise.plans import feed_sql, network_sql
+from stopwise.plans import density_sql, feed_sql, network_sql
 from stopwise.registry import entry_points
 from stopwise.streaming import results_sql as stream_sql
 from tests.support import arrival, assert_same_rows, at, plan_of, rows_of, run_sql
@@ -99,3 +99,12 @@ def test_the_archive_is_shuffled_once_and_a_mass_of_copies_is_folded_apart(run,
     ordinary, *hot = tasks_with(shuffles, "feed_ts", "copies") + tasks_with(shuffles, "feed_ts", "min")
     assert ordinary > FEED_TASKS and len(hot) == (copies > TASK_ROWS)
     assert_same_rows(result, run_sql(stream_sql.DEDUPE_PREDICTIONS_STREAM, tables.path)[1])
+
+
+@pytest.mark.parametrize("name", ["busiest_clusters"])
+def test_area_traffic_shuffles_only_narrow_rows_to_tasks_of_bounded_size(run, tables, name):
+    tables.add("arrivals", [arrival(0, bus, "HUB", due) for bus in (None, "V1", "W") for due in (None, 5, 99_999)])
+    result, shuffles = run(name)
+    assert not tasks_with(shuffles, "time_to_station")
+    assert len(tasks_with(shuffles, "bus")) == 2 and min(tasks_with(shuffles, "bus")) >= FEED_TASKS
+    assert_same_rows(result, run_sql(getattr(density_sql, name.upper()), tables.path)[1])

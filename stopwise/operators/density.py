@@ -232,7 +232,12 @@ def by_tile(
     mappable = points_of(stops).where(f"naptan_id IS NOT NULL AND abs(latitude) <= {_MAX_TILE_LATITUDE}")
     tiles = mappable.withColumn("zoom", F.explode(F.lit(list(zooms)))).withColumns(map_tile("zoom"))
     tiles_of_stop = sized(tiles.select("naptan_id", *tile).distinct())
-    placed = tiles_of_stop.attach_to(approaching(arrivals, minutes), ["naptan_id"])
-    return placed.groupBy("pulled_at", *tile).agg(
-        F.count_distinct("vehicle_id").alias("buses"), F.count_distinct("naptan_id").alias("stop_count")
+    due = approaching(arrivals, minutes)
+    # Buses and stops are counted apart, so that a busy tile can be dealt into pieces by either.
+    both = "stack(2, true, vehicle_id, false, naptan_id) AS (is_bus, member)"
+    members = tiles_of_stop.attach_to(due, ["naptan_id"]).selectExpr("pulled_at", *tile, both)
+    sizes = tiles_of_stop.joined_sizes(due, ["naptan_id"], tile).withColumn("group_rows", F.expr("2 * group_rows"))
+    distinct = Dealer(sizes).gather(members, F.xxhash64("pulled_at", "member")).distinct()
+    return distinct.groupBy("pulled_at", *tile).agg(
+        F.expr("count_if(is_bus) AS buses"), F.expr("count_if(NOT is_bus) AS stop_count")
     )

@@ -108,3 +108,10 @@ def test_area_traffic_shuffles_only_narrow_rows_to_tasks_of_bounded_size(run, ta
     assert not tasks_with(shuffles, "time_to_station")
     assert len(tasks_with(shuffles, "bus")) == 2 and min(tasks_with(shuffles, "bus")) >= FEED_TASKS
     assert_same_rows(result, run_sql(getattr(density_sql, name.upper()), tables.path)[1])
+
+
+def test_the_buses_and_stops_of_tiles_are_counted_in_tasks_of_bounded_size(run, tables):
+    result, shuffles = run("density_map_tiles")
+    (tasks,) = tasks_with(shuffles, "member")
+    assert tasks > 5 * FEED_TASKS
+    assert_same_rows(result, run_sql(density_sql.DENSITY_MAP_TILES, tables.path)[1])

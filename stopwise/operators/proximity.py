@@ -20,7 +20,7 @@ from stopwise.functions.geo import (
     unit_vector,
 )
 from stopwise.operators.points import points_of
-from stopwise.operators.sizing import Sized, fan_out, salted_join, sized
+from stopwise.operators.sizing import Dealer, Sized, fan_out, rough_group_sizes, sized, task_count, tasks_for
 from stopwise.sources.workspace import checkpointed
 
 WALKING_KM = 0.35
@@ -28,6 +28,10 @@ CUBE_PIECE_ROWS = 1000
 MAX_CELL_PAIR_TESTS = 100_000
 
 _CUBE = ["layer", "cube_x", "cube_y", "cube_z"]
+_BLOCK = ["layer", "block_x", "block_y", "block_z"]
+# A block is two to this power cubes wide.
+_BLOCK_BITS = 2
+_CUBES_PER_ROW = 8
 _LINK = ["cell", "other_cell"]
 # A cube whose side is this share of the radius has a diagonal just short of the radius.
 _CELL_SIDE = 0.9999 / math.sqrt(3)
@@ -61,18 +65,43 @@ def _are_neighbours() -> Column:
     return F.expr(f"{_STRAIGHT_LINE} <= chord + {CHORD_TOLERANCE}") & (_pair_km() <= F.col("radius_km"))
 
 
+def _each(first: str, last: str) -> Column:
+    return F.expr(f"explode(sequence({first}, {last}))")
+
+
+def _join_in_blocks(rows: DataFrame, targets: DataFrame, spans: dict[str, list[str]], count: int) -> DataFrame:
+    """Join about ``count`` rows to the targets in their ``spans`` of cubes, by a shuffle.
+
+    Cubes go to tasks in blocks. A row is thus shuffled once per block that it looks into, about twice, and only in
+    its task repeated per cube. The targets of a crowded block are dealt into pieces.
+    """
+    for axis, (first, last) in spans.items():
+        rows = rows.withColumn(f"block_{axis}", _each(f"{first} >> {_BLOCK_BITS}", f"{last} >> {_BLOCK_BITS}"))
+        targets = targets.withColumn(f"block_{axis}", F.shiftright(f"cube_{axis}", _BLOCK_BITS))
+    dealer, piece = Dealer(rough_group_sizes(targets, _BLOCK, CUBE_PIECE_ROWS), CUBE_PIECE_ROWS), [*_BLOCK, "piece"]
+    tasks = max(tasks_for(rows.sparkSession, _CUBES_PER_ROW * count), task_count(rows.sparkSession))
+    probes, targets = (
+        side.withColumn("task", F.pmod(F.hash(*piece), tasks)).repartitionById(tasks, "task")
+        for side in (dealer.in_every_piece(rows), dealer.in_one_piece(targets, F.xxhash64(*targets.columns)))
+    )
+    for axis, (first, last) in spans.items():
+        start, stop = f"(block_{axis} << {_BLOCK_BITS})", f"((block_{axis} + 1) << {_BLOCK_BITS})"
+        probes = probes.withColumn(f"cube_{axis}", _each(f"greatest({first}, {start})", f"least({last}, {stop} - 1)"))
+    return probes.join(targets.hint("merge"), ["task", *_CUBE, "piece"]).drop("task", *piece[1:])
+
+
 def _candidates(rows: DataFrame, others: DataFrame, source: Sized, reach: str) -> DataFrame:
     """Pairs that include all those at most ``reach`` apart on every axis. Each row looks into about eight cubes."""
     reach = f"({reach} + {CHORD_TOLERANCE})"
-    probes = fan_out(rows, rows.columns)
-    for axis in AXES:
-        first, last = (f"floor(({axis} {sign} {reach}) / (2 * {reach}))" for sign in "-+")
-        probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+    spans = {axis: [f"floor(({axis} {sign} {reach}) / (2 * {reach}))" for sign in "-+"] for axis in AXES}
     own_cube = {f"cube_{axis}": F.expr(f"floor({axis} / (2 * {reach}))") for axis in AXES}
     targets = _as_other(others.withColumns(own_cube), *_CUBE)
-    if (measured := source.like(targets, extra_columns=len(own_cube))).is_small:
-        return probes.join(measured.join_side(), _CUBE)
-    return salted_join(targets, probes, _CUBE, F.xxhash64(*targets.columns), CUBE_PIECE_ROWS)
+    if not (measured := source.like(targets, extra_columns=len(own_cube))).is_small:
+        return _join_in_blocks(rows, targets, spans, source.count)
+    probes = fan_out(rows, rows.columns)
+    for axis, span in spans.items():
+        probes = probes.withColumn(f"cube_{axis}", _each(*span))
+    return probes.join(measured.join_side(), _CUBE)
 
 
 def neighbours(rows: DataFrame, located: Sized, among: str = "true") -> DataFrame:

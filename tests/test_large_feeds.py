@@ -6,10 +6,10 @@ import pytest
 
 from stopwise.jobs import results_sql as job_sql
 from stopwise.operators import enrich, sizing
-from stopwise.plans import density_sql, feed_sql, network_sql
+from stopwise.plans import clustering_sql, density_sql, feed_sql, network_sql
 from stopwise.registry import entry_points
 from stopwise.streaming import results_sql as stream_sql
-from tests.support import arrival, assert_same_rows, at, plan_of, rows_of, run_sql
+from tests.support import arrival, assert_same_rows, at, named, plan_of, rows_of, run_sql, scatter
 
 PULLS, VEHICLES, CALLS = 4, 60, 5
 TASK_ROWS = 100
@@ -115,3 +115,14 @@ def test_the_buses_and_stops_of_tiles_are_counted_in_tasks_of_bounded_size(run,
     (tasks,) = tasks_with(shuffles, "member")
     assert tasks > 5 * FEED_TASKS
     assert_same_rows(result, run_sql(density_sql.DENSITY_MAP_TILES, tables.path)[1])
+
+
+def assert_points_are_not_shuffled_per_cube(shuffles) -> None:
+    assert tasks_with(shuffles, "latitude", "block_x") and not tasks_with(shuffles, "latitude", "cube_x")
+
+
+def test_the_clustering_study_shuffles_points_by_blocks_of_cubes(run, tables):
+    result, shuffles = run("clustering_study_job")
+    assert_points_are_not_shuffled_per_cube(shuffles)
+    counts = f"SELECT count(*), count(DISTINCT cluster_id) FROM ({clustering_sql.DBSCAN_STOPS})"
+    assert_same_rows(result.select("points", "dbscan_labels"), run_sql(counts, tables.path)[1])

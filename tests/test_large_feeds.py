@@ -101,7 +101,7 @@ def test_the_archive_is_shuffled_once_and_a_mass_of_copies_is_folded_apart(run,
     assert_same_rows(result, run_sql(stream_sql.DEDUPE_PREDICTIONS_STREAM, tables.path)[1])
 
 
-@pytest.mark.parametrize("name", ["busiest_clusters", "density_history"])
+@pytest.mark.parametrize("name", ["busiest_clusters", "density_history", "density_markers"])
 def test_area_traffic_shuffles_only_narrow_rows_to_tasks_of_bounded_size(run, tables, name):
     tables.add("arrivals", [arrival(0, bus, "HUB", due) for bus in (None, "V1", "W") for due in (None, 5, 99_999)])
     result, shuffles = run(name)

@@ -66,9 +66,9 @@ class CrowdingAlerts(SpellStream):
         return source.select("pulled_at", "naptan_id", approaching.alias("vehicle_id"))
 
     def complete(self, batch: DataFrame) -> DataFrame:
-        counts = F.expr("vehicle_id IS NOT NULL AND cluster_id IS NOT NULL")
-        kept = (F.when(counts, F.col(name)).alias(name) for name in ("cluster_id", "vehicle_id"))
-        return self.membership.attach_to(batch, ["naptan_id"], "left").select("pulled_at", *kept)
+        placed = self.membership.attach_to(batch.where("vehicle_id IS NOT NULL"), ["naptan_id"], "left")
+        counted = placed.selectExpr("pulled_at", "cluster_id", "IF(cluster_id IS NULL, NULL, vehicle_id) AS vehicle_id")
+        return counted.unionByName(batch.where("vehicle_id IS NULL").select("pulled_at"), allowMissingColumns=True)
 
     def extend(self, begun: DataFrame, earlier_facts: DataFrame, facts: DataFrame) -> DataFrame:
         timeline = Timeline(earlier_facts.union(facts))

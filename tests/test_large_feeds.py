@@ -126,3 +126,10 @@ def test_the_clustering_study_shuffles_points_by_blocks_of_cubes(run, tables):
     assert_points_are_not_shuffled_per_cube(shuffles)
     counts = f"SELECT count(*), count(DISTINCT cluster_id) FROM ({clustering_sql.DBSCAN_STOPS})"
     assert_same_rows(result.select("points", "dbscan_labels"), run_sql(counts, tables.path)[1])
+
+
+def test_alerts_join_only_approaching_buses_in_tasks_of_bounded_size(run, tables):
+    tables.add("arrivals", [arrival(60 * PULLS, f"V{bus}", "HUB", 601) for bus in range(3 * TASK_ROWS)])
+    result, shuffles = run("crowding_alerts_stream")
+    assert tasks_with(shuffles, "vehicle_id", "naptan_id") == [FEED_TASKS]
+    assert_same_rows(result, run_sql(stream_sql.CROWDING_ALERTS_STREAM, tables.path)[1])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.clock import epoch_micros, seconds_between
 from stopwise.functions.ids import names_a_stop, names_a_vehicle
 from stopwise.operators.enrich import with_pull_time
-from stopwise.operators.ordering import with_running
+from stopwise.operators.ordering import fold_copies, with_running
 from stopwise.operators.sizing import sized
 from stopwise.operators.timeline import Timeline
 from stopwise.sources.feed import parse_bodies, with_verdicts
@@ -58,7 +58,7 @@ def snapshot_quality(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
         "no_time": F.expr("time_to_station IS NOT NULL"),
         "stale_rows": F.expr(f"feed_ts IS NULL OR feed_ts >= pulled_at - INTERVAL {STALE_SECONDS} SECONDS"),
     }
-    distinct_rows = arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("copies"))
+    distinct_rows = fold_copies(arrivals, arrivals.columns, F.count("*").alias("copies"))
     counts = distinct_rows.groupBy("pulled_at").agg(
         F.expr("sum(copies) AS feed_rows"),
         F.expr("sum(copies - 1) AS repeated_rows"),

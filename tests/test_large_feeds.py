@@ -133,3 +133,10 @@ def test_alerts_join_only_approaching_buses_in_tasks_of_bounded_size(run, tables
     result, shuffles = run("crowding_alerts_stream")
     assert tasks_with(shuffles, "vehicle_id", "naptan_id") == [FEED_TASKS]
     assert_same_rows(result, run_sql(stream_sql.CROWDING_ALERTS_STREAM, tables.path)[1])
+
+
+def test_repeated_rows_are_found_in_tasks_of_bounded_size(run, tables):
+    tables.add("arrivals", [arrival(0, None, None, None)] * 2 * TASK_ROWS + [arrival(60, "V", "A0", 1)] * TASK_ROWS)
+    result, shuffles = run("snapshot_quality_report")
+    assert max(tasks_with(shuffles, "station_name")) == FEED_TASKS + 3
+    assert_same_rows(result, run_sql(feed_sql.SNAPSHOT_QUALITY_REPORT, tables.path)[1])

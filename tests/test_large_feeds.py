@@ -142,7 +142,7 @@ def test_repeated_rows_are_found_in_tasks_of_bounded_size(run, tables):
     assert_same_rows(result, run_sql(feed_sql.SNAPSHOT_QUALITY_REPORT, tables.path)[1])
 
 
-@pytest.mark.parametrize("name", ["dbscan_stops"])
+@pytest.mark.parametrize("name", ["dbscan_stops", "dbscan_radius_sweep"])
 def test_dense_groups_are_found_across_blocks_of_cubes(run, tables, name):
     tables.add("stops", [(stop, stop, *position, at(0)) for stop, *position in named(scatter(21, 400, spread=0.02))])
     result, shuffles = run(name)

@@ -5,6 +5,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ TARGETS = ("quality", "toxic")
 METADATA = ("source", "lang", "n_chars")
 MAX_LABELLED = 10_000
 PSEUDO_LABELS = 1_500
+# How many training texts are collected and held in memory at a time.
+FETCH_ROWS = 500
 
 _GRAM_BYTES = (4, 6)
 _BUCKET_SHIFT = np.uint64(64 - (BUCKETS - 1).bit_length())
@@ -48,6 +51,7 @@ _RATE_BYTES = 400
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " ", "\n", ".,;:", "!?", "|/\\<>[]{}", "#*$%&@^~=+_")
 _SHAPE_FEATURES = len(_CHARACTER_KINDS) + 5
 _SCORES = ("text_score", "metadata_score", "quality_score", "toxic_score")
+_DESCRIPTION = pa.schema({"values": pa.list_(pa.int32()), **dict.fromkeys(TARGETS, pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -175,16 +179,28 @@ class _Corpus:
     documents: DataFrame
     index: DataFrame
 
-    def _fetch(self, drawn: DataFrame) -> tuple[tuple[Features, Features], pa.Table]:
-        """The two views of some ``drawn`` rows of the index, and their labels. Texts are smaller than their views."""
-        rows = self.documents.join(F.broadcast(drawn), ["lot", "values"], "left_semi").distinct().toArrow()
-        rows = rows.sort_by("lot")
-        return (_text_view(rows["text"]), _metadata_view(rows["values"].combine_chunks())), rows.select(TARGETS)
+    def _fetch(self, drawn: DataFrame, most: int) -> tuple[tuple[Features, Features], pa.Table]:
+        """The two views of up to ``most`` rows ``drawn`` from the index, and their labels.
+
+        Texts are smaller than their views. They arrive a few at a time, and their views go to a temporary file.
+        """
+        lots = drawn.agg(F.sort_array(F.collect_set(F.struct("lot", "values"))).alias("lots"))
+        lots = lots.select(F.posexplode("lots")).selectExpr("col.*", f"int(pos DIV {FETCH_ROWS}) AS batch")
+        rows = self.documents.join(F.broadcast(lots), ["lot", "values"])
+        rows = rows.repartitionById(most // FETCH_ROWS + 1, "batch").distinct().sortWithinPartitions("lot", "values")
+        arriving = rows.withColumn("text", F.col("text").cast("binary")).toLocalIterator(prefetchPartitions=True)
+        text_views, described = [_text_view(pa.chunked_array([], pa.large_binary()))], []
+        while batch := list(islice(arriving, FETCH_ROWS)):
+            text_views.append(_text_view(pa.chunked_array([[row.text for row in batch]], pa.large_binary())).on_disk())
+            described += [{name: row[name] for name in _DESCRIPTION.names} for row in batch]
+        described = pa.Table.from_pylist(described, _DESCRIPTION)
+        views = Features.stacked(text_views), _metadata_view(described["values"].combine_chunks())
+        return views, described.select(TARGETS)
 
     def labelled(self, most: int) -> tuple[tuple[Features, Features], pa.Table]:
         """The two views and the labels of the rows that have any."""
         rows = self.index.dropna("all", subset=list(TARGETS)).select("lot", "values")
-        return self._fetch(rows.distinct().orderBy("lot").limit(most))
+        return self._fetch(rows.distinct().orderBy("lot").limit(most), most)
 
     def confident(
         self, among: Column, confidence: float, most: int, models: list[SparseLinear]
@@ -194,7 +210,7 @@ class _Corpus:
         scored = (self.documents, _text_logit(models[0])), (self.index, _metadata_logit(models[1]))
         sure = (rows.where(among).where(F.abs(logit) >= least_logit) for rows, logit in scored)
         by_text, by_metadata = (rows.select("lot", "values").orderBy("lot").limit(most) for rows in sure)
-        return self._fetch(by_text.union(by_metadata))[0]
+        return self._fetch(by_text.union(by_metadata), 2 * most)[0]
 
 
 def _read_corpus(docs: DataFrame, chosen_labels: DataFrame, metadata: Sequence[str]) -> _Corpus:
@@ -220,7 +236,7 @@ def fit_quality_model(
     sees every value of the columns named in ``metadata``, hashed too. Both start from at most ``max_labelled`` labelled
     documents, drawn by hash. All other documents are dealt among the ``exchanges``. In each, both views score its
     documents on the cluster, hand each other up to ``pseudo_labels`` that they are confident about, and are refitted
-    over all features of what they were handed. These rows are all that is collected.
+    over all features of what they were handed. These rows are all that is collected, and their features lie on disk.
 
     Null labels, labels of unknown documents and blank texts are skipped. Repeated labels vote, and a tie is no label.
     Without any labels, every probability is one half.

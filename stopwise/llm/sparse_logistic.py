@@ -1,9 +1,11 @@
 """Elastic-net logistic regression on a few dense features and any number of sparse, hashed ones."""
 
+import mmap
+import tempfile
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ LEAST_SPREAD = 0.05
 
 _LASSO = 4.0
 _BLOCK_ROWS = 128
+_ALIGNMENT = 8
 _FIRST_ENTRANTS = 256
 _REMEMBERED_STEPS = 10
 _LOSS_TOLERANCE, _SLOPE_TOLERANCE = 1e-4, 0.05
@@ -40,6 +43,22 @@ class _Block(NamedTuple):
         return _Block(self.keys[entries], self.values[entries], bounds_of(sizes[chosen]))
 
 
+def _on_disk(blocks: Iterable[_Block]) -> tuple[_Block, ...]:
+    """The same blocks, read from a nameless temporary file that lasts as long as they do."""
+    with tempfile.TemporaryFile() as file:
+
+        def store(array: np.ndarray) -> tuple[np.dtype, int, int]:
+            offset = file.tell()
+            file.write(array.tobytes() + bytes(_ALIGNMENT - array.nbytes % _ALIGNMENT))
+            return array.dtype, len(array), offset
+
+        if not (places := [(store(keys), store(values), bounds) for keys, values, bounds in blocks]):
+            return ()
+        file.flush()
+        read = partial(np.frombuffer, mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+    return tuple(_Block(read(*keys), read(*values), bounds) for keys, values, bounds in places)
+
+
 @dataclass(frozen=True)
 class Features:
     """Per row some ``dense`` numbers, and distinct keys below ``BUCKETS`` with values.
@@ -70,9 +89,16 @@ class Features:
         blocks = tuple(block for part in parts for block in part.blocks)
         return Features(np.concatenate([part.dense for part in parts]), blocks)
 
+    def on_disk(self) -> "Features":
+        """The same rows with their keys in a temporary file. A fit goes through them one block at a time."""
+        return Features(self.dense, _on_disk(self.blocks))
+
     def where(self, chosen: np.ndarray) -> "Features":
+        """The ``chosen`` rows. If keys have to be copied for that, the copy lies on disk."""
+        if chosen.all():
+            return Features(self.dense, self.blocks)
         blocks = (block.where(chosen[first : first + len(block.bounds) - 1]) for first, block in self._blocks())
-        return Features(self.dense[chosen], tuple(blocks))
+        return Features(self.dense[chosen], _on_disk(blocks))
 
     def _blocks(self) -> Iterator[tuple[int, _Block]]:
         """Each block with the number of its first row."""
@@ -94,7 +120,7 @@ class Features:
         for first, (keys, values, bounds) in self._blocks():
             found = np.flatnonzero(is_wanted.take(keys))
             rows = first + owners_of(np.searchsorted(found, bounds))
-            parts.append((rows, np.searchsorted(wanted, keys[found]), values[found]))
+            parts.append((rows.astype(np.int32), np.searchsorted(wanted, keys[found]).astype(np.int32), values[found]))
         return tuple(map(np.concatenate, zip(*parts)))
 
     @cached_property

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
+from stopwise.llm import quality_classifier
 from stopwise.llm.corpus import read_table
 from stopwise.llm.cotraining import co_train
 from stopwise.llm.quality_classifier import _text_view, drop_rejected, fit_quality_model, score_quality
@@ -154,3 +155,21 @@ def test_adding_rows_to_a_view_does_not_copy_its_features():
     chosen = np.arange(600) % 7 == 0
     expected = view.totals(1.0 * chosen[:300] + chosen[300:])
     assert np.allclose(twice.where(chosen).totals(np.ones(chosen.sum())), expected)
+
+
+def test_training_rows_arrive_in_order_and_their_features_stay_out_of_memory(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "FETCH_ROWS", 70, raising=False)
+    random = Random(21)
+    docs = documents(spark, [(doc_id, " ".join(prose(random, 2000))) for doc_id in range(300)] * 2)
+    labels = frame(spark, [(doc_id, doc_id % 2, 0) for doc_id in range(300)], f"{LABEL}, toxic INT")
+    corpus = quality_classifier._read_corpus(docs, labels, ["source"])
+    expected = corpus.documents.distinct().orderBy("lot").toArrow()
+    whole, factors = _text_view(expected["text"]), np.arange(300.0)
+    tracemalloc.start()
+    (view, _), fetched = corpus.labelled(300)
+    most = view.where(factors > 0)
+    held_bytes = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held_bytes < sum(block.keys.nbytes for block in whole.blocks) / 4
+    assert fetched["quality"].to_pylist() == expected["quality"].to_pylist()
+    assert np.array_equal(most.totals(factors[1:]), whole.totals(factors))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.geo import POSITION, distance_km
 from stopwise.operators.network import hops
 from stopwise.operators.points import points_of
-from stopwise.operators.sizing import sized
+from stopwise.operators.sizing import Dealer, Sized, rough_group_sizes, sized
 from stopwise.sources.workspace import checkpointed
 
 SUSPECT_KM = 2
@@ -29,6 +29,21 @@ def _estimate(axis: str) -> Column:
     return F.when(agree, bounded).when(prefers_after, F.col("after")[axis]).otherwise(F.col("before")[axis])
 
 
+def _with_positions(pairs: DataFrame, positions: Sized) -> DataFrame:
+    """Add a stop's ``own`` position and its neighbour's (``theirs``), and gather its pairs in a task of bounded size.
+
+    They can be summed up there without another shuffle. A stop with a mass of neighbours is dealt in pieces.
+    """
+    stops = Dealer(rough_group_sizes(pairs, ["naptan_id"]))
+    pairs = positions.like(positions.rows.toDF("neighbour", "theirs")).attach_to(pairs, ["neighbour"], "left")
+    pairs = stops.gather(pairs, F.xxhash64("neighbour"))
+    if positions.is_small:
+        return pairs.join(positions.join_side(), "naptan_id", "left")
+    own = positions.rows if stops.hot is None else stops.in_every_piece(positions.rows)
+    keys = own.drop("own").columns
+    return pairs.join(own.repartition(stops.tasks, *keys).hint("merge"), keys, "left")
+
+
 def check_positions(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per stop that takes part in a hop, with a ``verdict`` on its latest position and an estimate of its own.
 
@@ -40,11 +55,10 @@ def check_positions(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
     by_link = hops(arrivals).groupBy("from_stop", "to_stop")
     links = by_link.agg(F.expr("count(*) AS hops"), F.expr("avg(seconds) AS seconds"))
     ends = "stack(2, to_stop, from_stop, true, from_stop, to_stop, false) AS (naptan_id, neighbour, comes_before)"
-    pairs = positions.attach_to(checkpointed(links.selectExpr(ends, "hops", "seconds")), ["naptan_id"], "left")
-    pairs = positions.like(positions.rows.toDF("neighbour", "theirs")).attach_to(pairs, ["neighbour"], "left")
+    pairs = _with_positions(checkpointed(links.selectExpr(ends, "hops", "seconds")), positions)
 
     usual = "struct(hops, neighbour, seconds, theirs.latitude, theirs.longitude)"
-    neighbours = pairs.groupBy("naptan_id", "neighbour", "own", "theirs").agg(
+    neighbours = pairs.groupBy("naptan_id", "piece", "neighbour", "own", "theirs").agg(
         F.expr(f"max(IF(theirs IS NOT NULL AND comes_before, {usual}, NULL)) AS before"),
         F.expr(f"max(IF(theirs IS NOT NULL AND NOT comes_before, {usual}, NULL)) AS after"),
     )

@@ -24,6 +24,18 @@ def is_header() -> Column:
     return F.col("naptan_id").eqNullSafe(HEADER_ID)
 
 
+def packed_stop_id() -> dict[str, Column]:
+    """Two columns that are equal exactly when the non-null ``naptan_id`` is, and take fewer bytes in a shuffle.
+
+    A regular code of up to twelve digits and capitals becomes a number. Any other id stays text.
+    """
+    is_regular = F.col("naptan_id").rlike(r"\A[1-9A-Z][0-9A-Z]{0,11}\z")
+    return {
+        "stop_number": F.coalesce(F.when(is_regular, F.conv("naptan_id", 36, 10).cast("bigint")), F.lit(0)),
+        "stop_text": F.coalesce(F.when(~is_regular, F.col("naptan_id")), F.lit("")),
+    }
+
+
 def names_a_vehicle() -> Column:
     """``vehicle_id`` is neither missing nor empty, so the vehicle can be followed from row to row."""
     return F.col("vehicle_id") != ""

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stopwise.functions.clock import local_time
 from stopwise.functions.colors import density_color
 from stopwise.functions.geo import POSITION, map_tile
+from stopwise.functions.ids import packed_stop_id
 from stopwise.operators.enrich import in_clusters, labelled
 from stopwise.operators.points import points_of
-from stopwise.operators.sizing import Dealer, sized
+from stopwise.operators.sizing import Dealer, Sized, rough_group_sizes, sized
 from stopwise.operators.timeline import Timeline
 from stopwise.sources.workspace import checkpointed
 
@@ -83,6 +84,40 @@ def area_traffic(enriched: DataFrame, minutes: int = DEFAULT_MINUTES, by: Sequen
     return _summarise_areas(_tally_areas(_with_bus(labelled(enriched), minutes).withColumns(weights), by), by)
 
 
+def _placed_by_line(arrivals: DataFrame, weights: Sized, minutes: int) -> DataFrame:
+    """Join predictions to ``weights`` that are too large to broadcast, such that each ``task`` holds whole lines.
+
+    A task is sent the weights of the stops that its lines serve. Busy lines, and rows without one, are dealt in pieces.
+    In a feed that has no column for lines, vehicles take their place.
+    """
+    line, stop = "line_id" if "line_id" in arrivals.columns else "vehicle_id", packed_stop_id()
+    feed, partners = (rows.where("naptan_id IS NOT NULL").withColumns(stop) for rows in (arrivals, weights.rows))
+    lines = Dealer(rough_group_sizes(arrivals, [line]))
+    dealt = lines.in_one_piece(feed, F.xxhash64(*SNAPSHOT, "vehicle_id", "naptan_id", "time_to_station"))
+    task = F.coalesce(F.pmod(F.hash(line, "piece"), lines.tasks), F.lit(0)).alias("task")
+    # The rows of one bus then differ in a single number, which compresses well.
+    call = (F.shiftleft("stop_number", 1) + F.when(within_horizon(minutes), 1).otherwise(0)).alias("call")
+    dealt = dealt.select(task, *SNAPSHOT, call, "stop_text", F.col("vehicle_id").alias("bus"))
+    dealt = dealt.repartitionById(lines.tasks, "task").withColumn("stop_number", F.shiftrightunsigned("call", 1))
+    # Spark runs that shuffle once for both of its readers only if they need the same columns, so this one names all.
+    served = dealt.groupBy("task", *stop).agg(F.max(F.hash(*dealt.columns)).alias("seen")).where("seen IS NOT NULL")
+    entries = served.drop("seen").join(partners.hint("merge"), list(stop)).repartitionById(lines.tasks, "task")
+    placed, is_due = dealt.join(entries.hint("shuffle_hash"), ["task", *stop]), F.col("call").bitwiseAND(1)
+    return placed.withColumns({"due_rows": is_due, "bus": F.when(is_due == 1, F.col("bus"))})
+
+
+def _tally_by_line(arrivals: DataFrame, weights: Sized, minutes: int) -> DataFrame:
+    """:func:`_tally_areas` in one shuffle of the feed. A line keeps to few areas, so its task hands on few sums."""
+    area, sums = [*SNAPSHOT, "cluster_id"], [F.sum(name).alias(name) for name in ("due_rows", *_WEIGHTS)]
+    buses = _placed_by_line(arrivals, weights, minutes).groupBy("task", *area, "bus").agg(*sums)
+    areas = Dealer(weights.joined_sizes(arrivals, ["naptan_id"], ["cluster_id"]))
+    buses = areas.in_one_piece(buses, F.xxhash64(*SNAPSHOT, "bus"))
+    shares = buses.groupBy("task", *area, "piece").agg(F.collect_list("bus").alias("buses"), *sums).drop("task")
+    count = F.expr("size(array_distinct(flatten(collect_list(buses)))) AS buses")
+    pieces = shares.repartition(areas.tasks, "cluster_id", "piece").groupBy(*area, "piece").agg(count, *sums)
+    return pieces.groupBy(*area).agg(F.sum("buses").alias("buses_approaching"), *sums)
+
+
 def feed_traffic(arrivals: DataFrame, directory: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """What :func:`area_traffic` gives for the enriched feed, but without enriching it.
 
@@ -93,15 +128,10 @@ def feed_traffic(arrivals: DataFrame, directory: DataFrame, minutes: int = DEFAU
         *(F.expr(f"sum(IF({axis} IS NULL, 0, copies)) AS {axis}_rows") for axis in POSITION),
     )
     weights = sized(weights)
+    if not weights.is_small:
+        return _summarise_areas(_tally_by_line(arrivals, weights, minutes), SNAPSHOT)
     placed = weights.attach_to(_with_bus(arrivals, minutes), ["naptan_id"])
-    if weights.is_small:
-        return _summarise_areas(_tally_areas(placed, SNAPSHOT), SNAPSHOT)
-    # A shuffled join scatters the stops of an area, so that tallying before they meet again would save nothing.
-    areas = Dealer(weights.joined_sizes(arrivals, ["naptan_id"], ["cluster_id"]))
-    salt = F.expr("xxhash64(pulled_at, bus, IF(bus IS NULL, spark_partition_id(), NULL))")
-    pieces = _tally_areas(areas.gather(placed, salt), [*SNAPSHOT, "piece"])
-    totals = (F.sum(name).alias(name) for name in ("buses_approaching", "due_rows", *_WEIGHTS))
-    return _summarise_areas(pieces.groupBy(*SNAPSHOT, "cluster_id").agg(*totals), SNAPSHOT)
+    return _summarise_areas(_tally_areas(placed, SNAPSHOT), SNAPSHOT)
 
 
 def with_density_norm(traffic: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:

@@ -6,8 +6,12 @@ from typing import NamedTuple
 import pytest
 
 from stopwise.operators import sizing
+from stopwise.operators.density import feed_traffic
+from stopwise.operators.enrich import stored_stops
+from stopwise.plans import density_sql
 from stopwise.registry import entry_points
-from tests.support import arrival, at, rows_of
+from stopwise.sources.tables import Tables
+from tests.support import arrival, assert_same_rows, at, rows_of, run_sql
 
 
 class Shuffle(NamedTuple):
@@ -57,3 +61,32 @@ def test_the_neighbours_of_stops_are_sorted_in_tasks_of_bounded_size(run, tables
     assert max(shuffle.rows / shuffle.tasks for shuffle in shuffles if {"naptan_id", "theirs"} <= shuffle.columns) <= 50
     checked = rows_of(result.where("naptan_id IN ('A0', 'HUB')"), "naptan_id", "neighbours", "verdict")
     assert sorted(checked) == [("A0", 1, "unplaced"), ("HUB", 2 * through_hub - 1, "plausible")]
+
+
+def add_lines(tables) -> int:
+    """Adds ten lines that share a hub, and gives the number of their predictions."""
+    routes = [["HUB", *(f"S{line}-{step}" for step in range(9))] for line in range(10)]
+    calls = [(bus, step, stop) for bus in range(50) for step, stop in enumerate(routes[bus % 10])]
+    snapshot = [(f"V{bus}", stop, 90 * step, f"L{bus % 10}") for bus, step, stop in calls]
+    feed = [arrival(60 * pull, *call) for pull in range(8) for call in snapshot]
+    tables.add("arrivals", feed)
+    stops = enumerate(sorted(set(sum(routes, []))))
+    tables.add("clustered_stops", [(stop, None, 51.5 + number / 500, -0.1, number // 7) for number, stop in stops])
+    return len(feed)
+
+
+def test_the_density_history_shuffles_its_feed_once(run, tables):
+    predictions = add_lines(tables)
+    result, shuffles = run("density_history")
+    assert sum(shuffle.rows for shuffle in shuffles) < 1.5 * predictions
+    assert_same_rows(result, run_sql(density_sql.DENSITY_HISTORY, tables.path)[1])
+
+
+def test_similar_stop_ids_stay_apart_in_a_feed_without_lines(spark, tables, as_if_large):
+    ids = ["A1", "a1", "0A1", "A1 ", "A1\n", "-A1", "", "0", "Z" * 12, "Z" * 13, "Z" * 14, None]
+    tables.add("arrivals", [arrival(0, "V", stop, 5) for stop in ids])
+    tables.add("clustered_stops", [(stop, None, 1.0 * number, 0.0, number) for number, stop in enumerate(ids)])
+    tables.add("arrivals", [arrival(0, f"W{number}", stop, 5) for number, stop in enumerate(ids)])
+    stored = Tables(spark, tables.path)
+    traffic = feed_traffic(stored["arrivals"].drop("line_id"), stored_stops(stored["clustered_stops"]))
+    assert_same_rows(traffic, [(at(0), number, 2, 1.0 * number, 0.0) for number in range(len(ids) - 1)])

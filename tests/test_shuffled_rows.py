@@ -90,3 +90,13 @@ def test_similar_stop_ids_stay_apart_in_a_feed_without_lines(spark, tables, as_i
     stored = Tables(spark, tables.path)
     traffic = feed_traffic(stored["arrivals"].drop("line_id"), stored_stops(stored["clustered_stops"]))
     assert_same_rows(traffic, [(at(0), number, 2, 1.0 * number, 0.0) for number in range(len(ids) - 1)])
+
+
+def test_markers_count_a_bus_once_when_its_rows_go_to_several_tasks(run, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    predictions = add_lines(tables)
+    strays = [(bus, "HUB", due, line) for bus in ("V1", None) for due in (5, None) for line in ("L2", "X", None)]
+    tables.add("arrivals", [arrival(0, *stray) for stray in strays])
+    result, shuffles = run("density_markers")
+    assert sum(shuffle.rows >= predictions for shuffle in shuffles) == 1
+    assert_same_rows(result, run_sql(density_sql.DENSITY_MARKERS, tables.path)[1])

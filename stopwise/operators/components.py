@@ -27,6 +27,15 @@ def follow_to_roots(parent: np.ndarray) -> np.ndarray:
     return parent
 
 
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ``root`` of every node once the pairs of nodes in ``ends`` are connected too. The lower root prevails."""
+    root = root.copy()
+    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        root = follow_to_roots(root)
+    return root
+
+
 def _collapse_block(batches: Iterator[pd.DataFrame], level: int) -> Iterator[pd.DataFrame]:
     edges = [batch.to_numpy() for batch in batches]
     if not edges:
@@ -34,10 +43,7 @@ def _collapse_block(batches: Iterator[pd.DataFrame], level: int) -> Iterator[pd.
     codes, nodes = pd.factorize(np.concatenate(edges).ravel())
     by_lot = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)), kind="stable")
     ends = np.argsort(by_lot)[codes].reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        root = follow_to_roots(root)
+    root = merge_roots(np.arange(len(nodes)), ends)
     yield pd.DataFrame({"node": nodes[by_lot], "component": nodes[by_lot[root]]})
 
 

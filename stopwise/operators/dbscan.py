@@ -1,4 +1,8 @@
-"""DBSCAN by great-circle distance, exact and without listing the pairs inside dense groups."""
+"""DBSCAN by great-circle distance, exact at any density.
+
+Points are grouped block by block. If a crowd is too much for one task, they are grouped by grid cells instead, which
+takes more shuffles but never lists the pairs inside a dense group.
+"""
 
 from collections.abc import Sequence
 
@@ -7,12 +11,13 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geo import POSITION
 from stopwise.operators.components import connected_components
+from stopwise.operators.dbscan_blocks import fits_in_blocks, memberships_by_blocks
 from stopwise.operators.nearest import nearest_to_each_other
 from stopwise.operators.ordering import numbered
 from stopwise.operators.points import points_of, spots_of
 from stopwise.operators.proximity import WALKING_KM, linked_cells, locate, neighbours
-from stopwise.operators.sizing import Sized, sized
-from stopwise.sources.workspace import checkpointed
+from stopwise.operators.sizing import Sized, sized, total_bytes
+from stopwise.sources.workspace import checkpointed, written
 
 MIN_POINTS = 4
 NOISE = -1
@@ -42,8 +47,25 @@ def _core_groups(marked: Sized) -> DataFrame:
     return cores.withColumn("component", F.coalesce("component", "cell"))
 
 
-def _border_contacts(marked: Sized) -> DataFrame:
-    return neighbours(marked.rows.where("NOT is_core"), marked, among="is_core")
+def _memberships_by_cells(spots: Sized, radii_km: Sequence[float], min_points: int) -> DataFrame:
+    """What :func:`memberships_by_blocks` gives, however crowded the spots are. The radii run as layers of one job."""
+    layered = spots.rows.withColumn("radius_km", F.explode(F.lit(list(radii_km))))
+    marked = _mark_cores(locate(layered, F.col("radius_km"), F.col("radius_km")), min_points)
+    cores, outsiders = _core_groups(marked), marked.rows.where("NOT is_core")
+    other = ["layer", "other_latitude", "other_longitude"]
+    of_other = marked.join_side(cores.select(*_SPOT, "component").toDF(*other, "component"))
+    borders = neighbours(outsiders, marked, among="is_core").join(of_other, other)
+    columns = [*layered.columns, "is_core", "component"]
+    alone = outsiders.withColumn("component", F.lit(None))
+    return written(cores.select(columns).union(borders.select(columns)).union(alone.select(columns)))
+
+
+def _memberships(spots: DataFrame, radii_km: Sequence[float], min_points: int) -> tuple[Sized, DataFrame]:
+    """The measured spots, and the components that they belong to or touch at each radius."""
+    stored, radii_km = written(spots), [float(radius) for radius in radii_km]
+    measured = Sized(stored, *stored.agg(F.count("*"), total_bytes(stored)).first())
+    group = memberships_by_blocks if fits_in_blocks(stored, max(radii_km)) else _memberships_by_cells
+    return measured, group(measured, radii_km, min_points)
 
 
 def dbscan_labels(points: DataFrame, radius_km: float = WALKING_KM, min_points: int = MIN_POINTS) -> Sized:
@@ -52,19 +74,16 @@ def dbscan_labels(points: DataFrame, radius_km: float = WALKING_KM, min_points:
     A point counts itself and the radius is inclusive. Clusters are numbered from 0 by their first core point in the
     order of stop id, latitude and longitude. A border point takes the lowest cluster among its core neighbours.
     """
+    spots, members = _memberships(spots_of(points, F.min("naptan_id").alias("naptan_id")), [radius_km], min_points)
     first_point = F.expr("min(struct(naptan_id IS NULL AS has_no_id, naptan_id, latitude, longitude)) AS first_point")
-    marked = _mark_cores(locate(spots_of(points, first_point), F.lit(radius_km)), min_points)
-    cores = _core_groups(marked)
-    firsts = cores.groupBy("component").agg(F.min("first_point").alias("first_point"))
-    clusters = numbered(firsts, ["first_point"], "cluster_id")
-    cores = clusters.attach_to(cores.drop("first_point"), ["component"]).select(*POSITION, "cluster_id")
-
-    of_other = marked.join_side(cores.toDF("other_latitude", "other_longitude", "cluster_id"))
-    borders = _border_contacts(marked).join(of_other, ["other_latitude", "other_longitude"])
-    outsiders = marked.rows.where("NOT is_core").select(*POSITION, F.lit(None).alias("cluster_id"))
-    others = borders.select(cores.columns).union(outsiders).groupBy(*POSITION).agg(F.min("cluster_id").alias("lowest"))
+    clusters = numbered(members.where("is_core").groupBy("component").agg(first_point), ["first_point"], "cluster_id")
+    cores, others = (
+        clusters.attach_to(members.where(role).select(*POSITION, "component"), ["component"], "left")
+        for role in ("is_core", "NOT is_core")
+    )
+    others = others.groupBy(*POSITION).agg(F.min("cluster_id").alias("lowest"))
     others = others.selectExpr(*POSITION, "IF(lowest IS NULL, 'noise', 'border')", f"coalesce(lowest, {NOISE})")
-    return marked.like(cores.selectExpr(*POSITION, "'core' AS point_role", "cluster_id").union(others))
+    return spots.like(cores.selectExpr(*POSITION, "'core' AS point_role", "cluster_id").union(others), extra_columns=1)
 
 
 def dbscan(stops: DataFrame, radius_km: float = WALKING_KM, min_points: int = MIN_POINTS) -> DataFrame:
@@ -75,14 +94,16 @@ def dbscan(stops: DataFrame, radius_km: float = WALKING_KM, min_points: int = MI
 
 
 def radius_sweep(stops: DataFrame, radii_m: Sequence[int], min_points: int = MIN_POINTS) -> DataFrame:
-    """Count clusters and core, border and noise points at several radii, which run as layers of one job."""
+    """Count clusters and core, border and noise points at several radii, which share one job."""
     each_radius = F.expr(f"explode(array({', '.join(str(int(radius)) for radius in set(radii_m))})) AS radius_m")
-    spots = spots_of(points_of(stops)).select("*", each_radius)
-    marked = _mark_cores(locate(spots, F.expr("radius_m / 1000"), F.col("radius_m")), min_points)
-
-    groups = _core_groups(marked).groupBy("radius_m", "component").agg(F.sum("weight").alias("core"))
-    borders = _border_contacts(marked).selectExpr("radius_m", *POSITION, "weight AS border").distinct()
-    outsiders = marked.rows.where("NOT is_core").selectExpr("radius_m", "weight AS outsider")
+    radii_km = {int(radius) / 1000 for radius in radii_m}
+    _, members = _memberships(spots_of(points_of(stops)), sorted(radii_km), min_points)
+    members = members.withColumn("radius_m", F.expr("int(rint(radius_km * 1000))"))
+
+    groups = members.where("is_core").groupBy("radius_m", "component").agg(F.sum("weight").alias("core"))
+    contacts = members.where("NOT is_core AND component IS NOT NULL")
+    borders = contacts.selectExpr("radius_m", *POSITION, "weight AS border").distinct()
+    outsiders = members.where("component IS NULL").selectExpr("radius_m", "weight AS outsider")
     facts = stops.sparkSession.range(1).select(each_radius)
     for part in (groups, borders, outsiders):
         facts = facts.unionByName(part, allowMissingColumns=True)

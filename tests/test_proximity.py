@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from stopwise.operators import proximity
-from stopwise.operators.dbscan import dbscan
+from stopwise.operators import dbscan_blocks, proximity
+from stopwise.operators.dbscan import dbscan, radius_sweep
 from stopwise.operators.sizing import sized
 from stopwise.operators.stations import group_stations
 from stopwise.sources.schemas import STOP
@@ -37,6 +38,23 @@ def test_crowds_just_within_and_just_beyond_reach(spark):
     assert {label for _, label in labels} == {0, 1}
 
 
+@pytest.mark.parametrize("cubes", [2, 5])
+def test_groups_and_borders_reach_over_the_edges_of_small_blocks(spark, monkeypatch, cubes):
+    monkeypatch.setattr(dbscan_blocks, "BLOCK_CUBES", cubes)
+    assert labels_of(spark, towns()) == brute_force.dbscan(towns(), 0.35, 4)
+
+
+def test_a_crowd_too_large_for_a_block_is_grouped_by_cells_with_the_same_result(spark, monkeypatch):
+    positions = towns() + scatter(3, 700, 51.6, spread=5e-5) + scatter(4, 700, 51.6032, spread=5e-5)
+    stops = frame(spark, named(positions), POINT)
+    assert dbscan_blocks.fits_in_blocks(stops, 0.35)
+    by_blocks = rows_of(radius_sweep(stops, [150, 350]))
+    monkeypatch.setattr(dbscan_blocks, "MAX_BLOCK_PAIRS", 100_000)
+    assert not dbscan_blocks.fits_in_blocks(stops, 0.35)
+    assert labels_of(spark, positions) == brute_force.dbscan(positions, 0.35, 4)
+    assert_same_rows(radius_sweep(stops, [150, 350]), by_blocks)
+
+
 def test_splitting_crowded_cells_finds_the_same_links(spark):
     located = sized(proximity.locate(frame(spark, named(scatter(4, 300, spread=0.005)), POINT), F.lit(0.35)))
     cells, *coordinates = zip(*rows_of(located.rows, "cell", "latitude", "longitude"))

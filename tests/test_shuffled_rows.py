@@ -8,10 +8,10 @@ import pytest
 from stopwise.operators import sizing
 from stopwise.operators.density import feed_traffic
 from stopwise.operators.enrich import stored_stops
-from stopwise.plans import density_sql
+from stopwise.plans import clustering_sql, density_sql
 from stopwise.registry import entry_points
 from stopwise.sources.tables import Tables
-from tests.support import arrival, assert_same_rows, at, rows_of, run_sql
+from tests.support import arrival, assert_same_rows, at, named, rows_of, run_sql, scatter
 
 
 class Shuffle(NamedTuple):
@@ -100,3 +100,18 @@ def test_markers_count_a_bus_once_when_its_rows_go_to_several_tasks(run, tables,
     result, shuffles = run("density_markers")
     assert sum(shuffle.rows >= predictions for shuffle in shuffles) == 1
     assert_same_rows(result, run_sql(density_sql.DENSITY_MARKERS, tables.path)[1])
+
+
+def add_towns(tables) -> int:
+    """Adds three towns of scattered stops, and gives the number of stops."""
+    stops = named([point for town in range(3) for point in scatter(town, 400, 51.5 + town / 10, spread=0.02)])
+    tables.add("stops", [(stop, stop, *position, at(0)) for stop, *position in stops])
+    return len(stops)
+
+
+def test_dense_groups_are_found_in_few_shuffles_of_narrow_rows(run, tables):
+    stops = add_towns(tables)
+    result, shuffles = run("dbscan_stops")
+    assert not any({"latitude", "x"} <= shuffle.columns for shuffle in shuffles)
+    assert sum(shuffle.rows for shuffle in shuffles) < 9 * stops
+    assert_same_rows(result, run_sql(clustering_sql.DBSCAN_STOPS, tables.path)[1])

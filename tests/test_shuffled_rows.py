@@ -115,3 +115,11 @@ def test_dense_groups_are_found_in_few_shuffles_of_narrow_rows(run, tables):
     assert not any({"latitude", "x"} <= shuffle.columns for shuffle in shuffles)
     assert sum(shuffle.rows for shuffle in shuffles) < 9 * stops
     assert_same_rows(result, run_sql(clustering_sql.DBSCAN_STOPS, tables.path)[1])
+
+
+def test_all_radii_of_a_sweep_share_one_shuffle_to_the_blocks(run, tables):
+    stops = add_towns(tables)
+    result, shuffles = run("dbscan_radius_sweep")
+    (to_blocks,) = (shuffle for shuffle in shuffles if {"latitude", "block_x"} <= shuffle.columns)
+    assert to_blocks.rows < 2 * stops
+    assert_same_rows(result, run_sql(clustering_sql.DBSCAN_RADIUS_SWEEP, tables.path)[1])

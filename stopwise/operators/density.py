@@ -13,7 +13,9 @@ from stopwise.functions.clock import local_time
 from stopwise.functions.colors import density_color
 from stopwise.functions.geo import POSITION, map_tile
 from stopwise.functions.ids import packed_stop_id
+from stopwise.operators import sizing
 from stopwise.operators.enrich import in_clusters, labelled
+from stopwise.operators.line_tasks import with_line_task
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import Dealer, Sized, rough_group_sizes, sized
 from stopwise.operators.timeline import Timeline
@@ -31,6 +33,7 @@ TOOLTIP_ENDING = " buses approaching this area"
 TILE_ZOOMS = (10, 12, 14)
 _MAX_TILE_LATITUDE = 85
 _WEIGHTS = [f"{axis}_{part}" for axis in POSITION for part in ("sum", "rows")]
+_MEAN_POSITION = [f"try_divide({axis}_sum, {axis}_rows) AS {axis}" for axis in POSITION]
 
 
 def check_horizon(minutes: int) -> int:
@@ -73,8 +76,7 @@ def _tally_areas(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _summarise_areas(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """The areas that are reached. Their position averages all predictions, inside the horizon or not."""
-    position = (f"try_divide({axis}_sum, {axis}_rows) AS {axis}" for axis in POSITION)
-    return tallies.where("due_rows > 0").selectExpr(*by, "cluster_id", "buses_approaching", *position)
+    return tallies.where("due_rows > 0").selectExpr(*by, "cluster_id", "buses_approaching", *_MEAN_POSITION)
 
 
 def area_traffic(enriched: DataFrame, minutes: int = DEFAULT_MINUTES, by: Sequence[str] = SNAPSHOT) -> DataFrame:
@@ -91,31 +93,47 @@ def _placed_by_line(arrivals: DataFrame, weights: Sized, minutes: int) -> DataFr
     In a feed that has no column for lines, vehicles take their place.
     """
     line, stop = "line_id" if "line_id" in arrivals.columns else "vehicle_id", packed_stop_id()
-    feed, partners = (rows.where("naptan_id IS NOT NULL").withColumns(stop) for rows in (arrivals, weights.rows))
-    lines = Dealer(rough_group_sizes(arrivals, [line]))
-    dealt = lines.in_one_piece(feed, F.xxhash64(*SNAPSHOT, "vehicle_id", "naptan_id", "time_to_station"))
-    task = F.coalesce(F.pmod(F.hash(line, "piece"), lines.tasks), F.lit(0)).alias("task")
+    salt = F.xxhash64(*SNAPSHOT, "vehicle_id", "naptan_id", "time_to_station")
+    dealt, tasks = with_line_task(arrivals, line, weights.rows.selectExpr("naptan_id", *_MEAN_POSITION), salt)
+    dealt, partners = (rows.where("naptan_id IS NOT NULL").withColumns(stop) for rows in (dealt, weights.rows))
     # The rows of one bus then differ in a single number, which compresses well.
     call = (F.shiftleft("stop_number", 1) + F.when(within_horizon(minutes), 1).otherwise(0)).alias("call")
-    dealt = dealt.select(task, *SNAPSHOT, call, "stop_text", F.col("vehicle_id").alias("bus"))
-    dealt = dealt.repartitionById(lines.tasks, "task").withColumn("stop_number", F.shiftrightunsigned("call", 1))
+    dealt = dealt.select("task", *SNAPSHOT, call, "stop_text", F.col("vehicle_id").alias("bus"))
+    dealt = dealt.repartitionById(tasks, "task").withColumn("stop_number", F.shiftrightunsigned("call", 1))
     # Spark runs that shuffle once for both of its readers only if they need the same columns, so this one names all.
     served = dealt.groupBy("task", *stop).agg(F.max(F.hash(*dealt.columns)).alias("seen")).where("seen IS NOT NULL")
-    entries = served.drop("seen").join(partners.hint("merge"), list(stop)).repartitionById(lines.tasks, "task")
+    entries = served.drop("seen").join(partners.hint("merge"), list(stop)).repartitionById(tasks, "task")
     placed, is_due = dealt.join(entries.hint("shuffle_hash"), ["task", *stop]), F.col("call").bitwiseAND(1)
     return placed.withColumns({"due_rows": is_due, "bus": F.when(is_due == 1, F.col("bus"))})
 
 
+def _area_sizes(arrivals: DataFrame, weights: Sized, minutes: int) -> DataFrame:
+    """The estimated ``group_rows`` and ``due_rows`` of each cluster in each snapshot."""
+    calls = sized(rough_group_sizes(_with_bus(arrivals, minutes), [*SNAPSHOT, "naptan_id", "is_due"]))
+    areas = weights.rows.join(calls.join_side(), "naptan_id").groupBy(*SNAPSHOT, "cluster_id")
+    totals = ("sum(group_rows) AS group_rows", "sum(IF(is_due, group_rows, 0)) AS due_rows")
+    return checkpointed(areas.agg(*map(F.expr, totals)))
+
+
 def _tally_by_line(arrivals: DataFrame, weights: Sized, minutes: int) -> DataFrame:
-    """:func:`_tally_areas` in one shuffle of the feed. A line keeps to few areas, so its task hands on few sums."""
+    """:func:`_tally_areas` in one shuffle of the feed. A task's lines keep to few areas, so it hands on few sums.
+
+    A busy cluster is dealt by snapshot. Only if a single snapshot of it is too much for a task is it dealt by bus as
+    well, which takes another shuffle to add up the pieces.
+    """
     area, sums = [*SNAPSHOT, "cluster_id"], [F.sum(name).alias(name) for name in ("due_rows", *_WEIGHTS)]
     buses = _placed_by_line(arrivals, weights, minutes).groupBy("task", *area, "bus").agg(*sums)
-    areas = Dealer(weights.joined_sizes(arrivals, ["naptan_id"], ["cluster_id"]))
-    buses = areas.in_one_piece(buses, F.xxhash64(*SNAPSHOT, "bus"))
+    sizes = _area_sizes(arrivals, weights, minutes)
+    areas = Dealer(sizes.groupBy("cluster_id").agg(F.sum("group_rows").alias("group_rows")))
+    stay_whole = sizes.where(F.col("due_rows") > sizing.TASK_ROWS).isEmpty()
+    buses = areas.in_one_piece(buses, F.xxhash64(*SNAPSHOT) if stay_whole else F.xxhash64(*SNAPSHOT, "bus"))
     shares = buses.groupBy("task", *area, "piece").agg(F.collect_list("bus").alias("buses"), *sums).drop("task")
-    count = F.expr("size(array_distinct(flatten(collect_list(buses)))) AS buses")
-    pieces = shares.repartition(areas.tasks, "cluster_id", "piece").groupBy(*area, "piece").agg(count, *sums)
-    return pieces.groupBy(*area).agg(F.sum("buses").alias("buses_approaching"), *sums)
+    count = F.expr("bigint(size(array_distinct(flatten(collect_list(buses))))) AS buses_approaching")
+    together = ["cluster_id"] if areas.hot is None else ["cluster_id", "piece"]
+    pieces = shares.repartition(areas.tasks, *together).groupBy(*area, "piece").agg(count, *sums)
+    if stay_whole:
+        return pieces.drop("piece")
+    return pieces.groupBy(*area).agg(F.sum("buses_approaching").alias("buses_approaching"), *sums)
 
 
 def feed_traffic(arrivals: DataFrame, directory: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
@@ -140,7 +158,7 @@ def with_density_norm(traffic: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataF
     traffic = checkpointed(traffic)
     extremes = F.expr("struct(min(buses_approaching) AS least, max(buses_approaching) AS most) AS extremes")
     if by:
-        ranged = traffic.join(traffic.groupBy(*by).agg(extremes), list(by))
+        ranged = sized(traffic.groupBy(*by).agg(extremes)).attach_to(traffic, by)
     else:
         ranged = traffic.withColumn("extremes", traffic.agg(extremes).scalar())
     scaled = "coalesce(try_divide(buses_approaching - extremes.least, extremes.most - extremes.least), 0D)"

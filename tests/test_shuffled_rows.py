@@ -102,6 +102,44 @@ def test_markers_count_a_bus_once_when_its_rows_go_to_several_tasks(run, tables,
     assert_same_rows(result, run_sql(density_sql.DENSITY_MARKERS, tables.path)[1])
 
 
+def add_districts(tables) -> int:
+    """Adds thirty areas with eight lines each, and gives the number of their markers."""
+    stops = [(area, step, f"S{area}-{step}") for area in range(30) for step in range(5)]
+    tables.add("clustered_stops", [(stop, None, 51 + area / 50, step / 1000, area) for area, step, stop in stops])
+    calls = [(f"{area}-{line}", stop, 200 * step) for area, step, stop in stops for line in range(8)]
+    snapshot = [(f"V{line}", stop, due, f"L{line}") for line, stop, due in calls]
+    tables.add("arrivals", [arrival(60 * pull, *call) for pull in range(4) for call in snapshot])
+    return 30 * 4
+
+
+def partial_sums(shuffles) -> list[Shuffle]:
+    """The shuffles of the areas' sums, after the first, which only estimates their sizes."""
+    of_areas = (shuffle for shuffle in shuffles if {"pulled_at", "cluster_id"} <= shuffle.columns)
+    return [shuffle for shuffle in of_areas if shuffle.columns & {"sum", "latitude_sum"}][1:]
+
+
+def test_the_lines_of_an_area_share_a_task_and_its_sums_are_shuffled_once(run, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 400)
+    markers = add_districts(tables)
+    result, shuffles = run("density_markers")
+    (sums,) = partial_sums(shuffles)
+    assert sums.rows < 1.5 * markers
+    assert_same_rows(result, run_sql(density_sql.DENSITY_MARKERS, tables.path)[1])
+
+
+def test_markers_take_in_lines_without_a_place_and_a_snapshot_too_large_for_a_task(run, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 400)
+    monkeypatch.setattr("stopwise.operators.line_tasks.MAX_PLACED_LINES", 100)
+    add_districts(tables)
+    tables.add("clustered_stops", [("LOST", None, None, None, 3), ("FAR", None, 5e6, 0.0, 4)])
+    stops = ["LOST", "FAR", "GONE", None, "S3-0", "S3-1"]
+    calls = [(f"W{bus % 500}", stops[bus % 6], 5, f"X{bus % 9}") for bus in range(1200)]
+    tables.add("arrivals", [arrival(0, *call) for call in calls])
+    result, shuffles = run("density_markers")
+    assert len(partial_sums(shuffles)) == 2
+    assert_same_rows(result, run_sql(density_sql.DENSITY_MARKERS, tables.path)[1])
+
+
 def add_towns(tables) -> int:
     """Adds three towns of scattered stops, and gives the number of stops."""
     stops = named([point for town in range(3) for point in scatter(town, 400, 51.5 + town / 10, spread=0.02)])

@@ -1,7 +1,7 @@
 """DBSCAN by great-circle distance, exact at any density.
 
-Points are grouped block by block. If a crowd is too much for one task, they are grouped by grid cells instead, which
-takes more shuffles but never lists the pairs inside a dense group.
+Points are grouped block by block. Where a crowd is too much for one task, its blocks are grouped by grid cells
+instead, which takes more shuffles but never lists the pairs inside a dense group.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geo import POSITION
 from stopwise.operators.components import connected_components
-from stopwise.operators.dbscan_blocks import fits_in_blocks, memberships_by_blocks
+from stopwise.operators.dbscan_blocks import memberships_by_blocks
 from stopwise.operators.nearest import nearest_to_each_other
 from stopwise.operators.ordering import numbered
 from stopwise.operators.points import points_of, spots_of
@@ -64,8 +64,7 @@ def _memberships(spots: DataFrame, radii_km: Sequence[float], min_points: int) -
     """The measured spots, and the components that they belong to or touch at each radius."""
     stored, radii_km = written(spots), [float(radius) for radius in radii_km]
     measured = Sized(stored, *stored.agg(F.count("*"), total_bytes(stored)).first())
-    group = memberships_by_blocks if fits_in_blocks(stored, max(radii_km)) else _memberships_by_cells
-    return measured, group(measured, radii_km, min_points)
+    return measured, memberships_by_blocks(measured, radii_km, min_points, _memberships_by_cells)
 
 
 def dbscan_labels(points: DataFrame, radius_km: float = WALKING_KM, min_points: int = MIN_POINTS) -> Sized:

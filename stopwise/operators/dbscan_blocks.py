@@ -5,7 +5,7 @@ which of their neighbours, are core. The task groups them, and only the groups t
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ PAIRS_AT_ONCE = 500_000
 _BLOCK = [f"block_{axis}" for axis in AXES]
 _FULL_CUBE_ROWS = 4000
 
+# From spots, radii and the least number of points to memberships.
+Grouping = Callable[[Sized, Sequence[float], int], DataFrame]
+
 
 def _reach(radius_km: float) -> float:
     """No neighbour is further away than this in a straight line."""
@@ -92,27 +95,57 @@ def _group_block(block: pa.Table, ids: np.ndarray, radius_km: float, min_points:
     )
 
 
+def _in_blocks(spots: DataFrame, radius_km: float) -> DataFrame:
+    """Each spot in its own block (``is_own``), and in every block whose margin holds it, if any (``is_shared``)."""
+    margin = 2 * _reach(radius_km)
+    side, is_own, is_shared = BLOCK_CUBES * margin, F.lit(True), F.lit(False)
+    for name, value in zip(_BLOCK, unit_vector().values()):
+        first, last = F.floor((value - margin) / side), F.floor((value + margin) / side)
+        spots = spots.withColumn(name, F.explode(F.sequence(first, last)))
+        is_own &= F.col(name) == F.floor(value / side)
+        is_shared |= first != last
+    return spots.withColumns({"is_own": is_own, "is_shared": is_shared})
+
+
+def _crowded_blocks(spots: DataFrame, radius_km: float) -> DataFrame:
+    """The blocks that, with their margins, are estimated to hold too many pairs for one task."""
+    cubes = {axis: F.floor(value / (2 * _reach(radius_km))) for axis, value in unit_vector().items()}
+    sizes = rough_group_sizes(_in_blocks(spots, radius_km).withColumns(cubes), [*_BLOCK, *AXES], _FULL_CUBE_ROWS)
+    blocks = sizes.groupBy(*_BLOCK).agg(F.expr("sum(pow(group_rows, 2)) AS pairs"))
+    return blocks.where(F.col("pairs") > MAX_BLOCK_PAIRS).drop("pairs")
+
+
 def fits_in_blocks(spots: DataFrame, radius_km: float) -> bool:
     """No block is too crowded for one task. This is an estimate, which affects the cost but never the result."""
-    cubes = {axis: F.floor(value / (2 * _reach(radius_km))) for axis, value in unit_vector().items()}
-    sizes = rough_group_sizes(spots.withColumns(cubes), AXES, _FULL_CUBE_ROWS)
-    by_block = sizes.groupBy(*(F.floor(F.col(axis) / BLOCK_CUBES) for axis in AXES))
-    return by_block.agg(F.expr("sum(pow(group_rows, 2)) AS pairs")).where(F.col("pairs") > MAX_BLOCK_PAIRS).isEmpty()
+    return _crowded_blocks(spots, radius_km).isEmpty()
+
+
+def _group_crowds(dealt: DataFrame, radii_km: Sequence[float], min_points: int, grouping: Grouping) -> DataFrame:
+    """What :func:`_group_block` gives, for all crowded blocks as one region that is spread over many tasks.
+
+    Components are numbered below zero, apart from those of the other blocks.
+    """
+    spots = dealt.groupBy(*dealt.drop(*_BLOCK, "is_own").columns).agg(F.expr("any(is_own) AS is_own"))
+    members = grouping(sized(spots), radii_km, min_points)
+    names = members.where("is_core").select("component").distinct()
+    numbers = sized(names.withColumn("number", -1 - F.monotonically_increasing_id()))
+    members = numbers.attach_to(members, ["component"], "left")
+    return members.withColumns({"component": F.col("number"), "at_edge": F.expr("is_core AND is_shared")})
 
 
-def memberships_by_blocks(spots: Sized, radii_km: Sequence[float], min_points: int) -> DataFrame:
+def memberships_by_blocks(spots: Sized, radii_km: Sequence[float], min_points: int, for_crowds: Grouping) -> DataFrame:
     """Add ``radius_km``, ``is_core`` and ``component`` to the spots, for every radius.
 
     A core spot has one row. Any other has one row without a component, and further rows for the components it touches.
+    Blocks that are too crowded for one task, and only those, are left to ``for_crowds``.
     """
-    given, dealt, margin = spots.rows.columns, spots.rows, 2 * _reach(max(radii_km))
-    side, is_own = BLOCK_CUBES * margin, F.lit(True)
-    for name, value in zip(_BLOCK, unit_vector().values()):
-        first, last = F.floor((value - margin) / side), F.floor((value + margin) / side)
-        dealt = dealt.withColumn(name, F.explode(F.sequence(first, last)))
-        is_own &= F.col(name) == F.floor(value / side)
+    given, dealt, crowds = spots.rows.columns, _in_blocks(spots.rows, max(radii_km)), None
+    if not fits_in_blocks(spots.rows, max(radii_km)):
+        crowded = sized(_crowded_blocks(spots.rows, max(radii_km)))
+        crowds = _group_crowds(crowded.attach_to(dealt, _BLOCK, "left_semi"), radii_km, min_points, for_crowds)
+        dealt = crowded.attach_to(dealt, _BLOCK, "left_anti")
     tasks = tasks_for(dealt.sparkSession, spots.count * len(radii_km))
-    dealt = dealt.withColumn("is_own", is_own).repartition(tasks, *_BLOCK)
+    dealt = dealt.drop("is_shared").repartition(tasks, *_BLOCK)
     dealt = dealt.withColumns({"spot_no": F.monotonically_increasing_id(), **unit_vector()})
 
     kinds = dict(spots.rows.dtypes) | {"radius_km": "double", "component": "bigint"}
@@ -123,7 +156,8 @@ def memberships_by_blocks(spots: Sized, radii_km: Sequence[float], min_points: i
         layers = (_group_block(block, ids + layer, radius, min_points) for layer, radius in enumerate(radii_km))
         return pa.concat_tables(layers).select(list(kinds))
 
-    grouped = written(dealt.groupBy(*_BLOCK).applyInArrow(group, ", ".join(map(" ".join, kinds.items()))))
+    grouped = dealt.groupBy(*_BLOCK).applyInArrow(group, ", ".join(map(" ".join, kinds.items())))
+    grouped = written(grouped if crowds is None else grouped.union(crowds.select(list(kinds))))
     # A spot lies in the margin of at most eight blocks.
     chosen = F.min("component").over(Window.partitionBy("radius_km", *POSITION)).alias("chosen")
     links = grouped.where("at_edge").select(chosen, "component").where("chosen != component").distinct()

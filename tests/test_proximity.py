@@ -55,6 +55,14 @@ def test_a_crowd_too_large_for_a_block_is_grouped_by_cells_with_the_same_result(
     assert_same_rows(radius_sweep(stops, [150, 350]), by_blocks)
 
 
+@pytest.mark.parametrize("most_pairs", [300, 600])
+def test_groups_and_borders_reach_from_crowded_blocks_into_ordinary_ones(spark, monkeypatch, most_pairs):
+    monkeypatch.setattr(dbscan_blocks, "BLOCK_CUBES", 2)
+    monkeypatch.setattr(dbscan_blocks, "MAX_BLOCK_PAIRS", most_pairs)
+    assert not dbscan_blocks.fits_in_blocks(frame(spark, named(towns()), POINT), 0.35)
+    assert labels_of(spark, towns()) == brute_force.dbscan(towns(), 0.35, 4)
+
+
 def test_splitting_crowded_cells_finds_the_same_links(spark):
     located = sized(proximity.locate(frame(spark, named(scatter(4, 300, spread=0.005)), POINT), F.lit(0.35)))
     cells, *coordinates = zip(*rows_of(located.rows, "cell", "latitude", "longitude"))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pytest
 
-from stopwise.operators import sizing
+from stopwise.operators import dbscan_blocks, sizing
 from stopwise.operators.density import feed_traffic
 from stopwise.operators.enrich import stored_stops
 from stopwise.plans import clustering_sql, density_sql
@@ -161,3 +161,13 @@ def test_all_radii_of_a_sweep_share_one_shuffle_to_the_blocks(run, tables):
     (to_blocks,) = (shuffle for shuffle in shuffles if {"latitude", "block_x"} <= shuffle.columns)
     assert to_blocks.rows < 2 * stops
     assert_same_rows(result, run_sql(clustering_sql.DBSCAN_RADIUS_SWEEP, tables.path)[1])
+
+
+def test_one_crowd_leaves_the_other_towns_of_a_sweep_in_their_blocks(run, tables, monkeypatch):
+    monkeypatch.setattr(dbscan_blocks, "MAX_BLOCK_PAIRS", 50_000)
+    add_towns(tables)
+    crowd = scatter(9, 450, 40.0, spread=5e-5)
+    tables.add("stops", [(None, None, *position, at(0)) for position in crowd])
+    result, shuffles = run("dbscan_radius_sweep")
+    assert max(shuffle.rows for shuffle in shuffles if {"cell", "weight"} <= shuffle.columns) == 4 * len(crowd)
+    assert_same_rows(result, run_sql(clustering_sql.DBSCAN_RADIUS_SWEEP, tables.path)[1])

enrich_arrival_history: cheaper sort and stop requests on large networks

Symptom: Once the stop directory is too large to broadcast, CPU and shuffle per row step up.
Evidence: The writing tasks sorted by line, vehicle and time, redoing the snapshot key's decimal arithmetic in every comparison, and blocks asked for their stops by full id. On 0.11 GB, with the broadcast limit at a tenth to reach this path, writing took 99 CPU s, the job shuffled 287 MB, and the growth powers from 0.01 GB were 1.06 for CPU and 1.49 for shuffle.
Fix: Sort by snapshot alone, which is all that the write needs, and ask for directory entries by a hash of the id. The final join still compares whole ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2490 -> 2067 s, shuffle 3.47 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.26 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 11925 -> 7678 s, shuffle 21.00 -> 20.18 GB, spill 0.00 -> 0.00 GB, read 25.63 -> 26.14 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2326 -> 1612 s, shuffle 3.36 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 4.00 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -120,13 +120,18 @@ def enrich_for_storage(arrivals: DataFrame, directory: Sized) -> DataFrame:
     lines = Dealer(rough_group_sizes(feed, ["line_id"], piece_rows), piece_rows)
     dealt = lines.in_one_piece(feed, F.xxhash64(*ARRIVAL_COLUMNS))
     dealt = dealt.withColumn("block", F.pmod(F.hash("line_id", "piece"), blocks))
-    entries = dealt.select("block", "naptan_id").distinct().join(directory.join_side(), "naptan_id")
+    # In a large network these requests are nearly as many as the rows, so they name a stop by its short hash. A
+    # collision only sends a spare entry, which the join by id ignores.
+    requests = dealt.select("block", F.hash("naptan_id").alias("stop_hash")).distinct()
+    places = directory.join_side(directory.rows.select("naptan_id", *PLACE_COLUMNS))
+    entries = places.join(requests.hint("shuffle_hash"), F.hash("naptan_id") == F.col("stop_hash"))
     entries = entries.withColumn("task", F.expr(f"explode(sequence(block, {tasks - 1}, {blocks}))"))
     dealt = dealt.withColumn("task", F.expr(f"block + {blocks} * pmod(hash(pulled_at), {shifts})"))
     dealt, entries = (side.repartitionById(tasks, "task") for side in (dealt, entries))
     placed = dealt.join(entries.hint("shuffle_hash"), ["task", "naptan_id"])
-    # The write needs its rows by snapshot anyway, and whole itineraries compress best.
-    placed = placed.sortWithinPartitions(epoch_micros("pulled_at"), "line_id", "vehicle_id", "time_to_station")
+    # The write needs its rows by snapshot. They come in long runs of one, which merge in about linear time, whereas any
+    # finer order would work out the key anew in n log n comparisons. On a lone key, Spark's sort takes more memory.
+    placed = placed.sortWithinPartitions(epoch_micros("pulled_at"), "pulled_at")
     return with_pull_time(placed.select(*ARRIVAL_COLUMNS, *PLACE_COLUMNS))
 
 

stop_call_log_job: shuffle the feed once instead of three times

Symptom: On 0.10 GB of arrivals the job had shuffled about seven times its input when it was stopped for its disk use.
Evidence: Repeats, hourly calls and whole calls each had a shuffle, two of them carrying every report twice. On 0.01 GB it wrote and read 70 MB of shuffle. On 0.10 GB it had written 705 MB and used 1152 CPU s/GB when it was stopped, with 671 MB in its largest task.
Fix: Shuffle five plain columns once, by vehicle, to tasks that follow the row count, and find reports and calls in one sorted pass. Busy vehicles are dealt by stop, and only visits too long for a task still go hour by hour.
Effect: at 1 GB of input CPU 1105 -> 624 s, shuffle 9.03 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.55 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 940 -> 84 MB; at 6 GB of input CPU 5585 -> 2426 s, shuffle 55.11 -> 8.93 GB, spill 32.24 -> 0.00 GB, read 6.82 -> 9.34 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 2449 -> 570 MB; with hot keys, at 1 GB of input CPU 1074 -> 566 s, shuffle 8.48 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.58 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 738 -> 84 MB.

@@ -4,35 +4,72 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import period_start, seconds_between
+from stopwise.operators import sizing
 from stopwise.operators.network import ITINERARY_SECONDS
 from stopwise.operators.sightings import VISIT, traceable
+from stopwise.operators.sizing import Dealer, hot_groups, rough_group_sizes
+from stopwise.sources.workspace import checkpointed
 
 CALL_GAP_SECONDS = 120
 
 _STRETCH_MINUTES = 60
 
 
+def _starts_call(expected_at: str) -> Column:
+    """Nothing was ``expected_before``, or a time too far from this one."""
+    return F.when(F.abs(seconds_between("expected_before", expected_at)) <= CALL_GAP_SECONDS, False).otherwise(True)
+
+
+def _calls_by_piece(predictions: DataFrame) -> DataFrame:
+    """The calls within each visit and ``piece``, with whether each ``is_first`` or ``is_last`` there.
+
+    All windows share one order, so the rows are sorted once.
+    """
+    in_order = Window.partitionBy(*VISIT, "piece").orderBy("feed_ts", "time_to_station", F.asc_nulls_last("line_id"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reports = (
+        predictions.withColumn("reported_before", F.lag("feed_ts").over(in_order))
+        .where("feed_ts IS DISTINCT FROM reported_before")
+        .withColumn("expected_at", F.expr("feed_ts + time_to_station * INTERVAL 1 SECOND"))
+        .withColumn("expected_before", F.lag("expected_at").over(in_order))
+        .withColumn("report_no", F.row_number().over(in_order))
+        .withColumn("opens", _starts_call("expected_at"))
+    )
+    opening = F.last(F.expr("IF(opens, struct(feed_ts, expected_at, report_no), NULL)"), ignorenulls=True)
+    marked = reports.withColumns({"opening": opening.over(so_far), "next_opens": F.lead("opens").over(in_order)})
+    return marked.where("next_opens IS NOT FALSE").selectExpr(
+        *VISIT,
+        "opening",
+        "struct(feed_ts, expected_at, time_to_station, line_id) AS closing",
+        "report_no - opening.report_no + 1L AS reports",
+        "opening.report_no = 1 AS is_first",
+        "next_opens IS NULL AS is_last",
+    )
+
+
 def _joined_up(parts: DataFrame, scope: Column) -> DataFrame:
     """Join the consecutive parts of a visit and ``scope`` wherever their facing reports expect about the same time.
 
-    Only a part that ``is_last`` in its earlier scope can be continued.
+    Only a part that ``is_last`` in its piece can be continued.
     """
     in_order = Window.partitionBy(*VISIT, "scope").orderBy("opening.feed_ts")
-    jump = F.abs(seconds_between("expected_before", "opening.expected_at"))
-    starts_call = F.when(jump <= CALL_GAP_SECONDS, 0).otherwise(1)
     return (
         parts.withColumn("scope", scope)
         .withColumn("expected_before", F.lag(F.expr("IF(is_last, closing.expected_at, NULL)")).over(in_order))
-        .withColumn("is_last", F.lead("reports").over(in_order).isNull())
-        .withColumn("call_no", F.sum(starts_call).over(in_order))
+        .withColumn("call_no", F.count_if(_starts_call("opening.expected_at")).over(in_order))
         .groupBy(*VISIT, "scope", "call_no")
-        .agg(
-            F.min("opening").alias("opening"),
-            F.max("closing").alias("closing"),
-            F.sum("reports").alias("reports"),
-            F.bool_or("is_last").alias("is_last"),
-        )
+        .agg(F.min("opening").alias("opening"), F.max("closing").alias("closing"), F.sum("reports").alias("reports"))
+    )
+
+
+def _calls_hour_by_hour(predictions: DataFrame) -> DataFrame:
+    """The calls of visits that are too long for one task. Only the first and last of an hour meet other hours'."""
+    soonest = predictions.groupBy(*VISIT, "feed_ts").agg(
+        F.expr("min(struct(time_to_station, line_id IS NULL AS has_no_line, line_id)) AS best")
     )
+    hour = period_start("feed_ts", _STRETCH_MINUTES).alias("piece")
+    by_hour = _calls_by_piece(soonest.select(*VISIT, hour, "feed_ts", "best.time_to_station", "best.line_id"))
+    return _joined_up(by_hour, F.expr("IF(is_first OR is_last, NULL, opening.feed_ts)"))
 
 
 def stop_calls(arrivals: DataFrame) -> DataFrame:
@@ -40,27 +77,28 @@ def stop_calls(arrivals: DataFrame) -> DataFrame:
 
     A report is the soonest prediction, within half an hour either way, that the feed made for a vehicle and stop at
     one instant, in whichever snapshots. Consecutive reports belong to one call unless the times that they expect
-    lie more than two minutes apart. Calls are found hour by hour, and only the first and last of each hour meet
-    those of other hours, so not even a shuttle's whole history at its terminus passes through one task.
+    lie more than two minutes apart.
+
+    The feed is shuffled once, by vehicle, because the rows of one itinerary compress well together. A vehicle with
+    too many rows for a task is dealt by stop. If a single stop still has too many, its calls are found hour by hour,
+    so not even a shuttle's whole history at its terminus passes through one task. Sizes are estimated, and only
+    choose the way: either gives the same calls.
     """
-    usable = traceable(arrivals).where("feed_ts IS NOT NULL")
+    usable = traceable(arrivals).where("feed_ts IS NOT NULL").select(*VISIT, "line_id", "feed_ts", "time_to_station")
     usable = usable.where(F.col("time_to_station").between(-ITINERARY_SECONDS, ITINERARY_SECONDS))
-    soonest = usable.groupBy(*VISIT, "feed_ts").agg(
-        F.expr("min(struct(time_to_station AS lead_seconds, line_id IS NULL AS has_no_line, line_id)) AS best")
-    )
-    report = "struct(feed_ts, feed_ts + best.lead_seconds * INTERVAL 1 SECOND AS expected_at, best)"
-    reports = soonest.selectExpr(
-        *VISIT, f"{report} AS opening", f"{report} AS closing", "1L AS reports", "true AS is_last"
-    )
-    by_hour = _joined_up(reports, period_start("opening.feed_ts", _STRETCH_MINUTES))
-    calls = _joined_up(by_hour, F.expr("IF(call_no = 1 OR is_last, NULL, opening.feed_ts)"))
-    return calls.select(
+    visit_sizes = checkpointed(rough_group_sizes(usable, VISIT))
+    vehicles = Dealer(visit_sizes.groupBy("vehicle_id").agg(F.sum("group_rows").alias("group_rows")))
+    ordinary, long = usable, usable.limit(0)
+    if vehicles.hot is not None and (long_visits := hot_groups(visit_sizes, sizing.TASK_ROWS)) is not None:
+        ordinary, long = (usable.join(long_visits, VISIT, how) for how in ("left_anti", "left_semi"))
+    calls = _calls_by_piece(vehicles.gather(ordinary, F.xxhash64("naptan_id")))
+    return calls.unionByName(_calls_hour_by_hour(long), allowMissingColumns=True).select(
         *VISIT,
         F.expr("opening.feed_ts AS first_report_at"),
         F.expr("closing.feed_ts AS last_report_at"),
         "reports",
-        "closing.best.line_id",
+        "closing.line_id",
         F.expr("closing.expected_at AS arrival_at"),
-        "closing.best.lead_seconds",
+        F.expr("closing.time_to_station AS lead_seconds"),
         seconds_between("opening.expected_at", "closing.expected_at").alias("slip_seconds"),
     )

refresh_cycle_job: carry stop work and the map from cycle to cycle

Symptom: Every published pull read both stop tables and recovered mostly the same stops again, and empty and late pulls redrew an unchanged map.
Evidence: Eight pulls on 0.03 GB read 4,476,073 rows in 35 file scans and 204 stages, shuffled 108 MB and took 3152 CPU s/GB, with 139 MB in the largest task.
Fix: Prepare the stop tables and the search tree's boxes once, and again only if those tables change. Recover a stop when a pull first names it, and draw the map anew only after a promotion or a restart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1418 -> 927 s, shuffle 2.49 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.49 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 290 -> 175 MB; at 6 GB of input CPU 4033 -> 3035 s, shuffle 18.74 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 27.37 -> 21.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 673 -> 673 MB; with hot keys, at 1 GB of input CPU 1225 -> 966 s, shuffle 2.48 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.49 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 290 -> 175 MB.

@@ -2,20 +2,21 @@
 
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import instant
+from stopwise.functions.geo import POSITION
 from stopwise.operators import enrich
 from stopwise.operators.density import DEFAULT_MINUTES, area_traffic, check_horizon, map_table
 from stopwise.operators.nearest import ClusterIndex
+from stopwise.operators.sizing import Sized
 from stopwise.sources.feed import FeedFolder, parse_predictions
 from stopwise.sources.fixed_place import FixedPlace
 from stopwise.sources.published import PublishedTable, PublishError
 from stopwise.sources.tables import Tables
-from stopwise.sources.workspace import checkpointed, output_folder
+from stopwise.sources.workspace import checkpointed, checkpointed_with, output_folder
 
 _CYCLE = "cycle_no BIGINT, pulled_at TIMESTAMP_NTZ, outcome STRING"
 _MAP = (
@@ -29,6 +30,27 @@ def current_map(spark: SparkSession, output: str, minutes: int = DEFAULT_MINUTES
     return map_table(area_traffic(FixedPlace(spark, output).read(), check_horizon(minutes), by=["pull_time"]))
 
 
+class _GrowingDirectory:
+    """The stop directory for a series of pulls. An unclustered stop is recovered once, when a pull first names it."""
+
+    def __init__(self, clustered: DataFrame, stops: DataFrame):
+        self._index = ClusterIndex(clustered, keep_runs=True)
+        self._stored = enrich.directory_rows(enrich.stored_stops(clustered))
+        self._unclustered = checkpointed(enrich.without_stops(stops.select("naptan_id", *POSITION), self._stored.rows))
+        self._recovered = Sized(self._stored.rows.limit(0), count=0, size_bytes=0)
+
+    def covering(self, predictions: DataFrame) -> Sized:
+        """Directory rows that hold every stop of ``predictions`` which has or can be given a cluster."""
+        stored, earlier = self._stored, self._recovered
+        named = enrich.at_stops(enrich.without_stops(self._unclustered, earlier.join_side()), predictions)
+        # None of these stops has a row in the cluster table, so they need only its index.
+        added = enrich.stop_directory(stored.rows.limit(0), named, self._index)
+        # Rebalanced, or every pull would add partitions.
+        extended = enrich.stored_stops(earlier.rows).unionByName(added).hint("rebalance")
+        found = self._recovered = enrich.directory_rows(extended)
+        return Sized(stored.rows.union(found.rows), stored.count + found.count, stored.size_bytes + found.size_bytes)
+
+
 class _RefreshLoop:
     """Runs cycles one after the other. Its memory is the table of completions, so a new loop resumes an old one."""
 
@@ -39,24 +61,34 @@ class _RefreshLoop:
         self.done = self.completions.read().where("outcome != 'failed'")
         newest = F.expr("max(IF(outcome = 'published', pulled_at, NULL))")
         self.cycle_no, self.published_at = self.done.agg(F.count("*"), newest).first()
+        self._versions = self._directory = self._drawn = None
 
-    @cached_property
-    def _index(self) -> ClusterIndex:
-        return ClusterIndex(self.tables["clustered_stops"])
+    def _directory_for(self, predictions: DataFrame) -> Sized:
+        """The stop tables are read again only if they have changed since the cycle before."""
+        versions = self.tables.version("clustered_stops"), self.tables.version("stops")
+        if versions != self._versions:
+            self._directory = _GrowingDirectory(self.tables["clustered_stops"], self.tables["stops"])
+            self._versions = versions
+        return self._directory.covering(predictions)
 
     def _publish(self, pulled_at: datetime) -> str:
         """Enrich and promote one pull if it is worth it, and say what came of it."""
-        predictions = checkpointed(enrich.project_arrivals(parse_predictions(self.feed.pull(pulled_at))))
-        if predictions.isEmpty():
+        predictions = enrich.project_arrivals(parse_predictions(self.feed.pull(pulled_at)))
+        predictions, count = checkpointed_with(predictions, F.count("*"))
+        if not count:
             return "empty"
         if self.published_at and self.published_at > pulled_at:
             return "late"
-        named = enrich.at_stops(self.tables["stops"], predictions)
-        directory = enrich.directory_rows(enrich.stop_directory(self.tables["clustered_stops"], named, self._index))
+        directory = self._directory_for(predictions)
         FixedPlace(self.tables.spark, self.output).promote(enrich.enrich_with(predictions, directory))
         self.published_at = pulled_at
         return "published"
 
+    def _draw(self, one_row: DataFrame) -> DataFrame:
+        """The map of the fixed place, or ``one_row`` with nulls if it is blank. It holds until the next promotion."""
+        drawn, count = checkpointed_with(current_map(self.tables.spark, self.output, self.minutes), F.count("*"))
+        return drawn if count else drawn.unionByName(one_row, allowMissingColumns=True)
+
     def _stamped(self, rows: DataFrame, pulled_at: datetime, outcome: str) -> DataFrame:
         cycle = {"cycle_no": F.lit(self.cycle_no), "pulled_at": instant(pulled_at), "outcome": F.lit(outcome)}
         return rows.withColumns(cycle | {"finished_at": instant(datetime.now(timezone.utc))})
@@ -70,10 +102,9 @@ class _RefreshLoop:
         except PublishError:
             self.completions.append(self._stamped(one_row, pulled_at, "failed"))
             raise
-        drawn = current_map(self.tables.spark, self.output, self.minutes)
-        if drawn.isEmpty():
-            drawn = drawn.unionByName(one_row, allowMissingColumns=True)
-        self.maps.replace_partitions(self._stamped(drawn, pulled_at, outcome), [self.cycle_no])
+        if outcome == "published" or self._drawn is None:
+            self._drawn = self._draw(one_row)
+        self.maps.replace_partitions(self._stamped(self._drawn, pulled_at, outcome), [self.cycle_no])
         self.completions.append(self._stamped(one_row, pulled_at, outcome))
 
 

@@ -9,6 +9,7 @@ number of sites, in a crowded town centre as on the open sea.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,7 @@ from stopwise.functions.geo import (
 from stopwise.operators.ordering import numbered
 from stopwise.operators.points import points_of
 from stopwise.operators.sizing import Sized, fan_out
+from stopwise.sources.workspace import checkpointed
 
 MAX_CHILDREN = 32
 
@@ -72,13 +74,18 @@ def _sorted_sites(sites: DataFrame, metric: Metric = GREAT_CIRCLE) -> Sized:
     return numbered(located.select("site", "code", *AXES), ["code", "site"], "node")
 
 
-def _runs(index: Sized, length: int, children: int) -> DataFrame:
+def _runs(index: Sized, length: int, children: int) -> Sized:
     """The runs of ``length`` consecutive sites, each with its box and the vector of its first site."""
     first_site = (F.expr(f"min_by({axis}, node) AS {axis}") for axis in AXES)
     runs = index.rows.groupBy(F.expr(f"node DIV {length} AS run")).agg(*bounding_box(), *first_site)
     runs = runs.withColumns({"node": F.col("run"), "parent": F.expr(f"run DIV {children}")}).drop("run")
     count = math.ceil(index.count / length)
-    return Sized(runs, count, count * _RUN_BYTES).join_side()
+    return Sized(runs, count, count * _RUN_BYTES)
+
+
+def _stored_runs(index: Sized, length: int, children: int) -> Sized:
+    runs = _runs(index, length, children)
+    return runs.like(checkpointed(runs.rows))
 
 
 def _tighten_bound(candidates: DataFrame, point: Sequence[str], k: int) -> DataFrame:
@@ -107,6 +114,7 @@ def _search(
     ties: Sequence[Column | str],
     worth_entering: Column,
     metric: Metric = GREAT_CIRCLE,
+    runs: Callable[[Sized, int, int], Sized] = _runs,
 ) -> DataFrame:
     """Descend from the top level to the sites. ``points`` bring a ``bound`` within which ``k`` sites are known."""
     levels = math.ceil(math.log(max(index.count, 2), MAX_CHILDREN))
@@ -121,7 +129,7 @@ def _search(
     search, key = search.withColumn("node", F.expr(f"explode(sequence(0L, {top_nodes - 1}))")), "node"
     for level in range(levels - 1, 0, -1):
         candidates = (
-            search.join(_runs(index, children**level, children), key)
+            search.join(runs(index, children**level, children).join_side(), key)
             .selectExpr(*point, *vector, "bound", "node", f"{metric.to_site} AS to_site", f"{metric.to_box} AS to_box")
             .where(f"to_box <= bound + {CHORD_TOLERANCE}")
         )
@@ -166,12 +174,16 @@ def nearest_to_each_other(sites: DataFrame, k: int) -> DataFrame:
 
 
 class ClusterIndex:
-    """The stops that have a cluster and valid coordinates, sorted once for any number of searches."""
+    """The stops that have a cluster and valid coordinates, sorted once for any number of searches.
+
+    For more than one search it pays to ``keep_runs``, whose boxes are otherwise worked out from all stops each time.
+    """
 
-    def __init__(self, clustered: DataFrame):
+    def __init__(self, clustered: DataFrame, keep_runs: bool = False):
         best_here = F.expr("min(struct(naptan_id IS NULL AS has_no_id, naptan_id, cluster_id)) AS stop")
         sites = points_of(clustered).where("cluster_id IS NOT NULL").groupBy(*POSITION).agg(best_here)
         self._sites = _sorted_sites(sites)
+        self._runs = cache(_stored_runs) if keep_runs else _runs
 
     def nearest(self, points: DataFrame, slack_share: float = 0.0, slack_km: float = 0.0) -> DataFrame:
         """Add to distinct points the ``nearest_stop``, its ``cluster_id`` and ``distance_km``.
@@ -181,7 +193,8 @@ class ClusterIndex:
         to ``slack_share`` plus ``slack_km`` further than the nearest, which ends the search sooner.
         """
         unbounded = points_of(points).withColumn("bound", F.lit(math.inf))
-        nearest = _search(unbounded, self._sites, 1, ["site.stop"], _worth_entering(slack_share, slack_km))
+        worth_entering = _worth_entering(slack_share, slack_km)
+        nearest = _search(unbounded, self._sites, 1, ["site.stop"], worth_entering, runs=self._runs)
         return nearest.select(
             *points.columns, F.expr("site.stop.naptan_id AS nearest_stop"), "site.stop.cluster_id", "distance_km"
         )
